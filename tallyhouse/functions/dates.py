@@ -41,3 +41,8 @@ def month_start(moment: Column) -> Column:
 def month_label(day: Column) -> Column:
     """A date's month as ``YYYY-MM``."""
     return F.substring_index(day.cast("string"), "-", 2)
+
+
+def one_month() -> Column:
+    """The step for a ``sequence`` of months."""
+    return F.make_ym_interval(months=F.lit(1))

@@ -8,6 +8,7 @@ Delivered files are never moved or changed.
 
 import os
 from collections.abc import Iterator
+from datetime import datetime, timedelta
 
 import pyarrow as pa
 from pyarrow import fs
@@ -17,20 +18,35 @@ from pyspark.sql import functions as F
 from tallyhouse.session import literal_frame
 from tallyhouse.sources.order_files import OrderFiles, is_order_file, read_order_files
 
-# A file that comes back under an old name differs in time or size, and is a new delivery.
-DELIVERY_KEY = ["file_name", "delivered_at", "size_bytes"]
+# All three columns identify a delivery, so a file that comes back under an old name is a new one.
+LISTING_SCHEMA = "file_name string, delivered_at timestamp_ntz, size_bytes bigint"
 
+_EPOCH = datetime(1970, 1, 1)
 _BYTES_PER_TASK = 64 << 20
 _BYTES_PER_BATCH = 8 << 20
 
 
-def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``.csv`` files directly in ``folder``, by ``DELIVERY_KEY``. A missing folder is empty."""
+def list_files(folder: str) -> list[tuple[str, datetime, int]]:
+    """The files directly in ``folder``, as rows of ``LISTING_SCHEMA``. A missing folder is empty."""
     system, root = _open(folder)
     entries = system.get_file_info(fs.FileSelector(root, allow_not_found=True))
-    rows = [(entry.base_name, entry.mtime_ns // 1000, entry.size) for entry in entries if entry.is_file]
-    listing = literal_frame(spark, rows, "file_name string, delivered_at timestamp_ntz, size_bytes bigint")
-    return listing.where(is_order_file(F.col("file_name")))
+    return [
+        (entry.base_name, _EPOCH + timedelta(microseconds=entry.mtime_ns // 1000), entry.size)
+        for entry in entries
+        if entry.is_file
+    ]
+
+
+def read_inbox(
+    spark: SparkSession, folder: str, consumed: DataFrame | None = None, listing: DataFrame | None = None
+) -> OrderFiles:
+    """Judge and read the ``.csv`` files in ``folder``, or in a ``listing`` of it, except those ``consumed``."""
+    if listing is None:
+        listing = literal_frame(spark, list_files(folder), LISTING_SCHEMA)
+    deliveries = listing.where(is_order_file(F.col("file_name")))
+    if consumed is not None:
+        deliveries = deliveries.join(consumed, listing.columns, "left_anti")
+    return read_order_files(fetch_contents(deliveries, folder))
 
 
 def fetch_contents(deliveries: DataFrame, folder: str) -> DataFrame:
@@ -65,14 +81,6 @@ def fetch_contents(deliveries: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def read_inbox(spark: SparkSession, folder: str, consumed: DataFrame | None = None) -> OrderFiles:
-    """Judge and read the order files in ``folder``, except the deliveries listed in ``consumed``."""
-    deliveries = list_deliveries(spark, folder)
-    if consumed is not None:
-        deliveries = deliveries.join(consumed, DELIVERY_KEY, "left_anti")
-    return read_order_files(fetch_contents(deliveries, folder))
-
-
 def restore_inbox(files: DataFrame, folder: str) -> str:
     """Put archived deliveries back into ``folder`` as files, to be processed again; returns the folder.
 

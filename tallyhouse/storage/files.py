@@ -42,6 +42,11 @@ def write_new_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a uniquely named folder in ``parent`` that is removed when the application ends."""
     system, location = _resolve(spark, f"{parent}/{prefix}-{uuid4().hex}")

@@ -1,6 +1,7 @@
 """Jobs that load, merge into and audit the warehouse of a data folder. Loads go to a copy of it."""
 
 from collections.abc import Sequence
+from dataclasses import astuple
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,13 @@ from tallyhouse.reports.stock import restated_stock
 from tallyhouse.session import literal_frame
 from tallyhouse.sources.master import extract_master, read_master
 from tallyhouse.specs import MASTER_TABLES, ORDER_FEED
+from tallyhouse.storage.database import Database, embedded_database
 from tallyhouse.warehouse.audits import integrity_violations, source_drift
 from tallyhouse.warehouse.batch import BatchResult, load_batch
 from tallyhouse.warehouse.merging import RevenueSummary, merge_products
+from tallyhouse.warehouse.relational import RelationalWarehouse
 from tallyhouse.warehouse.tables import ORDER_TABLES, SCHEMAS, measure
-from tallyhouse.workspace import RUN_DATE, Workspace
+from tallyhouse.workspace import CLOSING_DAY, RUN_DATE, Workspace
 
 
 def load_master_data(
@@ -60,6 +63,32 @@ def load_order_lines(
     return _load(Workspace(spark, data_dir, output, run_date), ORDER_TABLES).added["order_lines"]
 
 
+def database_warehouse_load(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_date: date | str = RUN_DATE,
+    database: Database | None = None,
+) -> DataFrame:
+    """Validate and load what is new, then bring a relational database with enforced keys up to date.
+
+    Returns, per table, the size of the batch, what the database had already, took in and refused, and its
+    row count afterwards. Without ``database``, an embedded one is created, which works in local mode only.
+    """
+    space = Workspace(spark, data_dir, output, run_date)
+    target = RelationalWarehouse(database or embedded_database(spark, f"{space.output}/database"))
+    target.create()
+    loaded = _load(space, SCHEMAS).loaded
+    with space.open_log() as log:
+        results = target.sync(space.warehouse().snapshot(), log)
+    sizes = measure({name: target[name] for name in SCHEMAS})
+    return literal_frame(
+        spark,
+        [(name, loaded.get(name, 0), *astuple(result), sizes[name].row_count) for name, result in results.items()],
+        "table_name string, batch_rows bigint, present bigint, inserted bigint, refused bigint, rows_after bigint",
+    )
+
+
 def product_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: date | str = RUN_DATE
 ) -> DataFrame:
@@ -85,7 +114,7 @@ def stock_restatement(
     data_dir: str,
     output: str | None = None,
     run_date: date | str = RUN_DATE,
-    day: date | str = date(2024, 12, 29),
+    day: date | str = CLOSING_DAY,
 ) -> DataFrame:
     """Load everything new, and show how late orders and backdated lots change the stock reported for ``day``."""
     space = Workspace(spark, data_dir, output, run_date)

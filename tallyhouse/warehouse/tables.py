@@ -26,6 +26,14 @@ SCHEMAS = {
     "order_lines": "line_key bigint, order_key bigint, product_key bigint, quantity int, unit_price decimal(18,4)",
 }
 PRIMARY_KEYS = {name: schema.split()[0] for name, schema in SCHEMAS.items()}
+PARENTS = {
+    "regions": (),
+    "resellers": ("regions",),
+    "products": (),
+    "production": ("products",),
+    "orders": ("resellers",),
+    "order_lines": ("orders", "products"),
+}
 
 # The tables that loading orders involves.
 ORDER_TABLES = (*ORDER_PARENTS, "orders", "order_lines")

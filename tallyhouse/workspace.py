@@ -28,6 +28,7 @@ from tallyhouse.warehouse.tables import SCHEMAS, Tables, Warehouse
 # Jobs are pinned to a moment unless told otherwise, so that their results can be reproduced.
 RUN_DATE = date(2025, 12, 31)
 RUN_TIME = time(18, 30)
+CLOSING_DAY = date(2024, 12, 29)
 
 INBOX_SCHEMA = "file_name string, delivered_at timestamp_ntz, content binary"
 FEED_SCHEMA = "source_file string, source_row bigint, delivered_at timestamp_ntz, " + ", ".join(
