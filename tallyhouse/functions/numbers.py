@@ -8,13 +8,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MEASURE = "decimal(18,4)"
-EXACT_TOTAL = "decimal(38,4)"
 ROUNDED_TOTAL = "decimal(38,2)"
 
 _PADDING = r"\p{IsWhite_Space}*+"
-_NUMBER = rf"\A{_PADDING}([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?){_PADDING}\z"
-# Zero with any exponent, or an exponent so negative that expanding it would stall the task.
-_VANISHING = r"\A(?:[+-]?[0.]++[eE].*|[^eE]++[eE]-0*+\d{6,})"
+_DIGITS = r"(?:\d++\.?\d*+|\.\d++)"
+# A longer exponent would stall or break the cast. With one, a number is either far too large or as good as 0.
+_NUMBER = rf"\A{_PADDING}([+-]?{_DIGITS}(?:[eE][+-]?0*\d{{1,5}})?){_PADDING}\z"
+_VANISHING = rf"\A{_PADDING}[+-]?(?:(?=[0.]++[eE]){_DIGITS}[eE][+-]?\d++|{_DIGITS}[eE]-0*+\d{{6,}}+){_PADDING}\z"
 # Nearly all values look like this and need a single cast.
 _PLAIN_MEASURE = r"\A\d{1,13}(?:\.\d{1,4})?\z"
 _PLAIN_ID = r"\A\d{1,18}\z"
@@ -49,7 +49,7 @@ def to_cents(amount: Column) -> Column:
 
 def _number_text(text: Column) -> Column:
     """The number in ``text``, in a form that is safe to cast; empty if there is none."""
-    return F.regexp_replace(F.regexp_extract(text, _NUMBER, 1), _VANISHING, "0")
+    return F.regexp_extract(F.regexp_replace(text, _VANISHING, "0"), _NUMBER, 1)
 
 
 def _significant_digits(number: Column) -> Column:

@@ -12,6 +12,7 @@ def assign_clusters(points: DataFrame, features: str, clusters: int, name: str)
     """Replace ``features`` by ``name``, from 0 to ``clusters - 1``. Fewer are used if there are fewer distinct points."""
     if points.isEmpty():
         return points.withColumn(name, F.lit(0))
-    means = KMeans(featuresCol=features, predictionCol=name, k=clusters, maxIter=20, tol=0.01, seed=SEED)
+    # The default solver fails when there are fewer distinct points than clusters.
+    means = KMeans(featuresCol=features, predictionCol=name, k=clusters, tol=0.01, seed=SEED, solver="row")
     vectors = points.withColumn(features, array_to_vector(F.col(features)))
     return means.fit(vectors).transform(vectors).drop(features)

@@ -65,7 +65,11 @@ class TableStore:
     def scan(self, table: str, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return literal_frame(self.spark, [], self.schemas[table])
-        return self.spark.read.schema(self.schemas[table]).parquet(*folders)
+        return self.spark.read.schema(self.schemas[table]).parquet(*map(self.locate, folders))
+
+    def locate(self, folder: str) -> str:
+        """The store's own folders are recorded relative to its root, so that it can be moved."""
+        return folder if ":/" in folder else f"{self.root}/{folder}"
 
     def begin(self) -> "Change":
         return Change(self)
@@ -90,7 +94,7 @@ class Change:
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return them as stored."""
         folder = self._new_folder(table)
-        self._conform(table, rows).write.parquet(folder)
+        self._conform(table, rows).write.parquet(self._store.locate(folder))
         self._folders[table].append(folder)
         return self._store.scan(table, [folder])
 
@@ -102,10 +106,11 @@ class Change:
     def replace_partitions(self, table: str, rows: DataFrame, column: str, emptied: Sequence[str] = ()) -> None:
         """Replace the partitions that ``rows`` have a value of ``column`` for, and those in ``emptied``."""
         folder = self._new_folder(table)
+        path = self._store.locate(folder)
         labelled = self._conform(table, rows).withColumn(_PARTITION, F.col(column).cast("string"))
         # Rebalancing gives each partition few files, yet spreads a large one over several tasks.
-        labelled.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(folder)
-        written = [f"{folder}/{name}" for name in files.list_names(self._store.spark, folder) if "=" in name]
+        labelled.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(path)
+        written = [f"{folder}/{name}" for name in files.list_names(self._store.spark, path) if "=" in name]
         replaced = {*emptied, *map(_partition_of, written)}
         self._folders[table] = [old for old in self._folders[table] if _partition_of(old) not in replaced] + written
 
@@ -120,8 +125,7 @@ class Change:
         return commit
 
     def _new_folder(self, table: str) -> str:
-        name = f"{self.base.version + 1:010d}-{uuid4().hex}"
-        return files.qualify(self._store.spark, f"{self._store.root}/{table}/{name}")
+        return f"{table}/{self.base.version + 1:010d}-{uuid4().hex}"
 
     def _conform(self, table: str, rows: DataFrame) -> DataFrame:
         schema = StructType.fromDDL(self._store.schemas[table])
