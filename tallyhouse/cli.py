@@ -15,6 +15,9 @@ from tallyhouse.reports.periods import Period
 from tallyhouse.reports.regions import regional_orders
 from tallyhouse.reports.views import ReportViews
 from tallyhouse.session import build_session
+from tallyhouse.storage.audit_log import AuditLog
+from tallyhouse.storage.database import Database
+from tallyhouse.warehouse.relational import RelationalWarehouse
 from tallyhouse.warehouse.tables import Tables, Warehouse
 
 
@@ -54,7 +57,13 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("text")
     sql.set_defaults(command=_sql)
 
-    jobs = commands.add_parser("job", help="run a ready-made job on a data folder").add_subparsers(required=True, metavar="JOB")
+    sync = commands.add_parser("sync", parents=[warehouse], help="bring a relational database up to date")
+    sync.add_argument("--database", required=True, metavar="JDBC_URL")
+    sync.add_argument("--output", required=True, metavar="FOLDER", help="for the audit log")
+    sync.set_defaults(command=_sync)
+
+    job_command = commands.add_parser("job", help="run a ready-made job on a data folder")
+    jobs = job_command.add_subparsers(required=True, metavar="JOB")
     for name, function in all_jobs().items():
         job = jobs.add_parser(name, parents=[result], help=inspect.getdoc(function).splitlines()[0])
         job.add_argument("data_dir")
@@ -69,7 +78,18 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     result = run_etl(spark, **settings)
     for table, count in result.batch.loaded.items():
         print(f"{table}: {count} rows loaded")
-    print(f"stock exported to {result.snapshot}" if result.snapshot else "nothing to load")
+    print(f"stock exported to {result.snapshot.path}" if result.snapshot else "nothing to load")
+    if result.snapshot and (count := result.snapshot.oversold.count()):
+        print(f"{count} products have negative stock")
+        result.snapshot.oversold.show(truncate=False)
+
+
+def _sync(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    tables, target = _open(spark, arguments), RelationalWarehouse(Database(spark, arguments.database))
+    target.create()
+    with AuditLog(spark, f"{arguments.output}/log", datetime.now()) as log:
+        for table, result in target.sync(tables, log).items():
+            print(f"{table}: {result.inserted} rows inserted, {result.refused} refused")
 
 
 def _stock(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -16,14 +16,17 @@ _MIN_WORDS = 1 << 14
 
 
 class BloomTable:
+    """The filter stored under ``root``."""
+
     def __init__(self, spark: SparkSession, root: str):
         self._store = TableStore(spark, root, {"words": "word bigint, bits bigint"})
 
     def build(self, rows: DataFrame, column: str) -> None:
         """Store the filter for the values of ``column``, in place of any earlier one."""
         size = _MIN_WORDS + rows.count() // _VALUES_PER_WORD
+        words = rows.groupBy(_word(column, size).alias("word")).agg(F.bit_or(_bits(column)).alias("bits"))
         change = self._store.begin()
-        change.replace("words", rows.groupBy(_word(column, size).alias("word")).agg(F.bit_or(_bits(column)).alias("bits")))
+        change.replace("words", words)
         change.commit(size=size)
 
     def screen(self, rows: DataFrame, column: str, flag: str) -> DataFrame:

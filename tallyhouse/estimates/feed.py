@@ -23,8 +23,8 @@ def monthly_profile(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
         for name in columns
     )
-    months = feed.groupBy(month_start(F.col("delivered_at")).alias("month_start")).agg(F.array(*profiles).alias("columns"))
-    return months.select("month_start", F.inline("columns"))
+    months = feed.groupBy(month_start(F.col("delivered_at")).alias("month_start"))
+    return months.agg(F.array(*profiles).alias("columns")).select("month_start", F.inline("columns"))
 
 
 def hot_keys(rows: DataFrame, columns: Sequence[str], min_share: float, counters: int = 1000) -> DataFrame:
@@ -47,7 +47,9 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], min_share: float, counters
         for name, counts in summaries.items():
             # The entry without a value carries the task's number of rows.
             values = pa.array([None, *counts.index], pa.int64())
-            yield pa.record_batch({"column_name": [name] * len(values), "key_value": values, "rows": [row_count, *counts]})
+            yield pa.record_batch(
+                {"column_name": [name] * len(values), "key_value": values, "rows": [row_count, *counts]}
+            )
 
     estimate = F.col("row_estimate")
     all_rows = F.max(estimate).over(Window.partitionBy("column_name"))

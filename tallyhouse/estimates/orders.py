@@ -46,5 +46,5 @@ def value_quantiles(orders: DataFrame, quantiles: Mapping[str, float]) -> DataFr
         estimates.alias("estimates"),
     )
     # The summary holds doubles, whose rounding must not take a huge value out of the observed range.
-    bounded = (F.least(F.greatest(F.col("estimates")[i], "lowest"), "highest").alias(name) for i, name in enumerate(quantiles))
-    return summary.select("region_id", "order_count", *bounded)
+    bounded = F.transform("estimates", lambda estimate: F.least(F.greatest(estimate, "lowest"), "highest"))
+    return summary.select("region_id", "order_count", *(bounded[n].alias(name) for n, name in enumerate(quantiles)))

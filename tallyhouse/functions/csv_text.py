@@ -13,6 +13,7 @@ from tallyhouse.functions.text import BYTE_ORDER_MARK
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _LINE_END = r"(?:\r?\n|\z)"
+_BLANK_LINES = r"(?: *+\r?\n)*+(?! *+\z)"
 
 
 def decode_utf8(content: Column) -> Column:
@@ -26,19 +27,30 @@ def split_records(text: Column, separator: str = ",") -> Column:
 
     Null if a quote is never closed.
     """
-    field = _field(separator)
-    record = rf"{field}(?:{separator}{field})*+"
-    is_complete = text.rlike(rf"\A(?:{record}{_LINE_END})*+\z")
-    records = F.regexp_extract_all(text, F.lit(rf"\G(?: *+\r?\n)*+(?! *+\z)({record}){_LINE_END}"), 1)
-    return F.when(~text.contains('"') | is_complete, records)
+    pattern = rf"\G{_BLANK_LINES}({_record(separator)}){_LINE_END}"
+    return F.when(~ends_inside_quotes(text, separator), F.regexp_extract_all(text, F.lit(pattern), 1))
 
 
 def split_fields(record: Column, separator: str = ",") -> Column:
     """The fields of one record, with quoting undone."""
-    written = F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(rf"\G({_field(separator)}){separator}"), 1)
+    pattern = rf"\G({_field(separator)}){separator}"
+    written = F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(pattern), 1)
     return F.when(record.contains('"'), F.transform(written, _unquote)).otherwise(F.split(record, separator))
 
 
+def ends_inside_quotes(text: Column, separator: str = ",") -> Column:
+    return text.contains('"') & ~text.rlike(rf"\A(?:{_record(separator)}{_LINE_END})*+\z")
+
+
+def first_record_length(text: Column, separator: str = ",") -> Column:
+    """The number of characters through the line end of the first record; null if there is no such line end."""
+    return F.nullifzero(F.length(F.regexp_extract(text, rf"\A{_BLANK_LINES}{_record(separator)}\r?\n", 0)))
+
+
+def _record(separator: str) -> str:
+    return rf"{_field(separator)}(?:{separator}{_field(separator)})*+"
+
+
 def _field(separator: str) -> str:
     return rf'(?:"{_INSIDE_QUOTES}"|(?!"))(?:[^{separator}\r\n]++|\r(?!\n))*+'
 

@@ -43,7 +43,7 @@ def line_amount() -> Column:
 
 
 def to_cents(amount: Column) -> Column:
-    """Round half-up to two decimals. Apply it once, after summing."""
+    """An amount rounded half-up to two decimals. Apply it once, after summing."""
     return F.round(amount, 2).cast(ROUNDED_TOTAL)
 
 

@@ -1,6 +1,7 @@
 -- uses: movements
 SELECT product_id,
-       CASE WHEN age <= 30 THEN '0-30' WHEN age <= 90 THEN '31-90' WHEN age <= 365 THEN '91-365' ELSE '366+' END AS age_band,
+       CASE WHEN age <= 30 THEN '0-30' WHEN age <= 90 THEN '31-90'
+            WHEN age <= 365 THEN '91-365' ELSE '366+' END AS age_band,
        sum(remaining)::BIGINT AS units,
        round(sum(remaining::BIGINT * unit_cost::DECIMAL(38, 4)), 2) AS stock_value
 FROM (

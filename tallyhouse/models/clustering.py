@@ -7,12 +7,25 @@ from pyspark.sql import functions as F
 
 SEED = 7
 
+_MIN_BLOCKS = 4
+_ROWS_PER_BLOCK = 250_000
 
-def assign_clusters(points: DataFrame, features: str, clusters: int, name: str) -> DataFrame:
-    """Replace ``features`` by ``name``, from 0 to ``clusters - 1``. Fewer are used if there are fewer distinct points."""
-    if points.isEmpty():
-        return points.withColumn(name, F.lit(0))
+
+def block_count(rows: int) -> int:
+    """How many parts to train on. Random starts depend on it, so it follows the data and not the cluster."""
+    return _MIN_BLOCKS + rows // _ROWS_PER_BLOCK
+
+
+def assign_clusters(points: DataFrame, key: str, features: str, clusters: int, name: str) -> DataFrame:
+    """Replace ``features`` by ``name``, from 0 to ``clusters - 1``.
+
+    Fewer clusters are used if there are fewer distinct points. The points are laid out by their unique
+    ``key`` first, so the result does not depend on how they happen to be stored.
+    """
+    if not (size := points.count()):
+        return points.withColumn(name, F.lit(0)).drop(features)
     # The default solver fails when there are fewer distinct points than clusters.
     means = KMeans(featuresCol=features, predictionCol=name, k=clusters, tol=0.01, seed=SEED, solver="row")
     vectors = points.withColumn(features, array_to_vector(F.col(features)))
-    return means.fit(vectors).transform(vectors).drop(features)
+    model = means.fit(vectors.repartition(block_count(size), key).sortWithinPartitions(key))
+    return model.transform(vectors).drop(features)

@@ -32,7 +32,8 @@ def forecast_demand(tables: Tables, first_week: date | str, weeks: int) -> DataF
         .groupBy("product_key", weeks_ago.alias("age"))
         .agg(F.sum("quantity").alias("demand"))
     )
-    levels = weekly.groupBy("product_key").agg(_level(_best_half_life(weekly, weeks)).alias("forecast"))
+    level = _level(_best_half_life(weekly, weeks))
+    levels = weekly.groupBy("product_key").agg(F.round(level, 6).alias("forecast"))
     mondays = F.array(*(F.lit(first_week + timedelta(weeks=ahead)) for ahead in range(weeks)))
     return (
         tables["products"]
@@ -76,13 +77,14 @@ def _level(half_life: int) -> Column:
 def _best_half_life(weekly: DataFrame, weeks: int) -> int:
     """Move the present back by whole stretches; the weeks to be predicted then have negative ages."""
     origins = F.explode(F.lit([weeks * test for test in range(1, BACK_TESTS + 1)]))
+    actual = (F.sum(F.when(F.col("age") == age, F.col("demand")).otherwise(0)) for age in range(-weeks, 0))
     trials = (
         weekly.withColumn("origin", origins)
         .withColumn("age", F.col("age") - F.col("origin"))
         .where(F.col("age") >= -weeks)
         .groupBy("product_key", "origin")
         .agg(
-            F.array(*(F.sum(F.when(F.col("age") == -1 - n, F.col("demand")).otherwise(0)) for n in range(weeks))).alias("actual"),
+            F.array(*actual).alias("actual"),
             F.map_from_arrays(F.lit(list(HALF_LIVES)), F.array(*map(_level, HALF_LIVES))).alias("levels"),
         )
     )

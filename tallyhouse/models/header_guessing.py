@@ -29,8 +29,11 @@ def suggest_columns(files: DataFrame) -> DataFrame:
     is_known = F.col("header").isin(ORDER_FEED.columns)
     known, unknown = cells.where(is_known), cells.where(~is_known)
     sizes = dict(known.groupBy("header").agg(F.sum("cells")).collect())
+    shares = [
+        F.sum(F.when(F.col("header") == name, F.col("cells")).otherwise(0)) / sizes.get(name, 1)
+        for name in ORDER_FEED.columns
+    ]
     for feature in ("value", "shape"):
-        shares = (F.sum(F.when(F.col("header") == name, F.col("cells")).otherwise(0)) / sizes.get(name, 1) for name in ORDER_FEED.columns)
         unknown = unknown.join(per_key(known, [feature], F.array(*shares).alias(f"by_{feature}")), feature, "left")
 
     # The text decides where it has been seen before, and the shape otherwise.
@@ -67,6 +70,7 @@ def _count_cells(files: DataFrame) -> DataFrame:
         .dropna(subset="value")
     )
     # Which file a cell is in only matters under an unknown header.
-    details = (F.when(~F.col("header").isin(ORDER_FEED.columns), F.col(name)).alias(name) for name in ("file_name", "verdict", "taken"))
+    is_unknown = ~F.col("header").isin(ORDER_FEED.columns)
+    details = (F.when(is_unknown, F.col(name)).alias(name) for name in ("file_name", "verdict", "taken"))
     shape = F.regexp_replace(F.regexp_replace("value", r"\p{L}+", "a"), r"\d", "9")
     return cells.groupBy("header", "value", *details).agg(F.count("*").alias("cells")).withColumn("shape", shape)

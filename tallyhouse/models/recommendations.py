@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import as_date
-from tallyhouse.models.clustering import SEED, assign_clusters
+from tallyhouse.models.clustering import SEED, assign_clusters, block_count
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.warehouse.tables import Tables
@@ -50,17 +50,15 @@ def _taste_groups(history: DataFrame, groups: int) -> DataFrame:
     """Each reseller's ``group`` and its number of ``products``."""
     # The factorisation wants 32-bit ids. Ids whose hashes collide merely share a position.
     ratings = history.select(F.hash("reseller_id").alias("user"), F.hash("product_id").alias("item"), "interest")
-    blocks = history.sparkSession.sparkContext.defaultParallelism
     factorisation = ALS(ratingCol="interest", implicitPrefs=True, rank=8, maxIter=5, alpha=2.0, seed=SEED)
-    tastes = factorisation.setNumBlocks(blocks).fit(ratings).userFactors
+    tastes = factorisation.setNumBlocks(block_count(history.count())).fit(ratings).userFactors
 
     length = F.sqrt(F.aggregate("features", F.lit(1e-12), lambda total, value: total + value * value))
     resellers = history.groupBy("reseller_id").agg(F.count("*").alias("products"))
     directions = resellers.join(tastes, F.hash("reseller_id") == F.col("id")).select(
         "reseller_id", "products", F.transform("features", lambda value: value / length).alias("direction")
     )
-    points = materialize(directions.sortWithinPartitions("reseller_id"))
-    return assign_clusters(points, "direction", groups, "group")
+    return assign_clusters(materialize(directions), "reseller_id", "direction", groups, "group")
 
 
 def _rank_products(history: DataFrame, groups: int) -> DataFrame:
@@ -74,5 +72,5 @@ def _rank_products(history: DataFrame, groups: int) -> DataFrame:
         .select("group", F.round(F.col("score") + _OVERALL_WEIGHT * F.col("overall"), 6).alias("score"), "product_id")
     )
     numbered = number_rows(scored, ["group", F.desc("score"), "product_id"], "number")
-    products = numbered.count() // groups
-    return numbered.select("group", (F.col("number") - F.col("group").cast("bigint") * products).alias("rank"), "product_id")
+    in_earlier_groups = F.col("group").cast("bigint") * (numbered.count() // groups)
+    return numbered.select("group", (F.col("number") - in_earlier_groups).alias("rank"), "product_id")

@@ -29,13 +29,12 @@ def segment_resellers(tables: Tables, segments: int) -> DataFrame:
         .join(tables["orders"], "order_key")
         .groupBy("reseller_id")
         .agg(F.count("*").alias("order_count"), F.sum(lines).alias("line_count"), F.sum(units).alias("ordered"))
-        .sortWithinPartitions("reseller_id")
     )
     features = [F.log1p(orders), F.log1p(lines / orders), F.log1p(units / lines)]
     moments = habits.agg(*(F.array(F.avg(feature), F.stddev_pop(feature)) for feature in features)).first()
     scaled = [(feature - mean) / spread if spread else F.lit(0.0) for feature, (mean, spread) in zip(features, moments)]
     points = habits.withColumn("features", F.array(*scaled))
-    return assign_clusters(points, "features", segments, "segment")
+    return assign_clusters(points, "reseller_id", "features", segments, "segment")
 
 
 def predict_churn(orders: DataFrame, day: date | str, horizon_days: int) -> DataFrame:
@@ -56,7 +55,7 @@ def predict_churn(orders: DataFrame, day: date | str, horizon_days: int) -> Data
     churned, total = past.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
     if 0 < churned < total:
         present = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(past).transform(present)
-        probability = vector_to_array(F.col("probability"))[1]
+        probability = F.round(vector_to_array(F.col("probability"))[1], 6)
     else:
         probability = F.lit((churned + 1) / (total + 2))
     return present.select("reseller_id", "order_count", "last_order_date", probability.alias("churn_probability"))

@@ -32,8 +32,10 @@ def score_orders(lines: DataFrame, tables: Tables) -> DataFrame:
 
     def distance(trait: str) -> Column:
         own, prior = F.col(f"usual_{trait}"), overall[f"usual_{trait}"]
-        weight = F.zeroifnull("past_orders") / (F.zeroifnull("past_orders") + PRIOR_ORDERS)
-        mean, variance = (weight * F.zeroifnull(own[m]) + (1 - weight) * (prior[m] or 0.0) for m in ("mean", "variance"))
+        weight = F.col("past_orders") / (F.col("past_orders") + PRIOR_ORDERS)
+        mean, variance = (
+            weight * F.zeroifnull(own[moment]) + (1 - weight) * (prior[moment] or 0) for moment in ("mean", "variance")
+        )
         deviations = F.abs(F.col("traits")[trait] - mean) / F.greatest(F.sqrt(variance), F.lit(MIN_SPREAD))
         return F.struct(F.round(deviations, 4).alias("score"), F.lit(trait).alias("main_reason"))
 
@@ -41,8 +43,9 @@ def score_orders(lines: DataFrame, tables: Tables) -> DataFrame:
     return (
         _describe(incoming, "order_no", "reseller_id")
         .join(habits, "reseller_id", "left")
+        .fillna(0, ["past_orders"])
         .withColumn("worst", F.greatest(*map(distance, _TRAITS)))
-        .select("order_no", "reseller_id", "line_count", "amount", F.zeroifnull("past_orders").alias("past_orders"), "worst.*")
+        .select("order_no", "reseller_id", "line_count", "amount", "past_orders", "worst.*")
     )
 
 

@@ -87,10 +87,11 @@ def _pairs_within(blocks: DataFrame) -> DataFrame:
 def _pairs_across(blocks: DataFrame) -> DataFrame:
     """Pairs from different blocks of a basket. Each two blocks form a tile, and tiles are spread over tasks."""
     split = blocks.where(F.col("blocks") > 1)
+    partners = split.select("basket", F.col("block").alias("other"), F.col("items").alias("others"))
     tiles = (
         split.withColumn("other", F.explode(F.sequence("block", F.col("blocks") - 1)))
         .where(F.col("other") > F.col("block"))
-        .join(split.select("basket", F.col("block").alias("other"), F.col("items").alias("others")), ["basket", "other"])
+        .join(partners, ["basket", "other"])
         .repartition(blocks.sparkSession.sparkContext.defaultParallelism, "basket", "block", "other")
     )
     pairs = tiles.select(F.explode("items").alias("one"), "others").select("one", F.explode("others").alias("another"))

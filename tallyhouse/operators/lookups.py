@@ -14,7 +14,7 @@ def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFr
     Also grouping by a hash of the keys leaves the groups as they are, but restores that shuffle on
     the small side.
     """
-    return rows.groupBy(*keys, F.hash(*keys).alias("_spread")).agg(*aggregates).drop("_spread")
+    return rows.groupBy(F.xxhash64(*keys).alias("_spread"), *keys).agg(*aggregates).drop("_spread")
 
 
 def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:

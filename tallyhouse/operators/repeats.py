@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.storage.scratch import materialize
+
 
 def point_to_first(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, among: Column | None = None
@@ -18,16 +20,18 @@ def point_to_first(
     whereas a window would sort it in one task. Only groups that do repeat are joined back.
     """
     competes = F.lit(True) if among is None else among
-    group, place = F.struct(*keys), F.struct(*order)
+    place = F.struct(*order)
+    # With a hash in front, sorting rarely has to compare the wide keys themselves.
+    fingerprint, group = F.xxhash64(*keys), F.struct(*keys)
     firsts = (
         rows.where(competes)
-        .groupBy(*keys)
+        .groupBy(fingerprint.alias("_fingerprint"), *keys)
         .agg(F.min(place).alias(name), F.count("*").alias("_copies"))
         .where(F.col("_copies") > 1)
-        .select(group.alias("_group"), name)
+        .select("_fingerprint", group.alias("_group"), name)
     )
     return (
-        rows.join(firsts, group == F.col("_group"), "left")
+        rows.join(materialize(firsts), (fingerprint == F.col("_fingerprint")) & (group == F.col("_group")), "left")
         .withColumn(name, F.when(competes & (place != F.col(name)), F.col(name)))
-        .drop("_group")
+        .drop("_fingerprint", "_group")
     )

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import as_date
-from tallyhouse.reports.publish import publish
+from tallyhouse.reports.publish import Snapshot, publish
 from tallyhouse.sources.databases import open_source
 from tallyhouse.sources.inbox import read_inbox
 from tallyhouse.sources.master import MasterSource, extract_master
@@ -19,12 +19,12 @@ from tallyhouse.warehouse.tables import Warehouse
 
 @dataclass(frozen=True)
 class RunResult:
-    """``snapshot`` is the path of the stock export, or ``None`` if the run loaded nothing."""
+    """``snapshot`` is ``None`` if the run loaded nothing."""
 
     warehouse: Warehouse
     batch: BatchResult
     log: AuditLog
-    snapshot: str | None
+    snapshot: Snapshot | None
 
 
 def run_etl(

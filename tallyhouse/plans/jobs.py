@@ -10,11 +10,12 @@ from tallyhouse.functions.dates import week_start
 from tallyhouse.operators.sets import stack
 from tallyhouse.plans.etl import RunResult, run_etl, run_feed
 from tallyhouse.quality import validation, values
-from tallyhouse.quality.outcomes import log_counts, reject_events, stage_counts
+from tallyhouse.quality.outcomes import log_counts, reject_events, stage_counts, turn_counts
 from tallyhouse.reports.regions import regional_orders, regional_revenue
 from tallyhouse.reports.stock import stock_levels
 from tallyhouse.sources import order_files
-from tallyhouse.sources.inbox import read_inbox, restore_inbox
+from tallyhouse.sources.folder import restore_inbox
+from tallyhouse.sources.inbox import read_inbox
 from tallyhouse.sources.master import extract_master
 from tallyhouse.specs import ORDER_FEED
 from tallyhouse.warehouse.batch import judge_batch, load_batch
@@ -84,17 +85,7 @@ def weekly_backfill(
         batch = extract_master(space.source, warehouse.marks(), log)
         batch[ORDER_FEED.name] = space.raw_feed().withColumn("week_start", week_start(F.col("delivered_at")))
         judged = load_batch(warehouse, batch, space.run_date, log, turn=["week_start"]).judged[ORDER_FEED.name]
-    is_late, is_duplicate, is_kept = (
-        F.col("outcome") == outcome for outcome in (validation.ALREADY_LOADED, validation.DUPLICATE_ROW, validation.KEPT)
-    )
-    return judged.groupBy("week_start").agg(
-        F.count("*").alias("extracted"),
-        F.count_if(is_late).alias("already_loaded"),
-        F.count_if(is_duplicate).alias("duplicate_rows"),
-        F.count_if(~(is_late | is_duplicate | is_kept)).alias("other_rejected"),
-        F.count_if(is_kept).alias("lines_loaded"),
-        F.count_distinct(F.when(is_kept, F.struct("order_no", "order_date", "reseller_id"))).alias("orders_loaded"),
-    )
+    return turn_counts(judged, "week_start")
 
 
 def etl_restart_after_stop(

@@ -3,7 +3,8 @@ SELECT table_name,
        count(*) FILTER (is_old) AS rows_before,
        rows_before AS rows_while_stopped,
        count(is_old) AS rows_after,
-       CASE WHEN table_name IN ('production', 'order_lines') THEN coalesce(sum(quantity), 0)::BIGINT END AS quantity_after
+       CASE WHEN table_name IN ('production', 'order_lines')
+            THEN coalesce(sum(quantity), 0)::BIGINT END AS quantity_after
 FROM (SELECT unnest(['regions', 'resellers', 'products', 'production', 'orders', 'order_lines']) AS table_name)
 LEFT JOIN (
     SELECT table_name, quantity, true AS is_old FROM stored_master

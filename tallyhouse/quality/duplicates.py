@@ -1,6 +1,8 @@
 """Things that arrive more than once: lines, keys, files and resellers."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,17 +21,15 @@ def repeated_lines(typed: DataFrame, compared: Sequence[str] = tuple(ORDER_FEED.
     in the other feed columns as well; only those are caught as duplicates when loading.
     """
     lines = materialize(typed.select(*FEED_ORDER, *ORDER_FEED.columns)).dropna(subset=list(compared))
-    pointed = point_to_first(lines, compared, FEED_ORDER, "first")
-    exact = point_to_first(lines, ORDER_FEED.columns, FEED_ORDER, "twin").where(F.isnotnull("twin"))
-    return (
-        pointed.where(F.isnotnull("first"))
-        .join(exact.select(*FEED_ORDER, "twin"), list(FEED_ORDER), "left")
-        .select(
-            *FEED_ORDER,
-            F.col("first.source_file").alias("first_file"),
-            F.col("first.source_row").alias("first_row"),
-            F.isnotnull("twin").alias("is_exact"),
-        )
+    others = [name for name in ORDER_FEED.columns if name not in compared]
+    repeats = materialize(point_to_first(lines, compared, [*FEED_ORDER, *others], "first").where(F.isnotnull("first")))
+    # The earlier copy that a repeat agrees with is either the first one or another repeat.
+    equals_first = reduce(and_, (F.col(name).eqNullSafe(F.col(f"first.{name}")) for name in others), F.lit(True))
+    return point_to_first(repeats, ORDER_FEED.columns, FEED_ORDER, "twin").select(
+        *FEED_ORDER,
+        F.col("first.source_file").alias("first_file"),
+        F.col("first.source_row").alias("first_row"),
+        (equals_first | F.isnotnull("twin")).alias("is_exact"),
     )
 
 

@@ -15,6 +15,7 @@ from tallyhouse.quality.values import apply_types, breaks_any, list_faults, valu
 from tallyhouse.session import concurrently, literal_frame
 from tallyhouse.sources.master import read_master
 from tallyhouse.specs import FEED_ORDER, MASTER_TABLES, ORDER_FEED, PRODUCTS
+from tallyhouse.storage.audit_log import as_events
 from tallyhouse.storage.scratch import write_table
 from tallyhouse.warehouse.headers import header_conflicts
 from tallyhouse.workspace import RUN_DATE, Workspace
@@ -52,10 +53,10 @@ def validate_master_data(
     """Judge the new master rows, writing the cleaned ones to ``kept/<table>`` and the others to ``rejected``."""
     space = Workspace(spark, data_dir, output, run_date)
     judged = space.judged_master()
-    writes = {name: partial(write_table, kept_rows(rows), f"{space.output}/kept/{name}") for name, rows in judged.items()}
-    writes["rejected"] = partial(write_table, rejected_rows(judged), f"{space.output}/rejected")
+    results = {f"kept/{name}": kept_rows(rows) for name, rows in judged.items()} | {"rejected": rejected_rows(judged)}
+    writes = {path: partial(write_table, rows, f"{space.output}/{path}") for path, rows in results.items()}
     stored = concurrently(spark, writes)
-    outcomes = [stored[name].select(F.lit(name), MASTER_TABLES[name].key, F.lit(KEPT)) for name in judged]
+    outcomes = [stored[f"kept/{name}"].select(F.lit(name), MASTER_TABLES[name].key, F.lit(KEPT)) for name in judged]
     outcomes.append(stored["rejected"].select("table_name", "source_row", "reason"))
     return stack(rows.toDF("table_name", "source_id", "outcome") for rows in outcomes)
 
@@ -94,7 +95,7 @@ def master_key_dedup(
     firsts, dropped = duplicates.first_per_key(valid, PRODUCTS.key, ["rank"])
     message = F.format_string("id %d of the %s list", PRODUCTS.key, "origin")
     with space.open_log() as log:
-        log.record(dropped.withColumns({"event": F.lit(DUPLICATE_KEY), "source": F.lit("products"), "message": message}))
+        log.record(as_events(dropped, DUPLICATE_KEY, PRODUCTS.name, message))
     return firsts.drop("rank")
 
 

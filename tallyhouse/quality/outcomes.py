@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import week_start
 from tallyhouse.operators.sets import stack
-from tallyhouse.quality.validation import KEPT, Judged
+from tallyhouse.quality.validation import ALREADY_LOADED, DUPLICATE_ROW, KEPT, Judged
 from tallyhouse.quality.values import CONSTRAINT_VIOLATION, broken_rules, format_rules
 from tallyhouse.specs import MASTER_TABLES, ORDER_FEED
-from tallyhouse.storage.audit_log import AuditLog
+from tallyhouse.storage.audit_log import AuditLog, as_events
 
 COUNTS_SCHEMA = "table_name string, extracted bigint, rejected bigint, cleaned bigint, refused bigint, loaded bigint"
 
@@ -38,9 +38,9 @@ def reject_events(judged: Judged) -> DataFrame:
         )
         for name, rows in judged.items()
     )
-    place = F.format_string("%s %s", F.when(F.col("table_name") == ORDER_FEED.name, "row").otherwise("id"), "source_row")
-    message = F.concat_ws(", column ", place, "column_name")
-    return faults.select(F.col("reason").alias("event"), "source", message.alias("message"))
+    unit = F.when(F.col("table_name") == ORDER_FEED.name, "row").otherwise("id")
+    message = F.concat_ws(", column ", F.concat_ws(" ", unit, "source_row"), "column_name")
+    return as_events(faults, F.col("reason"), F.col("source"), message)
 
 
 def stage_counts(judged: Judged) -> DataFrame:
@@ -59,6 +59,19 @@ def stage_counts(judged: Judged) -> DataFrame:
     )
 
 
+def turn_counts(judged_feed: DataFrame, turn: str) -> DataFrame:
+    """What each of a feed's successive batches brought, and how much of it was loaded."""
+    late, duplicate, kept = (F.col("outcome") == outcome for outcome in (ALREADY_LOADED, DUPLICATE_ROW, KEPT))
+    return judged_feed.groupBy(turn).agg(
+        F.count("*").alias("extracted"),
+        F.count_if(late).alias("already_loaded"),
+        F.count_if(duplicate).alias("duplicate_rows"),
+        F.count_if(~(late | duplicate | kept)).alias("other_rejected"),
+        F.count_if(kept).alias("lines_loaded"),
+        F.count_distinct(F.when(kept, F.col("order_no")), "order_date", "reseller_id").alias("orders_loaded"),
+    )
+
+
 def log_counts(log: AuditLog, counts: Iterable[Row], stages: Iterable[str]) -> None:
     """Log the named columns of ``stage_counts`` rows as events."""
     for table in counts:
@@ -71,4 +84,5 @@ def _lineage(table: str) -> list[Column]:
         source, row, week = F.col("source_file"), F.col("source_row"), week_start(F.col("delivered_at"))
     else:
         source, row, week = F.lit(table), F.col(MASTER_TABLES[table].key), F.lit(None).cast("date")
-    return [F.lit(table).alias("table_name"), source.alias("source"), row.alias("source_row"), week.alias("delivery_week")]
+    columns = {"table_name": F.lit(table), "source": source, "source_row": row, "delivery_week": week}
+    return [column.alias(name) for name, column in columns.items()]

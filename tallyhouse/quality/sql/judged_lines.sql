@@ -26,6 +26,7 @@ WITH known AS (
     )
 )
 SELECT *,
-       CASE WHEN value_fault IS NULL AND turn > min(turn) FILTER (outcome_if_first = 'kept') OVER (PARTITION BY order_no)
+       CASE WHEN value_fault IS NULL
+                 AND turn > min(turn) FILTER (outcome_if_first = 'kept') OVER (PARTITION BY order_no)
             THEN 'already_loaded' ELSE outcome_if_first END AS outcome
 FROM alone

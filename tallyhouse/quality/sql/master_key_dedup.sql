@@ -4,7 +4,8 @@ SELECT source_id AS product_id, name AS product_name, unit_cost, origin,
 FROM (
     SELECT *, 'source' AS origin FROM typed_master
     UNION ALL BY NAME
-    SELECT * REPLACE (lower(regexp_replace(name, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')) AS name), 'warehouse' AS origin
+    SELECT * REPLACE (lower(regexp_replace(name, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')) AS name),
+           'warehouse' AS origin
     FROM stored_master
 )
 WHERE table_name = 'products' AND name <> '' AND unit_cost >= 0

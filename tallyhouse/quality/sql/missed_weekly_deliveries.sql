@@ -11,6 +11,7 @@ WITH delivered AS (
     EXCEPT
     SELECT * FROM delivered
 )
-SELECT reseller_id, min(week) AS first_week, count(*)::INTEGER AS weeks_missed, max(week) = (FROM last_week) AS is_ongoing
+SELECT reseller_id, min(week) AS first_week, count(*)::INTEGER AS weeks_missed,
+       max(week) = (FROM last_week) AS is_ongoing
 FROM (SELECT *, week - 7 * (row_number() OVER (PARTITION BY reseller_id ORDER BY week))::INTEGER AS stretch FROM missed)
 GROUP BY reseller_id, stretch

@@ -1,8 +1,10 @@
 -- uses: raw_lines
 WITH cleaned AS (
     SELECT *, list_transform(
-        list_transform([order_no, region_id, reseller_id, product_id, quantity, unit_price], lambda raw: regexp_replace(raw, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')),
-        lambda cell: CASE WHEN cell NOT IN ('', 'NA', 'N/A', 'n/a', '#N/A', 'NULL', 'null', 'NaN', 'nan', 'None') THEN lower(cell) END
+        list_transform([order_no, region_id, reseller_id, product_id, quantity, unit_price],
+                       lambda raw: regexp_replace(raw, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')),
+        lambda cell: CASE WHEN cell NOT IN ('', 'NA', 'N/A', 'n/a', '#N/A', 'NULL', 'null', 'NaN', 'nan', 'None')
+                          THEN lower(cell) END
     ) AS cells
     FROM raw_lines
 ), numeric AS (

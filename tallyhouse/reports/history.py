@@ -31,7 +31,8 @@ class OrderHistory:
         labels = [first.isoformat()[:7] for first in firsts]
         if months:
             day = F.col("order_date")
-            orders = orders.where(day.between(min(firsts), F.last_day(F.lit(max(firsts)))) & month_label(day).isin(labels))
+            in_span = day.between(min(firsts), F.last_day(F.lit(max(firsts))))
+            orders = orders.where(in_span & month_label(day).isin(labels))
         # The lines are shuffled while they are still narrow: names come with the last joins.
         wide = (
             tables["order_lines"]

@@ -100,8 +100,8 @@ def report_csv_export(
     space = Workspace(spark, data_dir, output)
     orders = materialize(regional_orders(space.tables))
     reports = [revenue_report(orders, period) for period in (None, *periods)]
-    paths = concurrently(spark, {report.name: partial(report.export, f"{space.output}/exports", at) for report in reports})
-    return read_exports(spark, list(paths.values()))
+    exports = {report.name: partial(report.export, f"{space.output}/exports", at) for report in reports}
+    return read_exports(spark, list(concurrently(spark, exports).values()))
 
 
 def publish_stock_snapshot(
@@ -110,8 +110,8 @@ def publish_stock_snapshot(
     """Refresh the views, warn of negative stock, export the whole stock, and return the records written."""
     space = Workspace(spark, data_dir, output)
     with AuditLog(spark, f"{space.output}/log", at) as log:
-        path = publish(space.tables, f"{space.output}/exports", log)
-    return read_exports(spark, [path]).drop("export_name")
+        snapshot = publish(space.tables, f"{space.output}/exports", log)
+    return read_exports(spark, [snapshot.path]).drop("export_name")
 
 
 def order_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

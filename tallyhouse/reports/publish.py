@@ -1,5 +1,7 @@
 """What follows a load: fresh views, a warning about negative stock, and a stock snapshot."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.reports.export import export_report
@@ -14,8 +16,16 @@ SNAPSHOT_NAME = "etat_stocks"
 SNAPSHOT_HEADERS = ("id_produit", "nom_produit", "total_prod", "total_cmds", "stock")
 
 
-def publish(tables: Tables, folder: str, log: AuditLog) -> str:
-    """Refresh the views and export the whole stock under the log's time; returns the snapshot's path."""
+@dataclass(frozen=True)
+class Snapshot:
+    """Where the stock was exported to, and its ``oversold`` products."""
+
+    path: str
+    oversold: DataFrame
+
+
+def publish(tables: Tables, folder: str, log: AuditLog) -> Snapshot:
+    """Refresh the views and export the whole stock under the log's time."""
     try:
         stock = materialize(ReportViews(tables).read("v_stock"))
         warn_of_negative_stock(stock, log)
@@ -24,7 +34,7 @@ def publish(tables: Tables, folder: str, log: AuditLog) -> str:
         log.note("publish_failed", "stock", describe_error(error))
         raise
     log.note("published", "stock", f"views refreshed and stock exported to {path}")
-    return path
+    return Snapshot(path, oversold(stock).orderBy("product_id"))
 
 
 def warn_of_negative_stock(stock: DataFrame, log: AuditLog) -> None:

@@ -26,6 +26,11 @@ def line_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def summed_totals() -> list[Column]:
+    """The aggregates that add up ``line_totals`` further."""
+    return [F.sum(name).alias(name) for name in ("line_count", "ordered", "amount")]
+
+
 def with_region(orders: DataFrame, tables: Tables) -> DataFrame:
     """Add ``region_id``, ``region_name`` and ``merged_name``, the smallest spelling of that name."""
     regions = tables["regions"].withColumn("merged_name", F.min("region_name").over(Window.partitionBy(_by_name())))

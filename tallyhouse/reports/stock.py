@@ -50,6 +50,19 @@ def oversold(stock: DataFrame) -> DataFrame:
     return stock.where(F.col("stock") < 0).select("product_id", "product_name", "stock")
 
 
+def changed_shortages(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The products that are oversold in either of two stock reports and whose stock differs between them."""
+    old, new = F.col("stock_before"), F.col("stock_after")
+    change = F.when(old >= 0, "new").when(new >= 0, "resolved").when(new < old, "deeper").otherwise("eased")
+    return (
+        after.withColumnRenamed("stock", "stock_after")
+        .join(before.select("product_id", F.col("stock").alias("stock_before")), "product_id", "left")
+        .fillna(0, ["stock_before"])
+        .where((F.least(old, new) < 0) & (old != new))
+        .select("product_id", "product_name", old, new, change.alias("change"))
+    )
+
+
 def restated_stock(before: Tables, added: Tables, day: date | str) -> DataFrame:
     """How the rows ``added`` by a load change each product's stock at the end of a past ``day``."""
     late = (

@@ -40,7 +40,8 @@ def monthly_growth(orders: DataFrame) -> DataFrame:
         )
     )
     first, last = (F.lit(day).cast("date") for day in monthly.agg(F.min("month_start"), F.max("month_start")).first())
-    calendar = monthly.select("region_id").distinct().withColumn("month_start", F.explode(F.sequence(first, last, one_month())))
+    months = F.explode(F.sequence(first, last, one_month()))
+    calendar = monthly.select("region_id").distinct().withColumn("month_start", months)
     by_month = Window.partitionBy("region_id").orderBy("month_start")
     this_year = Window.partitionBy("region_id", F.year("month_start")).orderBy("month_start")
     return (

@@ -1,125 +1,44 @@
-"""The folder into which resellers deliver order files.
+"""Reading the order files in the inbox. Delivered files are never moved or changed."""
 
-The folder is listed first and file contents are fetched afterwards, by the executors, so deliveries
-that were consumed before are never opened. Spark's own file sources could not do that, and they pass
-over empty files and names that start with a dot or an underscore, all of which need a verdict.
-Delivered files are never moved or changed.
-"""
+from functools import partial
 
-import os
-from collections.abc import Iterator
-from datetime import datetime, timedelta
-
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.session import literal_frame
+from tallyhouse.sources.folder import LISTING_SCHEMA, fetch_lines, list_files
+from tallyhouse.sources.large_files import read_in_pieces
 from tallyhouse.sources.order_files import OrderFiles, is_order_file, read_order_files
 
-# All three columns identify a delivery, so a file that comes back under an old name is a new one.
-LISTING_SCHEMA = "file_name string, delivered_at timestamp_ntz, size_bytes bigint"
-
-_EPOCH = datetime(1970, 1, 1)
-_BYTES_PER_TASK = 64 << 20
-_BYTES_PER_BATCH = 8 << 20
-
-
-def list_files(folder: str) -> list[tuple[str, datetime, int]]:
-    """The files directly in ``folder``, as rows of ``LISTING_SCHEMA``. A missing folder is empty."""
-    system, root = _open(folder)
-    entries = system.get_file_info(fs.FileSelector(root, allow_not_found=True))
-    return [
-        (entry.base_name, _EPOCH + timedelta(microseconds=entry.mtime_ns // 1000), entry.size)
-        for entry in entries
-        if entry.is_file
-    ]
+BYTES_PER_TASK = 32 << 20
 
 
 def read_inbox(
-    spark: SparkSession, folder: str, consumed: DataFrame | None = None, listing: DataFrame | None = None
+    spark: SparkSession,
+    folder: str,
+    consumed: DataFrame | None = None,
+    listing: DataFrame | None = None,
+    piece_bytes: int = BYTES_PER_TASK,
 ) -> OrderFiles:
-    """Judge and read the ``.csv`` files in ``folder``, or in a ``listing`` of it, except those ``consumed``."""
+    """Judge and read the ``.csv`` files in ``folder``, or in a ``listing`` of it, except those ``consumed``.
+
+    Small files share tasks, and one over ``piece_bytes`` is spread over several. A file that changes size
+    while it is being read is left for the next run.
+    """
     if listing is None:
         listing = literal_frame(spark, list_files(folder), LISTING_SCHEMA)
     deliveries = listing.where(is_order_file(F.col("file_name")))
     if consumed is not None:
         deliveries = deliveries.join(consumed, listing.columns, "left_anti")
-    return read_order_files(fetch_contents(deliveries, folder))
-
-
-def fetch_contents(deliveries: DataFrame, folder: str) -> DataFrame:
-    """``file_name``, ``delivered_at`` and ``content`` of the listed deliveries.
-
-    A file that has gone or changed size since the listing is left for the next run. One that may not
-    be opened has no content.
-    """
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _open(folder)
-        for batch in batches:
-            schema = batch.select(["file_name", "delivered_at"]).schema.append(pa.field("content", pa.binary()))
-            fetched, size = [], 0
-            for delivery in batch.to_pylist():
-                try:
-                    content = _read_bytes(system, f"{root}/{delivery['file_name']}")
-                except FileNotFoundError:
-                    continue
-                if content is None or len(content) == delivery["size_bytes"]:
-                    fetched.append({**delivery, "content": content})
-                    size += delivery["size_bytes"]
-                if size >= _BYTES_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(fetched, schema)
-                    fetched, size = [], 0
-            yield pa.RecordBatch.from_pylist(fetched, schema)
-
-    total_bytes = deliveries.agg(F.sum("size_bytes")).first()[0] or 0
-    tasks = max(deliveries.sparkSession.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
-    return deliveries.repartition(tasks, "file_name").mapInArrow(
-        fetch, "file_name string, delivered_at timestamp_ntz, content binary"
-    )
-
-
-def restore_inbox(files: DataFrame, folder: str) -> str:
-    """Put archived deliveries back into ``folder`` as files, to be processed again; returns the folder.
-
-    Where the file system allows it, each file gets its ``delivered_at`` as modification time.
-    """
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _open(folder)
-        for batch in batches:
-            microseconds = batch["delivered_at"].cast(pa.int64())
-            for name, content, moment in zip(batch["file_name"], batch["content"], microseconds, strict=True):
-                if "/" in name.as_py():
-                    raise ValueError(f"{name.as_py()!r} is a path, not a file name")
-                path = f"{root}/{name.as_py()}"
-                with system.open_output_stream(path, compression=None) as stream:
-                    stream.write(content.as_py())
-                if isinstance(system, fs.LocalFileSystem):
-                    os.utime(path, ns=(moment.as_py() * 1000,) * 2)
-            yield batch.select(["file_name"])
-
-    system, root = _open(folder)
-    system.create_dir(root)
-    files.select("file_name", "content", "delivered_at").mapInArrow(write, "file_name string").count()
-    return folder
-
-
-def _open(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path that a Spark-style location stands for."""
-    scheme, colon, rest = folder.partition(":")
-    if not colon or "/" in scheme:
-        return fs.LocalFileSystem(), os.path.abspath(folder)
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else folder)
-
 
-def _read_bytes(system: fs.FileSystem, path: str) -> bytes | None:
-    try:
-        with system.open_input_stream(path, compression=None) as stream:
-            return stream.readall()
-    except PermissionError:
-        return None
+    size = F.col("size_bytes")
+    total_bytes, has_large = deliveries.agg(F.zeroifnull(F.sum(size)), F.bool_or(size > piece_bytes)).first()
+    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // BYTES_PER_TASK)
+    fetch = partial(fetch_lines, folder=folder, tasks=tasks)
+
+    whole = deliveries.where(size <= piece_bytes).withColumns({"start": F.lit(0), "end": size})
+    small = read_order_files(fetch(whole))
+    if not has_large:
+        return small
+    large = read_in_pieces(deliveries.where(size > piece_bytes), fetch, piece_bytes)
+    return OrderFiles(small.verdicts.unionByName(large.verdicts), small.rows.unionByName(large.rows))

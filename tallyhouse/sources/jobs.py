@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.sets import stack
-from tallyhouse.sources.inbox import read_inbox, restore_inbox
+from tallyhouse.session import literal_frame
+from tallyhouse.sources.folder import restore_inbox
+from tallyhouse.sources.inbox import read_inbox
 from tallyhouse.sources.master import extract_master
 from tallyhouse.sources.order_files import file_events, header_spellings, judge_files, rejected_files
 from tallyhouse.specs import MASTER_TABLES, Kind
-from tallyhouse.session import literal_frame
 from tallyhouse.storage.scratch import materialize, write_table
 from tallyhouse.workspace import RUN_DATE, Workspace
 

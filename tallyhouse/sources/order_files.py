@@ -4,6 +4,7 @@ Input is a DataFrame of ``file_name``, ``delivered_at`` and ``content``. Because
 one plan without a shuffle serves any number of layouts, and a bad file can only affect its own row.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.csv_text import decode_utf8, split_fields, split_records
 from tallyhouse.sources.headers import resolve_headers
 from tallyhouse.specs import ORDER_FEED
+from tallyhouse.storage.audit_log import as_events
 from tallyhouse.storage.scratch import materialize
 
 FILE_READ = "file_read"
@@ -44,12 +46,12 @@ def is_order_file(file_name: Column) -> Column:
     return file_name.rlike(r"(?i)\.csv\z")
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Judge each file: the columns of ``VERDICT_SCHEMA``, ``raw_header``, ``header`` and ``records``.
 
     The verdict is the first that applies of: ignored (not named ``.csv``), file_unreadable (not UTF-8,
     no header, an unclosed quote, or a record longer than the header), ambiguous_columns (two headers
-    resolve to one name), missing_columns, and file_read.
+    resolve to one name), missing_columns, and file_read. Input columns named in ``keep`` are passed on.
     """
     header, records = F.col("header"), F.col("records")
     split = (
@@ -73,7 +75,7 @@ def parse_files(files: DataFrame) -> DataFrame:
         split.withColumn("verdict", F.explode(F.array(verdict)))
         .withColumn("data_rows", F.when(F.col("verdict") == FILE_READ, F.size(records).cast("bigint")))
         .withColumn("missing_names", F.when(F.col("verdict") == MISSING_COLUMNS, F.array_join("missing", ",")))
-        .select(*_VERDICT_COLUMNS, "raw_header", "header", "records")
+        .select(*_VERDICT_COLUMNS, *keep, "raw_header", "header", "records")
     )
 
 
@@ -82,29 +84,30 @@ def judge_files(files: DataFrame) -> DataFrame:
     return parse_files(files).select(*_VERDICT_COLUMNS)
 
 
-def read_order_files(files: DataFrame) -> OrderFiles:
+def read_order_files(files: DataFrame, keep: Sequence[str] = ()) -> OrderFiles:
     """Judge and read the files in a single pass over their bytes.
 
     Rows have the columns of ``ROW_SCHEMA``. Values stay text, and empty or absent fields are null.
-    ``extras`` holds the other non-empty fields, ordered by name.
+    ``extras`` holds the other non-empty fields, ordered by name. ``keep`` is as in ``parse_files``.
     """
     # Row 0 stands for the file itself, so that files without rows keep their verdict.
     accepted = F.when(F.col("verdict") == FILE_READ, F.col("records")).otherwise(F.array())
-    records = parse_files(files).select(
-        *_VERDICT_COLUMNS, "header", F.posexplode(F.array_prepend(accepted, "")).alias("source_row", "record")
+    about_file = [*_VERDICT_COLUMNS, *keep]
+    records = parse_files(files, keep).select(
+        *about_file, "header", F.posexplode(F.array_prepend(accepted, "")).alias("source_row", "record")
     )
     stored = materialize(
         records.withColumn("fields", split_fields(F.col("record"))).select(
-            *_VERDICT_COLUMNS,
+            *about_file,
             F.col("source_row").cast("bigint"),
             *(_field_under(name).alias(name) for name in ORDER_FEED.columns),
             _extra_fields().alias("extras"),
         )
     )
     return OrderFiles(
-        verdicts=stored.where(F.col("source_row") == 0).select(*_VERDICT_COLUMNS),
+        verdicts=stored.where(F.col("source_row") == 0).select(*about_file),
         rows=stored.where(F.col("source_row") > 0).select(
-            F.col("file_name").alias("source_file"), "source_row", "delivered_at", *ORDER_FEED.columns, "extras"
+            F.col("file_name").alias("source_file"), "source_row", "delivered_at", *ORDER_FEED.columns, "extras", *keep
         ),
     )
 
@@ -123,9 +126,7 @@ def file_events(verdicts: DataFrame) -> DataFrame:
         .when(verdict == AMBIGUOUS_COLUMNS, "two headers stand for the same column")
         .otherwise("not well-formed UTF-8 CSV with a header")
     )
-    return verdicts.where(verdict != IGNORED).select(
-        verdict.alias("event"), F.col("file_name").alias("source"), message.alias("message")
-    )
+    return as_events(verdicts.where(verdict != IGNORED), verdict, F.col("file_name"), message)
 
 
 def header_spellings(files: DataFrame) -> DataFrame:

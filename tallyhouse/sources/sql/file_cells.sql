@@ -24,5 +24,6 @@ WITH texts AS (
 SELECT file_name, delivered_at,
        dense_rank() OVER (PARTITION BY file_name ORDER BY line) - 1 AS record,
        row_number() OVER (PARTITION BY file_name, line ORDER BY place) AS field,
-       CASE WHEN starts_with(written, '"') THEN replace(quoted.inside, '""', '"') || quoted.rest ELSE written END AS value
+       CASE WHEN starts_with(written, '"') THEN replace(quoted.inside, '""', '"') || quoted.rest
+            ELSE written END AS value
 FROM filled

@@ -14,7 +14,9 @@ SELECT file_name, field, raw_name,
        resolved_name IN ('order_no', 'order_date', 'reseller_id', 'region_id', 'product_id', 'quantity', 'unit_price')
            AS is_known
 FROM (
-    SELECT file_name, field, value AS raw_name, replace(lower(strip_accents(regexp_replace(value, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'))), ' ', '_') AS name
+    SELECT file_name, field, value AS raw_name,
+           regexp_replace(value, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g') AS stripped,
+           replace(lower(strip_accents(stripped)), ' ', '_') AS name
     FROM file_cells
     WHERE record = 0
 )

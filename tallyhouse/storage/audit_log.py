@@ -3,7 +3,7 @@
 from datetime import datetime
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.sets import stack
@@ -41,8 +41,8 @@ class AuditLog:
         self._notes.append((event, source, message))
 
     def record(self, events: DataFrame) -> None:
-        """Log one event per row of ``events``, which has ``event``, ``source`` and ``message``."""
-        self._frames.append(events.select("event", "source", "message"))
+        """Log any number of events, as made by ``as_events``. They never leave the executors."""
+        self._frames.append(events)
 
     def flush(self) -> None:
         if not self._notes and not self._frames:
@@ -66,6 +66,11 @@ class AuditLog:
         self.flush()
 
 
+def as_events(rows: DataFrame, event: Column | str, source: Column | str, message: Column) -> DataFrame:
+    """One event per row. Plain text stands for itself, not for a column."""
+    return rows.select(F.lit(event).alias("event"), F.lit(source).alias("source"), message.alias("message"))
+
+
 def describe_error(error: BaseException) -> str:
     """An error as one line for the log, without the JVM's stack trace."""
     lines = (line.strip() for line in str(error).partition("\n\tat ")[0].splitlines())

@@ -18,19 +18,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_application_folder(spark, _shared_root(spark))}/{purpose}-{uuid4().hex}"
 
 
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None, dictionary: bool = True) -> DataFrame:
     """Write a new Parquet table and return it as stored. Fails if ``path`` is taken."""
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.option("parquet.enable.dictionary", dictionary).parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage.
 
-    Unlike a checkpoint, the written table lets later steps read single columns and tells the
-    planner its true size.
+    Unlike a checkpoint, the written table lets later steps read single columns and tells the planner its
+    true size. Dictionary encoding is off: it slows the write and would make a large table look broadcastable.
     """
-    return write_table(rows, scratch_folder(rows.sparkSession, "step"))
+    return write_table(rows, scratch_folder(rows.sparkSession, "step"), dictionary=False)
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -26,6 +26,7 @@ class Commit:
     """The store at one moment. ``state`` holds the writer's own notes, such as how far it has read."""
 
     version: int = 0
+    schemas: dict[str, str] = field(default_factory=dict)
     folders: dict[str, list[str]] = field(default_factory=dict)
     state: dict[str, Any] = field(default_factory=dict)
 
@@ -119,7 +120,7 @@ class Change:
 
         Raises ``FileExistsError`` if another writer has committed since this change began.
         """
-        commit = Commit(self.base.version + 1, self._folders, {**self.base.state, **state})
+        commit = Commit(self.base.version + 1, dict(self._store.schemas), self._folders, self.base.state | state)
         text = json.dumps(asdict(commit), indent=1)
         files.write_new_text(self._store.spark, self._store.commit_path(commit.version), text)
         return commit

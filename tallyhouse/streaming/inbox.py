@@ -6,8 +6,9 @@ from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.inbox import LISTING_SCHEMA, list_files
+from tallyhouse.sources.folder import LISTING_SCHEMA, list_files
 from tallyhouse.sources.staging import InboxStaging
+from tallyhouse.streaming.sink import checkpointed
 
 
 def inbox_stager(inbox: str, staging: InboxStaging) -> DataStreamWriter:
@@ -15,8 +16,7 @@ def inbox_stager(inbox: str, staging: InboxStaging) -> DataStreamWriter:
     spark = staging.store.spark
     spark.dataSource.register(InboxWatcher)
     arrivals = spark.readStream.format(InboxWatcher.name()).load(inbox)
-    writer = arrivals.writeStream.option("checkpointLocation", f"{staging.store.root}/checkpoint")
-    return writer.foreachBatch(lambda listing, _: staging.consume(inbox, listing))
+    return checkpointed(arrivals, staging.store).foreachBatch(lambda listing, _: staging.consume(inbox, listing))
 
 
 class InboxWatcher(DataSource):

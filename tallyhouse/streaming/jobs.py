@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.reports.regions import line_totals
-from tallyhouse.sources.inbox import restore_inbox
+from tallyhouse.reports.regions import line_totals, summed_totals
+from tallyhouse.sources.folder import restore_inbox
 from tallyhouse.sources.master import extract_master
 from tallyhouse.sources.staging import InboxStaging
 from tallyhouse.specs import ORDER_PARENTS
@@ -49,11 +49,8 @@ def stream_order_load(
     play(order_loader(feed.stream, warehouse, f"{space.output}/log", space.run_date), feed)
 
     orders, lines = (warehouse.store.read(name, since=before) for name in ("orders", "order_lines"))
-    return (
-        orders.join(line_totals(lines), "order_key", "left")
-        .groupBy("order_no")
-        .agg(F.count("*").alias("header_count"), *(F.sum(name).alias(name) for name in ("line_count", "ordered", "amount")))
-    )
+    headers = orders.join(line_totals(lines), "order_key", "left")
+    return headers.groupBy("order_no").agg(F.count("*").alias("header_count"), *summed_totals())
 
 
 def stream_line_dedup(

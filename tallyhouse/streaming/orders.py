@@ -13,7 +13,7 @@ from tallyhouse.quality.values import apply_types, breaks_any, value_rules
 from tallyhouse.specs import ORDER_FEED
 from tallyhouse.storage.audit_log import AuditLog
 from tallyhouse.storage.table_store import Change, TableStore
-from tallyhouse.streaming.sink import write_to_store
+from tallyhouse.streaming.sink import checkpointed, write_to_store
 from tallyhouse.warehouse.batch import load_batch
 from tallyhouse.warehouse.tables import Warehouse
 
@@ -37,7 +37,7 @@ def order_loader(
             batch = {ORDER_FEED.name: rows}
             load_batch(warehouse, batch, log.at.date(), log, turn=DELIVERY, state={"stream_batch": number})
 
-    return feed.writeStream.option("checkpointLocation", f"{warehouse.store.root}/checkpoint").foreachBatch(load)
+    return checkpointed(feed, warehouse.store).foreachBatch(load)
 
 
 class DistinctLines:

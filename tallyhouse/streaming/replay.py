@@ -17,8 +17,8 @@ def instalments(rows: DataFrame, order: Column, count: int = INSTALMENTS) -> lis
 
     Rows that are equal in ``order`` stay in one part.
     """
-    position = order.cast("double")
-    cuts = rows.select(position.alias("position")).approxQuantile("position", [n / count for n in range(1, count)], 0.01)
+    position, shares = order.cast("double"), [part / count for part in range(1, count)]
+    cuts = rows.select(position.alias("position")).approxQuantile("position", shares, 0.01)
     bounds = [-math.inf, *(cuts or [math.inf] * (count - 1)), math.inf]
     return [rows.where((position > low) & (position <= high)) for low, high in pairwise(bounds)]
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.functions.dates import week_start
 from tallyhouse.functions.numbers import to_cents
 from tallyhouse.operators.sets import stack
-from tallyhouse.reports.regions import line_totals, with_region
+from tallyhouse.reports.regions import line_totals, summed_totals, with_region
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.table_store import Change, TableStore
 from tallyhouse.streaming.sink import write_to_store
@@ -43,8 +43,7 @@ class WeeklyRevenue:
             matched = materialize(open_orders.join(change.read("headers"), "order_key", "left"))
             change.replace("waiting", matched.where(F.isnull("week_start")))
             weeks = stack([change.read("weeks"), matched.where(F.isnotnull("week_start"))])
-            sums = (F.sum(name).alias(name) for name in ("line_count", "ordered", "amount"))
-            change.replace("weeks", weeks.groupBy("region_id", "week_start").agg(*sums))
+            change.replace("weeks", weeks.groupBy("region_id", "week_start").agg(*summed_totals()))
 
         return write_to_store(stack([orders.drop("order_no"), lines.drop("product_key")]), self._store, merge)
 

@@ -25,7 +25,12 @@ def write_to_store(
             merge(change, rows)
             change.commit(batch=number)
 
-    return stream.writeStream.outputMode(mode).option("checkpointLocation", f"{store.root}/checkpoint").foreachBatch(apply)
+    return checkpointed(stream, store).outputMode(mode).foreachBatch(apply)
+
+
+def checkpointed(stream: DataFrame, store: TableStore) -> DataStreamWriter:
+    """A writer that keeps its checkpoint beside the tables it feeds, so that the two cannot be separated."""
+    return stream.writeStream.option("checkpointLocation", f"{store.root}/checkpoint")
 
 
 def catch_up(writer: DataStreamWriter) -> None:

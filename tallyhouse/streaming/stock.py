@@ -27,7 +27,8 @@ class StockBalance:
             changed = totals.join(products, "product_key").withColumn("stock", F.col("produced") - F.col("ordered"))
             change.replace("stock", upsert(change.read("stock"), changed, ["product_id"]))
 
-        running = as_movements(lots, lines).groupBy("product_key").agg(*movement_sums(), F.count("*").alias("movements"))
+        movements = as_movements(lots, lines)
+        running = movements.groupBy("product_key").agg(*movement_sums(), F.count("*").alias("movements"))
         return write_to_store(running, self._store, merge, "update")
 
     def read(self) -> DataFrame:
@@ -61,7 +62,8 @@ class OversellAlerts:
             )
             before = change.read("balances") if change.base.version else opening
             moved = materialize(before.join(demand, "product_key", "left"))
-            at_risk = moved.where(F.col("balance") < F.col("gross")).join(change.read("alerts"), "product_id", "left_anti")
+            unalerted = moved.join(change.read("alerts"), "product_id", "left_anti")
+            at_risk = unalerted.where(F.col("balance") < F.col("gross"))
             change.append("alerts", _first_oversell(batch.join(at_risk, "product_key")))
             change.replace("balances", moved.withColumn("balance", F.col("balance") - F.zeroifnull("net")))
 

@@ -60,6 +60,15 @@ def integrity_violations(tables: Tables) -> DataFrame:
     )
 
 
+def skipped_rows(source_rows: Mapping[str, DataFrame], tables: Tables) -> dict[str, DataFrame]:
+    """The raw master rows that lie below their table's mark without being in the warehouse."""
+    skipped = {}
+    for name, mark in tables.marks(source_rows).items():
+        key = MASTER_TABLES[name].key
+        skipped[name] = source_rows[name].where(F.col(key) <= mark).join(tables[name], key, "left_anti")
+    return skipped
+
+
 def source_drift(source_rows: Mapping[str, DataFrame], tables: Tables) -> DataFrame:
     """The master ids up to each mark on which the raw source and the warehouse disagree.
 
@@ -86,7 +95,8 @@ def _differences(source: DataFrame, stored: DataFrame, spec: TableSpec) -> DataF
         return F.when(F.col(f"source.{labels[label]}") == F.col(f"stored.{labels[label]}"), None).otherwise(label)
 
     changed = F.concat_ws(",", *map(label_if_differs, sorted(labels)))
-    drift = F.when(F.isnull("stored"), "never_loaded").when(F.isnull("source"), "deleted").when(changed != "", "changed")
+    drift = F.when(F.isnull("stored"), "never_loaded").when(F.isnull("source"), "deleted")
+    drift = drift.when(changed != "", "changed")
     return (
         packed(source, "source")
         .join(packed(stored, "stored"), "source_id", "full")

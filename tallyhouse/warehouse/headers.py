@@ -4,25 +4,24 @@ An order number that comes with several dates or resellers gets several headers.
 to the header that first appears last.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.specs import FEED_ORDER
+from tallyhouse.storage.audit_log import as_events
 
 
-def derive_headers(lines: DataFrame, order: Sequence[str] = FEED_ORDER) -> DataFrame:
-    """One row per number, date and reseller, with its ``line_count`` and where it was ``first_seen``."""
+def derive_headers(lines: DataFrame, place: Column) -> DataFrame:
+    """One row per number, date and reseller, with its ``line_count`` and the ``place`` it was ``first_seen``."""
     return lines.groupBy("order_no", "order_date", "reseller_id").agg(
-        F.min(F.struct(*order)).alias("first_seen"), F.count("*").alias("line_count")
+        F.min(place).alias("first_seen"), F.count("*").alias("line_count")
     )
 
 
 def header_conflicts(lines: DataFrame) -> DataFrame:
     """The order numbers with several headers, the header that wins, and how many lines that moves."""
     return (
-        derive_headers(lines)
+        derive_headers(lines, F.struct(*FEED_ORDER))
         .groupBy("order_no")
         .agg(
             F.count("*").alias("header_count"),
@@ -46,6 +45,4 @@ def conflict_events(headers: DataFrame) -> DataFrame:
     """An audit event for each order number that is on several of the stored ``headers``."""
     numbers = headers.groupBy("order_no").agg(F.count("*").alias("headers"), F.max("order_key").alias("winner"))
     message = F.format_string("order %s has %d headers; its lines attach to key %d", "order_no", "headers", "winner")
-    return numbers.where(F.col("headers") > 1).select(
-        F.lit("conflicting_order_header").alias("event"), F.lit("orders").alias("source"), message.alias("message")
-    )
+    return as_events(numbers.where(F.col("headers") > 1), "conflicting_order_header", "orders", message)

@@ -5,13 +5,15 @@ from dataclasses import astuple
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.reports.stock import restated_stock
+from tallyhouse.operators.sets import stack
+from tallyhouse.reports.stock import changed_shortages, restated_stock, stock_levels
 from tallyhouse.session import literal_frame
 from tallyhouse.sources.master import extract_master, read_master
 from tallyhouse.specs import MASTER_TABLES, ORDER_FEED
 from tallyhouse.storage.database import Database, embedded_database
-from tallyhouse.warehouse.audits import integrity_violations, source_drift
+from tallyhouse.warehouse.audits import integrity_violations, skipped_rows, source_drift
 from tallyhouse.warehouse.batch import BatchResult, load_batch
 from tallyhouse.warehouse.merging import RevenueSummary, merge_products
 from tallyhouse.warehouse.relational import RelationalWarehouse
@@ -122,6 +124,31 @@ def stock_restatement(
     return restated_stock(before, _load(space, SCHEMAS).added, day)
 
 
+def shortage_changes(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_date: date | str = RUN_DATE
+) -> DataFrame:
+    """Load everything new, and tell the shortages it causes or deepens from those it eases or resolves."""
+    space = Workspace(spark, data_dir, output, run_date)
+    before = stock_levels(space.warehouse().snapshot())
+    _load(space, SCHEMAS)
+    return changed_shortages(before, stock_levels(space.warehouse().snapshot()))
+
+
+def retry_skipped_master_rows(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_date: date | str = RUN_DATE
+) -> DataFrame:
+    """Judge again the source rows that the marks have passed over, load those valid by now, and list outcomes."""
+    space = Workspace(spark, data_dir, output, run_date)
+    warehouse = space.warehouse(MASTER_TABLES)
+    skipped = skipped_rows({name: read_master(space.source, name) for name in MASTER_TABLES}, warehouse)
+    with space.open_log() as log:
+        judged = load_batch(warehouse, skipped, space.run_date, log).judged
+    return stack(
+        rows.select(F.lit(name).alias("table_name"), F.col(MASTER_TABLES[name].key).alias("source_id"), "outcome")
+        for name, rows in judged.items()
+    )
+
+
 def warehouse_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count broken references and other damage that plain table files do not prevent."""
     return integrity_violations(Workspace(spark, data_dir).tables.snapshot())

@@ -13,10 +13,13 @@ from tallyhouse.operators.ordered import number_rows
 from tallyhouse.session import concurrently
 from tallyhouse.specs import FEED_ORDER, ORDER_FEED
 from tallyhouse.warehouse.headers import derive_headers
-from tallyhouse.warehouse.tables import PRIMARY_KEYS, Warehouse, advance, measure
+from tallyhouse.warehouse.tables import PRIMARY_KEYS, SCHEMAS, Warehouse, advance, measure, next_key
 
 # Parents first. Tables of one wave do not depend on each other.
-_WAVES = (("regions", "products"), ("resellers", "production"), ("orders",), ("order_lines",))
+_MASTER_WAVES = (("regions", "products"), ("resellers", "production"))
+
+# Sorted like this, files let period filters skip row groups, and keep the lines of an order together.
+_FILE_ORDER = {"production": "production_date", "orders": "order_date", "order_lines": "order_key"}
 
 
 class Load:
@@ -37,16 +40,15 @@ class Load:
         Warehouse keys continue without gaps after those of earlier loads: products by id, and headers and
         lines along ``order``. The same input therefore always gets the same keys.
         """
-        rows = dict(kept)
-        if ORDER_FEED.name in rows:
-            rows["order_lines"] = rows.pop(ORDER_FEED.name)
-            rows["orders"] = derive_headers(rows["order_lines"], order)
-        key_order = {"products": ["product_id"], "orders": ["first_seen"], "order_lines": order}
-        numbering = {name: partial(self._add_keys, name, rows[name], by) for name, by in key_order.items() if name in rows}
-        rows |= concurrently(self._spark, numbering)
-        for wave in _WAVES:
-            writes = {name: partial(self._write, name, rows[name]) for name in wave if name in rows}
-            self.appended |= concurrently(self._spark, writes)
+        steps = {"master": partial(self._add_master, kept)}
+        if ORDER_FEED.name in kept:
+            steps["orders"] = partial(self._key_orders, kept[ORDER_FEED.name], order)
+        if keyed := concurrently(self._spark, steps).get("orders"):
+            headers, lines = keyed
+            self._write("orders", headers)
+            # Lines of orders loaded earlier were rejected, so only this load's headers can match.
+            order_keys = _latest_keys(self.appended["orders"], "order_no", "order_key")
+            self._write("order_lines", self._with_product_key(lines).join(order_keys, "order_no"))
 
     def add_rejects(self, rejects: DataFrame) -> None:
         self._change.append("rejected_rows", rejects.withColumn("load_no", F.lit(self._change.base.version + 1)))
@@ -58,24 +60,39 @@ class Load:
     def commit(self, **state: Any) -> dict[str, int]:
         """Publish the load together with the new marks and ``state``. Returns the rows added per table."""
         extents = measure(self.appended)
-        self._change.commit(**advance(self._change.base.state, extents), **state)
-        return {name: extent.row_count for name, extent in extents.items()}
-
-    def _add_keys(self, table: str, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        last_key = self._change.base.state["last_keys"].get(table, 0)
-        return number_rows(rows, order, PRIMARY_KEYS[table], start=last_key + 1)
-
-    def _write(self, table: str, rows: DataFrame) -> DataFrame:
-        if table == "order_lines":
-            # Lines of orders loaded earlier were rejected, so only this load's headers can match.
-            rows = rows.join(_latest_keys(self.appended["orders"], "order_no", "order_key"), "order_no")
-        if table in ("order_lines", "production"):
-            rows = rows.join(_latest_keys(self._change.read("products"), "product_id", "product_key"), "product_id")
+        self._change.commit(**advance(self._change.base, extents), **state)
+        return {name: extents[name].row_count for name in SCHEMAS if name in extents}
+
+    def _add_master(self, kept: Mapping[str, DataFrame]) -> None:
+        def add(table: str) -> None:
+            rows = kept[table]
+            if table == "products":
+                rows = self._with_new_keys(table, rows, ["product_id"])
+            elif table == "production":
+                rows = self._with_product_key(rows)
+            self._write(table, rows)
+
+        for wave in _MASTER_WAVES:
+            concurrently(self._spark, {table: partial(add, table) for table in wave if table in kept})
+
+    def _key_orders(self, feed: DataFrame, order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        lines = self._with_new_keys("order_lines", feed.select(*order, *ORDER_FEED.required), order)
+        return self._with_new_keys("orders", derive_headers(lines, F.col("line_key")), ["first_seen"]), lines
+
+    def _with_new_keys(self, table: str, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        return number_rows(rows, order, PRIMARY_KEYS[table], start=next_key(self._change.base, table))
+
+    def _with_product_key(self, rows: DataFrame) -> DataFrame:
+        keys = _latest_keys(self._change.read("products"), "product_id", "product_key")
+        return rows.join(keys, "product_id")
+
+    def _write(self, table: str, rows: DataFrame) -> None:
+        if "quantity" in rows.columns:
             rows = rows.withColumn("quantity", whole_units(F.col("quantity")))
-        stored = self._change.append(table, rows)
+        rows = rows.sortWithinPartitions(_FILE_ORDER.get(table, PRIMARY_KEYS[table]))
+        self.appended[table] = self._change.append(table, rows)
         if self._on_written:
             self._on_written(table)
-        return stored
 
 
 def _latest_keys(parents: DataFrame, source_key: str, key: str) -> DataFrame:

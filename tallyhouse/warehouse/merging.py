@@ -13,7 +13,7 @@ from tallyhouse.quality.outcomes import rejected_rows
 from tallyhouse.quality.validation import judge_master, kept_rows
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.table_store import Commit, TableStore
-from tallyhouse.warehouse.tables import Warehouse, advance, measure
+from tallyhouse.warehouse.tables import Warehouse, advance, last_key, measure, next_key
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
@@ -37,14 +37,14 @@ def merge_products(warehouse: Warehouse, source_rows: DataFrame, run_date: date)
         F.coalesce("offered.unit_cost", "unit_cost").alias("unit_cost"),
         F.when(F.col("offered") != details, UPDATED).otherwise(UNCHANGED).alias("action"),
     )
-    first_key = change.base.state["last_keys"].get("products", 0) + 1
+    first_key = next_key(change.base, "products")
     new = number_rows(valid.join(stored, "product_id", "left_anti"), ["product_id"], "product_key", first_key)
     merged = materialize(stack([existing, new.withColumn("action", F.lit(INSERTED))]))
 
     products = change.replace("products", merged)
     rejects = rejected_rows({"products": judged}).withColumn("load_no", F.lit(change.base.version + 1))
     change.append("rejected_rows", rejects)
-    change.commit(**advance(change.base.state, measure({"products": products})))
+    change.commit(**advance(change.base, measure({"products": products})))
     return merged
 
 
@@ -85,13 +85,12 @@ def _revenue_added(warehouse: Warehouse, since: Commit, until: Commit) -> DataFr
     earlier, later = warehouse.snapshot(since), warehouse.snapshot(until)
     new_orders, new_resellers = (warehouse.store.read(name, until, since) for name in ("orders", "resellers"))
     # An old order also starts to count when its missing reseller arrives.
-    headers = materialize(
-        stack([new_orders.join(later["resellers"], "reseller_id"), earlier["orders"].join(new_resellers, "reseller_id")])
-        .select("order_key", "order_no", "region_id", month_start(F.col("order_date")).alias("month_start"))
-    )
+    placed = [new_orders.join(later["resellers"], "reseller_id"), earlier["orders"].join(new_resellers, "reseller_id")]
+    month = month_start(F.col("order_date")).alias("month_start")
+    headers = materialize(stack(placed).select("order_key", "order_no", "region_id", month))
     # Keys rise from load to load, so this filter lets the scan skip the files of earlier loads.
     lines = later["order_lines"].where(F.col("order_key") >= headers.agg(F.min("order_key")).first()[0])
-    last_line = since.state.get("last_keys", {}).get("order_lines")
+    last_line = last_key(since, "order_lines")
     is_new = F.lit(True) if last_line is None else F.col("line_key") > last_line
     return (
         lines.groupBy("order_key", is_new.alias("is_new"))

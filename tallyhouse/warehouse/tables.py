@@ -6,7 +6,7 @@ Stock is not stored: it is production minus orders.
 
 from collections.abc import Callable, Iterable, Mapping
 from functools import cache
-from typing import Any, Self
+from typing import Self
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -88,12 +88,12 @@ class Warehouse(Tables):
         for name, path in (starting_from or {}).items():
             change.attach(name, path)
         extents = measure({name: change.read(name) for name in starting_from or {}})
-        change.commit(**advance({"marks": {}, "last_keys": {}}, extents))
+        change.commit(**advance(change.base, extents))
         return self
 
     def marks(self, names: Iterable[str] = MASTER_TABLES) -> dict[str, int | None]:
         """The stored marks. They are part of each commit, so a new warehouse cannot inherit stale ones."""
-        stored = self.store.head().state.get("marks", {})
+        stored = self.store.head().state.get("mark", {})
         return {name: stored.get(name) for name in names}
 
     def snapshot(self, commit: Commit | None = None) -> Tables:
@@ -116,10 +116,20 @@ def measure(tables: Mapping[str, DataFrame]) -> dict[str, Row]:
     return {extent.table_name: extent for extent in stack(extents).collect()} if extents else {}
 
 
-def advance(state: Mapping[str, Any], added: Mapping[str, Row]) -> dict[str, Any]:
-    """The marks and last keys after the measured rows were added. They spare the next load a scan."""
-    filled = {name: extent for name, extent in added.items() if extent.row_count}
-    return {
-        "marks": state["marks"] | {name: extent.mark for name, extent in filled.items() if name in MASTER_TABLES},
-        "last_keys": state["last_keys"] | {name: extent.last_key for name, extent in filled.items()},
-    }
+def last_key(commit: Commit, table: str) -> int | None:
+    """The largest key in a table at that commit; ``None`` if it was empty."""
+    return commit.state.get("last_key", {}).get(table)
+
+
+def next_key(commit: Commit, table: str) -> int:
+    return (last_key(commit, table) or 0) + 1
+
+
+def advance(commit: Commit, added: Mapping[str, Row]) -> dict[str, dict[str, int]]:
+    """The marks and last keys once the measured rows are added. Storing them spares the next load a scan."""
+    state = {figure: dict(commit.state.get(figure, {})) for figure in ("mark", "last_key")}
+    for figure, highest in state.items():
+        for name, extent in added.items():
+            if extent[figure] is not None:
+                highest[name] = max(extent[figure], highest.get(name, extent[figure]))
+    return state

@@ -37,9 +37,8 @@ _ARROW_TYPES = {
 def arrow_table(rows: Sequence[Sequence], schema: str) -> pa.Table:
     """Dates, timestamps and decimals may be given as text."""
     fields = [column.split() for column in schema.split(", ")]
-    return pa.table(
-        {name: pa.array([row[index] for row in rows]).cast(_ARROW_TYPES[kind]) for index, (name, kind) in enumerate(fields)}
-    )
+    columns = [pa.array([row[index] for row in rows]) for index in range(len(fields))]
+    return pa.table({name: column.cast(_ARROW_TYPES[kind]) for (name, kind), column in zip(fields, columns)})
 
 
 def frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
@@ -79,10 +78,11 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(as_tuples(result), key=lambda row: [(value is not None, value) for value in row])
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Equal columns and rows in any order. Only floating-point values get a tolerance."""
-    assert actual.columns == expected.column_names
+    assert actual.schema.names == expected.schema.names
     found, wanted = rows_of(actual), rows_of(expected)
-    for found_row, wanted_row in zip(found, wanted):
-        assert found_row == tuple(pytest.approx(v, rel=1e-9, abs=1e-9) if isinstance(v, float) else v for v in wanted_row)
+    for row, wanted_row in zip(found, wanted):
+        if row != wanted_row:
+            assert row == tuple(pytest.approx(v, rel=1e-9, abs=1e-9) if isinstance(v, float) else v for v in wanted_row)
     assert len(found) == len(wanted)

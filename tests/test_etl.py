@@ -49,7 +49,8 @@ def test_runs_load_each_row_once_and_let_waiting_orders_in(spark, tmp_path):
     assert first.batch.loaded == {"regions": 2, "resellers": 2, "products": 2, "production": 2, "orders": 2, "order_lines": 3}
     assert first.warehouse.marks() == {"regions": 1, "resellers": 2, "products": 30, "production": 2}
     assert rows_of(spark.table("v_stock")) == [(20, "clé usb", 10, 5, 5), (30, "écran", 3, 5, -2)]
-    assert "etat_stocks_2025-06-30_" in first.snapshot
+    assert "etat_stocks_2025-06-30_" in first.snapshot.path
+    assert rows_of(first.snapshot.oversold) == [(30, "écran", -2)]
     assert {event for event, in rows_of(first.log.read().select("event"))} == {
         "warehouse_created", "table_read", "renamed", "file_read", "missing_columns", "extracted", "cleaned", "loaded",
         "bad_format", "missing_value", "negative_value", "unknown_reference", "negative_stock", "published",

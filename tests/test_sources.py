@@ -1,5 +1,6 @@
 """Reading the inbox and the source system. File contents and credentials are made up for the tests."""
 
+import random
 import sqlite3
 from contextlib import closing
 
@@ -7,14 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.sources.databases import open_source
-from tallyhouse.sources.inbox import LISTING_SCHEMA, list_files, read_inbox, restore_inbox
+from tallyhouse.sources.folder import LISTING_SCHEMA, list_files, restore_inbox
+from tallyhouse.sources.inbox import read_inbox
 from tallyhouse.sources.master import extract_master
 from tallyhouse.sources.order_files import judge_files
 from tallyhouse.sources.staging import InboxStaging
 from tallyhouse.specs import MASTER_TABLES
 from tallyhouse.storage.database import Database, embedded_database
 from tallyhouse.storage.table_store import Change
-from tallyhouse.workspace import INBOX_SCHEMA
+from tallyhouse.workspace import INBOX_SCHEMA, Workspace
 from tests.support import arrow_table, frame, rows_of
 
 HEADER = b"num_cmd,date,id_revendeur,id_pdt,quantite,prix_unitaire"
@@ -55,6 +57,19 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("piece_bytes", [7, 90])
+def test_reading_in_pieces_equals_reading_whole(spark, odd_dir, tmp_path, piece_bytes):
+    inbox, rng = restore_inbox(Workspace(spark, odd_dir).inbox_files(), str(tmp_path)), random.Random(piece_bytes)
+    cells = ["é", "", 'a"b', '"a,b"', '"\n"', '"a\n\nb,""c""\r\n,"', '"\n""\n"', '"' + "x\n" * 70 + '"']
+    for number in range(40):
+        records = [",".join(rng.choices(cells, k=rng.randint(1, 7))) for _ in range(30)]
+        ending = rng.choice(["", "", "\n", "\n\n", '\n"open', "\n" + "," * 7])
+        (tmp_path / f"{number}.csv").write_bytes(b'\xef\xbb\xbf"x,y",' + HEADER + "\n".join(["", *records, ending]).encode())
+    whole, pieces = read_inbox(spark, inbox), read_inbox(spark, inbox, piece_bytes=piece_bytes)
+    assert rows_of(pieces.verdicts) == rows_of(whole.verdicts)
+    assert rows_of(pieces.rows) == rows_of(whole.rows)
+
+
 def test_a_missing_inbox_is_empty(spark, tmp_path):
     files = read_inbox(spark, str(tmp_path / "nowhere"))
     assert files.rows.isEmpty() and files.verdicts.isEmpty()
