@@ -1,7 +1,8 @@
 """Guessing which feed column an unknown header stands for, from the values under it.
 
-A naive Bayes classifier is trained on the cells under known headers. A cell is described by its shape, such
-as ``99.99``, and by its text, which is what tells one column of ids from another.
+Each cell is classified by Bayes' rule, with likelihoods counted from the cells under known headers. Its text
+decides where that text has been seen before, which is what tells one column of ids from another. Otherwise
+its shape does, such as ``99.99``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,9 @@ from tallyhouse.storage.scratch import materialize
 
 MIN_CONFIDENCE = 0.5
 
+# The prior weight of a column that the file lacks and needs, lacks but can do without, or already has.
+_NEEDED, _OPTIONAL, _TAKEN = 1.0, 0.1, 0.01
+
 
 def suggest_columns(files: DataFrame) -> DataFrame:
     """One row per unknown ``header`` that has values, with the ``suggested_column`` and its ``confidence``.
@@ -26,41 +30,36 @@ def suggest_columns(files: DataFrame) -> DataFrame:
     header's files that were rejected for lack of a column.
     """
     cells = materialize(_count_cells(files))
-    is_known = F.col("header").isin(ORDER_FEED.columns)
-    known, unknown = cells.where(is_known), cells.where(~is_known)
-    sizes = dict(known.groupBy("header").agg(F.sum("cells")).collect())
-    shares = [
-        F.sum(F.when(F.col("header") == name, F.col("cells")).otherwise(0)) / sizes.get(name, 1)
-        for name in ORDER_FEED.columns
-    ]
-    for feature in ("value", "shape"):
-        unknown = unknown.join(per_key(known, [feature], F.array(*shares).alias(f"by_{feature}")), feature, "left")
-
-    # The text decides where it has been seen before, and the shape otherwise.
-    likelihoods = F.coalesce("by_value", "by_shape")
-    evidence = F.aggregate(likelihoods, F.lit(0.0), lambda total, share: total + share)
+    known, unknown = cells.where(_is_known()), cells.where(~_is_known())
 
     def candidate(index: int, name: str) -> Column:
-        probability = F.when(~F.array_contains("taken", name), likelihoods[index] / evidence)
+        probability = F.when(~F.array_contains("taken", name), F.col("probabilities")[index])
         confidence = F.zeroifnull(F.sum(F.col("cells") * probability)) / F.sum("cells")
         return F.struct(F.round(confidence, 4).alias("confidence"), F.lit(name).alias("name"))
 
-    headers = unknown.groupBy("header").agg(
-        F.greatest(*(candidate(index, name) for index, name in enumerate(ORDER_FEED.columns))).alias("best"),
-        F.sum("cells").alias("value_count"),
-    )
-    unknown_files = cells.where(~is_known).select("header", "file_name", "verdict").distinct()
-    usage = unknown_files.groupBy("header").agg(
-        F.count("*").alias("file_count"), F.count_if(F.col("verdict") == MISSING_COLUMNS).alias("blocked_files")
-    )
-    suggestion = F.when(F.col("best.confidence") >= MIN_CONFIDENCE, F.col("best.name"))
-    return headers.join(usage, "header").select(
-        "header", suggestion.alias("suggested_column"), "best.confidence", "value_count", "file_count", "blocked_files"
+    best = F.greatest(*(candidate(index, name) for index, name in enumerate(ORDER_FEED.columns)))
+    return (
+        _classify(unknown, known)
+        .groupBy("header")
+        .agg(
+            F.when(best["confidence"] >= MIN_CONFIDENCE, best["name"]).alias("suggested_column"),
+            best["confidence"].alias("confidence"),
+            F.sum("cells").alias("value_count"),
+            F.count_distinct("file_name").alias("file_count"),
+            F.count_distinct(F.when(F.col("verdict") == MISSING_COLUMNS, F.col("file_name"))).alias("blocked_files"),
+        )
     )
 
 
+def _is_known() -> Column:
+    return F.col("header").isin(ORDER_FEED.columns)
+
+
 def _count_cells(files: DataFrame) -> DataFrame:
-    """The number of ``cells`` per file, header and cleaned value, with the feed columns ``taken`` in the file."""
+    """The number of ``cells`` per header and cleaned value.
+
+    Under an unknown header they are counted per file, with the feed columns already ``taken`` in it.
+    """
     parsed = parse_files(files).where(F.col("verdict").isin(FILE_READ, MISSING_COLUMNS))
     taken = F.array_intersect("header", F.lit(ORDER_FEED.columns)).alias("taken")
     cells = (
@@ -69,8 +68,28 @@ def _count_cells(files: DataFrame) -> DataFrame:
         .withColumns({"header": F.col("header")[F.col("index")], "value": clean_code(F.col("cell"))})
         .dropna(subset="value")
     )
-    # Which file a cell is in only matters under an unknown header.
-    is_unknown = ~F.col("header").isin(ORDER_FEED.columns)
-    details = (F.when(is_unknown, F.col(name)).alias(name) for name in ("file_name", "verdict", "taken"))
+    about_file = (F.when(~_is_known(), F.col(name)).alias(name) for name in ("file_name", "verdict", "taken"))
     shape = F.regexp_replace(F.regexp_replace("value", r"\p{L}+", "a"), r"\d", "9")
-    return cells.groupBy("header", "value", *details).agg(F.count("*").alias("cells")).withColumn("shape", shape)
+    return cells.groupBy("header", "value", *about_file).agg(F.count("*").alias("cells")).withColumn("shape", shape)
+
+
+def _classify(unknown: DataFrame, known: DataFrame) -> DataFrame:
+    """Add ``probabilities``, one for each feed column; null for a cell that resembles no known one."""
+    sizes = dict(known.groupBy("header").agg(F.sum("cells")).collect())
+    shares = [
+        F.sum(F.when(F.col("header") == name, F.col("cells")).otherwise(0)) / sizes.get(name, 1)
+        for name in ORDER_FEED.columns
+    ]
+    for feature in ("value", "shape"):
+        unknown = unknown.join(per_key(known, [feature], F.array(*shares).alias(f"by_{feature}")), feature, "left")
+
+    priors = (
+        F.when(F.array_contains("taken", field.name), _TAKEN).otherwise(_NEEDED if field.required else _OPTIONAL)
+        for field in ORDER_FEED.fields
+    )
+    joint = F.zip_with(F.coalesce("by_value", "by_shape"), F.array(*priors), lambda share, prior: share * prior)
+    return (
+        unknown.withColumn("joint", joint)
+        .withColumn("evidence", F.aggregate("joint", F.lit(0.0), lambda total, part: total + part))
+        .withColumn("probabilities", F.transform("joint", lambda part: part / F.col("evidence")))
+    )

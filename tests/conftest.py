@@ -6,19 +6,19 @@ import pytest
 from tallyhouse.session import build_session
 from tallyhouse.storage.audit_log import AuditLog
 from tests.odd_rows import ODD_ROWS
-from tests.support import write_folder
+from tests.support import settings, write_folder
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
+    for_tests = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         # The inputs are tiny, so the optimising compiler would cost more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", for_tests)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -26,12 +26,9 @@ def spark():
 @pytest.fixture
 def cluster_like(spark):
     """Plan as if the data were large: nothing is broadcast unasked, and small partitions stay apart."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, large):
+        yield
 
 
 @pytest.fixture

@@ -8,7 +8,7 @@ _FILES = {
     ".dot.csv": f"{HEADER}\nodd-1,2025-12-01,-7,-5,1,2.0\nodd-1,2025-12-02,0,0,2.5,1",
     "a:b [1] {x} 100% *.CSV": f"\n  \r\n{HEADER}\r\n\r\n,,,,,\r\nodd-2,2025-1-2\r\n   \n \t\n  ",
     ' é;"q".csv': f'{HEADER},Note,\nodd-3,2025-12-01,0,0,1,1,"a,\n""b""",x\nodd-3,2025-12-01,0,0,1,1," A,\n""B"" ",X\n',
-    "extras.csv": f"{HEADER},note,b\nodd-4,2025-12-01,0,0,1,1,N/A\nodd-4,2025-12-01,0,0,1,1,x\nodd-4,2025-12-01,0,0,1,1,,x",
+    "extras.csv": f"{HEADER},note,b" + "".join(f"\nodd-4,2025-12-01,0,0,1,1,{rest}" for rest in ("N/A", "x", ",x")),
     "no_extras.csv": f"{HEADER}\nodd-4,2025-12-01,0,0,1,1\n",
     "stray_quotes.csv": f'{HEADER}\nodd"5,2025-12-01,0,0,"1"0, "2"\nodd\r6,2025-12-01,0,0,1,2\r',
     "decomposed.csv": f"{BOM}cmd,date,revendeur,produit,{NO_BREAK_SPACE}QTE{ACUTE}\t,pu\nodd-7,2025-12-01,0,0,1,2\n",

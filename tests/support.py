@@ -1,7 +1,8 @@
 """Building small inputs and comparing results."""
 
 import random
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -34,6 +35,19 @@ _ARROW_TYPES = {
 }
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def arrow_table(rows: Sequence[Sequence], schema: str) -> pa.Table:
     """Dates, timestamps and decimals may be given as text."""
     fields = [column.split() for column in schema.split(", ")]

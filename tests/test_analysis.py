@@ -22,7 +22,7 @@ def test_fifo_matches_unit_by_unit(spark):
     orders = [(day, "n", date(2024, 1, day), 1) for day in range(1, 21)]
     made = sorted((day.day, lot) for lot, _, quantity, day in lots for _ in range(quantity))
     wanted = sorted((day, line) for line, day, _, quantity, _ in lines for _ in range(quantity))
-    shared = Counter((line, lot, max(made_on - wanted_on, 0)) for (wanted_on, line), (made_on, lot) in zip(wanted, made))
+    shared = Counter((line, lot, max(ready - asked, 0)) for (asked, line), (ready, lot) in zip(wanted, made))
     allocated = allocate_fifo(tables_of(spark, production=lots, orders=orders, order_lines=lines))
     assert rows_of(allocated) == sorted((line, lot, 1, units, wait) for (line, lot, wait), units in shared.items())
 
@@ -34,12 +34,13 @@ def test_stock_reservation(spark, odd_dir):
         FROM ({statement("movements")}) WHERE produced + ordered > 0
     """
     walked = brute_force.guarded_balances(as_tuples(ask_duckdb(odd_dir, queue)))
-    refused = [(line, product, day, -change, stock) for product, day, _, line, change, stock in walked if stock + change < 0]
+    refused = [(line, key, day, -change, stock) for key, day, _, line, change, stock in walked if stock + change < 0]
     assert refused and rows_of(stock_reservation(spark, odd_dir)) == sorted(refused)
 
 
 def test_frequent_product_sets(spark, odd_dir):
-    items = ask_duckdb(odd_dir, "SELECT DISTINCT order_key, product_id FROM wh_order_lines JOIN wh_products USING (product_key)")
+    baskets = "SELECT DISTINCT order_key, product_id FROM wh_order_lines JOIN wh_products USING (product_key)"
+    items = ask_duckdb(odd_dir, baskets)
     sets = brute_force.frequent_sets(as_tuples(items), 20)
     assert max(map(len, sets)) > 2
     expected = sorted((",".join(map(str, members)), len(members), count) for members, count in sets.items())

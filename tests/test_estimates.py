@@ -26,7 +26,8 @@ def roughly(count):
 
 def test_order_counts(spark, data_dir):
     exact = f"""
-        SELECT coalesce(region_id::VARCHAR, 'all'), coalesce(month, 'all'), count(DISTINCT order_no), count(DISTINCT reseller_id)
+        SELECT coalesce(region_id::VARCHAR, 'all'), coalesce(month, 'all'),
+               count(DISTINCT order_no), count(DISTINCT reseller_id)
         FROM (SELECT *, strftime(order_date, '%Y-%m') AS month FROM ({statement("regional_lines")}))
         GROUP BY CUBE (region_id, month)
     """
@@ -41,7 +42,8 @@ def test_order_value_quantiles(spark, data_dir):
         GROUP BY region_id
     """
     estimated = rows_of(jobs.approx_order_value_quantiles(spark, data_dir))
-    for (region, count, *estimates), (expected_region, values) in zip(estimated, rows_of(ask_duckdb(data_dir, exact)), strict=True):
+    expected = rows_of(ask_duckdb(data_dir, exact))
+    for (region, count, *estimates), (expected_region, values) in zip(estimated, expected, strict=True):
         assert (region, count) == (expected_region, len(values)) and estimates == sorted(estimates)
         for quantile, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
             lowest, highest = math.floor((quantile - 0.005) * count), math.ceil((quantile + 0.005) * count) + 1
@@ -63,7 +65,8 @@ def test_feed_hot_keys(spark, data_dir):
     counts = Counter(key for row in ids for key in zip(("reseller_id", "product_id"), row) if key[1] is not None)
     found = {(name, value): rows for name, value, rows in rows_of(jobs.approx_feed_hot_keys(spark, data_dir))}
     assert {key for key, rows in counts.items() if rows >= 0.01 * len(ids)} <= found.keys()
-    assert all(counts[key] >= 0.005 * len(ids) and abs(rows - counts[key]) <= 0.0025 * len(ids) for key, rows in found.items())
+    for key, rows in found.items():
+        assert counts[key] >= 0.005 * len(ids) and abs(rows - counts[key]) <= 0.0025 * len(ids)
 
 
 def test_hot_keys_survive_a_long_tail_that_overflows_the_summary(spark):
@@ -79,7 +82,8 @@ def test_loaded_order_screen(spark, data_dir):
         SELECT DISTINCT order_no, order_no IN (SELECT order_no FROM wh_orders)
         FROM ({statement("typed_order_feed")}) WHERE order_no IS NOT NULL
     """
-    loaded, screened = dict(rows_of(ask_duckdb(data_dir, exact))), rows_of(jobs.approx_loaded_order_screen(spark, data_dir))
+    loaded = dict(rows_of(ask_duckdb(data_dir, exact)))
+    screened = rows_of(jobs.approx_loaded_order_screen(spark, data_dir))
     assert [number for number, _ in screened] == list(loaded)
     assert all(maybe for number, maybe in screened if loaded[number])
     others = [maybe for number, maybe in screened if not loaded[number]]

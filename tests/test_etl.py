@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.cli import main
 from tallyhouse.plans.etl import run_etl, run_feed
+from tallyhouse.storage.database import embedded_database
 from tallyhouse.warehouse.batch import load_batch
 from tallyhouse.warehouse.tables import SCHEMAS, Warehouse
 from tallyhouse.workspace import Workspace
@@ -22,8 +23,18 @@ SEED = {
 }
 INCREMENT = {"src_resellers": [(3, "Gamma", 1)], "src_products": [(40, "Souris", 5.0)]}
 FILES = {
-    "a.csv": "cmd,date,revendeur,produit,qte,pu\nA1,2025-06-01,01,20,4,6.5\nA1,2025-06-01,1,30,4.5,100\nA1,2025-06-01,1,40,1,8\n",
-    "b.csv": "Prix,Qté,Article,Revendeur,Date,CMD\n7,2,20,3,2025-06-02,G1\n7,deux,20,2,2025-06-02,B1\n7,1,20,2,2025-06-02,B1\n",
+    "a.csv": (
+        "cmd,date,revendeur,produit,qte,pu\n"
+        "A1,2025-06-01,01,20,4,6.5\n"
+        "A1,2025-06-01,1,30,4.5,100\n"
+        "A1,2025-06-01,1,40,1,8\n"
+    ),
+    "b.csv": (
+        "Prix,Qté,Article,Revendeur,Date,CMD\n"
+        "7,2,20,3,2025-06-02,G1\n"
+        "7,deux,20,2,2025-06-02,B1\n"
+        "7,1,20,2,2025-06-02,B1\n"
+    ),
     "c.csv": "produit,qte\n20,1\n",
 }
 
@@ -35,7 +46,8 @@ def deliver(inbox: Path) -> None:
 
 
 def outcomes(result):
-    return [row[-1] for row in rows_of(result.batch.judged["order_feed"].select("source_file", "source_row", "outcome"))]
+    judged = result.batch.judged["order_feed"]
+    return [outcome for *_, outcome in rows_of(judged.select("source_file", "source_row", "outcome"))]
 
 
 def test_runs_load_each_row_once_and_let_waiting_orders_in(spark, tmp_path):
@@ -46,7 +58,7 @@ def test_runs_load_each_row_once_and_let_waiting_orders_in(spark, tmp_path):
 
     first = run(source=seed)
     assert outcomes(first) == ["kept", "kept", "unknown_reference", "unknown_reference", "missing_value", "kept"]
-    assert first.batch.loaded == {"regions": 2, "resellers": 2, "products": 2, "production": 2, "orders": 2, "order_lines": 3}
+    assert first.batch.loaded == dict.fromkeys(SCHEMAS, 2) | {"order_lines": 3}
     assert first.warehouse.marks() == {"regions": 1, "resellers": 2, "products": 30, "production": 2}
     assert rows_of(spark.table("v_stock")) == [(20, "clé usb", 10, 5, 5), (30, "écran", 3, 5, -2)]
     assert "etat_stocks_2025-06-30_" in first.snapshot.path
@@ -106,7 +118,10 @@ def test_command_line(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="no warehouse"):
         say("stock", *warehouse)
     deliver(tmp_path / "inbox")
-    assert "order_lines: 3 rows" in say("run", *warehouse, "--inbox", tmp_path / "inbox", "--source", seed, "--output", tmp_path)
+    places = ("--inbox", tmp_path / "inbox", "--source", seed, "--output", tmp_path)
+    assert "order_lines: 3 rows loaded" in say("run", *warehouse, *places)
+    database = embedded_database(spark, str(tmp_path / "database"))
+    assert "order_lines: 3 rows inserted" in say("sync", *warehouse, "--database", database.url, "--output", tmp_path)
     assert "|10      |4      |6    |" in say("stock", *warehouse, "--day", "2025-06-01")
     assert "nord" not in say("quantities", *warehouse, "--end", "2025-06-01")
     assert "|-2 " in say("sql", *warehouse, "SELECT min(stock) FROM v_stock")

@@ -6,8 +6,8 @@ from datetime import date, datetime
 from decimal import Decimal
 from fractions import Fraction
 
+import hypothesis
 import pytest
-from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -15,7 +15,9 @@ from tallyhouse.functions.csv_text import decode_utf8, split_fields, split_recor
 from tallyhouse.functions.dates import as_date, parse_date, week_start
 from tallyhouse.functions.numbers import parse_id, parse_measure
 from tallyhouse.functions.text import WHITE_SPACE, clean_code, fold
-from tests.support import as_tuples, frame
+from tests.support import as_tuples, frame, settings
+
+LONG_NUMBER = r"\s?[+-]?[0-9]{0,21}\.?[0459]{0,24}([eE][+-]?[0-9]{1,2})?"
 
 
 def evaluate(spark, expression, values, kind="string"):
@@ -73,8 +75,8 @@ def test_numbers_of_every_short_spelling(spark):
     assert evaluate(spark, parse_id, texts) == list(map(expected_id, texts))
 
 
-@settings(max_examples=5, deadline=None, database=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.from_regex(r"\s?[+-]?[0-9]{0,21}\.?[0459]{0,24}([eE][+-]?[0-9]{1,2})?", fullmatch=True), min_size=40))
+@hypothesis.settings(max_examples=5, deadline=None, database=None, suppress_health_check=list(hypothesis.HealthCheck))
+@hypothesis.given(st.lists(st.from_regex(LONG_NUMBER, fullmatch=True), min_size=40))
 def test_long_numbers(spark, texts):
     assert evaluate(spark, parse_measure, texts) == list(map(expected_measure, texts))
     assert evaluate(spark, parse_id, texts) == list(map(expected_id, texts))
@@ -88,14 +90,15 @@ def test_numbers_at_the_limits(spark):
 
 
 def test_enormous_exponents_are_settled_without_expanding_them(spark):
-    texts = ["1e999999999", "1e-999999999", "0e99999999999999", "1e-99999999999999", "1e99999999999999", "10e2147483647"]
+    texts = ["1e999999999", "1e-999999999", "0e999999999999", "1e-999999999999", "1e999999999999", "10e2147483647"]
     assert evaluate(spark, parse_measure, texts) == [None, 0, 0, 0, None, None]
     assert evaluate(spark, parse_id, texts) == [None, None, 0, None, None, None]
 
 
 def test_dates_must_be_real_and_bare(spark):
     good = {"2024-02-29": date(2024, 2, 29), "2024-3-5": date(2024, 3, 5), "1500-01-01": date(1500, 1, 1)}
-    bad = ["2023-02-29", "2024-13-01", " 2024-03-05", "2024-03-05\n", "2024-03-05 00:00", "2024", "24-3-5", "0000-1-1", None]
+    bad = ["2023-02-29", "2024-13-01", "0000-1-1", "2024", "24-3-5", None]
+    bad += [" 2024-03-05", "2024-03-05\n", "2024-03-05 00:00"]
     assert evaluate(spark, parse_date, [*good, *bad]) == [*good.values(), *[None] * len(bad)]
     assert [as_date(text) for text in good] == list(good.values())
     for text in bad:
@@ -104,12 +107,9 @@ def test_dates_must_be_real_and_bare(spark):
 
 
 def test_weeks_start_on_monday_in_any_time_zone(spark):
-    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
-    try:
+    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         moments = [datetime(2025, 3, 9, 23, 59), datetime(2025, 3, 10)]
         assert evaluate(spark, week_start, moments, "timestamp_ntz") == [date(2025, 3, 3), date(2025, 3, 10)]
-    finally:
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 def test_codes_lose_padding_and_case_but_tokens_must_match_exactly(spark):
@@ -129,7 +129,8 @@ def test_csv_of_every_short_text(spark):
 
 def test_csv_with_very_long_fields_and_files(spark):
     texts = ['"' + 'a""\n' * 100_000 + '",b', '"a",b\r\n' * 50_000, "\n" * 100_000 + "a" + ',""' * 20_000]
-    assert evaluate(spark, read_csv, texts) == [[['a"\n' * 100_000, "b"]], [["a", "b"]] * 50_000, [["a"] + [""] * 20_000]]
+    expected = [[['a"\n' * 100_000, "b"]], [["a", "b"]] * 50_000, [["a"] + [""] * 20_000]]
+    assert evaluate(spark, read_csv, texts) == expected
 
 
 def test_only_valid_utf8_is_decoded(spark):

@@ -21,14 +21,17 @@ LINES = "wh_order_lines JOIN wh_orders USING (order_key) JOIN wh_products USING
 
 def without_orders_from(spark, data_dir, day):
     tables = Workspace(spark, data_dir).tables
-    return Tables(spark, lambda name: tables[name].where(F.col("order_date") < day) if name == "orders" else tables[name])
+    earlier = tables["orders"].where(F.col("order_date") < day)
+    return Tables(spark, lambda name: earlier if name == "orders" else tables[name])
 
 
 def test_forecast_beats_repeating_the_last_week(spark, medium_dir):
-    weekly = f"SELECT product_id, date_trunc('week', order_date)::DATE::VARCHAR, sum(quantity)::INT FROM {LINES} GROUP BY ALL"
+    monday = "date_trunc('week', order_date)::DATE::VARCHAR"
+    weekly = f"SELECT product_id, {monday}, sum(quantity)::INT FROM {LINES} GROUP BY ALL"
     actual = Counter({(product, week): units for product, week, units in as_tuples(ask_duckdb(medium_dir, weekly))})
     forecasts = jobs.demand_forecast(spark, medium_dir).toArrow()
-    forecast, truth, naive = np.array([(f, actual[p, str(week)], actual[p, "2024-11-25"]) for p, week, f in as_tuples(forecasts)]).T
+    compared = [(units, actual[p, str(week)], actual[p, "2024-11-25"]) for p, week, units in as_tuples(forecasts)]
+    forecast, truth, naive = np.array(compared).T
     assert len(forecast) == 4 * len(ask_duckdb(medium_dir, "FROM wh_products")) and forecast.min() >= 0
     assert np.abs(forecast - truth).sum() < 0.85 * np.abs(naive - truth).sum()
     assert 0.7 < forecast.sum() / truth.sum() < 1.4
@@ -56,7 +59,8 @@ def test_segments_explain_half_of_the_variance(spark, medium_dir):
     points = np.log1p([orders, lines / orders, units / lines]).T
     points = (points - points.mean(0)) / points.std(0)
     assert set(segment) == {0, 1, 2, 3}
-    assert sum(((points[segment == n] - points[segment == n].mean(0)) ** 2).sum() for n in range(4)) <= (points**2).sum() / 2
+    within = sum(((points[segment == n] - points[segment == n].mean(0)) ** 2).sum() for n in range(4))
+    assert within <= (points**2).sum() / 2
 
 
 def test_equal_resellers_share_one_segment(spark):
@@ -93,7 +97,7 @@ def test_recommendations_stop_when_the_candidates_run_out_and_ignore_later_order
         spark,
         products=[(key, 2**40 + key, "p", "1") for key in range(4)],
         orders=[(1, "a", "2024-01-01", -1), (2, "b", "2024-01-01", 2**50), (3, "c", "2024-07-01", 3)],
-        order_lines=[(n, order, product, 0, "1") for n, (order, product) in enumerate([(1, 0), (1, 1), (1, 2), (2, 1), (3, 3)])],
+        order_lines=[(1, 1, 0, 0, "1"), (2, 1, 1, 0, "1"), (3, 1, 2, 0, "1"), (4, 2, 1, 0, "1"), (5, 3, 3, 0, "1")],
     )
     assert rows_of(recommend_products(tables, "2024-07-01", 10)) == [(2**50, 1, 2**40), (2**50, 2, 2**40 + 2)]
 
@@ -119,12 +123,18 @@ def test_planted_oddities_get_the_highest_scores(spark):
         orders=[(n, f"n{n}", "2024-01-01", 1 + n % 2) for n in range(400)],
         order_lines=[(n, n, 1, (4 + n % 3) * (40 if n % 2 else 1), str(12 + n % 5)) for n in range(400)],
     )
-    incoming = [("usual", 1, "5", "14"), ("bulk", 1, "200", "14"), ("usual bulk", 2, "200", "14"), ("typo", 1, "5", "1400"),
-                ("newcomer", 3, "9", "13")]
+    incoming = [
+        ("usual", 1, "5", "14"),
+        ("bulk", 1, "200", "14"),
+        ("usual bulk", 2, "200", "14"),
+        ("typo", 1, "5", "1400"),
+        ("newcomer", 3, "9", "13"),
+    ]
     schema = "order_no string, reseller_id bigint, quantity decimal(18,4), unit_price decimal(18,4)"
     scored = score_orders(frame(spark, incoming, schema).withColumn("product_id", F.lit(10)), tables)
     assert scored.count() == 5
-    assert rows_of(scored.where("score > 4").select("order_no", "main_reason")) == [("bulk", "units_per_line"), ("typo", "price_gap")]
+    flagged = scored.where("score > 4").select("order_no", "main_reason")
+    assert rows_of(flagged) == [("bulk", "units_per_line"), ("typo", "price_gap")]
 
 
 @pytest.mark.parametrize("job", [jobs.unusual_order_scores, jobs.unknown_header_suggestions])

@@ -58,7 +58,8 @@ def test_running_values_carry_across_slices(spark, scan, step):
 def test_running_totals_without_groups(spark):
     rows = skewed_rows(range(9))
     totals = running_totals(frame(spark, rows, SCHEMA), [], [F.desc("place")], {"so_far": "value"})
-    assert rows_of(totals.select("place", "so_far"))[::-1] == list(zip(range(2999, -1, -1), accumulate(r[2] for r in rows[::-1])))
+    from_the_end = list(accumulate(row[2] for row in reversed(rows)))
+    assert rows_of(totals.select("place", "so_far")) == list(enumerate(reversed(from_the_end)))
 
 
 def test_middle_values(spark):
@@ -88,7 +89,8 @@ def test_guarded_balance(spark, rows):
 def test_repeats_point_to_the_first_competing_row_and_nulls_are_equal(spark):
     rows = frame(spark, [(None, 1, 0), (None, 2, 1), (None, 3, 1), (7, 4, 1), (7, 5, 0), (8, 6, 1)], SCHEMA)
     pointed = point_to_first(rows, ["key"], ["place"], "first", among=F.col("value") == 1)
-    assert rows_of(pointed.select("place", "first.place")) == [(1, None), (2, None), (3, 2), (4, None), (5, None), (6, None)]
+    assert dict(rows_of(pointed.select("place", "first.place"))) == dict.fromkeys(range(1, 7)) | {3: 2}
+    assert pointed.count() == 6
 
 
 def test_flags_never_multiply_rows(spark):
@@ -108,7 +110,8 @@ def test_groups_follow_long_chains_and_popular_keys(spark):
     rows = [(node, key) for key, pair in enumerate(links[:200]) for node in pair]
     rows += [*((node, -1) for node in range(400, 900)), (950, None), (951, None), (952, -2), (952, -2)]
     groups = group_by_shared_keys(frame(spark, rows, "node bigint, key bigint"), "node", "key")
-    assert rows_of(groups) == sorted((n, min(group), len(group)) for n, group in brute_force.connected_groups(links).items())
+    expected = brute_force.connected_groups(links)
+    assert rows_of(groups) == sorted((node, min(group), len(group)) for node, group in expected.items())
 
 
 @pytest.mark.parametrize("giants", [0, 1, 4])
@@ -125,4 +128,5 @@ def test_frequent_sets_of_any_size(spark):
     baskets = [range(3000), *[range(10, 16)] * 3, *(rng.sample(range(14), rng.randint(1, 6)) for _ in range(120))]
     items = [(basket, item) for basket, members in enumerate(baskets) for item in members]
     found = frequent_sets(frame(spark, items, "basket bigint, item bigint"), 4)
-    assert rows_of(found) == sorted((list(members), count) for members, count in brute_force.frequent_sets(items, 4).items())
+    expected = brute_force.frequent_sets(items, 4)
+    assert rows_of(found) == sorted((list(members), count) for members, count in expected.items())

@@ -16,11 +16,12 @@ from tests import brute_force
 from tests.support import as_tuples, ask_duckdb, frame, rows_of, tables_of
 
 RUN_DATE = date(2025, 6, 30)
-SOUND = {"order_date": "2025-06-30", "reseller_id": "1", "region_id": None, "product_id": "9", "quantity": "1", "unit_price": "2"}
+SOUND = dict(order_date="2025-06-30", reseller_id="1", region_id=None, product_id="9", quantity="1", unit_price="2")
 
 
 def feed_of(spark, lines):
-    rows = [("f.csv", n, "2025-07-01", *({"order_no": f"n{n}", **SOUND} | line).values()) for n, line in enumerate(lines)]
+    cells = [{"order_no": f"n{n}"} | SOUND | line for n, line in enumerate(lines)]
+    rows = [("f.csv", n, "2025-07-01", *line.values()) for n, line in enumerate(cells)]
     return frame(spark, rows, FEED_SCHEMA)
 
 
@@ -42,7 +43,9 @@ def test_each_line_gets_the_first_rule_it_breaks(spark):
         ({"order_no": "x" * 31}, "constraint_violation", "order_no"),
         ({"quantity": "2147483647.5"}, "constraint_violation", "quantity"),
     ]
-    tables = tables_of(spark, resellers=[(1, "a", 1)], products=[(1, 9, "p", "1")], orders=[(1, "old", "2024-01-01", 1)])
+    tables = tables_of(
+        spark, resellers=[(1, "a", 1)], products=[(1, 9, "p", "1")], orders=[(1, "old", "2024-01-01", 1)]
+    )
     judged = judge_feed(feed_of(spark, [case[0] for case in cases]), tables, {}, RUN_DATE)
     assert rows_of(judged.select("source_row", "outcome", "fault_column")) == [(n, *c[1:]) for n, c in enumerate(cases)]
 
@@ -68,7 +71,8 @@ def test_children_arrive_and_fall_with_their_parents(spark):
 
 def test_faults_follow_any_table_description(spark):
     spec = TableSpec("returns", (Field("slip", Kind.CODE), Field("day", Kind.DATE), Field("refund", Kind.MONEY)))
-    rows = frame(spark, [(1, "a", "2025-1-1", "0"), (2, "NULL", "soon", " -3")], "n int, slip string, day string, refund string")
+    schema = "n int, slip string, day string, refund string"
+    rows = frame(spark, [(1, "a", "2025-1-1", "0"), (2, "NULL", "soon", " -3")], schema)
     assert rows_of(list_faults(rows, spec, ["n"], RUN_DATE)) == [
         (2, "day", "bad_format", "soon"),
         (2, "day", "missing_value", "soon"),
@@ -84,14 +88,18 @@ def test_repeats_can_be_sought_in_other_columns(spark):
 
 
 def test_linked_file_groups(spark, odd_dir):
-    mentions = as_tuples(ask_duckdb(odd_dir, f"SELECT DISTINCT source_file, order_no FROM ({statement('typed_order_feed')})"))
+    typed = statement("typed_order_feed")
+    mentions = as_tuples(ask_duckdb(odd_dir, f"SELECT DISTINCT source_file, order_no FROM ({typed})"))
     some_file = {number: file for file, number in mentions if number is not None}
     groups = brute_force.connected_groups((file, some_file.get(number, file)) for file, number in mentions)
     assert rows_of(jobs.linked_file_groups(spark, odd_dir)) == sorted((f, min(g), len(g)) for f, g in groups.items())
 
 
 def expected_reseller_groups(resellers):
-    plain = [(n, re.sub("[^a-z0-9]", "", unicodedata.normalize("NFD", name).lower()), region) for n, name, region in resellers]
+    plain = [
+        (reseller, re.sub("[^a-z0-9]", "", unicodedata.normalize("NFD", name).lower()), region)
+        for reseller, name, region in resellers
+    ]
     links = (
         (one[0], other[0])
         for one, other in combinations(plain, 2)
@@ -101,10 +109,12 @@ def expected_reseller_groups(resellers):
 
 
 def test_near_equal_names_are_exactly_those_within_one_edit(spark):
-    names = ["abcde", "ÁB-cde!", "xabcde", "xabcdey", "xabdey", "abcd", "bacde", "uvwxy", "vwxyz", "", "q" * 900, "q" * 901]
+    names = ["abcde", "ÁB-cde!", "xabcde", "xabcdey", "xabdey", "abcd", "bacde", "uvwxy", "vwxyz", ""]
+    names += ["q" * 900, "q" * 901]
     resellers = [*((n, name, 1) for n, name in enumerate(names)), (50, "abcde", 2)]
     groups = near_equal_resellers(frame(spark, resellers, "reseller_id bigint, reseller_name string, region_id bigint"))
-    assert rows_of(groups) == expected_reseller_groups(resellers) == [*((n, 0, 5) for n in range(5)), (10, 10, 2), (11, 10, 2)]
+    by_hand = [*((n, 0, 5) for n in range(5)), (10, 10, 2), (11, 10, 2)]
+    assert rows_of(groups) == expected_reseller_groups(resellers) == by_hand
 
 
 def test_duplicate_reseller_groups(spark, medium_dir):

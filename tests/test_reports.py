@@ -22,7 +22,12 @@ ROWS = {
     "regions": [(1, "zeta"), (2, "île"), (3, "Ile"), (4, "alpha"), (5, "unused")],
     "resellers": [(region, "shop", region) for region in range(1, 5)],
     "products": [(1, 20, "b", "1"), (2, 10, "a", "1")],
-    "orders": [(1, "n1", "2024-01-31", 1), (2, "n2", "2024-02-01", 2), (3, "n2", "2024-02-29", 3), (4, "n4", "2024-03-01", 4)],
+    "orders": [
+        (1, "n1", "2024-01-31", 1),
+        (2, "n2", "2024-02-01", 2),
+        (3, "n2", "2024-02-29", 3),
+        (4, "n4", "2024-03-01", 4),
+    ],
     "order_lines": [(key, key, 1, 1, "0.0025") for key in range(1, 5)],
 }
 
@@ -53,7 +58,8 @@ def test_names_sort_and_merge_without_regard_to_case_and_accents(spark):
 
 
 def test_export_format(spark, tmp_path):
-    report = frame(spark, [(1, ' v1.2 ', "-1234.5", 0.25), (2, 'a;"b"', "0", None)], "n int, name string, sum decimal(18,4), share double")
+    schema = "n int, name string, sum decimal(18,4), share double"
+    report = frame(spark, [(1, " v1.2 ", "-1234.5", 0.25), (2, 'a;"b"', "0", None)], schema)
     path = Path(export_report(report.coalesce(1), str(tmp_path), "any", AT))
     assert path.name == "any_2025-01-02_03-04"
     assert [file.read_bytes() for file in path.glob("*.csv")] == [
@@ -103,6 +109,7 @@ def test_one_month_of_history_is_read_and_replaced_alone(spark, tmp_path):
     history = OrderHistory(spark, str(tmp_path))
     history.write(tables_of(spark, **ROWS))
     january = history.read("2024-01").inputFiles()
-    history.write(tables_of(spark, **ROWS | {"order_lines": [(9, 1, 1, 1, "1"), (8, 2, 1, 1, "1")]}), ["2024-02", "2024-03"])
+    changed = ROWS | {"order_lines": [(9, 1, 1, 1, "1"), (8, 2, 1, 1, "1")]}
+    history.write(tables_of(spark, **changed), ["2024-02", "2024-03"])
     assert rows_of(history.read().select("line_key")) == [(1,), (8,)]
     assert history.read("2024-01").inputFiles() == january and len(january) == 1

@@ -47,13 +47,15 @@ def test_verdicts(spark):
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "one.csv").write_bytes(HEADER + b"\n\nA,d,r,p,q,u\nB,,r")
-    (tmp_path / "two.csv").write_text('Z,Unit Cost,Zone,QTY,Article,Revendeur,Date,N° commande,a\n1,u,z,q,p,r,d,"C\n", 2')
+    other_layout = "Z,Unit Cost,Zone,QTY,Article,Revendeur,Date,N° commande,a".encode()
+    (tmp_path / "two.csv").write_bytes(other_layout + b'\n1,u,z,q,p,r,d,"C\n", 2')
+    extras = [{"name": "a", "value": " 2"}, {"name": "z", "value": "1"}]
     (tmp_path / "archive.csv").mkdir()
     (tmp_path / "archive.csv" / "old.csv").write_bytes(HEADER + b"\nX")
     assert rows_of(read_inbox(spark, str(tmp_path)).rows.drop("delivered_at")) == [
         ("one.csv", 1, "A", "d", "r", None, "p", "q", "u", []),
         ("one.csv", 2, "B", None, "r", None, None, None, None, []),
-        ("two.csv", 1, "C\n", "d", "r", "z", "p", "q", "u", [{"name": "a", "value": " 2"}, {"name": "z", "value": "1"}]),
+        ("two.csv", 1, "C\n", "d", "r", "z", "p", "q", "u", extras),
     ]
 
 
@@ -64,7 +66,8 @@ def test_reading_in_pieces_equals_reading_whole(spark, odd_dir, tmp_path, piece_
     for number in range(40):
         records = [",".join(rng.choices(cells, k=rng.randint(1, 7))) for _ in range(30)]
         ending = rng.choice(["", "", "\n", "\n\n", '\n"open', "\n" + "," * 7])
-        (tmp_path / f"{number}.csv").write_bytes(b'\xef\xbb\xbf"x,y",' + HEADER + "\n".join(["", *records, ending]).encode())
+        body = "\n".join(["", *records, ending]).encode()
+        (tmp_path / f"{number}.csv").write_bytes(b'\xef\xbb\xbf"x,y",' + HEADER + body)
     whole, pieces = read_inbox(spark, inbox), read_inbox(spark, inbox, piece_bytes=piece_bytes)
     assert rows_of(pieces.verdicts) == rows_of(whole.verdicts)
     assert rows_of(pieces.rows) == rows_of(whole.rows)
@@ -103,7 +106,8 @@ def test_a_delivery_is_consumed_once_and_only_by_a_run_that_completes(spark, tmp
     deliveries = staging.store.read("deliveries").select("run_no", "file_name")
     assert rows_of(deliveries) == [(1, "empty.csv"), (1, "week.csv"), (2, "week.csv")]
     assert rows_of(staging.store.read("staged_rows").select("order_no")) == [("A",), ("B",)]
-    assert rows_of(staging.store.read("quarantine").select("file_name", "verdict")) == [("empty.csv", "file_unreadable")]
+    quarantine = staging.store.read("quarantine").select("file_name", "verdict")
+    assert rows_of(quarantine) == [("empty.csv", "file_unreadable")]
 
 
 def test_broken_source_tables_are_logged_and_skipped(spark, tmp_path, log):
@@ -129,7 +133,8 @@ def test_sqlite_source(spark, tmp_path, log):
     with closing(sqlite3.connect(path)) as connection, connection:
         connection.execute("CREATE TABLE produit (product_id INTEGER PRIMARY KEY, product_name, cout_unitaire)")
         connection.execute("CREATE TABLE region (region_id INTEGER PRIMARY KEY, region_name)")
-        connection.executemany("INSERT INTO produit VALUES (?, 'Câble', ?)", [*((n, n / 3) for n in range(50)), (99, "?")])
+        costs = [*((n, n / 3) for n in range(50)), (99, "?")]
+        connection.executemany("INSERT INTO produit VALUES (?, 'Câble', ?)", costs)
     marks = {"products": 9, "regions": None, "production": None}
     tables = extract_master(open_source(spark, path), marks, log)
     assert rows_of(tables["products"]) == [*((n, "Câble", n / 3) for n in range(10, 50)), (99, "Câble", None)]
@@ -156,7 +161,12 @@ def test_an_unavailable_source_is_logged(spark, tmp_path, log, location):
 
 @pytest.mark.parametrize(
     "url",
-    ["jdbc:a://me:hush@host/db", "jdbc:a://host/db?password=hush", "jdbc:a://host;password=hush", "jdbc:a:me/hush@host"],
+    [
+        "jdbc:a://me:hush@host/db",
+        "jdbc:a://host/db?password=hush",
+        "jdbc:a://host;password=hush",
+        "jdbc:a:me/hush@host",
+    ],
 )
 def test_credentials_stay_out_of_the_log(spark, url):
     assert "hush" not in Database(spark, url).label and "host" in Database(spark, url).label

@@ -91,11 +91,13 @@ def test_distinct_lines(spark, tmp_path, crash):
 
 def test_order_load(spark, tmp_path, crash):
     data_dir = write_folder(tmp_path / "data", {f"wh_{name}": ROWS[name] for name in ("resellers", "products")})
-    warehouse, feed = Workspace(spark, data_dir, str(tmp_path)).warehouse(), feed_replay(spark, tmp_path, ["ab", "bc", "cd"])
+    warehouse = Workspace(spark, data_dir, str(tmp_path)).warehouse()
+    feed = feed_replay(spark, tmp_path, ["ab", "bc", "cd"])
     play_with_crash(crash, order_loader(feed.stream, warehouse, str(tmp_path / "log"), RUN_DATE), feed)
     assert rows_of(warehouse["orders"].select("order_key", "order_no")) == list(enumerate("abcd", 1))
     assert rows_of(warehouse["order_lines"].select("line_key", "order_key")) == [(key, key) for key in range(1, 5)]
-    assert rows_of(warehouse["rejected_rows"].select("source", "reason")) == [(f"{n}.csv", "already_loaded") for n in (2, 3)]
+    rejects = warehouse["rejected_rows"].select("source", "reason")
+    assert rows_of(rejects) == [("2.csv", "already_loaded"), ("3.csv", "already_loaded")]
 
 
 def test_inbox(spark, tmp_path, crash):
