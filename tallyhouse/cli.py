@@ -121,7 +121,7 @@ def _open(spark: SparkSession, arguments: argparse.Namespace) -> Tables:
 
 
 def _period(arguments: argparse.Namespace) -> Period | None:
-    return Period.between(arguments.start, arguments.end) if arguments.start or arguments.end else None
+    return Period(arguments.start, arguments.end) if arguments.start or arguments.end else None
 
 
 def _as_report(name: str, rows: DataFrame) -> Report:

@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.estimates.orders import distinct_sketch
@@ -28,7 +28,7 @@ def monthly_profile(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, columns: Sequence[str], min_share: float, counters: int = 1000) -> DataFrame:
-    """The values of integer ``columns`` that are on about ``min_share`` of the rows or more, in one pass.
+    """The values of integer ``columns`` that are on about ``min_share`` of the rows or more.
 
     Each task keeps a Misra-Gries summary of at most ``counters`` values per column, and only those are
     shuffled. An estimate is never too high, and too low by less than the number of rows over ``counters``,
@@ -36,29 +36,21 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], min_share: float, counters
     """
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summaries, row_count = {name: pd.Series([], pd.Index([], "int64"), "int64") for name in columns}, 0
+        summaries = {name: pd.Series([], pd.Index([], "int64"), "int64") for name in columns}
         for batch in batches:
-            row_count += batch.num_rows
             for name in columns:
                 counts = summaries[name].add(batch[name].drop_null().to_pandas().value_counts(), fill_value=0)
                 if len(counts) > counters:
                     counts -= counts.nlargest(counters + 1).iloc[-1]
                 summaries[name] = counts[counts > 0].astype("int64")
         for name, counts in summaries.items():
-            # The entry without a value carries the task's number of rows.
-            values = pa.array([None, *counts.index], pa.int64())
-            yield pa.record_batch(
-                {"column_name": [name] * len(values), "key_value": values, "rows": [row_count, *counts]}
-            )
+            names = pa.repeat(name, len(counts))
+            yield pa.record_batch({"column_name": names, "key_value": counts.index.values, "rows": counts.values})
 
-    estimate = F.col("row_estimate")
-    all_rows = F.max(estimate).over(Window.partitionBy("column_name"))
     return (
         rows.select(*columns)
         .mapInArrow(summarize, "column_name string, key_value bigint, rows bigint")
         .groupBy("column_name", "key_value")
         .agg(F.sum("rows").alias("row_estimate"))
-        .withColumn("share", F.try_divide(estimate, all_rows))
-        .where(F.isnotnull("key_value") & (F.col("share") >= min_share - 1 / counters))
-        .drop("share")
+        .where(F.col("row_estimate") >= (min_share - 1 / counters) * rows.count())
     )

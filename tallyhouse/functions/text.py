@@ -6,10 +6,8 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every character with the Unicode White_Space property.
-_WHITE_SPACE_CODES = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F,
-                      0x205F, 0x3000)
-WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
+# The characters with the Unicode White_Space property: six controls and all separators.
+WHITE_SPACE = "\t\n\v\f\r\x85" + "".join(c for c in map(chr, range(0x3001)) if unicodedata.category(c).startswith("Z"))
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -35,24 +33,18 @@ def clean_code(text: Column) -> Column:
     return F.when(~strip(text).isin(*MISSING_TOKENS), clean_name(text))
 
 
-def remove_accents(text: Column) -> Column:
-    """Turn ``é`` into ``e``, whether it is written as one character or as a letter and a mark."""
-    accented, plain = _accent_table()
-    return F.regexp_replace(F.translate(text, accented, plain), r"\p{Mn}", "")
-
-
 def fold(text: Column) -> Column:
-    """A key under which names group and sort without regard to case and accents."""
-    return F.lower(remove_accents(text))
+    """A key under which names group and sort without regard to case and accents.
+
+    ``É`` becomes ``e``, whether it is written as one character or as a letter and a mark.
+    """
+    return F.regexp_replace(F.translate(F.lower(text), *_accent_table()), r"\p{Mn}", "")
 
 
 @cache
 def _accent_table() -> tuple[str, str]:
-    """Accented letters and their base letters, from Unicode's canonical decompositions."""
-    bases = {}
-    for block in _ACCENTED_RANGES:
-        for letter in map(chr, block):
-            base, *marks = unicodedata.normalize("NFD", letter)
-            if marks:
-                bases[letter] = base
+    """Accented small letters and their base letters, from Unicode's canonical decompositions."""
+    letters = (chr(code) for block in _ACCENTED_RANGES for code in block if chr(code).islower())
+    decomposed = {letter: unicodedata.normalize("NFD", letter) for letter in letters}
+    bases = {letter: parts[0] for letter, parts in decomposed.items() if len(parts) > 1}
     return "".join(bases), "".join(bases.values())

@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.session import literal_frame
 from tallyhouse.storage.scratch import materialize
 
 SLICE = "_slice"
@@ -29,12 +30,13 @@ def number_rows(rows: DataFrame, order: Ordering, name: str, start: int = 1) ->
     """Add ``name``, counting up from ``start`` without gaps along ``order``, which must have no ties."""
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = materialize(in_order.withColumns({SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}))
-    extents = sorted(placed.groupBy(SLICE).agg(F.min(name), F.count("*")).collect())
-    shifts = [0] * (extents[-1][SLICE] + 1 if extents else 1)
-    for index, first, size in extents:
-        shifts[index] = start - first
+    shifts = []
+    for index, first, size in sorted(placed.groupBy(SLICE).agg(F.min(name), F.count("*")).collect()):
+        shifts.append((index, start - first))
         start += size
-    return placed.withColumn(name, F.col(name) + F.lit(shifts)[F.col(SLICE)]).drop(SLICE)
+    per_slice = literal_frame(rows.sparkSession, shifts, f"{SLICE} int, _shift bigint")
+    shifted = placed.join(F.broadcast(per_slice), SLICE).withColumn(name, F.col(name) + F.col("_shift"))
+    return shifted.drop(SLICE, "_shift")
 
 
 def running_totals(rows: DataFrame, by: Sequence[str], order: Ordering, totals: Mapping[str, str]) -> DataFrame:
@@ -59,6 +61,8 @@ def _scan(
     aggregate: Callable[[str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
+    if not by:
+        return _scan(rows.withColumn("_all", F.lit(0)), ["_all"], order, outputs, aggregate, combine).drop("_all")
     sliced = slice_in_order(rows, [*by, *order])
     piece = [*by, SLICE]
     carry = {name: f"_before_{name}" for name in outputs}

@@ -1,8 +1,8 @@
 """The scheduled run: read what is new, validate it, load it and publish the stock."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +11,7 @@ from tallyhouse.reports.publish import Snapshot, publish
 from tallyhouse.sources.databases import open_source
 from tallyhouse.sources.inbox import read_inbox
 from tallyhouse.sources.master import MasterSource, extract_master
+from tallyhouse.sources.order_files import OrderFiles, files_of_feed
 from tallyhouse.specs import ORDER_FEED
 from tallyhouse.storage.audit_log import AuditLog
 from tallyhouse.warehouse.batch import BatchResult, load_batch
@@ -43,9 +44,7 @@ def run_etl(
     repeated at any point: one that failed has consumed nothing, and one that finished leaves nothing to do.
     """
     files = read_inbox(spark, inbox, consumed=Warehouse(spark, warehouse)["deliveries"])
-    return run_feed(
-        files.rows, source=source, warehouse=warehouse, output=output, run_date=run_date, deliveries=files.verdicts
-    )
+    return _run(spark, files, source, warehouse, output, run_date)
 
 
 def run_feed(
@@ -55,10 +54,28 @@ def run_feed(
     warehouse: str,
     output: str,
     run_date: date | str | None = None,
-    **load_options: Any,
+    redeliver: bool = False,
+    on_written: Callable[[str], None] | None = None,
 ) -> RunResult:
-    """``run_etl`` for raw order rows that are already a table. ``load_options`` go to ``load_batch``."""
+    """``run_etl`` for raw order rows that are already a table.
+
+    With ``redeliver``, rows of consumed deliveries are judged again, which lets in the orders that were
+    waiting for master data. ``on_written`` is called with the name of each warehouse table once it is written.
+    """
     spark = feed.sparkSession
+    files = files_of_feed(feed, consumed=None if redeliver else Warehouse(spark, warehouse)["deliveries"])
+    return _run(spark, files, source, warehouse, output, run_date, on_written)
+
+
+def _run(
+    spark: SparkSession,
+    files: OrderFiles,
+    source: str | MasterSource,
+    warehouse: str,
+    output: str,
+    run_date: date | str | None,
+    on_written: Callable[[str], None] | None = None,
+) -> RunResult:
     run_date = as_date(run_date or date.today())
     source = open_source(spark, source) if isinstance(source, str) else source
     target = Warehouse(spark, warehouse)
@@ -66,7 +83,7 @@ def run_feed(
         if not target.exists():
             target.create()
             log.note("warehouse_created", "run", "all source rows are new")
-        master = extract_master(source, target.marks(), log)
-        batch = load_batch(target, {**master, ORDER_FEED.name: feed}, run_date, log, **load_options)
-        snapshot = publish(target, f"{output}/exports", log) if batch.loaded else None
-    return RunResult(target, batch, log, snapshot)
+        batch = extract_master(source, target.marks(), log) | {ORDER_FEED.name: files.rows}
+        result = load_batch(target, batch, run_date, log, deliveries=files.verdicts, on_written=on_written)
+        snapshot = publish(target, f"{output}/exports", log) if result.loaded else None
+    return RunResult(target, result, log, snapshot)

@@ -131,7 +131,7 @@ def etl_redelivery_runs(
     run = partial(run_feed, warehouse=space.warehouse().store.root, output=space.output, run_date=space.run_date)
     outcomes = []
     for run_no, source in enumerate([f"{space.output}/unavailable_source", space.source, space.source], start=1):
-        judged = run(space.raw_feed(), source=source).batch.judged[ORDER_FEED.name]
+        judged = run(space.raw_feed(), source=source, redeliver=True).batch.judged[ORDER_FEED.name]
         outcomes.append(judged.select(F.lit(run_no).alias("run_no"), "outcome"))
     return stack(outcomes).groupBy("run_no", "outcome").agg(F.count("*").alias("row_count"))
 

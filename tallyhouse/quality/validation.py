@@ -29,10 +29,10 @@ type Judged = Mapping[str, DataFrame]
 
 
 def judge_master(new_rows: Mapping[str, DataFrame], tables: Tables, run_date: date) -> dict[str, DataFrame]:
-    """Judge raw master rows that the warehouse does not hold yet, by table name.
+    """Judge raw master rows, given by table name.
 
-    The rules are, in order: values, duplicate key, references, sizes. Parents are judged first, so a
-    child may arrive together with its parent, and falls with it.
+    The rules are, in order: values, duplicate key, key already loaded, references, sizes. Parents are judged
+    first, so a child may arrive together with its parent, and falls with it.
     """
     judged = {}
     for name, spec in MASTER_TABLES.items():
@@ -41,10 +41,12 @@ def judge_master(new_rows: Mapping[str, DataFrame], tables: Tables, run_date: da
         values = value_rules(spec, run_date)
         # Sound rows sort first, so a faulty one never displaces them.
         same_key = Window.partitionBy(spec.key).orderBy(breaks_any(values), *spec.columns[1:])
-        typed = apply_types(new_rows[name], spec).withColumn("_copy", F.row_number().over(same_key))
-        flagged, references = _check_references(typed, spec, tables, judged)
-        rules = [*values, Rule(DUPLICATE_KEY, spec.key, F.col("_copy") > 1), *references, *size_rules(spec)]
-        judged[name] = flagged.select(*spec.columns, *_verdict(rules))
+        rows = apply_types(new_rows[name], spec).withColumn("_copy", F.row_number().over(same_key))
+        # New ids normally lie above all stored ones, and then this filter lets the scan skip every file.
+        stored = tables[name].where(F.col(spec.key) >= new_rows[name].agg(F.min(spec.key)).scalar())
+        rows, references = _check_references(flag_matches(rows, stored, [spec.key], "_loaded"), spec, tables, judged)
+        repeats = [Rule(DUPLICATE_KEY, spec.key, F.col("_copy") > 1), Rule(ALREADY_LOADED, spec.key, F.col("_loaded"))]
+        judged[name] = rows.select(*spec.columns, *_verdict([*values, *repeats, *references, *size_rules(spec)]))
     return judged
 
 
@@ -62,16 +64,18 @@ def judge_feed(feed: DataFrame, tables: Tables, master: Judged, run_date: date,
     typed, compared = apply_types(feed, ORDER_FEED), ORDER_FEED.columns
     if "extras" in feed.columns:
         typed, compared = typed.withColumn("extras", _comparable_extras()), [*compared, "extras"]
-    flagged = flag_matches(typed, tables["orders"], ["order_no"], "_loaded")
-    flagged, references = _check_references(flagged, ORDER_FEED, tables, master)
+    flagged, references = _check_references(typed, ORDER_FEED, tables, master)
     flagged = materialize(flagged)
+    # Few numbers are sent again. Finding those first spares shuffling the wide feed against all of history,
+    # and for a batch small enough to broadcast, history is only scanned.
+    numbers = per_key(flagged, ["order_no"], F.count("*"))
+    replayed = materialize(tables["orders"].select("order_no").join(numbers, "order_no", "left_semi"))
 
     values, sizes = value_rules(ORDER_FEED, run_date), size_rules(ORDER_FEED)
-    is_loaded = F.col("_loaded")
-    is_new = ~breaks_any(values) & ~is_loaded
-    rows = point_to_first(flagged, [*turn, *compared], FEED_ORDER, "_first", among=is_new)
+    rows = point_to_first(flagged, [*turn, *compared], FEED_ORDER, "_first", among=~breaks_any(values))
+    rows, is_loaded = flag_matches(rows, replayed, ["order_no"], "_loaded"), F.col("_loaded")
     if turn:
-        loadable = flagged.where(is_new & ~breaks_any([*references, *sizes]))
+        loadable = flagged.where(~breaks_any([*values, *references, *sizes]))
         first_turns = per_key(loadable, ["order_no"], F.min(F.struct(*turn)).alias("_loaded_in"))
         rows = rows.join(first_turns, "order_no", "left")
         is_loaded |= F.struct(*turn) > F.col("_loaded_in")

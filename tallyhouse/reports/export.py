@@ -21,6 +21,8 @@ _FORMAT = {
     "sep": _SEPARATOR,
     "header": True,
     "escape": '"',
+    # A first field that starts with the comment mark gets quoted; this mark is quoted anyway.
+    "comment": _SEPARATOR,
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -22,9 +22,9 @@ from tallyhouse.workspace import RUN_DATE, RUN_TIME, Workspace
 EXPORT_TIME = datetime.combine(RUN_DATE, RUN_TIME)
 
 DEFAULT_PERIODS = (
-    Period.between("2024-09-30", "2024-03-01"),
-    Period.between(start="2024-10-01"),
-    Period.between(end="2023-06-30"),
+    Period("2024-09-30", "2024-03-01"),
+    Period(start="2024-10-01"),
+    Period(end="2023-06-30"),
 )
 
 SHORTAGE_EXPOSURE = """

@@ -1,11 +1,9 @@
 """The date ranges that reports can be restricted to."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 from operator import or_
-from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,20 +11,17 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import as_date
 
 
-@dataclass(frozen=True)
 class Period:
-    """An inclusive range of days, of which one end may be open."""
+    """An inclusive range of days, of which one end may be open.
 
-    start: date | None
-    end: date | None
+    Reversed bounds are swapped. An invalid date, or no bound at all, raises ``ValueError``.
+    """
 
-    @classmethod
-    def between(cls, start: date | str | None = None, end: date | str | None = None) -> Self:
-        """Check the bounds, and swap them if reversed. Raises ``ValueError`` for an invalid date or no bound."""
+    def __init__(self, start: date | str | None = None, end: date | str | None = None):
         if not start and not end:
             raise ValueError("a period needs a start, an end or both")
         bounds = [as_date(bound) if bound else None for bound in (start, end)]
-        return cls(*sorted(bounds)) if start and end else cls(*bounds)
+        self.start, self.end = sorted(bounds) if start and end else bounds
 
     @property
     def label(self) -> str:

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.csv_text import decode_utf8, split_fields, split_records
 from tallyhouse.sources.headers import resolve_headers
@@ -112,6 +113,20 @@ def read_order_files(files: DataFrame, keep: Sequence[str] = ()) -> OrderFiles:
     )
 
 
+def files_of_feed(feed: DataFrame, consumed: DataFrame | None = None) -> OrderFiles:
+    """Rows that were read from their files elsewhere, except those of the deliveries listed in ``consumed``."""
+    if consumed is not None:
+        known = consumed.withColumnRenamed("file_name", "source_file")
+        feed = feed.join(known, ["source_file", "delivered_at"], "left_anti")
+    verdicts = (
+        feed.groupBy(F.col("source_file").alias("file_name"), "delivered_at")
+        .agg(F.count("*").alias("data_rows"))
+        .withColumn("verdict", F.lit(FILE_READ))
+        .to(StructType.fromDDL(VERDICT_SCHEMA))
+    )
+    return OrderFiles(verdicts, feed)
+
+
 def rejected_files(verdicts: DataFrame) -> DataFrame:
     """The files to quarantine."""
     return verdicts.where(~F.col("verdict").isin(FILE_READ, IGNORED))

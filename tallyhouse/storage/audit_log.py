@@ -62,7 +62,9 @@ class AuditLog:
     def __enter__(self) -> Self:
         return self
 
-    def __exit__(self, *_: object) -> None:
+    def __exit__(self, kind: type | None, error: BaseException | None, traceback: object) -> None:
+        if error is not None:
+            self.note("run_failed", "run", describe_error(error))
         self.flush()
 
 

@@ -1,6 +1,7 @@
 """Small-file operations on any file system that the cluster's Hadoop configuration reaches."""
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -47,14 +48,25 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+def make_application_folder(spark: SparkSession, parent: str) -> str:
     """Create a uniquely named folder in ``parent`` that is removed when the application ends."""
-    system, location = _resolve(spark, f"{parent}/{prefix}-{uuid4().hex}")
+    system, location = _resolve(spark, f"{parent}/tallyhouse-{uuid4().hex}")
     system.mkdirs(location)
     system.deleteOnExit(location)
     return system.makeQualified(location).toString()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a uniquely named folder in ``parent``, and remove that folder when the block ends."""
+    system, location = _resolve(spark, f"{parent}/temporary-{uuid4().hex}")
+    system.mkdirs(location)
+    try:
+        yield system.makeQualified(location).toString()
+    finally:
+        system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -4,7 +4,8 @@ Intermediate results are written there rather than kept on executors, so they su
 """
 
 import tempfile
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,28 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.session import is_single_process
 from tallyhouse.storage import files
 
+# Spark hands this thread-local property on to the threads that ``concurrently`` starts.
+_SHORT_LIVED = "tallyhouse.scratch"
+
+_application_folders: dict[str, str] = {}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh path that every executor can reach and that lasts as long as the application."""
-    return f"{_application_folder(spark, _shared_root(spark))}/{purpose}-{uuid4().hex}"
+    """A fresh path that every executor can reach. It normally lasts as long as the application."""
+    parent = spark.sparkContext.getLocalProperty(_SHORT_LIVED) or _application_folder(spark)
+    return f"{parent}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space taken inside the block at its end, so that a long-running job does not pile it up."""
+    outer = spark.sparkContext.getLocalProperty(_SHORT_LIVED)
+    with files.temporary_folder(spark, _application_folder(spark)) as folder:
+        spark.sparkContext.setLocalProperty(_SHORT_LIVED, folder)
+        try:
+            yield
+        finally:
+            spark.sparkContext.setLocalProperty(_SHORT_LIVED, outer)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None, dictionary: bool = True) -> DataFrame:
@@ -42,6 +61,8 @@ def _shared_root(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-@cache
-def _application_folder(spark: SparkSession, root: str) -> str:
-    return files.make_temporary_folder(spark, root, "tallyhouse")
+def _application_folder(spark: SparkSession) -> str:
+    root = _shared_root(spark)
+    if root not in _application_folders:
+        _application_folders[root] = files.make_application_folder(spark, root)
+    return _application_folders[root]

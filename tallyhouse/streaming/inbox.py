@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.sources.folder import LISTING_SCHEMA, list_files
 from tallyhouse.sources.staging import InboxStaging
-from tallyhouse.streaming.sink import checkpointed
+from tallyhouse.streaming.sink import for_each_batch
 
 
 def inbox_stager(inbox: str, staging: InboxStaging) -> DataStreamWriter:
@@ -16,7 +16,7 @@ def inbox_stager(inbox: str, staging: InboxStaging) -> DataStreamWriter:
     spark = staging.store.spark
     spark.dataSource.register(InboxWatcher)
     arrivals = spark.readStream.format(InboxWatcher.name()).load(inbox)
-    return checkpointed(arrivals, staging.store).foreachBatch(lambda listing, _: staging.consume(inbox, listing))
+    return for_each_batch(arrivals, staging.store, lambda listing, _: staging.consume(inbox, listing))
 
 
 class InboxWatcher(DataSource):

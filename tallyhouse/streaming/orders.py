@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.operators.sets import upsert
 from tallyhouse.quality.values import apply_types, breaks_any, value_rules
 from tallyhouse.specs import ORDER_FEED
 from tallyhouse.storage.audit_log import AuditLog
-from tallyhouse.storage.table_store import Change, TableStore
-from tallyhouse.streaming.sink import checkpointed, write_to_store
+from tallyhouse.storage.table_store import TableStore
+from tallyhouse.streaming.sink import UpdatedTable, for_each_batch, write_to_store
 from tallyhouse.warehouse.batch import load_batch
 from tallyhouse.warehouse.tables import Warehouse
 
@@ -37,7 +36,7 @@ def order_loader(
             batch = {ORDER_FEED.name: rows}
             load_batch(warehouse, batch, log.at.date(), log, turn=DELIVERY, state={"stream_batch": number})
 
-    return checkpointed(feed, warehouse.store).foreachBatch(load)
+    return for_each_batch(feed, warehouse.store, load)
 
 
 class DistinctLines:
@@ -73,12 +72,9 @@ class FaultRate:
     _SCHEMA = "window_start date, row_count bigint, faulty_rows bigint, fault_rate double"
 
     def __init__(self, spark: SparkSession, root: str):
-        self._store = TableStore(spark, root, {"windows": self._SCHEMA})
+        self._windows = UpdatedTable(spark, root, self._SCHEMA, key="window_start")
 
     def writer(self, feed: DataFrame, run_date: date) -> DataStreamWriter:
-        def merge(change: Change, updated: DataFrame) -> None:
-            change.replace("windows", upsert(change.read("windows"), updated, ["window_start"]))
-
         # Windows count from 1970-01-01, a Thursday.
         windows = (
             apply_types(feed, ORDER_FEED)
@@ -88,10 +84,10 @@ class FaultRate:
             .withColumn("window_start", F.col("window.start").cast("date"))
             .withColumn("fault_rate", F.col("faulty_rows") / F.col("row_count"))
         )
-        return write_to_store(windows, self._store, merge, "update")
+        return self._windows.writer(windows)
 
     def read(self) -> DataFrame:
-        return self._store.read("windows")
+        return self._windows.read()
 
 
 def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,15 +2,26 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import short_lived_scratch
 from tallyhouse.storage.table_store import Change, TableStore
 
 
+def for_each_batch(stream: DataFrame, store: TableStore, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that keeps its checkpoint beside the tables it feeds, and frees each batch's scratch space."""
+
+    def run(batch: DataFrame, number: int) -> None:
+        with short_lived_scratch(store.spark):
+            apply(batch, number)
+
+    return stream.writeStream.option("checkpointLocation", f"{store.root}/checkpoint").foreachBatch(run)
+
+
 def write_to_store(
-    stream: DataFrame, store: TableStore, merge: Callable[[Change, DataFrame], None], mode: str = "append"
+    stream: DataFrame, store: TableStore, merge: Callable[[Change, DataFrame], object]
 ) -> DataStreamWriter:
     """A writer that calls ``merge`` for each batch and commits its writes together with the batch's number.
 
@@ -18,21 +29,43 @@ def write_to_store(
     """
 
     def apply(batch: DataFrame, number: int) -> None:
-        # Even a repeated batch must be computed, and just once, for the stream's own state to advance.
-        rows = materialize(batch)
         change = store.begin()
         if number > change.base.state.get("batch", -1):
-            merge(change, rows)
+            merge(change, batch)
             change.commit(batch=number)
+        else:
+            # The stream's own state only advances if the batch is computed.
+            batch.write.format("noop").mode("append").save()
 
-    return checkpointed(stream, store).outputMode(mode).foreachBatch(apply)
-
-
-def checkpointed(stream: DataFrame, store: TableStore) -> DataStreamWriter:
-    """A writer that keeps its checkpoint beside the tables it feeds, so that the two cannot be separated."""
-    return stream.writeStream.option("checkpointLocation", f"{store.root}/checkpoint")
+    return for_each_batch(stream, store, apply)
 
 
 def catch_up(writer: DataStreamWriter) -> None:
     """Resume a stream from its checkpoint, process whatever has arrived, and stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
+
+
+class UpdatedTable:
+    """The latest row per ``key`` of a streaming aggregate.
+
+    A batch writes only the rows it changed. Every ``compact_after`` batches, superseded rows are left behind.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, key: str, compact_after: int = 32):
+        self._store = TableStore(spark, root, {"rows": f"version bigint, {schema}"})
+        self._key = key
+        self._compact_after = compact_after
+
+    def writer(self, aggregate: DataFrame) -> DataStreamWriter:
+        def upsert(change: Change, changed: DataFrame) -> None:
+            change.append("rows", changed.withColumn("version", F.lit(change.base.version + 1)))
+            if len(change.base.folders.get("rows", [])) >= self._compact_after:
+                change.replace("rows", self._latest(change.read("rows")))
+
+        return write_to_store(aggregate, self._store, upsert).outputMode("update")
+
+    def read(self) -> DataFrame:
+        return self._latest(self._store.read("rows")).drop("version")
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self._key).agg(F.max_by(F.struct("*"), "version").alias("row")).select("row.*")

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.operators.ordered import running_totals
-from tallyhouse.operators.sets import upsert
 from tallyhouse.reports.stock import as_movements, movement_sums
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.table_store import Change, TableStore
-from tallyhouse.streaming.sink import write_to_store
+from tallyhouse.streaming.sink import UpdatedTable, write_to_store
 
 
 class StockBalance:
@@ -18,21 +17,21 @@ class StockBalance:
     _SCHEMA = "product_id bigint, produced bigint, ordered bigint, stock bigint, movements bigint"
 
     def __init__(self, spark: SparkSession, root: str):
-        self._store = TableStore(spark, root, {"stock": self._SCHEMA})
+        self._stock = UpdatedTable(spark, root, self._SCHEMA, key="product_id")
 
     def writer(self, lots: DataFrame, lines: DataFrame, products: DataFrame) -> DataStreamWriter:
         """``lots`` and ``lines`` are streams, in any order; ``products`` is static."""
-
-        def merge(change: Change, totals: DataFrame) -> None:
-            changed = totals.join(products, "product_key").withColumn("stock", F.col("produced") - F.col("ordered"))
-            change.replace("stock", upsert(change.read("stock"), changed, ["product_id"]))
-
-        movements = as_movements(lots, lines)
-        running = movements.groupBy("product_key").agg(*movement_sums(), F.count("*").alias("movements"))
-        return write_to_store(running, self._store, merge, "update")
+        return self._stock.writer(
+            as_movements(lots, lines)
+            .groupBy("product_key")
+            .agg(*movement_sums(), F.count("*").alias("movements"))
+            .join(products, "product_key")
+            .select("product_id", "produced", "ordered", "movements")
+            .withColumn("stock", F.col("produced") - F.col("ordered"))
+        )
 
     def read(self) -> DataFrame:
-        return self._store.read("stock")
+        return self._stock.read()
 
 
 class OversellAlerts:

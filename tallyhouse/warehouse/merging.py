@@ -26,7 +26,8 @@ def merge_products(warehouse: Warehouse, source_rows: DataFrame, run_date: date)
     """
     change = warehouse.store.begin()
     stored = change.read("products")
-    judged = materialize(judge_master({"products": source_rows}, warehouse, run_date)["products"])
+    # Judged as if nothing were stored, since being loaded already is no fault here.
+    judged = materialize(judge_master({"products": source_rows}, warehouse.snapshot(Commit()), run_date)["products"])
     valid = kept_rows(judged)
 
     details = F.struct("product_name", "unit_cost")

@@ -85,8 +85,8 @@ ODD_ROWS = {
         (70000003, 7000002, 1, "2024-12-29"),
         (70000004, 0, 0, "1200-01-01"),
     ],
-    "wh_regions": [(-1, 'zone;"sud" 1.5'), (0, "#ÉLAN\nCIE"), (-2, "Elancie"), (-3, "y" * 51)],
-    "wh_resellers": [(-7, "chez moins", -1), (0, "zéro", 0), (-8, "homeless", -99), (-9, "", -2)],
+    "wh_regions": [(-1, 'zone;"sud" 1.5'), (0, "#ÉLAN\nCIE"), (-2, "Elancie"), (-3, "#" * 51)],
+    "wh_resellers": [(-7, "chez moins", -1), (0, "zéro", 0), (-8, "homeless", -99), (-9, "", -2), (-10, "x", -3)],
     "wh_products": [(-1, -5, ' "minus";\r\nnew ', "-1"), (0, 0, "zero", "2"), (-2, -6, "", "0")],
     "wh_production": [
         (-1, 0, 5, "2023-01-02"),
@@ -103,7 +103,7 @@ ODD_ROWS = {
         (-4, "stored-homeless", "2024-03-01", -8),
         (-5, "stored-early", "2024-06-03", 7000001),
         (-6, "", "2021-11-30", -9),
-        (-7, "z" * 31, "2025-01-15", 0),
+        (-7, "z" * 31, "2025-01-15", -10),
     ],
     "wh_order_lines": [
         (-1, -1, 0, 4, "2"),

@@ -11,7 +11,7 @@ from tallyhouse.cli import main
 from tallyhouse.plans.etl import run_etl, run_feed
 from tallyhouse.storage.database import embedded_database
 from tallyhouse.warehouse.batch import load_batch
-from tallyhouse.warehouse.tables import SCHEMAS, Warehouse
+from tallyhouse.warehouse.tables import BOOKKEEPING_SCHEMAS, SCHEMAS, Warehouse
 from tallyhouse.workspace import Workspace
 from tests.support import rows_of, write_folder
 
@@ -90,13 +90,14 @@ def test_a_run_that_stops_at_any_table_ends_up_like_an_unbroken_one(spark, odd_d
 
     def contents(result):
         rejects = result.log.read().where(F.col("event").isin("duplicate_row", "bad_format")).drop("timestamp")
-        return [rows_of(rejects), *(rows_of(result.warehouse[name]) for name in [*SCHEMAS, "rejected_rows"])]
+        return [rows_of(rejects), *(rows_of(result.warehouse[name]) for name in [*SCHEMAS, *BOOKKEEPING_SCHEMAS])]
 
     for table in ("products", "order_lines"):
         with pytest.raises(InterruptedError):
             run("stopped", stop_after=table)
         assert Warehouse(spark, str(tmp_path / "stopped" / "warehouse")).store.head().version == 1
     assert contents(run("stopped")) == contents(run("unbroken"))
+    assert outcomes(run("stopped")) == []
 
 
 def test_turns_in_one_pass_equal_loading_one_after_the_other(spark, odd_dir, tmp_path, log):

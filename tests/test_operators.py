@@ -15,7 +15,6 @@ from tallyhouse.operators.lookups import flag_matches
 from tallyhouse.operators.medians import middle_values
 from tallyhouse.operators.ordered import SLICE, number_rows, running_maxima, running_totals, slice_in_order
 from tallyhouse.operators.repeats import point_to_first
-from tallyhouse.operators.sets import upsert
 from tests import brute_force
 from tests.support import frame, rows_of
 
@@ -99,11 +98,6 @@ def test_flags_never_multiply_rows(spark):
     assert rows_of(flag_matches(rows, others, ["key"], "found")) == [(None, False), (1, True), (1, True), (2, False)]
 
 
-def test_upsert(spark):
-    current, changes = frame(spark, [(1, 1, 1), (2, 2, 2)], SCHEMA), frame(spark, [(2, 0, 0), (3, 3, 3)], SCHEMA)
-    assert rows_of(upsert(current, changes, ["key"])) == [(1, 1, 1), (2, 0, 0), (3, 3, 3)]
-
-
 def test_groups_follow_long_chains_and_popular_keys(spark):
     chain = random.Random(3).sample(range(200), 200)
     links = [*pairwise(chain), (300, 301), *((400, node) for node in range(401, 900))]

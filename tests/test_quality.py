@@ -51,7 +51,7 @@ def test_each_line_gets_the_first_rule_it_breaks(spark):
 
 
 def test_children_arrive_and_fall_with_their_parents(spark):
-    regions = [(2, "New"), (3, "x" * 51), (4, " "), (4, "Second"), (4, "Third"), (5, "NA")]
+    regions = [(1, "Again"), (2, "New"), (3, "x" * 51), (4, " "), (4, "Second"), (4, "Third"), (5, "NA")]
     resellers = [(10 + region, "Shop", region) for region in (1, 2, 3, 4, 6)]
     new_rows = {
         "resellers": frame(spark, resellers, "reseller_id bigint, reseller_name string, region_id bigint"),
@@ -59,6 +59,7 @@ def test_children_arrive_and_fall_with_their_parents(spark):
     }
     judged = judge_master(new_rows, tables_of(spark, regions=[(1, "stored")]), RUN_DATE)
     assert rows_of(judged["regions"].drop("fault_column")) == [
+        (1, "again", "already_loaded"),
         (2, "new", "kept"),
         (3, "x" * 51, "constraint_violation"),
         (4, None, "missing_value"),

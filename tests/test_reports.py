@@ -33,12 +33,12 @@ ROWS = {
 
 
 def test_periods():
-    assert Period.between("2024-9-30", date(2024, 3, 1)).label == "2024-03-01_2024-09-30"
-    assert Period.between(start="2024-10-01").label == "sup_2024-10-01"
-    assert Period.between("", "2023-06-30").label == "inf_2023-06-30"
+    assert Period("2024-9-30", date(2024, 3, 1)).label == "2024-03-01_2024-09-30"
+    assert Period(start="2024-10-01").label == "sup_2024-10-01"
+    assert Period("", "2023-06-30").label == "inf_2023-06-30"
     for bounds in [(), ("", ""), ("2024-02-30",), ("2024-01-01", "soon")]:
         with pytest.raises(ValueError):
-            Period.between(*bounds)
+            Period(*bounds)
 
 
 def test_stock_refuses_an_invalid_day_and_comes_sorted(spark):
@@ -53,7 +53,7 @@ def test_names_sort_and_merge_without_regard_to_case_and_accents(spark):
     tables = tables_of(spark, **ROWS)
     assert [row[0] for row in as_tuples(regional_revenue(regional_orders(tables)))] == [4, 2, 3, 1]
     assert as_tuples(regional_quantities(tables)) == [("alpha", 20, "b", 1), ("Ile", 20, "b", 2), ("zeta", 20, "b", 1)]
-    (february,) = period_revenue(regional_orders(tables), [Period.between("2024-02-01", "2024-02-29")]).collect()
+    (february,) = period_revenue(regional_orders(tables), [Period("2024-02-01", "2024-02-29")]).collect()
     assert (february.region_name, str(february.revenue), february.order_count) == ("Ile", "0.01", 1)
 
 

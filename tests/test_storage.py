@@ -7,8 +7,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from tallyhouse.session import concurrently
+from tallyhouse.storage import files
 from tallyhouse.storage.audit_log import AuditLog
-from tallyhouse.storage.scratch import materialize, scratch_folder
+from tallyhouse.storage.scratch import materialize, scratch_folder, short_lived_scratch
 from tallyhouse.storage.table_store import TableStore
 from tests.support import frame, rows_of
 
@@ -62,8 +64,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_short_lived_scratch_is_freed_and_other_scratch_is_not(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_scratch(spark):
+        passing = concurrently(spark, {"rows": lambda: materialize(spark.range(3))})["rows"]
+        assert passing.count() == 3
+    assert not any(files.exists(spark, path) for path in passing.inputFiles())
+    assert lasting.count() == materialize(spark.range(3)).count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, getLocalProperty=lambda key: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "step")
 
@@ -76,5 +87,5 @@ def test_the_log_is_appended_to_by_day_and_keeps_odd_text(spark, tmp_path):
     assert rows_of(log.read()) == [
         (datetime(2025, 3, day, 8, 30), "file_read", odd, "fine", date(2025, 3, day)) for day in (1, 1, 2)
     ]
-    files = list((tmp_path / "log" / "log_date=2025-03-01").glob("*.csv"))
-    assert len(files) == 2 and all(file.read_text().startswith("timestamp;event;source;message\n") for file in files)
+    texts = [file.read_text() for file in (tmp_path / "log" / "log_date=2025-03-01").glob("*.csv")]
+    assert len(texts) == 2 and all(text.startswith("timestamp;event;source;message\n") for text in texts)

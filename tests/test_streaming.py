@@ -1,5 +1,6 @@
 """Streams must survive a stop at the worst moment, and input in an awkward order."""
 
+import time
 from datetime import date
 
 import pytest
@@ -12,7 +13,7 @@ from tallyhouse.streaming.inbox import inbox_stager
 from tallyhouse.streaming.orders import DistinctLines, order_loader
 from tallyhouse.streaming.replay import Replay, instalments, play
 from tallyhouse.streaming.revenue import WeeklyRevenue
-from tallyhouse.streaming.sink import catch_up
+from tallyhouse.streaming.sink import UpdatedTable, catch_up
 from tallyhouse.streaming.stock import OversellAlerts, StockBalance
 from tallyhouse.workspace import FEED_SCHEMA, RUN_DATE, Workspace
 from tests.support import frame, rows_of, tables_of, write_folder
@@ -112,6 +113,31 @@ def test_inbox(spark, tmp_path, crash):
     assert rows_of(staging.store.read("staged_rows").select("order_no")) == [("first",)]
 
 
+def test_a_running_inbox_stream_sees_a_name_that_is_used_again(spark, tmp_path):
+    inbox, staging = tmp_path / "inbox", InboxStaging(spark, str(tmp_path / "staging"))
+    inbox.mkdir()
+    query = inbox_stager(str(inbox), staging).trigger(processingTime="200 milliseconds").start()
+    try:
+        for version, number in enumerate(("first", "second"), start=1):
+            (tmp_path / "draft").write_text(f"cmd,date,revendeur,produit,qte,pu\n{number}")
+            (tmp_path / "draft").replace(inbox / "week.csv")
+            deadline = time.monotonic() + 120
+            while staging.store.head().version < version and time.monotonic() < deadline:
+                query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(staging.store.read("staged_rows").select("order_no")) == [("first",), ("second",)]
+
+
+def test_an_updated_table_keeps_the_latest_rows_through_compaction(spark, tmp_path):
+    table = UpdatedTable(spark, str(tmp_path / "table"), "key string, count bigint", "key", compact_after=2)
+    rows = frame(spark, list(enumerate("abacad")), "place bigint, key string")
+    arriving = Replay(rows, F.col("place"), str(tmp_path / "landing"))
+    play(table.writer(arriving.stream.groupBy("key").count()), arriving)
+    assert rows_of(table.read()) == [("a", 3), ("b", 1), ("c", 1), ("d", 1)]
+    assert spark.read.parquet(*table.read().inputFiles()).count() == 4
+
+
 def test_lines_wait_for_headers_that_arrive_in_reverse(spark, tmp_path):
     tables, revenue = tables_of(spark, **ROWS), WeeklyRevenue(spark, str(tmp_path / "revenue"))
     orders = Replay(tables["orders"], -F.col("order_key"), str(tmp_path / "orders"))
