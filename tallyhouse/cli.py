@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,17 +40,17 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--inbox", required=True, metavar="FOLDER")
     run.add_argument("--source", required=True, help="a JDBC URL, a SQLite file or a folder of Parquet tables")
     run.add_argument("--output", required=True, metavar="FOLDER", help="for the audit log and stock snapshots")
-    run.add_argument("--run-date", type=as_date, help="later dates are rejected (default: today)")
+    run.add_argument("--run-date", type=_date, help="later dates are rejected (default: today)")
     run.set_defaults(command=_run)
 
     stock = commands.add_parser("stock", parents=[warehouse, result], help="stock of every product")
-    stock.add_argument("--day", type=as_date, help="at the end of this day instead of now")
+    stock.add_argument("--day", type=_date, help="at the end of this day instead of now")
     stock.set_defaults(command=_stock)
 
     for name, command in (("quantities", _quantities), ("revenue", _revenue)):
         report = commands.add_parser(name, parents=[warehouse, result], help=f"{name} by region")
-        report.add_argument("--start", type=as_date, help="first order date to include")
-        report.add_argument("--end", type=as_date, help="last order date to include")
+        report.add_argument("--start", type=_date, help="first order date to include")
+        report.add_argument("--end", type=_date, help="last order date to include")
         report.set_defaults(command=command)
 
     sql = commands.add_parser("sql", parents=[warehouse, result], help="query the views and tables")
@@ -73,6 +73,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _date(text: str) -> date:
+    try:
+        return as_date(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     settings = {name: getattr(arguments, name) for name in ("inbox", "source", "warehouse", "output", "run_date")}
     result = run_etl(spark, **settings)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookups import per_key
+from tallyhouse.operators.ordered import number_rows
 from tallyhouse.operators.sets import stack
 from tallyhouse.storage.scratch import materialize
 
@@ -35,29 +36,43 @@ def frequent_pairs(items: DataFrame, min_count: int, block_size: int = 256) -> D
 def frequent_sets(items: DataFrame, min_count: int) -> DataFrame:
     """All sorted sets of two or more ``items`` that are contained in at least ``min_count`` ``baskets``.
 
-    Sets grow by one item per pass. Each row holds a frequent ``prefix`` and the ``rest`` of a basket that
-    could still extend it; equal rows are merged. No array is longer than the number of frequent items,
-    which is at most the input's size divided by ``min_count``.
+    Sets grow from frequent pairs, and only towards items that have more partners, so a best-seller ends many
+    sets but starts none. No array is longer than the number of frequent items, which is at most the input's
+    size divided by ``min_count``.
     """
-    pairs = materialize(frequent_pairs(items, min_count))
-    paired_items = pairs.select(F.explode(F.array("item_a", "item_b")).alias("item"))
-    baskets = (
-        items.join(paired_items, "item", "left_semi")
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
-        .where(F.size("rest") > 2)
-    )
-    projected = _grow(baskets.withColumns({"prefix": F.array(), "baskets": F.lit(1)}))
-    levels = [pairs.select(F.array("item_a").alias("prefix"), F.col("item_b").alias("item"), "baskets")]
-    while not levels[-1].isEmpty():
-        extensions = per_key(levels[-1], ["prefix"], F.collect_list("item").alias("frequent"))
+    pairs = materialize(frequent_pairs(items, min_count).select(F.array("item_a", "item_b").alias("items"), "baskets"))
+    partners = pairs.select(F.explode("items").alias("item")).groupBy("item").count()
+    ranks = materialize(number_rows(partners, ["count", "item"], "rank"))
+    baskets = items.join(ranks, "item").groupBy("basket").agg(F.sort_array(F.collect_list("rank")).alias("rest"))
+    larger = _grow_sets(baskets, _translate(pairs, ranks.select("item", "rank")), min_count)
+    return pairs.unionByName(_translate(larger, ranks.select("rank", "item")))
+
+
+def _grow_sets(baskets: DataFrame, pairs: DataFrame, min_count: int) -> DataFrame:
+    """The frequent sets of three or more items, found one size per pass.
+
+    Each row holds a frequent ``prefix`` and the ``rest`` of a basket that could extend it; equal rows are merged.
+    """
+    projected = _grow(baskets.where(F.size("rest") > 2).withColumns({"prefix": F.array(), "baskets": F.lit(1)}))
+    level = pairs.select(F.slice("items", 1, 1).alias("prefix"), F.col("items")[1].alias("item"))
+    levels = []
+    while not levels or not level.isEmpty():
+        extensions = per_key(level, ["prefix"], F.collect_list("item").alias("frequent"))
         narrowed = projected.join(extensions, "prefix").withColumn("rest", F.array_intersect("rest", "frequent"))
         projected = materialize(_grow(narrowed).groupBy("prefix", "rest").agg(F.sum("baskets").alias("baskets")))
         counted = projected.withColumn("item", F.explode("rest")).groupBy("prefix", "item")
-        levels.append(materialize(counted.agg(F.sum("baskets").alias("baskets")).where(F.col("baskets") >= min_count)))
+        level = materialize(counted.agg(F.sum("baskets").alias("baskets")).where(F.col("baskets") >= min_count))
+        levels.append(level)
     return stack(levels).select(F.array_append("prefix", F.col("item")).alias("items"), "baskets")
 
 
+def _translate(sets: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Replace the members of each set, from the first column of ``mapping`` to its second."""
+    members = sets.withColumn("old", F.explode("items")).join(mapping.toDF("old", "new"), "old")
+    translated = members.groupBy("items", "baskets").agg(F.sort_array(F.collect_list("new")).alias("members"))
+    return translated.select(F.col("members").alias("items"), "baskets")
+
+
 def _after(items: str, index: str) -> Column:
     return F.slice(items, F.col(index) + 2, F.size(items))
 
@@ -65,7 +80,7 @@ def _after(items: str, index: str) -> Column:
 def _grow(projected: DataFrame) -> DataFrame:
     """Move each item of ``rest`` in turn onto the prefix, keeping the items after it."""
     return (
-        projected.select("*", F.posexplode("rest").alias("index", "item"))
+        projected.select("*", F.posexplode_outer("rest").alias("index", "item"))
         .where(F.col("index") + 1 < F.size("rest"))
         .select(F.concat("prefix", F.array("item")).alias("prefix"), _after("rest", "index").alias("rest"), "baskets")
     )

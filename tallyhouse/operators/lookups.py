@@ -17,6 +17,11 @@ def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFr
     return rows.groupBy(F.xxhash64(*keys).alias("_spread"), *keys).agg(*aggregates).drop("_spread")
 
 
+def keep_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys are on any row of ``others``. A key may be hot on both sides."""
+    return rows.join(per_key(others, keys, F.count("*")), list(keys), "left_semi")
+
+
 def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether any row of ``others`` has the same keys. No row is multiplied."""
     present = per_key(others, keys, F.lit(True).alias(flag))

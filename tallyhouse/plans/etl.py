@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import as_date
 from tallyhouse.reports.publish import Snapshot, publish
+from tallyhouse.reports.summaries import StockSummary
 from tallyhouse.sources.databases import open_source
 from tallyhouse.sources.inbox import read_inbox
 from tallyhouse.sources.master import MasterSource, extract_master
@@ -85,5 +86,7 @@ def _run(
             log.note("warehouse_created", "run", "all source rows are new")
         batch = extract_master(source, target.marks(), log) | {ORDER_FEED.name: files.rows}
         result = load_batch(target, batch, run_date, log, deliveries=files.verdicts, on_written=on_written)
-        snapshot = publish(target, f"{output}/exports", log) if result.loaded else None
-    return RunResult(target, result, log, snapshot)
+        if not result.loaded:
+            return RunResult(target, result, log, None)
+        totals = StockSummary(target, f"{warehouse}/stock_summary").refresh().read()
+        return RunResult(target, result, log, publish(target, f"{output}/exports", log, totals))

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import week_start
 from tallyhouse.functions.numbers import parse_id, to_cents, whole_units
-from tallyhouse.operators.lookups import flag_matches
+from tallyhouse.operators.lookups import flag_matches, keep_matches
 from tallyhouse.operators.medians import middle_values
 from tallyhouse.operators.sets import stack
 from tallyhouse.quality.validation import ALREADY_LOADED, DUPLICATE_ROW, KEPT, UNKNOWN_REFERENCE
-from tallyhouse.quality.values import breaks_any, value_rules
+from tallyhouse.quality.values import breaks_any, sound_rows, value_rules
 from tallyhouse.specs import FEED_ORDER, ORDER_FEED
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.warehouse.tables import Tables
@@ -76,13 +76,13 @@ def late_line_status(typed: DataFrame, tables: Tables, run_date: date) -> DataFr
     A ``replay`` equals a stored line and loses nothing. An ``amended`` line changes the quantity or price
     of a stored product, and an ``added`` one brings a product that the stored order lacks.
     """
-    sound = typed.where(~breaks_any(value_rules(ORDER_FEED, run_date)))
+    sound = sound_rows(typed, ORDER_FEED, run_date)
     late = materialize(
-        sound.join(tables["orders"], "order_no", "left_semi").select(
+        keep_matches(sound, tables["orders"], ["order_no"]).select(
             *FEED_ORDER, "order_no", "product_id", whole_units(F.col("quantity")).alias("quantity"), "unit_price"
         )
     )
-    resent_orders = tables["orders"].join(late.select("order_no").distinct(), "order_no")
+    resent_orders = keep_matches(tables["orders"], late, ["order_no"])
     stored = materialize(
         tables["order_lines"]
         .join(resent_orders, "order_key")

@@ -7,14 +7,16 @@ and the rejected rows always add up to the input.
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import clean_code
-from tallyhouse.operators.lookups import flag_matches, per_key
+from tallyhouse.operators.lookups import flag_matches, keep_matches, per_key
 from tallyhouse.operators.repeats import point_to_first
 from tallyhouse.quality.values import Rule, apply_types, breaks_any, size_rules, value_rules
+from tallyhouse.session import concurrently
 from tallyhouse.specs import FEED_ORDER, MASTER_TABLES, ORDER_FEED, TableSpec
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.warehouse.tables import Tables
@@ -66,14 +68,14 @@ def judge_feed(feed: DataFrame, tables: Tables, master: Judged, run_date: date,
         typed, compared = typed.withColumn("extras", _comparable_extras()), [*compared, "extras"]
     flagged, references = _check_references(typed, ORDER_FEED, tables, master)
     flagged = materialize(flagged)
-    # Few numbers are sent again. Finding those first spares shuffling the wide feed against all of history,
-    # and for a batch small enough to broadcast, history is only scanned.
-    numbers = per_key(flagged, ["order_no"], F.count("*"))
-    replayed = materialize(tables["orders"].select("order_no").join(numbers, "order_no", "left_semi"))
-
     values, sizes = value_rules(ORDER_FEED, run_date), size_rules(ORDER_FEED)
-    rows = point_to_first(flagged, [*turn, *compared], FEED_ORDER, "_first", among=~breaks_any(values))
-    rows, is_loaded = flag_matches(rows, replayed, ["order_no"], "_loaded"), F.col("_loaded")
+
+    searches = {
+        "copies": partial(point_to_first, flagged, [*turn, *compared], FEED_ORDER, "_first", ~breaks_any(values)),
+        "replays": partial(_replayed_numbers, flagged, tables["orders"]),
+    }
+    found = concurrently(feed.sparkSession, searches)
+    rows, is_loaded = flag_matches(found["copies"], found["replays"], ["order_no"], "_loaded"), F.col("_loaded")
     if turn:
         loadable = flagged.where(~breaks_any([*values, *references, *sizes]))
         first_turns = per_key(loadable, ["order_no"], F.min(F.struct(*turn)).alias("_loaded_in"))
@@ -89,6 +91,15 @@ def kept_rows(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("outcome") == KEPT).drop("outcome", "fault_column")
 
 
+def _replayed_numbers(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The stored order numbers that are on any of the lines.
+
+    They are few, so finding them first spares shuffling the wide feed against all of history. If the feed's
+    numbers are small enough to broadcast, history is only scanned.
+    """
+    return materialize(keep_matches(orders.select("order_no"), lines, ["order_no"]))
+
+
 def _check_references(rows: DataFrame, spec: TableSpec, tables: Tables, master: Judged) -> tuple[DataFrame, list[Rule]]:
     """Look up each parent id among those stored and those just kept; the rules read the added flags."""
     rules = []

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from decimal import Decimal
 from functools import reduce
 from operator import or_
 
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import parse_date
-from tallyhouse.functions.numbers import MEASURE, parse_id, parse_measure, whole_units
+from tallyhouse.functions.numbers import MEASURE, parse_id, parse_measure
 from tallyhouse.functions.text import clean_code, clean_name
 from tallyhouse.specs import MAX_QUANTITY, Kind, TableSpec
 
@@ -53,7 +54,8 @@ def format_rules(spec: TableSpec) -> list[Rule]:
 def size_rules(spec: TableSpec) -> list[Rule]:
     """Values fit the warehouse's columns."""
     too_long = {f.name: F.length(f.name) > f.max_length for f in spec.fields if f.max_length}
-    too_large = {name: whole_units(F.col(name)) > MAX_QUANTITY for name in spec.of_kind(Kind.QUANTITY)}
+    # A quantity is rounded half-up on loading.
+    too_large = {name: F.col(name) >= MAX_QUANTITY + Decimal("0.5") for name in spec.of_kind(Kind.QUANTITY)}
     return [Rule(CONSTRAINT_VIOLATION, name, broken) for name, broken in (too_long | too_large).items()]
 
 
@@ -68,6 +70,15 @@ def broken_rules(rules: Sequence[Rule]) -> Column:
     return F.array_compact(F.array(*entries)).cast("array<struct<column_name: string, reason: string>>")
 
 
+def sound_rows(typed: DataFrame, spec: TableSpec, run_date: date) -> DataFrame:
+    """The typed rows that break no value rule.
+
+    A generator drops the others. A filter would be pushed below the typing and parse each value repeatedly.
+    """
+    once_if_sound = F.when(~breaks_any(value_rules(spec, run_date)), F.array(F.lit(True)))
+    return typed.withColumn("_sound", F.explode(once_if_sound)).drop("_sound")
+
+
 def list_faults(rows: DataFrame, spec: TableSpec, lineage: Sequence[str], run_date: date) -> DataFrame:
     """One row per raw row, column and broken format or value rule, with the untouched ``raw_value``."""
     raw = F.create_map(*(part for name in spec.columns for part in (F.lit(name), F.col(name).cast("string"))))

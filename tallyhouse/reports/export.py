@@ -53,21 +53,23 @@ def export_report(
 
 def read_exports(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The data records of exports as text: ``export_name``, ``position`` from 1, and ``record``."""
-    file_name = F.col("_metadata.file_name")
-    numbers = (F.regexp_extract(file_name, pattern, 1).cast("int") for pattern in (r"^part-(\d+)", r"c(\d+)\.csv$"))
-    parts = [F.array(*numbers).alias("file"), split_records(F.col("value"), _SEPARATOR).alias("records")]
+    file = F.col("file")
     contents = stack(
-        spark.read.text(path, wholetext=True).select(F.lit(path.rpartition("/")[2]).alias("export_name"), *parts)
+        spark.read.text(path, wholetext=True).select(
+            F.lit(path.rpartition("/")[2]).alias("export_name"),
+            F.col("_metadata.file_path").alias("file"),
+            split_records(F.col("value"), _SEPARATOR).alias("records"),
+        )
         for path in paths
     )
-    earlier_files = Window.partitionBy("export_name").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = contents.select("export_name", "file", (F.size("records") - 1).alias("rows")).select(
-        "export_name", "file", F.zeroifnull(F.sum("rows").over(earlier_files)).alias("offset")
-    )
+    # Spark numbers its files by task and then within the task.
+    numbers = (F.regexp_extract(file, pattern, 1).cast("int") for pattern in (r"/part-(\d+)[^/]*$", r"c(\d+)\.csv$"))
+    in_export = Window.partitionBy(F.regexp_replace(file, "[^/]*$", "")).orderBy(*numbers)
+    earlier_rows = F.sum(F.size("records") - 1).over(in_export.rowsBetween(Window.unboundedPreceding, -1))
     return (
         contents.select("export_name", "file", F.posexplode("records").alias("index", "record"))
         .where(F.col("index") > 0)
-        .join(offsets, ["export_name", "file"])
+        .join(contents.select("file", F.zeroifnull(earlier_rows).alias("offset")), "file")
         .select("export_name", (F.col("offset") + F.col("index")).alias("position"), "record")
     )
 

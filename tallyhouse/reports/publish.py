@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallyhouse.reports.export import export_report
-from tallyhouse.reports.stock import oversold
+from tallyhouse.reports.stock import oversold, product_totals, stock_from_totals
 from tallyhouse.reports.views import ReportViews
 from tallyhouse.storage.audit_log import AuditLog, describe_error
 from tallyhouse.storage.scratch import materialize
@@ -24,17 +24,22 @@ class Snapshot:
     oversold: DataFrame
 
 
-def publish(tables: Tables, folder: str, log: AuditLog) -> Snapshot:
-    """Refresh the views and export the whole stock under the log's time."""
+def publish(tables: Tables, folder: str, log: AuditLog, totals: DataFrame | None = None) -> Snapshot:
+    """Refresh the views and export the whole stock under the log's time.
+
+    With current ``totals`` from a ``StockSummary``, no lot or line is read.
+    """
     try:
-        stock = materialize(ReportViews(tables).read("v_stock"))
+        ReportViews(tables).create()
+        totals = materialize(product_totals(tables)) if totals is None else totals
+        stock = stock_from_totals(tables["products"], totals)
         warn_of_negative_stock(stock, log)
-        path = export_report(stock.orderBy("product_id"), folder, SNAPSHOT_NAME, log.at, SNAPSHOT_HEADERS)
+        path = export_report(stock, folder, SNAPSHOT_NAME, log.at, SNAPSHOT_HEADERS)
     except Exception as error:
         log.note("publish_failed", "stock", describe_error(error))
         raise
     log.note("published", "stock", f"views refreshed and stock exported to {path}")
-    return Snapshot(path, oversold(stock).orderBy("product_id"))
+    return Snapshot(path, oversold(stock))
 
 
 def warn_of_negative_stock(stock: DataFrame, log: AuditLog) -> None:

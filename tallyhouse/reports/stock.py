@@ -35,9 +35,13 @@ def movement_sums() -> list[Column]:
 
 def stock_levels(tables: Tables, day: date | str | None = None) -> DataFrame:
     """Every product's stock, now or at the end of ``day``, by product id. It may be negative."""
+    return stock_from_totals(tables["products"], product_totals(tables, day))
+
+
+def stock_from_totals(products: DataFrame, totals: DataFrame) -> DataFrame:
+    """``stock_levels``, from ``product_totals`` that are at hand."""
     return (
-        tables["products"]
-        .join(product_totals(tables, day), "product_key", "left")
+        products.join(totals, "product_key", "left")
         .fillna(0, ["produced", "ordered"])
         .select("product_id", "product_name", "produced", "ordered")
         .withColumn("stock", F.col("produced") - F.col("ordered"))

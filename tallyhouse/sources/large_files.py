@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_text import ends_inside_quotes, first_record_length
 from tallyhouse.functions.text import BYTE_ORDER_MARK
-from tallyhouse.sources.order_files import FILE_READ, UNREADABLE, OrderFiles, read_order_files
+from tallyhouse.sources.order_files import FILE_READ, PROBLEMS, UNREADABLE, OrderFiles, read_order_files
 from tallyhouse.storage.scratch import materialize
 
 type Fetch = Callable[[DataFrame], DataFrame]
@@ -77,13 +77,15 @@ def _reassemble(parts: OrderFiles) -> OrderFiles:
     """One verdict per file, unreadable if any part is, and row numbers that run on through the parts."""
     whole = Window.partitionBy("file_name")
     earlier = whole.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    is_readable = F.bool_and(F.col("verdict") != UNREADABLE).over(whole)
+    problem = F.min_by("problem", F.array_position(F.lit(list(PROBLEMS)), F.col("problem"))).over(whole)
+    is_readable = problem.isNull()
     judged = parts.verdicts.withColumns(
         {
             "size_bytes": F.sum(F.col("end") - F.col("start")).over(whole),
             "verdict": F.when(is_readable, F.col("verdict")).otherwise(UNREADABLE),
             "data_rows": F.when(is_readable, F.sum("data_rows").over(whole)),
             "missing_names": F.when(is_readable, F.col("missing_names")),
+            "problem": problem,
             "rows_before": F.zeroifnull(F.sum("data_rows").over(earlier)),
         }
     ).where(F.col("size_bytes") == F.col("file_bytes"))

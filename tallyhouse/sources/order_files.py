@@ -23,16 +23,19 @@ UNREADABLE = "file_unreadable"
 AMBIGUOUS_COLUMNS = "ambiguous_columns"
 MISSING_COLUMNS = "missing_columns"
 
+# What can make a file unreadable, in the order checked.
+PROBLEMS = ("not UTF-8 text", "a quote is never closed", "no header", "a record has more fields than the header")
+
 VERDICT_SCHEMA = (
     "file_name string, delivered_at timestamp_ntz, size_bytes bigint, "
-    "verdict string, data_rows bigint, missing_names string"
+    "verdict string, data_rows bigint, missing_names string, problem string"
 )
 ROW_SCHEMA = (
     "source_file string, source_row bigint, delivered_at timestamp_ntz, "
     + "".join(f"{name} string, " for name in ORDER_FEED.columns)
     + "extras array<struct<name: string, value: string>>"
 )
-_VERDICT_COLUMNS = ("file_name", "delivered_at", "size_bytes", "verdict", "data_rows", "missing_names")
+_VERDICT_COLUMNS = [column.split()[0] for column in VERDICT_SCHEMA.split(", ")]
 
 
 @dataclass(frozen=True)
@@ -50,9 +53,9 @@ def is_order_file(file_name: Column) -> Column:
 def parse_files(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Judge each file: the columns of ``VERDICT_SCHEMA``, ``raw_header``, ``header`` and ``records``.
 
-    The verdict is the first that applies of: ignored (not named ``.csv``), file_unreadable (not UTF-8,
-    no header, an unclosed quote, or a record longer than the header), ambiguous_columns (two headers
-    resolve to one name), missing_columns, and file_read. Input columns named in ``keep`` are passed on.
+    The verdict is the first that applies of: ignored (not named ``.csv``), file_unreadable (it has one of the
+    ``PROBLEMS``), ambiguous_columns (two headers resolve to one name), missing_columns, and file_read. Input
+    columns named in ``keep`` are passed on.
     """
     header, records = F.col("header"), F.col("records")
     split = (
@@ -64,16 +67,19 @@ def parse_files(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         .withColumn("missing", F.array_sort(F.array_except(F.lit(ORDER_FEED.required), header)))
     )
     has_long_record = F.exists(records, lambda record: F.size(split_fields(record)) > F.size(header))
+    symptoms = (F.isnull("text"), F.isnull("lines"), header.isNull(), has_long_record)
+    problem = F.when(is_order_file(F.col("file_name")), F.coalesce(*map(F.when, symptoms, PROBLEMS)))
     verdict = (
         F.when(~is_order_file(F.col("file_name")), IGNORED)
-        .when(header.isNull() | has_long_record, UNREADABLE)
+        .when(F.isnotnull("problem"), UNREADABLE)
         .when(F.size(F.array_distinct(header)) < F.size(header), AMBIGUOUS_COLUMNS)
         .when(F.size("missing") > 0, MISSING_COLUMNS)
         .otherwise(FILE_READ)
     )
     # Coming out of a generator, the verdict cannot be copied into a later filter with all its parsing.
     return (
-        split.withColumn("verdict", F.explode(F.array(verdict)))
+        split.withColumn("problem", problem)
+        .withColumn("verdict", F.explode(F.array(verdict)))
         .withColumn("data_rows", F.when(F.col("verdict") == FILE_READ, F.size(records).cast("bigint")))
         .withColumn("missing_names", F.when(F.col("verdict") == MISSING_COLUMNS, F.array_join("missing", ",")))
         .select(*_VERDICT_COLUMNS, *keep, "raw_header", "header", "records")
@@ -139,7 +145,7 @@ def file_events(verdicts: DataFrame) -> DataFrame:
         F.when(verdict == FILE_READ, F.format_string("%d rows read", "data_rows"))
         .when(verdict == MISSING_COLUMNS, F.format_string("no column for %s", "missing_names"))
         .when(verdict == AMBIGUOUS_COLUMNS, "two headers stand for the same column")
-        .otherwise("not well-formed UTF-8 CSV with a header")
+        .otherwise(F.col("problem"))
     )
     return as_events(verdicts.where(verdict != IGNORED), verdict, F.col("file_name"), message)
 

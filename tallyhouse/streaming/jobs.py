@@ -48,8 +48,8 @@ def stream_order_load(
     before, feed = warehouse.store.head(), _replay_feed(space)
     play(order_loader(feed.stream, warehouse, f"{space.output}/log", space.run_date), feed)
 
-    orders, lines = (warehouse.store.read(name, since=before) for name in ("orders", "order_lines"))
-    headers = orders.join(line_totals(lines), "order_key", "left")
+    added = warehouse.added(before)
+    headers = added["orders"].join(line_totals(added["order_lines"]), "order_key", "left")
     return headers.groupBy("order_no").agg(F.count("*").alias("header_count"), *summed_totals())
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.quality.values import apply_types, breaks_any, value_rules
+from tallyhouse.quality.values import apply_types, breaks_any, sound_rows, value_rules
 from tallyhouse.specs import ORDER_FEED
 from tallyhouse.storage.audit_log import AuditLog
 from tallyhouse.storage.table_store import TableStore
@@ -55,7 +55,7 @@ class DistinctLines:
         self._store = TableStore(spark, root, {"lines": self._SCHEMA})
 
     def writer(self, feed: DataFrame, run_date: date) -> DataStreamWriter:
-        sound = apply_types(feed, ORDER_FEED).where(~breaks_any(value_rules(ORDER_FEED, run_date)))
+        sound = sound_rows(apply_types(feed, ORDER_FEED), ORDER_FEED, run_date)
         thinned = sound.select(*ORDER_FEED.columns).mapInArrow(_drop_nearby_copies, self._SCHEMA)
         return write_to_store(thinned.dropDuplicates(), self._store, lambda change, new: change.append("lines", new))
 

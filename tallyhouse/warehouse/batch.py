@@ -55,8 +55,8 @@ def load_batch(
     of progress. Both are part of the same commit, so a batch that fails anywhere can be run again without
     losing or doubling a row. ``turn`` is as in ``judge_feed`` and ``on_written`` as in ``Load``.
     """
-    load = Load(warehouse, on_written)
-    judged = judge_batch(batch, warehouse.snapshot(), run_date, turn)
+    load, before = Load(warehouse, on_written), warehouse.store.head()
+    judged = judge_batch(batch, warehouse.snapshot(before), run_date, turn)
     counts = stage_counts(judged).collect() if judged else []
     log_counts(log, counts, ("extracted", "cleaned"))
     if not any(table.extracted for table in counts):
@@ -81,8 +81,4 @@ def load_batch(
         log.record(conflict_events(load.appended["orders"]))
     for name, count in loaded.items():
         log.note("loaded", name, f"{count} rows")
-
-    def added(name: str) -> DataFrame:
-        return load.appended[name] if name in loaded else warehouse.store.scan(name, [])
-
-    return BatchResult(judged, Tables(warehouse.spark, added), loaded)
+    return BatchResult(judged, warehouse.added(before), loaded)

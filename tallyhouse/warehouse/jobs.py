@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.sets import stack
 from tallyhouse.reports.stock import changed_shortages, restated_stock, stock_levels
+from tallyhouse.reports.summaries import RevenueSummary
 from tallyhouse.session import literal_frame
 from tallyhouse.sources.master import extract_master, read_master
 from tallyhouse.specs import MASTER_TABLES, ORDER_FEED
 from tallyhouse.storage.database import Database, embedded_database
 from tallyhouse.warehouse.audits import integrity_violations, skipped_rows, source_drift
 from tallyhouse.warehouse.batch import BatchResult, load_batch
-from tallyhouse.warehouse.merging import RevenueSummary, merge_products
+from tallyhouse.warehouse.merging import merge_products
 from tallyhouse.warehouse.relational import RelationalWarehouse
 from tallyhouse.warehouse.tables import ORDER_TABLES, SCHEMAS, measure
 from tallyhouse.workspace import CLOSING_DAY, RUN_DATE, Workspace
@@ -104,11 +105,9 @@ def revenue_summary_merge(
 ) -> DataFrame:
     """Store a monthly revenue summary, load the feed, and merge the load into the summary."""
     space = Workspace(spark, data_dir, output, run_date)
-    warehouse, summary = space.warehouse(ORDER_TABLES), RevenueSummary(spark, f"{space.output}/revenue_summary")
-    summary.refresh(warehouse)
+    summary = RevenueSummary(space.warehouse(ORDER_TABLES), f"{space.output}/revenue_summary").refresh()
     _load(space, ORDER_TABLES)
-    summary.refresh(warehouse)
-    return summary.read()
+    return summary.refresh().read()
 
 
 def stock_restatement(

@@ -1,21 +1,17 @@
-"""The two places where stored rows are updated rather than appended to."""
+"""The one place where stored rows are updated rather than appended to."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import month_start
-from tallyhouse.functions.numbers import line_amount
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.operators.sets import stack
 from tallyhouse.quality.outcomes import rejected_rows
 from tallyhouse.quality.validation import judge_master, kept_rows
 from tallyhouse.storage.scratch import materialize
-from tallyhouse.storage.table_store import Commit, TableStore
-from tallyhouse.warehouse.tables import Warehouse, advance, last_key, measure, next_key
-
-INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
+from tallyhouse.storage.table_store import Commit
+from tallyhouse.warehouse.tables import Warehouse, advance, measure, next_key
 
 
 def merge_products(warehouse: Warehouse, source_rows: DataFrame, run_date: date) -> DataFrame:
@@ -36,72 +32,14 @@ def merge_products(warehouse: Warehouse, source_rows: DataFrame, run_date: date)
         "product_id",
         F.coalesce("offered.product_name", "product_name").alias("product_name"),
         F.coalesce("offered.unit_cost", "unit_cost").alias("unit_cost"),
-        F.when(F.col("offered") != details, UPDATED).otherwise(UNCHANGED).alias("action"),
+        F.when(F.col("offered") != details, "updated").otherwise("unchanged").alias("action"),
     )
     first_key = next_key(change.base, "products")
     new = number_rows(valid.join(stored, "product_id", "left_anti"), ["product_id"], "product_key", first_key)
-    merged = materialize(stack([existing, new.withColumn("action", F.lit(INSERTED))]))
+    merged = materialize(stack([existing, new.withColumn("action", F.lit("inserted"))]))
 
     products = change.replace("products", merged)
     rejects = rejected_rows({"products": judged}).withColumn("load_no", F.lit(change.base.version + 1))
     change.append("rejected_rows", rejects)
     change.commit(**advance(change.base, measure({"products": products})))
     return merged
-
-
-class RevenueSummary:
-    """Stored revenue by region and month, kept current without reading old lines again.
-
-    ``action`` tells what the latest refresh did to a row. Order counts can be added up across loads,
-    because an order number is only ever loaded once.
-    """
-
-    _SCHEMA = "region_id bigint, month_start date, revenue decimal(38,4), order_count bigint, action string"
-
-    def __init__(self, spark: SparkSession, root: str):
-        self._store = TableStore(spark, root, {"summary": self._SCHEMA})
-
-    def read(self) -> DataFrame:
-        return self._store.read("summary")
-
-    def refresh(self, warehouse: Warehouse) -> None:
-        """Merge in the loads committed since the last refresh. With none, nothing changes."""
-        change = self._store.begin()
-        merged, latest = warehouse.store.commit_at(change.base.state.get("merged", 0)), warehouse.store.head()
-        if merged.version == latest.version:
-            return
-        before = change.read("summary").withColumns({"has_new": F.lit(False), "has_old": F.lit(True)})
-        action = F.when(~F.bool_or("has_new"), UNCHANGED).when(F.bool_or("has_old"), UPDATED).otherwise(INSERTED)
-        after = (
-            stack([before, _revenue_added(warehouse, merged, latest)])
-            .groupBy("region_id", "month_start")
-            .agg(F.sum("revenue").alias("revenue"), F.sum("order_count").alias("order_count"), action.alias("action"))
-        )
-        change.replace("summary", after)
-        change.commit(merged=latest.version)
-
-
-def _revenue_added(warehouse: Warehouse, since: Commit, until: Commit) -> DataFrame:
-    """Summary rows for the orders that count at ``until`` but did not at ``since``."""
-    earlier, later = warehouse.snapshot(since), warehouse.snapshot(until)
-    new_orders, new_resellers = (warehouse.store.read(name, until, since) for name in ("orders", "resellers"))
-    # An old order also starts to count when its missing reseller arrives.
-    placed = [new_orders.join(later["resellers"], "reseller_id"), earlier["orders"].join(new_resellers, "reseller_id")]
-    month = month_start(F.col("order_date")).alias("month_start")
-    headers = materialize(stack(placed).select("order_key", "order_no", "region_id", month))
-    # Keys rise from load to load, so this filter lets the scan skip the files of earlier loads.
-    lines = later["order_lines"].where(F.col("order_key") >= headers.agg(F.min("order_key")).first()[0])
-    last_line = last_key(since, "order_lines")
-    is_new = F.lit(True) if last_line is None else F.col("line_key") > last_line
-    return (
-        lines.groupBy("order_key", is_new.alias("is_new"))
-        .agg(F.sum(line_amount()).alias("amount"))
-        .join(headers, "order_key")
-        .groupBy("region_id", "month_start")
-        .agg(
-            F.sum("amount").alias("revenue"),
-            F.count_distinct("order_no").alias("order_count"),
-            F.bool_or("is_new").alias("has_new"),
-            F.bool_or(~F.col("is_new")).alias("has_old"),
-        )
-    )

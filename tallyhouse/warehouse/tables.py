@@ -1,7 +1,7 @@
 """The six warehouse tables and the bookkeeping that is committed with them.
 
 ``*_id`` columns and ``order_no`` come from the source; ``*_key`` columns are the warehouse's own.
-Stock is not stored: it is production minus orders.
+Stock is no table of its own: it is production minus orders.
 """
 
 from collections.abc import Callable, Iterable, Mapping
@@ -101,6 +101,11 @@ class Warehouse(Tables):
         commit = commit or self.store.head()
         return Tables(self.spark, cache(lambda name: self.store.read(name, at=commit)))
 
+    def added(self, since: Commit, until: Commit | None = None) -> Tables:
+        """The rows written after the commit ``since``, up to ``until`` or else the latest."""
+        until = until or self.store.head()
+        return Tables(self.spark, cache(lambda name: self.store.read(name, at=until, since=since)))
+
 
 def measure(tables: Mapping[str, DataFrame]) -> dict[str, Row]:
     """The ``row_count``, ``last_key`` and, for master tables, ``mark`` of each table, in one job."""

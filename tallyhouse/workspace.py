@@ -20,7 +20,7 @@ from tallyhouse.functions.dates import as_date
 from tallyhouse.quality.validation import Judged, judge_feed, judge_master
 from tallyhouse.quality.values import apply_types
 from tallyhouse.sources.master import ParquetSource, read_master
-from tallyhouse.specs import MASTER_TABLES, ORDER_FEED, ORDER_PARENTS
+from tallyhouse.specs import FEED_ORDER, MASTER_TABLES, ORDER_FEED, ORDER_PARENTS
 from tallyhouse.storage.audit_log import AuditLog
 from tallyhouse.storage.scratch import scratch_folder
 from tallyhouse.warehouse.tables import SCHEMAS, Tables, Warehouse
@@ -55,10 +55,10 @@ class Workspace:
         return AuditLog(self.spark, f"{self.output}/log", datetime.combine(self.run_date, RUN_TIME))
 
     def inbox_files(self) -> DataFrame:
-        return self._spread(self._read("inbox_files", INBOX_SCHEMA))
+        return self._spread(self._read("inbox_files", INBOX_SCHEMA), ["file_name"])
 
     def raw_feed(self) -> DataFrame:
-        return self._spread(self._read("order_feed", FEED_SCHEMA))
+        return self._spread(self._read("order_feed", FEED_SCHEMA), FEED_ORDER)
 
     def typed_feed(self) -> DataFrame:
         return apply_types(self.raw_feed(), ORDER_FEED)
@@ -85,7 +85,7 @@ class Workspace:
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(table))
 
-    def _spread(self, rows: DataFrame) -> DataFrame:
+    def _spread(self, rows: DataFrame, key: Iterable[str]) -> DataFrame:
         """Give every core some text to parse, if the table is too small to come in enough splits."""
         cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+        return rows.repartition(cores, *key) if 2 * rows.rdd.getNumPartitions() <= cores else rows

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.cli import main
 from tallyhouse.plans.etl import run_etl, run_feed
+from tallyhouse.reports.export import read_exports
 from tallyhouse.storage.database import embedded_database
 from tallyhouse.warehouse.batch import load_batch
 from tallyhouse.warehouse.tables import BOOKKEEPING_SCHEMAS, SCHEMAS, Warehouse
@@ -76,6 +77,8 @@ def test_runs_load_each_row_once_and_let_waiting_orders_in(spark, tmp_path):
     assert outcomes(again) == [*["already_loaded"] * 3, "kept", "missing_value", "already_loaded"]
     assert rows_of(again.warehouse["orders"].select("order_key", "order_no")) == [(1, "a1"), (2, "b1"), (3, "g1")]
     assert rows_of(spark.table("v_chiffre_affaires_par_region")) == [(0, "îlots", 526, 1), (1, "nord", 21, 2)]
+    exported = read_exports(spark, [again.snapshot.path]).select("record")
+    assert rows_of(exported) == [("20;clé usb;10;7;3",), ("30;écran;3;5;-2",), ("40;souris;0;0;0",)]
 
 
 def test_a_run_that_stops_at_any_table_ends_up_like_an_unbroken_one(spark, odd_dir, tmp_path):

@@ -42,7 +42,13 @@ def test_verdicts(spark):
     }
     files = frame(spark, [(name, "2025-12-01", case[0]) for name, case in cases.items()], INBOX_SCHEMA)
     verdicts = judge_files(files).drop("delivered_at", "size_bytes")
-    assert rows_of(verdicts) == [(name, *case[1:]) for name, case in cases.items()]
+    assert rows_of(verdicts.drop("problem")) == [(name, *case[1:]) for name, case in cases.items()]
+    assert rows_of(verdicts.select("file_name", "problem").dropna()) == [
+        ("d.csv", "no header"),
+        ("e.csv", "not UTF-8 text"),
+        ("f.csv", "a quote is never closed"),
+        ("g.csv", "a record has more fields than the header"),
+    ]
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):

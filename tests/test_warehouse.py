@@ -1,9 +1,9 @@
 """Repeating loads and merges, and the warehouse in a relational database."""
 
 from tallyhouse.reports.stock import stock_levels
+from tallyhouse.reports.summaries import RevenueSummary
 from tallyhouse.storage.database import embedded_database
 from tallyhouse.warehouse import jobs
-from tallyhouse.warehouse.merging import RevenueSummary
 from tallyhouse.warehouse.relational import RelationalWarehouse, SyncResult
 from tallyhouse.warehouse.tables import Warehouse
 from tests.support import rows_of, tables_of
@@ -26,9 +26,8 @@ def test_merging_products_again_changes_nothing(spark, odd_dir, tmp_path):
 
 def test_the_merged_summary_equals_a_fresh_one_and_a_repeat_changes_nothing(spark, odd_dir, tmp_path):
     merged = rows_of(jobs.revenue_summary_merge(spark, odd_dir, str(tmp_path)))
-    again, afresh = (RevenueSummary(spark, str(tmp_path / name)) for name in ("revenue_summary", "afresh"))
-    for summary in (again, afresh):
-        summary.refresh(Warehouse(spark, str(tmp_path / "warehouse")))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    again, afresh = (RevenueSummary(warehouse, str(tmp_path / name)).refresh() for name in ("revenue_summary", "new"))
     assert rows_of(again.read()) == merged
     assert rows_of(afresh.read().drop("action")) == [row[:-1] for row in merged]
 
