@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_text import split_fields
 from tallyhouse.functions.text import clean_code
-from tallyhouse.operators.lookups import per_key
+from tallyhouse.operators.lookups import lookup
 from tallyhouse.sources.order_files import FILE_READ, MISSING_COLUMNS, parse_files
 from tallyhouse.specs import ORDER_FEED
 from tallyhouse.storage.scratch import materialize
@@ -81,7 +81,8 @@ def _classify(unknown: DataFrame, known: DataFrame) -> DataFrame:
         for name in ORDER_FEED.columns
     ]
     for feature in ("value", "shape"):
-        unknown = unknown.join(per_key(known, [feature], F.array(*shares).alias(f"by_{feature}")), feature, "left")
+        likelihoods = known.groupBy(feature).agg(F.array(*shares).alias(f"by_{feature}"))
+        unknown = lookup(unknown, likelihoods, [feature], "left")
 
     priors = (
         F.when(F.array_contains("taken", field.name), _TAKEN).otherwise(_NEEDED if field.required else _OPTIONAL)

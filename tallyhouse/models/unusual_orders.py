@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import line_amount, to_cents, whole_units
-from tallyhouse.operators.lookups import per_key
+from tallyhouse.operators.lookups import lookup
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.warehouse.tables import Tables
 
@@ -27,7 +27,7 @@ def score_orders(lines: DataFrame, tables: Tables) -> DataFrame:
     costs = tables["products"].select("product_key", "product_id", "unit_cost")
     past_orders = _describe(tables["order_lines"].join(costs, "product_key"), "order_key")
     history = materialize(past_orders.join(tables["orders"], "order_key").select("reseller_id", "traits"))
-    habits = per_key(history, ["reseller_id"], F.count("*").alias("past_orders"), *map(_moments, _TRAITS))
+    habits = history.groupBy("reseller_id").agg(F.count("*").alias("past_orders"), *map(_moments, _TRAITS))
     overall = history.agg(*map(_moments, _TRAITS)).first()
 
     def distance(trait: str) -> Column:
@@ -41,8 +41,7 @@ def score_orders(lines: DataFrame, tables: Tables) -> DataFrame:
 
     incoming = lines.withColumn("quantity", whole_units(F.col("quantity"))).join(costs, "product_id", "left")
     return (
-        _describe(incoming, "order_no", "reseller_id")
-        .join(habits, "reseller_id", "left")
+        lookup(_describe(incoming, "order_no", "reseller_id"), habits, ["reseller_id"], "left")
         .fillna(0, ["past_orders"])
         .withColumn("worst", F.greatest(*map(distance, _TRAITS)))
         .select("order_no", "reseller_id", "line_count", "amount", "past_orders", "worst.*")

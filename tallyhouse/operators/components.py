@@ -8,7 +8,7 @@ only ever reduced to their minimum, so neither long chains nor giant components
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookups import per_key
+from tallyhouse.operators.lookups import lookup
 from tallyhouse.storage.scratch import materialize
 
 
@@ -19,11 +19,11 @@ def group_by_shared_keys(rows: DataFrame, node: str, key: str) -> DataFrame:
     Each node is linked only to the smallest one with its key, so a popular key yields no pairs.
     """
     keyed = rows.where(F.isnotnull(key))
-    hubs = per_key(keyed, [key], F.min(node).alias("low"), F.count("*").alias("users")).where(F.col("users") > 1)
-    edges = keyed.join(hubs, key).select(F.col(node).alias("high"), "low")
+    hubs = keyed.groupBy(key).agg(F.min(node).alias("low"), F.count("*").alias("users")).where(F.col("users") > 1)
+    edges = lookup(keyed, hubs, [key]).select(F.col(node).alias("high"), "low")
     stars = _to_stars(edges.where(F.col("high") != F.col("low")).distinct())
-    sizes = per_key(stars, ["low"], (F.count("*") + 1).alias("group_size"))
-    members = stars.join(sizes, "low").unionByName(sizes.withColumn("high", F.col("low")))
+    sizes = stars.groupBy("low").agg((F.count("*") + 1).alias("group_size"))
+    members = lookup(stars, sizes, ["low"]).unionByName(sizes.withColumn("high", F.col("low")))
     return members.select(F.col("high").alias(node), F.col("low").alias("group"), "group_size")
 
 
@@ -37,15 +37,19 @@ def _to_stars(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to that node's own smallest neighbour."""
-    onward = per_key(edges, ["high"], F.min("low").alias("lowest")).withColumnRenamed("high", "low")
-    return edges.join(onward, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    onward = _lowest_neighbours(edges).withColumnRenamed("high", "low")
+    return lookup(edges, onward, ["low"], "left").select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node, and all its smaller neighbours, to the smallest of them."""
-    lowest = per_key(edges, ["high"], F.min("low").alias("lowest"))
+    edges = lookup(edges, _lowest_neighbours(edges), ["high"])
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(lowest, "high").select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
+    return edges.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
+
+
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 
 
 def _are_stars(edges: DataFrame) -> bool:

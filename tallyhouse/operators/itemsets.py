@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookups import per_key
+from tallyhouse.operators.lookups import lookup
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.operators.sets import stack
 from tallyhouse.storage.scratch import materialize
@@ -17,9 +17,9 @@ def frequent_pairs(items: DataFrame, min_count: int, block_size: int = 256) -> D
     in the smallest basket it shares, and the held baskets are merely probed for the pairs found. A few
     giant baskets therefore yield no pairs of their own.
     """
-    common = per_key(items, ["item"], F.count("*").alias("baskets")).where(F.col("baskets") >= min_count)
-    items = items.join(common, "item", "left_semi")
-    sized = materialize(items.join(per_key(items, ["basket"], F.count("*").alias("size")), "basket"))
+    common = items.groupBy("item").count().where(F.col("count") >= min_count)
+    items = lookup(items, common, ["item"], "left_semi")
+    sized = materialize(lookup(items, items.groupBy("basket").agg(F.count("*").alias("size")), ["basket"]))
     large = sized.where(F.col("size") > block_size)
     if large.isEmpty():
         return _count_pairs(_pairs_within(_blocks(sized, block_size))).where(F.col("baskets") >= min_count)
@@ -57,8 +57,8 @@ def _grow_sets(baskets: DataFrame, pairs: DataFrame, min_count: int) -> DataFram
     level = pairs.select(F.slice("items", 1, 1).alias("prefix"), F.col("items")[1].alias("item"))
     levels = []
     while not levels or not level.isEmpty():
-        extensions = per_key(level, ["prefix"], F.collect_list("item").alias("frequent"))
-        narrowed = projected.join(extensions, "prefix").withColumn("rest", F.array_intersect("rest", "frequent"))
+        extensions = level.groupBy("prefix").agg(F.collect_list("item").alias("frequent"))
+        narrowed = lookup(projected, extensions, ["prefix"]).withColumn("rest", F.array_intersect("rest", "frequent"))
         projected = materialize(_grow(narrowed).groupBy("prefix", "rest").agg(F.sum("baskets").alias("baskets")))
         counted = projected.withColumn("item", F.explode("rest")).groupBy("prefix", "item")
         level = materialize(counted.agg(F.sum("baskets").alias("baskets")).where(F.col("baskets") >= min_count))

@@ -1,28 +1,30 @@
-"""Joining per-key facts back to rows without sending a hot key to a single task."""
+"""Joining per-key facts to rows without sending a hot key to a single task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Aggregate by ``keys``, for joining to a table in which one of them may be hot.
+def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` in such a way that adaptive execution can always split a key that is hot in ``rows``.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A plain
-    aggregate is already partitioned by the join key, gets no shuffle, and so turns splitting off.
-    Also grouping by a hash of the keys leaves the groups as they are, but restores that shuffle on
-    the small side.
+    It declines to if ``facts`` is an aggregate by those keys, or if the next step groups or joins by them,
+    because either shares the join's partitioning. Also joining on a hash of the keys matches the same rows,
+    but gives the join a partitioning of its own. Small ``facts`` are still broadcast.
     """
-    return rows.groupBy(F.xxhash64(*keys).alias("_spread"), *keys).agg(*aggregates).drop("_spread")
+    if rows.select(*keys).dtypes != facts.select(*keys).dtypes:
+        raise TypeError(f"{', '.join(keys)} must have the same types on both sides, or their hashes would differ")
+    left, right = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, facts))
+    return left.join(right, ["_hash", *keys], how).drop("_hash")
 
 
 def keep_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys are on any row of ``others``. A key may be hot on both sides."""
-    return rows.join(per_key(others, keys, F.count("*")), list(keys), "left_semi")
+    return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
 def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether any row of ``others`` has the same keys. No row is multiplied."""
-    present = per_key(others, keys, F.lit(True).alias(flag))
-    return rows.join(present, list(keys), "left").withColumn(flag, F.col(flag).isNotNull())
+    present = others.select(*keys).distinct().withColumn(flag, F.lit(True))
+    return lookup(rows, present, keys, "left").withColumn(flag, F.isnotnull(flag))

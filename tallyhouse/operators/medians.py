@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookups import per_key
+from tallyhouse.operators.lookups import lookup
 from tallyhouse.operators.ordered import running_totals
 
 
@@ -21,12 +21,11 @@ def middle_values(rows: DataFrame, by: Sequence[str], value: str, weight: Column
         .agg(F.sum(F.lit(1) if weight is None else weight).alias("copies"))
     )
     ranked = running_totals(counts, by, [value], {"last_rank": "copies"})
-    sizes = per_key(ranked, by, F.sum("copies").alias("size"))
+    sizes = ranked.groupBy(*by).agg(F.sum("copies").alias("size"))
     twice_rank, size = 2 * F.col("last_rank"), F.col("size")
-    at_middle = (twice_rank >= size) & (twice_rank - 2 * F.col("copies") <= size)
-    return per_key(
-        ranked.join(sizes, list(by)).where(at_middle),
-        by,
-        F.min(value).alias("lower_middle"),
-        F.max(value).alias("upper_middle"),
+    return (
+        lookup(ranked, sizes, by)
+        .where((twice_rank >= size) & (twice_rank - 2 * F.col("copies") <= size))
+        .groupBy(*by)
+        .agg(F.min(value).alias("lower_middle"), F.max(value).alias("upper_middle"))
     )

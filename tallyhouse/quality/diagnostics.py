@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import week_start
 from tallyhouse.functions.numbers import parse_id, to_cents, whole_units
-from tallyhouse.operators.lookups import flag_matches, keep_matches
+from tallyhouse.operators.lookups import flag_matches, keep_matches, lookup
 from tallyhouse.operators.medians import middle_values
 from tallyhouse.operators.sets import stack
 from tallyhouse.quality.validation import ALREADY_LOADED, DUPLICATE_ROW, KEPT, UNKNOWN_REFERENCE
@@ -110,7 +110,7 @@ def reseller_scorecard(typed: DataFrame, resellers: DataFrame, run_date: date) -
     claim, rows = F.col("claim"), F.col("rows")
     is_wrong = claim.isNotNull() & ~parse_id(claim).eqNullSafe(F.col("region_id"))
     totals = (
-        tallies.join(resellers, "reseller_id", "left")
+        lookup(tallies, resellers, ["reseller_id"], "left")
         .groupBy("reseller_id")
         .agg(
             F.count_distinct("source_file").alias("file_count"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import clean_code
-from tallyhouse.operators.lookups import flag_matches, keep_matches, per_key
+from tallyhouse.operators.lookups import flag_matches, keep_matches, lookup
 from tallyhouse.operators.repeats import point_to_first
 from tallyhouse.quality.values import Rule, apply_types, breaks_any, size_rules, value_rules
 from tallyhouse.session import concurrently
@@ -78,11 +78,11 @@ def judge_feed(feed: DataFrame, tables: Tables, master: Judged, run_date: date,
     rows, is_loaded = flag_matches(found["copies"], found["replays"], ["order_no"], "_loaded"), F.col("_loaded")
     if turn:
         loadable = flagged.where(~breaks_any([*values, *references, *sizes]))
-        first_turns = per_key(loadable, ["order_no"], F.min(F.struct(*turn)).alias("_loaded_in"))
-        rows = rows.join(first_turns, "order_no", "left")
+        first_turns = loadable.groupBy("order_no").agg(F.min(F.struct(*turn)).alias("_loaded_in"))
+        rows = lookup(rows, first_turns, ["order_no"], "left")
         is_loaded |= F.struct(*turn) > F.col("_loaded_in")
 
-    repeats = [Rule(ALREADY_LOADED, "order_no", is_loaded), Rule(DUPLICATE_ROW, None, F.col("_first").isNotNull())]
+    repeats = [Rule(ALREADY_LOADED, "order_no", is_loaded), Rule(DUPLICATE_ROW, None, F.isnotnull("_first"))]
     columns = [name for name in feed.columns if name != "extras"]
     return rows.select(*columns, *_verdict([*values, *repeats, *references, *sizes]))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.itemsets import frequent_pairs, frequent_sets
-from tallyhouse.operators.lookups import per_key
+from tallyhouse.operators.lookups import lookup
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.warehouse.tables import Tables
 
@@ -17,7 +17,7 @@ def product_pairs(tables: Tables, min_orders: int) -> DataFrame:
     items, basket_count = _basket_items(tables)
     pairs = frequent_pairs(items, min_orders)
     for side in "ab":
-        pairs = pairs.join(per_key(items, ["item"], F.count("*")).toDF(f"item_{side}", f"with_{side}"), f"item_{side}")
+        pairs = lookup(pairs, items.groupBy("item").count().toDF(f"item_{side}", f"with_{side}"), [f"item_{side}"])
     return pairs.select(
         F.col("item_a").alias("product_a"),
         F.col("item_b").alias("product_b"),

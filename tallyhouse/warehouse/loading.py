@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import whole_units
-from tallyhouse.operators.lookups import per_key
+from tallyhouse.operators.lookups import lookup
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.session import concurrently
 from tallyhouse.specs import FEED_ORDER, ORDER_FEED
@@ -47,8 +47,8 @@ class Load:
             headers, lines = keyed
             self._write("orders", headers)
             # Lines of orders loaded earlier were rejected, so only this load's headers can match.
-            order_keys = _latest_keys(self.appended["orders"], "order_no", "order_key")
-            self._write("order_lines", self._with_product_key(lines).join(order_keys, "order_no"))
+            lines = _with_parent_key(self._with_product_key(lines), self.appended["orders"], "order_no", "order_key")
+            self._write("order_lines", lines)
 
     def add_rejects(self, rejects: DataFrame) -> None:
         self._change.append("rejected_rows", rejects.withColumn("load_no", F.lit(self._change.base.version + 1)))
@@ -83,8 +83,7 @@ class Load:
         return number_rows(rows, order, PRIMARY_KEYS[table], start=next_key(self._change.base, table))
 
     def _with_product_key(self, rows: DataFrame) -> DataFrame:
-        keys = _latest_keys(self._change.read("products"), "product_id", "product_key")
-        return rows.join(keys, "product_id")
+        return _with_parent_key(rows, self._change.read("products"), "product_id", "product_key")
 
     def _write(self, table: str, rows: DataFrame) -> None:
         if "quantity" in rows.columns:
@@ -95,6 +94,6 @@ class Load:
             self._on_written(table)
 
 
-def _latest_keys(parents: DataFrame, source_key: str, key: str) -> DataFrame:
-    """A single warehouse key per source key, so that looking it up never multiplies a row."""
-    return per_key(parents, [source_key], F.max(key).alias(key))
+def _with_parent_key(rows: DataFrame, parents: DataFrame, source_key: str, key: str) -> DataFrame:
+    """Of several parents with one source key the last is taken, so that no row is multiplied."""
+    return lookup(rows, parents.groupBy(source_key).agg(F.max(key).alias(key)), [source_key])

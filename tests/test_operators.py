@@ -98,6 +98,11 @@ def test_flags_never_multiply_rows(spark):
     assert rows_of(flag_matches(rows, others, ["key"], "found")) == [(None, False), (1, True), (1, True), (2, False)]
 
 
+def test_lookups_refuse_keys_that_would_hash_differently(spark):
+    with pytest.raises(TypeError, match="key"):
+        flag_matches(frame(spark, [], "key bigint"), frame(spark, [], "key int"), ["key"], "found")
+
+
 def test_groups_follow_long_chains_and_popular_keys(spark):
     chain = random.Random(3).sample(range(200), 200)
     links = [*pairwise(chain), (300, 301), *((400, node) for node in range(401, 900))]

@@ -70,14 +70,14 @@ def test_top_products_are_cut_down_before_the_shuffle(spark, small_dir, explain)
 
 
 @pytest.mark.parametrize(
-    "lookup",
+    "annotate",
     [
-        lambda rows: flag_matches(rows, rows, ["key"], "found"),
-        lambda rows: point_to_first(rows, ["key"], ["id"], "first"),
+        lambda rows: flag_matches(rows, rows, ["key"], "note"),
+        lambda rows: point_to_first(rows, ["key"], ["id"], "note"),
     ],
     ids=["flag_matches", "point_to_first"],
 )
-def test_a_hot_key_is_split_over_tasks(spark, explain, lookup):
+def test_a_hot_key_is_split_even_between_two_aggregates_by_it(spark, explain, annotate):
     rows = spark.range(60_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 > 0, -1, id)"))
     small_thresholds = {
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -85,6 +85,6 @@ def test_a_hot_key_is_split_over_tasks(spark, explain, lookup):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with settings(spark, small_thresholds):
-        result = lookup(rows)
-        assert result.toArrow().num_rows == 60_000
+        result = annotate(rows).groupBy("key").agg(F.count("*"), F.max("note"), F.sum("id"))
+        assert sum(row[1] for row in result.collect()) == 60_000
     assert "skew=true" in explain(result, "simple")
