@@ -8,13 +8,16 @@ from tallyhouse.operators.ordered import number_rows
 from tallyhouse.operators.sets import stack
 from tallyhouse.storage.scratch import materialize
 
+# Each held basket costs a probe per pair found. Large baskets beyond these are counted in tiles instead.
+_MOST_HELD = 4
+
 
 def frequent_pairs(items: DataFrame, min_count: int, block_size: int = 256) -> DataFrame:
     """The pairs ``item_a`` < ``item_b`` that share at least ``min_count`` ``baskets``.
 
     Items that are too rare to be in such a pair are set aside first. Then each item is held out of its
-    ``min_count - 1`` largest baskets of more than ``block_size`` items. A frequent pair is still found,
-    in the smallest basket it shares, and the held baskets are merely probed for the pairs found. A few
+    largest baskets of more than ``block_size`` items, but of fewer than ``min_count``. A frequent pair is still
+    found, in the smallest basket it shares, and the held baskets are merely probed for the pairs found. A few
     giant baskets therefore yield no pairs of their own.
     """
     common = items.groupBy("item").count().where(F.col("count") >= min_count)
@@ -25,12 +28,12 @@ def frequent_pairs(items: DataFrame, min_count: int, block_size: int = 256) -> D
         return _count_pairs(_pairs_within(_blocks(sized, block_size))).where(F.col("baskets") >= min_count)
 
     by_size = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-    held = materialize(large.withColumn("rank", F.row_number().over(by_size)).where(F.col("rank") < min_count))
+    ranked = large.withColumn("rank", F.row_number().over(by_size))
+    held = materialize(ranked.where(F.col("rank") <= min(min_count - 1, _MOST_HELD)))
     blocks = materialize(_blocks(sized.join(held, ["basket", "item"], "left_anti"), block_size))
     found = materialize(_count_pairs(_pairs_within(blocks).union(_pairs_across(blocks))))
-    return _count_pairs(stack([found, _shared_held_baskets(found, held, large)]), F.sum("baskets")).where(
-        F.col("baskets") >= min_count
-    )
+    counts = stack([found, _shared_held_baskets(found, held, large)]).groupBy("item_a", "item_b")
+    return counts.agg(F.sum("baskets").alias("baskets")).where(F.col("baskets") >= min_count)
 
 
 def frequent_sets(items: DataFrame, min_count: int) -> DataFrame:
@@ -79,6 +82,7 @@ def _after(items: str, index: str) -> Column:
 
 def _grow(projected: DataFrame) -> DataFrame:
     """Move each item of ``rest`` in turn onto the prefix, keeping the items after it."""
+    # For the inner generator, Spark would add a filter that computes ``rest`` a second time.
     return (
         projected.select("*", F.posexplode_outer("rest").alias("index", "item"))
         .where(F.col("index") + 1 < F.size("rest"))
@@ -113,8 +117,8 @@ def _pairs_across(blocks: DataFrame) -> DataFrame:
     return pairs.select(F.least("one", "another").alias("item_a"), F.greatest("one", "another").alias("item_b"))
 
 
-def _count_pairs(pairs: DataFrame, count: Column | None = None) -> DataFrame:
-    return pairs.groupBy("item_a", "item_b").agg((F.count("*") if count is None else count).alias("baskets"))
+def _count_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("baskets"))
 
 
 def _shared_held_baskets(pairs: DataFrame, held: DataFrame, large: DataFrame) -> DataFrame:

@@ -6,8 +6,10 @@ it can simply be run again. Nothing is overwritten or deleted. There may be one
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import count
 from typing import Any
 from uuid import uuid4
 
@@ -40,9 +42,13 @@ class TableStore:
         self.schemas = schemas
 
     def head(self) -> Commit:
-        """The latest commit; version 0 if there is none yet."""
-        names = [name for name in files.list_names(self.spark, f"{self.root}/commits") if name.endswith(".json")]
-        return self.commit_at(int(names[-1].removesuffix(".json")) if names else 0)
+        """The latest commit; version 0 if there is none. Versions have no gaps, so it is found by bisection."""
+
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, self.commit_path(version))
+
+        beyond = next(filter(is_missing, (2**power for power in count())))
+        return self.commit_at(bisect_left(range(1, beyond), True, key=is_missing))
 
     def commit_at(self, version: int) -> Commit:
         if version == 0:

@@ -27,6 +27,8 @@ class Replay:
     """A table that arrives in the landing ``folder`` in ``instalments``, and is read from there as ``stream``."""
 
     def __init__(self, rows: DataFrame, order: Column, folder: str):
+        if files.exists(rows.sparkSession, folder):
+            raise FileExistsError(f"{folder} holds an earlier replay, whose rows would count twice")
         self._parts = instalments(rows, order)
         self._folder = folder
         files.make_folder(rows.sparkSession, folder)

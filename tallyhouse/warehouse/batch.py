@@ -69,12 +69,12 @@ def load_batch(
         writes["rejects"] = partial(load.add_rejects, rejected_rows(faulty))
     if deliveries is not None:
         writes["deliveries"] = partial(load.add_deliveries, deliveries)
-    concurrently(warehouse.spark, writes)
+    written = concurrently(warehouse.spark, writes)
     loaded = load.commit(**(state or {}))
 
     # Logged only now, so that a restarted batch does not report its files and rows twice.
     if deliveries is not None:
-        log.record(file_events(deliveries))
+        log.record(file_events(written["deliveries"]))
     if faulty:
         log.record(reject_events(faulty))
     if "orders" in loaded:

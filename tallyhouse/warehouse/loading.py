@@ -53,9 +53,9 @@ class Load:
     def add_rejects(self, rejects: DataFrame) -> None:
         self._change.append("rejected_rows", rejects.withColumn("load_no", F.lit(self._change.base.version + 1)))
 
-    def add_deliveries(self, verdicts: DataFrame) -> None:
-        """Count these files as consumed, once the load commits."""
-        self._change.append("deliveries", verdicts)
+    def add_deliveries(self, verdicts: DataFrame) -> DataFrame:
+        """Count these files as consumed, once the load commits. Returns the verdicts as stored."""
+        return self._change.append("deliveries", verdicts)
 
     def commit(self, **state: Any) -> dict[str, int]:
         """Publish the load together with the new marks and ``state``. Returns the rows added per table."""

@@ -13,6 +13,7 @@ from tests.support import settings, write_folder
 def spark():
     for_tests = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "2",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         # The inputs are tiny, so the optimising compiler would cost more time than it saves.

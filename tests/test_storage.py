@@ -44,6 +44,12 @@ def test_an_abandoned_change_leaves_no_trace_and_old_versions_stay_readable(spar
     assert rows_of(store.read("left", since=commits[0])) == [("b", 1)]
 
 
+def test_the_latest_commit_is_found_among_many(store):
+    for version in range(20):
+        assert store.head().version == version
+        store.begin().commit()
+
+
 def test_a_second_writer_is_turned_away(store):
     first, second = store.begin(), store.begin()
     first.commit()
