@@ -4,6 +4,8 @@ Text is never read through a double, which would accept ``NaN``, ``inf`` and ``1
 Text that is not a number becomes null; nothing here raises, whatever the session's ANSI mode.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,14 +24,12 @@ _PLAIN_ID = r"\A\d{1,18}\z"
 
 def parse_measure(text: Column) -> Column:
     """A quantity or price, rounded half-up to four decimals; null from 10^14 in magnitude."""
-    return F.when(text.rlike(_PLAIN_MEASURE), text).otherwise(_number_text(text)).try_cast(MEASURE)
+    return F.when(text.rlike(_PLAIN_MEASURE), text).otherwise(_out_of_line(_number_text, text)).try_cast(MEASURE)
 
 
 def parse_id(text: Column) -> Column:
     """A whole number that fits 64 bits, however it is spelled: ``09``, ``9.0`` and ``9`` agree."""
-    nearest = _number_text(text).try_cast("decimal(19,0)")
-    is_whole = _significant_digits(text) == _significant_digits(nearest.cast("string"))
-    return F.when(text.rlike(_PLAIN_ID), text.cast("bigint")).when(is_whole, nearest.try_cast("bigint"))
+    return F.when(text.rlike(_PLAIN_ID), text.cast("bigint")).otherwise(_out_of_line(_whole_number, text))
 
 
 def whole_units(quantity: Column) -> Column:
@@ -47,6 +47,19 @@ def to_cents(amount: Column) -> Column:
     return F.round(amount, 2).cast(ROUNDED_TOTAL)
 
 
+def _out_of_line(function: Callable[[Column], Column], value: Column) -> Column:
+    """``function(value)``, kept out of the generated code.
+
+    Inlined for every column, the rare paths make one huge method, in which all rows can be four times slower.
+    """
+    return F.transform(F.array(value), function)[0]
+
+
+def _whole_number(text: Column) -> Column:
+    nearest = _number_text(text).try_cast("decimal(19,0)")
+    return F.when(_significant_digits(text) == _significant_digits(nearest.cast("string")), nearest.try_cast("bigint"))
+
+
 def _number_text(text: Column) -> Column:
     """The number in ``text``, in a form that is safe to cast; empty if there is none."""
     return F.regexp_extract(F.regexp_replace(text, _VANISHING, "0"), _NUMBER, 1)

@@ -32,12 +32,18 @@ def summed_totals() -> list[Column]:
 
 
 def with_region(orders: DataFrame, tables: Tables) -> DataFrame:
-    """Add ``region_id``, ``region_name`` and ``merged_name``, the smallest spelling of that name."""
-    regions = tables["regions"].withColumn("merged_name", F.min("region_name").over(Window.partitionBy(_by_name())))
-    homes = tables["resellers"].select("reseller_id", "region_id").join(regions, "region_id")
+    """Add the columns of ``named_regions``."""
+    homes = tables["resellers"].select("reseller_id", "region_id").join(named_regions(tables), "region_id")
     return orders.join(homes, "reseller_id")
 
 
+def named_regions(tables: Tables) -> DataFrame:
+    """The regions with the ``name_key`` they sort by, and the smallest ``merged_id`` and ``merged_name`` under it."""
+    same_name = Window.partitionBy("name_key")
+    merged = {"merged_id": F.min("region_id").over(same_name), "merged_name": F.min("region_name").over(same_name)}
+    return tables["regions"].withColumn("name_key", fold(F.col("region_name"))).withColumns(merged)
+
+
 def regional_orders(tables: Tables) -> DataFrame:
     """Each header that has lines, with its ``line_totals`` and its region."""
     return with_region(line_totals(tables["order_lines"]).join(tables["orders"], "order_key"), tables)
@@ -48,35 +54,36 @@ def regional_quantities(tables: Tables, periods: Sequence[Period] | None = None)
     orders, period = tables["orders"], []
     if periods is not None:
         orders, period = orders_in_periods(orders, periods), ["period"]
+    names = named_regions(tables).where(F.col("region_id") == F.col("merged_id"))
+    # Only numbers travel with the lines; names are joined to the sums.
     return (
         tables["order_lines"]
         .join(with_region(orders, tables), "order_key")
-        .groupBy(*period, F.col("merged_name").alias("region_name"), "product_key")
+        .groupBy(*period, "merged_id", "product_key")
         .agg(F.sum("quantity").alias("ordered"))
         .join(tables["products"], "product_key")
-        .select(*period, "region_name", "product_id", "product_name", "ordered")
-        .orderBy(*period, _by_name(), "product_id")
+        .join(names, "merged_id")
+        .orderBy(*period, "name_key", "product_id")
+        .select(*period, F.col("merged_name").alias("region_name"), "product_id", "product_name", "ordered")
     )
 
 
 def regional_revenue(orders: DataFrame) -> DataFrame:
     """The revenue and number of distinct order numbers of ``regional_orders``, by region id."""
-    return orders.groupBy("region_id", "region_name").agg(*_revenue()).orderBy(_by_name(), "region_id")
+    by_region = orders.groupBy("name_key", "region_id", "region_name").agg(*_revenue())
+    return by_region.orderBy("name_key", "region_id").drop("name_key")
 
 
 def period_revenue(orders: DataFrame, periods: Sequence[Period]) -> DataFrame:
     """The same figures as ``regional_revenue`` for each ``period``, by region name."""
     return (
         orders_in_periods(orders, periods)
-        .groupBy("period", F.col("merged_name").alias("region_name"))
+        .groupBy("period", "name_key", F.col("merged_name").alias("region_name"))
         .agg(*_revenue())
-        .orderBy("period", _by_name())
+        .orderBy("period", "name_key")
+        .drop("name_key")
     )
 
 
 def _revenue() -> list[Column]:
     return [to_cents(F.sum("amount")).alias("revenue"), F.count_distinct("order_no").alias("order_count")]
-
-
-def _by_name() -> Column:
-    return fold(F.col("region_name"))

@@ -60,9 +60,9 @@ def test_parsing_and_value_checks_do_not_shuffle(spark, small_dir, explain):
         assert not re.search("Exchange|Python", explain(rows))
 
 
-def test_the_code_generated_for_typing_is_small_enough_for_the_jvm_to_compile(spark, small_dir, explain):
+def test_the_code_generated_for_typing_stays_small(spark, small_dir, explain):
     typed = apply_types(spark.read.parquet(f"{small_dir}/order_feed.parquet"), ORDER_FEED)
-    assert 0 < int(re.search(r"maxMethodCodeSize:(\d+)", explain(typed, "codegen"))[1]) < 8000
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", explain(typed, "codegen")))) < 4000
 
 
 def test_top_products_are_cut_down_before_the_shuffle(spark, small_dir, explain):
