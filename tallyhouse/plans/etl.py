@@ -21,7 +21,7 @@ from tallyhouse.warehouse.tables import Warehouse
 
 @dataclass(frozen=True)
 class RunResult:
-    """``snapshot`` is ``None`` if the run loaded nothing."""
+    """``snapshot`` is ``None`` if there was nothing new to publish."""
 
     warehouse: Warehouse
     batch: BatchResult
@@ -86,7 +86,16 @@ def _run(
             log.note("warehouse_created", "run", "all source rows are new")
         batch = extract_master(source, target.marks(), log) | {ORDER_FEED.name: files.rows}
         result = load_batch(target, batch, run_date, log, deliveries=files.verdicts, on_written=on_written)
-        if not result.loaded:
-            return RunResult(target, result, log, None)
-        totals = StockSummary(target, f"{warehouse}/stock_summary").refresh().read()
-        return RunResult(target, result, log, publish(target, f"{output}/exports", log, totals))
+        return RunResult(target, result, log, _publish_new_loads(target, f"{output}/exports", log))
+
+
+def _publish_new_loads(warehouse: Warehouse, folder: str, log: AuditLog) -> Snapshot | None:
+    """Publish if rows were loaded since the last time, be it by this run or by one that then stopped."""
+    change = warehouse.store.begin()
+    last_load = change.base.state.get("last_load")
+    if last_load == change.base.state.get("last_published"):
+        return None
+    totals = StockSummary(warehouse, f"{warehouse.store.root}/stock_summary").refresh().read()
+    snapshot = publish(warehouse, folder, log, totals)
+    change.commit(last_published=last_load)
+    return snapshot

@@ -1,4 +1,4 @@
 """Structured Streaming versions of intake, loading and the running figures.
 
-Every job here gives a ``DataStreamWriter``. Start it with any trigger, or pass it to ``catch_up``.
+Every stream here gives a ``DataStreamWriter``. Start it with any trigger, or pass it to ``catch_up``.
 """

@@ -58,8 +58,10 @@ class Load:
         return self._change.append("deliveries", verdicts)
 
     def commit(self, **state: Any) -> dict[str, int]:
-        """Publish the load together with the new marks and ``state``. Returns the rows added per table."""
+        """Make the load visible, together with the new marks and ``state``. Returns the rows added."""
         extents = measure(self.appended)
+        if extents:
+            state["last_load"] = self._change.base.version + 1
         self._change.commit(**advance(self._change.base, extents), **state)
         return {name: extents[name].row_count for name in SCHEMAS if name in extents}
 

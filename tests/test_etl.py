@@ -103,6 +103,16 @@ def test_a_run_that_stops_at_any_table_ends_up_like_an_unbroken_one(spark, odd_d
     assert outcomes(run("stopped")) == []
 
 
+def test_a_load_whose_run_failed_to_publish_is_published_by_the_next(spark, tmp_path):
+    places = {name: str(tmp_path / name) for name in ("inbox", "warehouse")}
+    run = partial(run_etl, spark, source=write_folder(tmp_path / "seed", SEED), **places)
+    (tmp_path / "exports").touch()
+    with pytest.raises(Exception, match="exports"):
+        run(output=str(tmp_path))
+    restarted = run(output=str(tmp_path / "output"))
+    assert not restarted.batch.loaded and read_exports(spark, [restarted.snapshot.path]).count() == 2
+
+
 def test_turns_in_one_pass_equal_loading_one_after_the_other(spark, odd_dir, tmp_path, log):
     at_once, in_turn = (Workspace(spark, odd_dir, str(tmp_path / name)).warehouse() for name in ("at_once", "in_turn"))
     feed = Workspace(spark, odd_dir).raw_feed().withColumn("turn", F.floor(F.month("delivered_at") / 5))
