@@ -42,7 +42,7 @@ def run_etl(
 
     The warehouse is created if it is missing. The audit log goes to ``<output>/log`` and stock snapshots
     to ``<output>/exports``. Rows dated after ``run_date``, today by default, are rejected. A run can be
-    repeated at any point: one that failed has consumed nothing, and one that finished leaves nothing to do.
+    repeated at any point: before its commit it has consumed nothing, and after it nothing is loaded again.
     """
     files = read_inbox(spark, inbox, consumed=Warehouse(spark, warehouse)["deliveries"])
     return _run(spark, files, source, warehouse, output, run_date)
