@@ -21,13 +21,13 @@ def group_by_shared_keys(rows: DataFrame, node: str, key: str) -> DataFrame:
     keyed = rows.where(F.isnotnull(key))
     hubs = keyed.groupBy(key).agg(F.min(node).alias("low"), F.count("*").alias("users")).where(F.col("users") > 1)
     edges = lookup(keyed, hubs, [key]).select(F.col(node).alias("high"), "low")
-    stars = _to_stars(edges.where(F.col("high") != F.col("low")).distinct())
+    stars = to_stars(edges.where(F.col("high") != F.col("low")).distinct())
     sizes = stars.groupBy("low").agg((F.count("*") + 1).alias("group_size"))
     members = lookup(stars, sizes, ["low"]).unionByName(sizes.withColumn("high", F.col("low")))
     return members.select(F.col("high").alias(node), F.col("low").alias("group"), "group_size")
 
 
-def _to_stars(edges: DataFrame) -> DataFrame:
+def to_stars(edges: DataFrame) -> DataFrame:
     """Rewire distinct edges from ``high`` to ``low`` until each ends at its component's smallest node."""
     edges = materialize(edges)
     while not _are_stars(edges):

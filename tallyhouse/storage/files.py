@@ -27,6 +27,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all the files below a folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _resolve(spark, path)
     with closing(system.open(location)) as stream:

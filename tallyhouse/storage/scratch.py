@@ -4,17 +4,18 @@ Intermediate results are written there rather than kept on executors, so they su
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.session import is_single_process
+from tallyhouse.session import is_single_process, settings
 from tallyhouse.storage import files
 
 # Spark hands this thread-local property on to the threads that ``concurrently`` starts.
 _SHORT_LIVED = "tallyhouse.scratch"
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _application_folders: dict[str, str] = {}
 
@@ -52,6 +53,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, "step"), dictionary=False)
 
 
+def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``steps`` return, and free everything that they needed on the way.
+
+    Shuffle files go after each step and scratch tables after the last, rather than when the application ends.
+    """
+    path = scratch_folder(spark, "outcome")
+    with short_lived_scratch(spark), settings(spark, _FREE_SHUFFLES):
+        return write_table(steps(), path, dictionary=False)
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:

@@ -3,10 +3,10 @@ from datetime import datetime
 
 import pytest
 
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, settings
 from tallyhouse.storage.audit_log import AuditLog
 from tests.odd_rows import ODD_ROWS
-from tests.support import settings, write_folder
+from tests.support import write_folder
 
 
 @pytest.fixture(scope="session")

@@ -15,7 +15,8 @@ from tallyhouse.functions.csv_text import decode_utf8, split_fields, split_recor
 from tallyhouse.functions.dates import as_date, parse_date, week_start
 from tallyhouse.functions.numbers import parse_id, parse_measure
 from tallyhouse.functions.text import WHITE_SPACE, clean_code, fold
-from tests.support import as_tuples, frame, settings
+from tallyhouse.session import settings
+from tests.support import as_tuples, frame
 
 LONG_NUMBER = r"\s?[+-]?[0-9]{0,21}\.?[0459]{0,24}([eE][+-]?[0-9]{1,2})?"
 

@@ -12,7 +12,7 @@ from tallyhouse.quality.values import apply_types, list_faults
 from tallyhouse.sources.order_files import judge_files
 from tallyhouse.specs import FEED_ORDER, ORDER_FEED
 from tallyhouse.workspace import RUN_DATE
-from tests.support import settings
+from tallyhouse.session import settings
 
 JOBS = all_jobs()
 
