@@ -6,6 +6,8 @@ double quote may hold separators, line breaks and doubled quotes; any other quot
 end in LF or CRLF. The patterns never backtrack, so they take time in proportion to the text.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,26 @@ _LINE_END = r"(?:\r?\n|\z)"
 _BLANK_LINES = r"(?: *+\r?\n)*+(?! *+\z)"
 
 
+@dataclass(frozen=True)
+class Dialect:
+    """How a file is written. Any ``encoding`` other than UTF-8 must have one byte per character."""
+
+    encoding: str = "utf-8"
+    separator: str = ","
+
+    def decode(self, content: Column) -> Column:
+        """Bytes as text; null if the encoding has no meaning for some of them."""
+        if self.encoding == "utf-8":
+            return decode_utf8(content)
+        upper = bytes(range(128, 256))
+        meanings = upper.decode(self.encoding, errors="replace")
+        text = F.translate(F.decode(content, "ISO-8859-1"), upper.decode("latin-1"), meanings)
+        return F.when(~text.contains("\N{REPLACEMENT CHARACTER}"), text)
+
+
+STANDARD = Dialect()
+
+
 def decode_utf8(content: Column) -> Column:
     """Bytes as text without a leading byte-order mark; null unless they are valid UTF-8."""
     text = F.try_validate_utf8(content.cast("string"))
@@ -42,11 +64,6 @@ def ends_inside_quotes(text: Column, separator: str = ",") -> Column:
     return text.contains('"') & ~text.rlike(rf"\A(?:{_record(separator)}{_LINE_END})*+\z")
 
 
-def first_record_length(text: Column, separator: str = ",") -> Column:
-    """The number of characters through the line end of the first record; null if there is no such line end."""
-    return F.nullifzero(F.length(F.regexp_extract(text, rf"\A{_BLANK_LINES}{_record(separator)}\r?\n", 0)))
-
-
 def _record(separator: str) -> str:
     return rf"{_field(separator)}(?:{separator}{_field(separator)})*+"
 

@@ -5,6 +5,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import closing
 from pathlib import Path
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,11 @@ from tallyhouse.sources.master import MasterSource, ParquetSource, SourceTable
 from tallyhouse.storage.database import Database
 
 _SQLITE_SUFFIXES = (".db", ".sqlite", ".sqlite3")
+_ROWS_PER_BATCH = 10_000
+
+
+def is_database(location: str) -> bool:
+    return location.startswith("jdbc:") or location.endswith(_SQLITE_SUFFIXES)
 
 
 def open_source(spark: SparkSession, location: str, properties: Mapping[str, str] | None = None) -> MasterSource:
@@ -95,11 +101,14 @@ class _SqliteRangeReader(DataSourceReader):
         width = (highest - lowest) // self._partitions + 1
         return [InputPartition((low, min(low + width - 1, highest))) for low in range(lowest, highest + 1, width)]
 
-    def read(self, partition: InputPartition) -> Iterator[tuple]:
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         query = f"SELECT * FROM {self._table} WHERE {self._key} BETWEEN ? AND ?"
         with _connect(self._path) as connection:
-            for row in connection.execute(query, partition.value):
-                yield tuple(None if value is None else str(value) for value in row)
+            cursor = connection.execute(query, partition.value)
+            schema = pa.schema((column[0], pa.string()) for column in cursor.description)
+            while rows := cursor.fetchmany(_ROWS_PER_BATCH):
+                texts = [[None if value is None else str(value) for value in column] for column in zip(*rows)]
+                yield pa.record_batch(texts, schema)
 
 
 def _connect(path: str) -> closing[sqlite3.Connection]:

@@ -1,60 +1,79 @@
 """Access to the folder into which resellers deliver order files.
 
-The folder is listed first and contents are fetched afterwards, by the executors, so deliveries that were
+The folder is listed first and contents are fetched afterwards, both by executors, so deliveries that were
 consumed before are never opened. Spark's own file sources could not do that, and they pass over empty
 files and names that start with a dot or an underscore, all of which need a verdict.
 """
 
-import io
 import os
-from collections.abc import Iterator
-from datetime import datetime, timedelta
+import re
+import time
+from collections.abc import Callable, Iterator
+from contextlib import suppress
+from itertools import batched
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # All three columns identify a delivery, so a file that comes back under an old name is a new one.
 LISTING_SCHEMA = "file_name string, delivered_at timestamp_ntz, size_bytes bigint"
 
-_EPOCH = datetime(1970, 1, 1)
+# The failure of a file that has gone or changed size since the listing. It is left for the next run.
+CHANGED = "changed since it was listed"
+
+_LISTING = pa.schema({"file_name": pa.string(), "delivered_at": pa.timestamp("us"), "size_bytes": pa.int64()})
+_FILES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 8 << 20
+_PAUSES = (0, 0.05, 0.5)
 
 
-def list_files(folder: str) -> list[tuple[str, datetime, int]]:
-    """The files directly in ``folder``, as rows of ``LISTING_SCHEMA``. A missing folder is empty."""
-    system, root = _open(folder)
-    entries = system.get_file_info(fs.FileSelector(root, allow_not_found=True))
-    return [
-        (entry.base_name, _EPOCH + timedelta(microseconds=entry.mtime_ns // 1000), entry.size)
-        for entry in entries
-        if entry.is_file
-    ]
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files directly in ``folder``, with the columns of ``LISTING_SCHEMA``. Every use lists them anew."""
+    return spark.range(1, numPartitions=1).mapInArrow(lambda _: listing_batches(folder), LISTING_SCHEMA)
+
+
+def listing_batches(folder: str) -> Iterator[pa.RecordBatch]:
+    """The listing in chunks. A missing folder is empty, and bytes of a name that are not UTF-8 read as ``\\xNN``."""
+    for entries in batched(_entries(*_open(folder)), _FILES_PER_BATCH):
+        yield pa.record_batch(list(zip(*entries)), _LISTING)
+
+
+def read_range(file: BinaryIO, row: dict) -> bytes:
+    file.seek(row["start"])
+    return file.read(row["end"] - row["start"])
 
 
-def fetch_lines(ranges: DataFrame, folder: str, tasks: int) -> DataFrame:
-    """Add to listed files the ``content`` of the lines that begin from byte ``start`` and before byte ``end``.
+def fetch(
+    ranges: DataFrame,
+    folder: str,
+    tasks: int,
+    read: Callable[[BinaryIO, dict], object] = read_range,
+    returns: str = "binary",
+) -> DataFrame:
+    """Add to byte ranges (``start``, ``end``) of listed files the ``content`` that ``read`` makes of each.
 
-    ``start`` is moved on to where the first of those lines begins. A file that has gone or changed size since
-    the listing is dropped. One that may not be opened has no content.
+    Where a file cannot be opened or read in three tries, or has ``CHANGED``, ``failure`` says so instead.
     """
+    result = StructType([*ranges.schema, *StructType.fromDDL(f"content {returns}, failure string")])
+    schema = to_arrow_schema(result)
 
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = _open(folder)
         for batch in batches:
-            schema = batch.schema.append(pa.field("content", pa.binary()))
             fetched, size = [], 0
             for row in batch.to_pylist():
-                fetched += _with_content(system, f"{root}/{row['file_name']}", row)
+                fetched.append(row | _try_reading(system, root, row, read))
                 size += row["end"] - row["start"]
                 if size >= _BYTES_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(fetched, schema)
                     fetched, size = [], 0
             yield pa.RecordBatch.from_pylist(fetched, schema)
 
-    result = StructType(list(ranges.schema)).add("content", "binary")
-    return ranges.repartition(tasks, "file_name", "start").mapInArrow(fetch, result)
+    return ranges.repartition(tasks, "file_name", "start").mapInArrow(fetch_all, result)
 
 
 def restore_inbox(files: DataFrame, folder: str) -> str:
@@ -92,20 +111,39 @@ def _open(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else folder)
 
 
-def _with_content(system: fs.FileSystem, path: str, row: dict) -> list[dict]:
-    """The row with its lines, or nothing if the file is no longer the one that was listed."""
-    try:
-        file = system.open_input_file(path)
-    except FileNotFoundError:
-        return []
-    except PermissionError:
-        return [row]
-    with io.BufferedReader(file) as reader:
-        if file.size() != row["size_bytes"]:
-            return []
-        if row["start"]:
-            reader.seek(row["start"] - 1)
-            reader.readline()
-        start = reader.tell()
-        content = reader.read(row["end"] - start - 1) + reader.readline() if start < row["end"] else b""
-        return [row | {"start": start, "content": content}]
+def _entries(system: fs.FileSystem, root: str) -> Iterator[tuple[str, int, int]]:
+    """A mounted folder is walked directly, as PyArrow would list it all at once and fail on an odd name."""
+    if not isinstance(system, fs.LocalFileSystem):
+        listed = system.get_file_info(fs.FileSelector(root, allow_not_found=True))
+        yield from ((entry.base_name, entry.mtime_ns // 1000, entry.size) for entry in listed if entry.is_file)
+    elif os.path.exists(root):
+        with os.scandir(os.fsencode(root)) as entries:
+            for entry in entries:
+                # An entry may vanish meanwhile, or be a link that leads nowhere.
+                with suppress(OSError):
+                    if entry.is_file():
+                        status = entry.stat()
+                        yield entry.name.decode(errors="backslashreplace"), status.st_mtime_ns // 1000, status.st_size
+
+
+def _open_file(system: fs.FileSystem, root: str, name: str) -> BinaryIO:
+    if not isinstance(system, fs.LocalFileSystem):
+        return system.open_input_file(f"{root}/{name}")
+    folder, written = os.fsencode(f"{root}/"), name.encode()
+    if b"\\x" in written and not os.path.exists(folder + written):
+        written = re.sub(rb"\\x([89a-f][0-9a-f])", lambda escape: bytes([int(escape[1], 16)]), written)
+    return open(folder + written, "rb")
+
+
+def _try_reading(system: fs.FileSystem, root: str, row: dict, read: Callable[[BinaryIO, dict], object]) -> dict:
+    for pause in _PAUSES:
+        time.sleep(pause)
+        try:
+            with _open_file(system, root, row["file_name"]) as file:
+                unchanged = file.seek(0, os.SEEK_END) == row["size_bytes"]
+                return {"content": read(file, row)} if unchanged else {"failure": CHANGED}
+        except FileNotFoundError:
+            return {"failure": CHANGED}
+        except OSError as error:
+            reason = error.strerror or str(error)
+    return {"failure": f"cannot be read: {reason}"}

@@ -5,10 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.session import literal_frame
-from tallyhouse.sources.folder import LISTING_SCHEMA, fetch_lines, list_files
+from tallyhouse.functions.csv_text import STANDARD, Dialect
+from tallyhouse.sources.folder import CHANGED, fetch, list_folder
 from tallyhouse.sources.large_files import read_in_pieces
 from tallyhouse.sources.order_files import OrderFiles, is_order_file, read_order_files
+from tallyhouse.storage.scratch import materialize
 
 BYTES_PER_TASK = 32 << 20
 
@@ -19,26 +20,27 @@ def read_inbox(
     consumed: DataFrame | None = None,
     listing: DataFrame | None = None,
     piece_bytes: int = BYTES_PER_TASK,
+    dialect: Dialect = STANDARD,
 ) -> OrderFiles:
     """Judge and read the ``.csv`` files in ``folder``, or in a ``listing`` of it, except those ``consumed``.
 
-    Small files share tasks, and one over ``piece_bytes`` is spread over several. A file that changes size
-    while it is being read is left for the next run.
+    Small files share tasks, and one over ``piece_bytes`` is spread over several. A file that cannot be opened or
+    read gets a verdict that says why. One that changes size while it is being read is left for the next run.
     """
-    if listing is None:
-        listing = literal_frame(spark, list_files(folder), LISTING_SCHEMA)
+    listing = list_folder(spark, folder) if listing is None else listing
     deliveries = listing.where(is_order_file(F.col("file_name")))
     if consumed is not None:
         deliveries = deliveries.join(consumed, listing.columns, "left_anti")
+    deliveries = materialize(deliveries)
 
     size = F.col("size_bytes")
     total_bytes, has_large = deliveries.agg(F.zeroifnull(F.sum(size)), F.bool_or(size > piece_bytes)).first()
     tasks = max(spark.sparkContext.defaultParallelism, total_bytes // BYTES_PER_TASK)
-    fetch = partial(fetch_lines, folder=folder, tasks=tasks)
 
     whole = deliveries.where(size <= piece_bytes).withColumns({"start": F.lit(0), "end": size})
-    small = read_order_files(fetch(whole))
-    if not has_large:
-        return small
-    large = read_in_pieces(deliveries.where(size > piece_bytes), fetch, piece_bytes)
-    return OrderFiles(small.verdicts.unionByName(large.verdicts), small.rows.unionByName(large.rows))
+    files = read_order_files(fetch(whole, folder, tasks), dialect=dialect)
+    if has_large:
+        from_folder = partial(fetch, folder=folder, tasks=tasks)
+        large = read_in_pieces(deliveries.where(size > piece_bytes), from_folder, piece_bytes, dialect)
+        files = OrderFiles(files.verdicts.unionByName(large.verdicts), files.rows.unionByName(large.rows))
+    return OrderFiles(files.verdicts.where(~F.col("problem").eqNullSafe(CHANGED)), files.rows)

@@ -1,99 +1,100 @@
 """Reading an order file that is too large for one task, with the same result as reading it whole.
 
-A line break inside quotes ends no record, and whether a line starts inside quotes depends on all that comes
-before it. So each piece of the file is first scanned under both assumptions, in parallel. Chaining those
-findings, one row per piece, shows where records really begin. The file is cut there, and each part is read
-as a small file under a copy of the header.
+The file is judged from a scan of its pieces and from its header, which is read in pieces too, so a bad file is never
+fetched whole. A good one is cut where records end, and each part is read as a small file under a copy of the header.
 """
 
 from collections.abc import Callable
+from functools import partial
+from typing import BinaryIO
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-from tallyhouse.functions.csv_text import ends_inside_quotes, first_record_length
-from tallyhouse.functions.text import BYTE_ORDER_MARK
-from tallyhouse.sources.order_files import FILE_READ, PROBLEMS, UNREADABLE, OrderFiles, read_order_files
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tallyhouse.functions.csv_text import Dialect, split_fields
+from tallyhouse.sources.folder import CHANGED, LISTING_SCHEMA, read_range
+from tallyhouse.sources.headers import resolve_headers
+from tallyhouse.sources.order_files import FILE_READ, VERDICT_COLUMNS, OrderFiles, read_order_files, with_verdict
+from tallyhouse.sources.piece_scan import LAYOUT_SCHEMA, SCAN_SCHEMA, lay_out, scan_piece
+from tallyhouse.specs import ORDER_FEED
 from tallyhouse.storage.scratch import materialize
 
-type Fetch = Callable[[DataFrame], DataFrame]
+type Fetch = Callable[..., DataFrame]
+
+_LONGEST_NAME = 4096
+
+
+def read_in_pieces(deliveries: DataFrame, fetch: Fetch, piece_bytes: int, dialect: Dialect) -> OrderFiles:
+    """Judge and read listed files in pieces of about ``piece_bytes``. ``fetch`` is bound to their folder."""
+    layouts = _lay_out_files(deliveries, fetch, piece_bytes, dialect)
+    files = layouts.join(_judge_headers(layouts, fetch, piece_bytes, dialect), "file_name", "left")
+    files = materialize(files.withColumn("problem", F.coalesce("problem", "failure")).drop("failure"))
+    accepted = with_verdict(files.withColumn("data_rows", F.lit(0))).where(F.col("verdict") == FILE_READ)
+    parts = read_order_files(fetch(_ranges(accepted, "parts"), read=_under_header), ["start"], dialect)
+
+    by_file = parts.verdicts.groupBy("file_name")
+    totals = by_file.agg(F.sum("data_rows").alias("rows"), _worst("problem").alias("failure"))
+    ended = {"problem": F.coalesce("problem", "failure"), "data_rows": F.zeroifnull("rows")}
+    verdicts = with_verdict(files.join(totals, "file_name", "left").withColumns(ended)).select(*VERDICT_COLUMNS)
 
-# Under this encoding any bytes are text, and a length in characters is a length in bytes.
-_BYTEWISE = "ISO-8859-1"
+    earlier = Window.partitionBy("file_name").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.verdicts.join(verdicts.where(F.col("verdict") == FILE_READ), "file_name", "left_semi").select(
+        F.col("file_name").alias("source_file"), "start", F.zeroifnull(F.sum("data_rows").over(earlier)).alias("before")
+    )
+    rows = parts.rows.join(offsets, ["source_file", "start"])
+    return OrderFiles(verdicts, rows.withColumn("source_row", F.expr("before + source_row")).drop("start", "before"))
 
 
-def read_in_pieces(deliveries: DataFrame, fetch: Fetch, piece_bytes: int) -> OrderFiles:
-    """Judge and read listed files in pieces of about ``piece_bytes``. ``fetch`` is a bound ``fetch_lines``."""
-    parts = fetch(_cut_at_records(_scan_pieces(deliveries, fetch, piece_bytes)))
-    content = F.when(F.col("start") > 0, F.concat("opening", "content")).otherwise(F.col("content"))
-    parts = parts.withColumns({"content": content, "file_bytes": F.col("size_bytes")})
-    return _reassemble(read_order_files(parts, keep=("start", "end", "file_bytes")))
+def _lay_out_files(deliveries: DataFrame, fetch: Fetch, piece_bytes: int, dialect: Dialect) -> DataFrame:
+    """Each file with its ``LAYOUT_SCHEMA``. Only a short summary per piece is brought together."""
+    result = StructType.fromDDL(f"{LISTING_SCHEMA}, {LAYOUT_SCHEMA}")
+    schema = to_arrow_schema(result)
 
+    def chain(table: pa.Table) -> pa.Table:
+        pieces = table.sort_by("start").to_pylist()
+        if failures := {piece["failure"] for piece in pieces} - {None}:
+            layout = {"problem": CHANGED if CHANGED in failures else max(failures)}
+        else:
+            layout = lay_out([piece["content"] for piece in pieces], pieces[0]["size_bytes"])
+        return pa.Table.from_pylist([pieces[0] | layout], schema)
 
-def _scan_pieces(deliveries: DataFrame, fetch: Fetch, piece_bytes: int) -> DataFrame:
-    """How each piece would end if it began outside or inside quotes, and the file's ``opening`` up to the header."""
     start, size = F.col("start"), F.col("size_bytes")
     pieces = deliveries.withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, F.lit(piece_bytes))))
-    pieces = fetch(pieces.withColumn("end", F.least(start + piece_bytes, size)))
-
-    mark = BYTE_ORDER_MARK.encode().decode(_BYTEWISE)
-    raw = F.decode("content", _BYTEWISE)
-    text, continued = F.col("text"), F.concat(F.lit('"'), "text")
-    header_end = F.length("content") - F.length(text) + first_record_length(text)
-    return materialize(
-        pieces.where((start == 0) | (F.length("content") > 0))
-        .withColumn("text", F.when(start == 0, F.regexp_replace(raw, rf"\A{mark}", "")).otherwise(raw))
-        .select(
-            *deliveries.columns,
-            "start",
-            ends_inside_quotes(text).alias("opens"),
-            ends_inside_quotes(continued).alias("stays_open"),
-            (first_record_length(continued) - 1).alias("overhang"),
-            F.when(start == 0, F.substr("content", F.lit(1), header_end)).alias("opening"),
-        )
+    pieces = pieces.withColumn("end", F.least(start + piece_bytes, size))
+    scans = fetch(pieces, read=partial(scan_piece, dialect), returns=SCAN_SCHEMA)
+    return materialize(scans.groupBy("file_name").applyInArrow(chain, result))
+
+
+def _judge_headers(layouts: DataFrame, fetch: Fetch, piece_bytes: int, dialect: Dialect) -> DataFrame:
+    """Whether each header is ``ambiguous``, and what is ``missing`` from it. Without LF, a file is all header.
+
+    A range that outgrows its pieces is a single endless name. It stands for no column, and is not fetched.
+    """
+    ranges = _ranges(layouts, "names")
+    is_endless = F.col("end") - F.col("start") > max(2 * piece_bytes, _LONGEST_NAME)
+    fetched = fetch(ranges.withColumn("endless", is_endless).withColumn("end", F.expr("if(endless, start, end)")))
+    text = F.when(~F.col("endless"), F.regexp_replace(dialect.decode(F.col("content")), r"\r?\n\z", ""))
+    names = fetched.withColumn("name", F.explode_outer(resolve_headers(split_fields(text, dialect.separator))))
+    counted = names.groupBy("file_name", "name").agg(F.count("name").alias("times"), _worst("failure").alias("failure"))
+    found = F.collect_set(F.when(F.col("name").isin(ORDER_FEED.required), F.col("name")))
+    return counted.groupBy("file_name").agg(
+        (F.max("times") > 1).alias("ambiguous"),
+        F.array_except(F.lit(ORDER_FEED.required), found).alias("missing"),
+        _worst("failure").alias("failure"),
     )
 
 
-def _cut_at_records(pieces: DataFrame) -> DataFrame:
-    """Byte ranges that cover each file and begin where a record does."""
-    in_file = Window.partitionBy("file_name").orderBy("start")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    opens, stays_open, flipped = F.col("opens"), F.col("stays_open"), F.col("flipped")
-    # A piece either fixes the state, keeps it or flips it. So the state is the last one fixed, flipped since.
-    fixed = F.last(F.when(opens == stays_open, opens != flipped), ignorenulls=True).over(earlier)
-    starts_inside = F.coalesce(fixed, F.lit(False)) != flipped
-    return (
-        pieces.withColumn("flipped", F.count_if(opens & ~stays_open).over(earlier).bitwiseAND(1) == 1)
-        .withColumn("cut", F.col("start") + F.when(starts_inside, F.col("overhang")).otherwise(0))
-        .withColumn("opening", F.first("opening").over(in_file))
-        .where((F.col("start") == 0) | (F.isnotnull("cut") & F.isnotnull("opening")))
-        .withColumn("end", F.coalesce(F.lead("cut").over(in_file), "size_bytes"))
-        .where(F.col("cut") < F.col("end"))
-        .select("file_name", "delivered_at", "size_bytes", F.col("cut").alias("start"), "end", "opening")
-    )
+def _ranges(layouts: DataFrame, kind: str) -> DataFrame:
+    ranges = layouts.select("file_name", "delivered_at", "size_bytes", "header_end", F.explode(kind).alias("range"))
+    return ranges.withColumns({"start": F.col("range")[0], "end": F.col("range")[1]}).drop("range")
 
 
-def _reassemble(parts: OrderFiles) -> OrderFiles:
-    """One verdict per file, unreadable if any part is, and row numbers that run on through the parts."""
-    whole = Window.partitionBy("file_name")
-    earlier = whole.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    problem = F.min_by("problem", F.array_position(F.lit(list(PROBLEMS)), F.col("problem"))).over(whole)
-    is_readable = problem.isNull()
-    judged = parts.verdicts.withColumns(
-        {
-            "size_bytes": F.sum(F.col("end") - F.col("start")).over(whole),
-            "verdict": F.when(is_readable, F.col("verdict")).otherwise(UNREADABLE),
-            "data_rows": F.when(is_readable, F.sum("data_rows").over(whole)),
-            "missing_names": F.when(is_readable, F.col("missing_names")),
-            "problem": problem,
-            "rows_before": F.zeroifnull(F.sum("data_rows").over(earlier)),
-        }
-    ).where(F.col("size_bytes") == F.col("file_bytes"))
-
-    accepted = judged.where(F.col("verdict") == FILE_READ).withColumnRenamed("file_name", "source_file")
-    rows = parts.rows.join(accepted.select("source_file", "start", "rows_before"), ["source_file", "start"])
-    helpers = ("start", "end", "file_bytes", "rows_before")
-    return OrderFiles(
-        judged.where(F.col("start") == 0).drop(*helpers),
-        rows.withColumn("source_row", F.col("rows_before") + F.col("source_row")).drop(*helpers),
-    )
+def _under_header(file: BinaryIO, row: dict) -> bytes:
+    return read_range(file, {"start": 0, "end": row["header_end"]}) + read_range(file, row)
+
+
+def _worst(failure: str) -> Column:
+    return F.when(F.bool_or(F.col(failure) == CHANGED), CHANGED).otherwise(F.max(failure))

@@ -17,6 +17,8 @@ from tallyhouse.storage.scratch import materialize
 
 type Marks = Mapping[str, int | None]
 
+_LEFT_RAW = ("string", "decimal", "float", "double")
+
 
 @dataclass(frozen=True)
 class SourceTable:
@@ -91,13 +93,17 @@ class ParquetSource:
 
 
 def read_master(source: MasterSource, name: str, above: int | None = None) -> DataFrame:
-    """The rows of a master table with an id over ``above``, raw but under the warehouse's names."""
+    """The rows of a master table with an id over ``above``, raw but under the warehouse's names.
+
+    Apart from the id, text and fractions stay as the source has them, so that validation reads and rounds them.
+    """
     table = SOURCE_TABLES[name]
     rows = source.read(table, above)
-    missing = sorted(set(table.columns) - {column.lower() for column in rows.columns})
-    if missing:
+    types = {column.lower(): kind for column, kind in rows.dtypes}
+    if missing := sorted(table.columns.keys() - types.keys()):
         raise MissingColumns(f"no column for {','.join(missing)}")
-    rows = rows.select(*(F.col(column).try_cast(kind).alias(column) for column, kind in table.columns.items()))
+    raw = {c: types[c] for c in table.columns if c != table.key and types[c].startswith(_LEFT_RAW)}
+    rows = rows.select(*(F.col(column).try_cast(kind).alias(column) for column, kind in (table.columns | raw).items()))
     if above is not None:
         rows = rows.where(F.col(table.key) > above)
     return rows.withColumnsRenamed(dict(table.renames))

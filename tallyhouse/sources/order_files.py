@@ -1,7 +1,8 @@
 """Reading delivered order files, each by its own header.
 
-Input is a DataFrame of ``file_name``, ``delivered_at`` and ``content``. Because a header is data here,
-one plan without a shuffle serves any number of layouts, and a bad file can only affect its own row.
+Input is a DataFrame of ``file_name``, ``delivered_at`` and ``content``; files fetched from a folder also bring
+their listed ``size_bytes`` and any ``failure``. Because a header is data here, one plan without a shuffle serves
+any number of layouts, and a bad file can only affect its own row.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.csv_text import decode_utf8, split_fields, split_records
+from tallyhouse.functions.csv_text import STANDARD, Dialect, split_fields, split_records
 from tallyhouse.sources.headers import resolve_headers
 from tallyhouse.specs import ORDER_FEED
 from tallyhouse.storage.audit_log import as_events
@@ -24,7 +25,11 @@ AMBIGUOUS_COLUMNS = "ambiguous_columns"
 MISSING_COLUMNS = "missing_columns"
 
 # What can make a file unreadable, in the order checked.
-PROBLEMS = ("not UTF-8 text", "a quote is never closed", "no header", "a record has more fields than the header")
+NOT_TEXT = "not UTF-8 text"
+OPEN_QUOTE = "a quote is never closed"
+NO_HEADER = "no header"
+LONG_RECORD = "a record has more fields than the header"
+PROBLEMS = (NOT_TEXT, OPEN_QUOTE, NO_HEADER, LONG_RECORD)
 
 VERDICT_SCHEMA = (
     "file_name string, delivered_at timestamp_ntz, size_bytes bigint, "
@@ -35,7 +40,7 @@ ROW_SCHEMA = (
     + "".join(f"{name} string, " for name in ORDER_FEED.columns)
     + "extras array<struct<name: string, value: string>>"
 )
-_VERDICT_COLUMNS = [column.split()[0] for column in VERDICT_SCHEMA.split(", ")]
+VERDICT_COLUMNS = [column.split()[0] for column in VERDICT_SCHEMA.split(", ")]
 
 
 @dataclass(frozen=True)
@@ -50,48 +55,65 @@ def is_order_file(file_name: Column) -> Column:
     return file_name.rlike(r"(?i)\.csv\z")
 
 
-def parse_files(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def parse_files(files: DataFrame, keep: Sequence[str] = (), dialect: Dialect = STANDARD) -> DataFrame:
     """Judge each file: the columns of ``VERDICT_SCHEMA``, ``raw_header``, ``header`` and ``records``.
 
-    The verdict is the first that applies of: ignored (not named ``.csv``), file_unreadable (it has one of the
-    ``PROBLEMS``), ambiguous_columns (two headers resolve to one name), missing_columns, and file_read. Input
-    columns named in ``keep`` are passed on.
+    Input columns named in ``keep`` are passed on.
     """
-    header, records = F.col("header"), F.col("records")
+    if "failure" not in files.columns:
+        files = files.withColumns({"size_bytes": F.length("content").cast("bigint"), "failure": F.lit(None)})
+    header, records, separator = F.col("header"), F.col("records"), dialect.separator
     split = (
-        files.withColumns({"size_bytes": F.length("content").cast("bigint"), "text": decode_utf8(F.col("content"))})
-        .withColumn("lines", F.when(is_order_file(F.col("file_name")), split_records(F.col("text"))))
-        .withColumn("raw_header", split_fields(F.get("lines", 0)))
+        files.withColumn("text", dialect.decode(F.col("content")))
+        .withColumn("lines", F.when(is_order_file(F.col("file_name")), split_records(F.col("text"), separator)))
+        .withColumn("raw_header", split_fields(F.get("lines", 0), separator))
         .withColumn("records", F.slice("lines", 2, F.greatest(F.size("lines"), F.lit(0))))
         .withColumn("header", resolve_headers(F.col("raw_header")))
-        .withColumn("missing", F.array_sort(F.array_except(F.lit(ORDER_FEED.required), header)))
     )
-    has_long_record = F.exists(records, lambda record: F.size(split_fields(record)) > F.size(header))
-    symptoms = (F.isnull("text"), F.isnull("lines"), header.isNull(), has_long_record)
-    problem = F.when(is_order_file(F.col("file_name")), F.coalesce(*map(F.when, symptoms, PROBLEMS)))
+
+    def is_long(record: Column) -> Column:
+        # Counting separators is cheap, and rules out nearly every record.
+        separators = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(separator)))
+        return (separators >= F.size(header)) & (F.size(split_fields(record, separator)) > F.size(header))
+
+    symptoms = (F.isnull("text"), F.isnull("lines"), header.isNull(), F.exists(records, is_long))
+    findings = {
+        "problem": F.when(is_order_file(F.col("file_name")), F.coalesce("failure", *map(F.when, symptoms, PROBLEMS))),
+        "ambiguous": F.size(F.array_distinct(header)) < F.size(header),
+        "missing": F.array_except(F.lit(ORDER_FEED.required), header),
+        "data_rows": F.size(records),
+    }
+    return with_verdict(split.withColumns(findings)).select(*VERDICT_COLUMNS, *keep, "raw_header", "header", "records")
+
+
+def with_verdict(findings: DataFrame) -> DataFrame:
+    """Complete ``VERDICT_SCHEMA`` from each file's ``problem``, ``data_rows``, and ``ambiguous`` or ``missing`` names.
+
+    The verdict is the first that applies of: ignored (not named ``.csv``), file_unreadable (it has a problem),
+    ambiguous_columns (two headers resolve to one name), missing_columns, and file_read.
+    """
     verdict = (
         F.when(~is_order_file(F.col("file_name")), IGNORED)
         .when(F.isnotnull("problem"), UNREADABLE)
-        .when(F.size(F.array_distinct(header)) < F.size(header), AMBIGUOUS_COLUMNS)
+        .when(F.col("ambiguous"), AMBIGUOUS_COLUMNS)
         .when(F.size("missing") > 0, MISSING_COLUMNS)
         .otherwise(FILE_READ)
     )
+    missing_names = F.array_join(F.array_sort("missing"), ",")
     # Coming out of a generator, the verdict cannot be copied into a later filter with all its parsing.
     return (
-        split.withColumn("problem", problem)
-        .withColumn("verdict", F.explode(F.array(verdict)))
-        .withColumn("data_rows", F.when(F.col("verdict") == FILE_READ, F.size(records).cast("bigint")))
-        .withColumn("missing_names", F.when(F.col("verdict") == MISSING_COLUMNS, F.array_join("missing", ",")))
-        .select(*_VERDICT_COLUMNS, *keep, "raw_header", "header", "records")
+        findings.withColumn("verdict", F.explode(F.array(verdict)))
+        .withColumn("data_rows", F.when(F.col("verdict") == FILE_READ, F.col("data_rows").cast("bigint")))
+        .withColumn("missing_names", F.when(F.col("verdict") == MISSING_COLUMNS, missing_names))
     )
 
 
 def judge_files(files: DataFrame) -> DataFrame:
     """The verdict on each file, with the columns of ``VERDICT_SCHEMA``."""
-    return parse_files(files).select(*_VERDICT_COLUMNS)
+    return parse_files(files).select(*VERDICT_COLUMNS)
 
 
-def read_order_files(files: DataFrame, keep: Sequence[str] = ()) -> OrderFiles:
+def read_order_files(files: DataFrame, keep: Sequence[str] = (), dialect: Dialect = STANDARD) -> OrderFiles:
     """Judge and read the files in a single pass over their bytes.
 
     Rows have the columns of ``ROW_SCHEMA``. Values stay text, and empty or absent fields are null.
@@ -99,12 +121,12 @@ def read_order_files(files: DataFrame, keep: Sequence[str] = ()) -> OrderFiles:
     """
     # Row 0 stands for the file itself, so that files without rows keep their verdict.
     accepted = F.when(F.col("verdict") == FILE_READ, F.col("records")).otherwise(F.array())
-    about_file = [*_VERDICT_COLUMNS, *keep]
-    records = parse_files(files, keep).select(
+    about_file = [*VERDICT_COLUMNS, *keep]
+    records = parse_files(files, keep, dialect).select(
         *about_file, "header", F.posexplode(F.array_prepend(accepted, "")).alias("source_row", "record")
     )
     stored = materialize(
-        records.withColumn("fields", split_fields(F.col("record"))).select(
+        records.withColumn("fields", split_fields(F.col("record"), dialect.separator)).select(
             *about_file,
             F.col("source_row").cast("bigint"),
             *(_field_under(name).alias(name) for name in ORDER_FEED.columns),

@@ -1,26 +1,28 @@
 """Watching the inbox and staging the rows of each arriving order file."""
 
 from collections.abc import Iterator
+from hashlib import sha256
 
-from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
+import pyarrow as pa
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.folder import LISTING_SCHEMA, list_files
+from tallyhouse.sources.folder import LISTING_SCHEMA, listing_batches
 from tallyhouse.sources.staging import InboxStaging
 from tallyhouse.streaming.sink import for_each_batch
 
 
 def inbox_stager(inbox: str, staging: InboxStaging) -> DataStreamWriter:
-    """Stage files as they arrive. The ledger makes that exactly once, however often a file is announced."""
+    """Stage files as they arrive. The ledger makes that exactly once, however often a file is listed."""
     spark = staging.store.spark
     spark.dataSource.register(InboxWatcher)
-    arrivals = spark.readStream.format(InboxWatcher.name()).load(inbox)
-    return for_each_batch(arrivals, staging.store, lambda listing, _: staging.consume(inbox, listing))
+    listings = spark.readStream.format(InboxWatcher.name()).load(inbox)
+    return for_each_batch(listings, staging.store, lambda listing, _: staging.consume(inbox, listing))
 
 
 class InboxWatcher(DataSource):
-    """A stream of the files that appear in a folder, each announced at least once.
+    """A stream that brings a folder's listing, made by an executor, whenever the folder has changed.
 
     Spark's file stream would miss empty files and deliveries that reuse a name.
     """
@@ -32,22 +34,27 @@ class InboxWatcher(DataSource):
     def schema(self) -> str:
         return LISTING_SCHEMA
 
-    def simpleStreamReader(self, schema: StructType) -> SimpleDataSourceStreamReader:
-        return _ArrivalReader(self.options["path"])
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return _ListingReader(self.options["path"])
 
 
-class _ArrivalReader(SimpleDataSourceStreamReader):
+class _ListingReader(DataSourceStreamReader):
+    """The offset is a digest of the listing, so that no names need to be remembered."""
+
     def __init__(self, folder: str):
         self._folder = folder
-        self._announced: set[tuple] = set()
 
     def initialOffset(self) -> dict:
-        return {"listing": 0}
+        return {"digest": sha256().hexdigest()}
+
+    def latestOffset(self) -> dict:
+        digest = sha256()
+        for batch in listing_batches(self._folder):
+            digest.update(batch.serialize())
+        return {"digest": digest.hexdigest()}
 
-    def read(self, start: dict) -> tuple[Iterator[tuple], dict]:
-        present = set(list_files(self._folder))
-        arrived, self._announced = present - self._announced, present
-        return iter(sorted(arrived)), {"listing": start["listing"] + bool(arrived)}
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return [InputPartition(self._folder)]
 
-    def readBetweenOffsets(self, start: dict, end: dict) -> Iterator[tuple]:
-        return iter(list_files(self._folder))
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        return listing_batches(partition.value)

@@ -1,14 +1,19 @@
 """Reading the inbox and the source system. File contents and credentials are made up for the tests."""
 
+import errno
+import os
 import random
 import sqlite3
 from contextlib import closing
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.quality.validation import judge_master
+from tallyhouse.sources import folder
 from tallyhouse.sources.databases import open_source
-from tallyhouse.sources.folder import LISTING_SCHEMA, list_files, restore_inbox
+from tallyhouse.sources.folder import LISTING_SCHEMA, list_folder, restore_inbox
 from tallyhouse.sources.inbox import read_inbox
 from tallyhouse.sources.master import extract_master
 from tallyhouse.sources.order_files import judge_files
@@ -17,7 +22,7 @@ from tallyhouse.specs import MASTER_TABLES
 from tallyhouse.storage.database import Database, embedded_database
 from tallyhouse.storage.table_store import Change
 from tallyhouse.workspace import INBOX_SCHEMA, Workspace
-from tests.support import arrow_table, frame, rows_of
+from tests.support import arrow_table, frame, rows_of, tables_of
 
 HEADER = b"num_cmd,date,id_revendeur,id_pdt,quantite,prix_unitaire"
 NO_MARKS = dict.fromkeys(MASTER_TABLES)
@@ -74,11 +79,77 @@ def test_reading_in_pieces_equals_reading_whole(spark, odd_dir, tmp_path, piece_
         ending = rng.choice(["", "", "\n", "\n\n", '\n"open', "\n" + "," * 7])
         body = "\n".join(["", *records, ending]).encode()
         (tmp_path / f"{number}.csv").write_bytes(b'\xef\xbb\xbf"x,y",' + HEADER + body)
+    scraps = [b'"', b",", b"\n", b"\r", b" ", b"a", "é".encode(), b"qty", HEADER, HEADER + b"\n"]
+    for number in range(150):
+        (tmp_path / f"scraps {number}.csv").write_bytes(b"".join(rng.choices(scraps, k=rng.randint(3, 14))))
+    (tmp_path / "cut character.csv").write_bytes(HEADER + "\n€€€€€€€€€€€€€€".encode()[:-1])
     whole, pieces = read_inbox(spark, inbox), read_inbox(spark, inbox, piece_bytes=piece_bytes)
     assert rows_of(pieces.verdicts) == rows_of(whole.verdicts)
     assert rows_of(pieces.rows) == rows_of(whole.rows)
 
 
+def test_a_large_bad_file_is_judged_without_being_read_whole(spark, tmp_path, monkeypatch):
+    line = b"A,2025-01-01,1,2,3,4"
+    contents = {
+        "cr.csv": b"\r".join([HEADER, *[line] * 3000]),
+        "good.csv": b"\n".join([HEADER, *[line] * 3000]),
+        "one name.csv": b"x" * 60_000,
+        "one record.csv": HEADER + b"\n" + line * 3000,
+        "quote.csv": b"\n".join([HEADER, b'"' + line, *[line] * 3000]),
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    try_reading = folder._try_reading
+
+    def read_little(system, root, row, read):
+        assert row["end"] - row["start"] <= 10_000
+        return try_reading(system, root, row, read)
+
+    monkeypatch.setattr(folder, "_try_reading", read_little)
+    files = read_inbox(spark, str(tmp_path), piece_bytes=5000)
+    assert rows_of(files.verdicts.select("file_name", "verdict", "data_rows", "problem")) == [
+        ("cr.csv", "ambiguous_columns", None, None),
+        ("good.csv", "file_read", 3000, None),
+        ("one name.csv", "missing_columns", None, None),
+        ("one record.csv", "file_unreadable", None, "a record has more fields than the header"),
+        ("quote.csv", "file_unreadable", None, "a quote is never closed"),
+    ]
+    assert rows_of(files.rows.select("source_row")) == [(row,) for row in range(1, 3001)]
+
+
+def test_no_file_stops_a_run_or_is_consumed_twice(spark, tmp_path, monkeypatch):
+    inbox, staging = tmp_path / "inbox", InboxStaging(spark, str(tmp_path / "staging"))
+    inbox.mkdir()
+    for name in (b"caf\xe9.csv", b"caf\xe9.txt", b"good.csv", b"locked.csv", b"worn.csv"):
+        (inbox / os.fsdecode(name)).write_bytes(HEADER + b"\nA")
+    (inbox / "loop.csv").symlink_to(inbox / "loop.csv")
+    open_file = folder._open_file
+
+    def open_badly(system, root, name):
+        if name == "locked.csv":
+            raise PermissionError(errno.EACCES, "Permission denied")
+        return open(f"{root}/{name}", "ab") if name == "worn.csv" else open_file(system, root, name)
+
+    monkeypatch.setattr(folder, "_open_file", open_badly)
+    staging.consume(str(inbox))
+    staging.consume(str(inbox))
+    assert rows_of(staging.store.read("deliveries").select("file_name", "run_no", "verdict", "problem")) == [
+        ("caf\\xe9.csv", 1, "file_read", None),
+        ("good.csv", 1, "file_read", None),
+        ("locked.csv", 1, "file_unreadable", "cannot be read: Permission denied"),
+        ("worn.csv", 1, "file_unreadable", "cannot be read: read"),
+    ]
+    assert staging.store.read("staged_rows").count() == 2
+
+
+def test_the_listing_is_made_by_a_task_and_stays_out_of_the_plan(spark, tmp_path, capsys):
+    listing = list_folder(spark, str(tmp_path))
+    (tmp_path / "late.csv").touch()
+    listing.explain("extended")
+    assert "LocalRelation" not in capsys.readouterr().out
+    assert rows_of(listing.drop("delivered_at")) == [("late.csv", 0)]
+
+
 def test_a_missing_inbox_is_empty(spark, tmp_path):
     files = read_inbox(spark, str(tmp_path / "nowhere"))
     assert files.rows.isEmpty() and files.verdicts.isEmpty()
@@ -86,7 +157,7 @@ def test_a_missing_inbox_is_empty(spark, tmp_path):
 
 def test_a_file_that_changes_after_the_listing_is_left_for_later(spark, tmp_path):
     (tmp_path / "growing.csv").write_bytes(HEADER)
-    listing = frame(spark, [*list_files(str(tmp_path)), ("gone.csv", None, 1)], LISTING_SCHEMA)
+    listing = frame(spark, [*rows_of(list_folder(spark, str(tmp_path))), ("gone.csv", None, 1)], LISTING_SCHEMA)
     (tmp_path / "growing.csv").write_bytes(HEADER + b"\nA")
     assert read_inbox(spark, str(tmp_path), listing=listing).verdicts.isEmpty()
 
@@ -143,12 +214,22 @@ def test_sqlite_source(spark, tmp_path, log):
         connection.executemany("INSERT INTO produit VALUES (?, 'Câble', ?)", costs)
     marks = {"products": 9, "regions": None, "production": None}
     tables = extract_master(open_source(spark, path), marks, log)
-    assert rows_of(tables["products"]) == [*((n, "Câble", n / 3) for n in range(10, 50)), (99, "Câble", None)]
+    assert rows_of(tables["products"]) == [*((n, "Câble", str(n / 3)) for n in range(10, 50)), (99, "Câble", "?")]
     assert tables["products"].columns == ["product_id", "product_name", "unit_cost"]
     assert tables["regions"].isEmpty()
     assert ("table_unreadable", "production") in events(log)
 
 
+def test_a_fractional_source_quantity_reaches_validation(spark, tmp_path, log):
+    path = str(tmp_path / "master.db")
+    with closing(sqlite3.connect(path)) as connection, connection:
+        connection.execute("CREATE TABLE production (production_id INTEGER, product_id, quantity, date_production)")
+        connection.execute("INSERT INTO production VALUES (1, 7.0, 2.5, '2025-01-02'), (2, 7, 'few', '2025-01-02')")
+    lots = extract_master(open_source(spark, path), {"production": None}, log)
+    judged = judge_master(lots, tables_of(spark, products=[(1, 7, "p", "1")]), date(2025, 2, 1))["production"]
+    assert rows_of(judged.select("quantity", "outcome")) == [(None, "missing_value"), (2.5, "kept")]
+
+
 def test_jdbc_source(spark, tmp_path, log):
     database = embedded_database(spark, str(tmp_path))
     database.execute("CREATE TABLE revendeur (revendeur_id INT, revendeur_name VARCHAR(9), region_id INT)")
