@@ -9,8 +9,7 @@ from tallyhouse.models.header_guessing import suggest_columns
 from tallyhouse.models.recommendations import recommend_products
 from tallyhouse.models.resellers import predict_churn, segment_resellers
 from tallyhouse.models.unusual_orders import score_orders
-from tallyhouse.quality.validation import judge_feed, kept_rows
-from tallyhouse.warehouse.tables import Tables
+from tallyhouse.quality.validation import kept_rows
 from tallyhouse.workspace import RUN_DATE, Workspace
 
 
@@ -32,10 +31,10 @@ def reseller_segments(spark: SparkSession, data_dir: str, segments: int = 4) ->
 
 
 def reseller_churn(
-    spark: SparkSession, data_dir: str, day: date | str = date(2024, 9, 30), horizon_days: int = 91
+    spark: SparkSession, data_dir: str, day: date | str = date(2024, 9, 30), horizon_days: int = 91, stretches: int = 3
 ) -> DataFrame:
-    """Predict which resellers will place no order in the quarter from ``day``."""
-    return predict_churn(Workspace(spark, data_dir).tables["orders"], day, horizon_days)
+    """Predict which resellers will place no order in the quarter from ``day``, learning from ``stretches`` before."""
+    return predict_churn(Workspace(spark, data_dir).tables["orders"], day, horizon_days, stretches)
 
 
 def product_recommendations(
@@ -51,10 +50,6 @@ def unknown_header_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_order_scores(spark: SparkSession, data_dir: str, run_date: date | str = RUN_DATE) -> DataFrame:
-    """Score the valid incoming orders by how unlike their reseller's history they are, before they are loaded.
-
-    Only what can be compared is scored: lines of stored products, from resellers that have ordered before.
-    """
+    """Score every valid incoming order by how unlike its reseller's history it is, before it is loaded."""
     space = Workspace(spark, data_dir, run_date=run_date)
-    with_history = Tables(spark, lambda name: space.tables["orders" if name == "resellers" else name])
-    return score_orders(kept_rows(judge_feed(space.raw_feed(), with_history, {}, space.run_date)), space.tables)
+    return score_orders(kept_rows(space.judged_feed()), space.tables).drop("main_reason")

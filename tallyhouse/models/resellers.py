@@ -13,9 +13,6 @@ from tallyhouse.reports.regions import line_totals
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.warehouse.tables import Tables
 
-# How many past stretches, each as long as the horizon, the churn model learns from.
-TRAINING_STRETCHES = 3
-
 
 def segment_resellers(tables: Tables, segments: int) -> DataFrame:
     """Cluster resellers by how often, how broadly and in what quantities they order.
@@ -37,14 +34,15 @@ def segment_resellers(tables: Tables, segments: int) -> DataFrame:
     return assign_clusters(points, "reseller_id", "features", segments, "segment")
 
 
-def predict_churn(orders: DataFrame, day: date | str, horizon_days: int) -> DataFrame:
+def predict_churn(orders: DataFrame, day: date | str, horizon_days: int, stretches: int = 3) -> DataFrame:
     """For each reseller that ordered before ``day``, the chance of no order in the ``horizon_days`` from it.
 
-    A logistic regression learns from earlier days, for which the outcome is known by ``day``. If the
-    history shows only one outcome or none, everyone gets the smoothed share of past churn.
+    A logistic regression learns from the last ``stretches`` horizons before ``day``, whose outcome is known, so from
+    at most that many labelled rows per reseller. If they show only one outcome or none, everyone gets the smoothed
+    share of past churn.
     """
     day = as_date(day)
-    snapshots = materialize(_snapshots(orders.where(F.col("order_date") < day), day, horizon_days))
+    snapshots = materialize(_snapshots(orders.where(F.col("order_date") < day), day, horizon_days, stretches))
     silence, tenure = F.datediff("day", "last_order_date"), F.datediff("last_order_date", "first_order_date")
     # A month is added to the tenure, so that one early order does not look like a daily habit.
     daily_rate = F.col("order_count") / (tenure + 30)
@@ -61,9 +59,9 @@ def predict_churn(orders: DataFrame, day: date | str, horizon_days: int) -> Data
     return present.select("reseller_id", "order_count", "last_order_date", probability.alias("churn_probability"))
 
 
-def _snapshots(orders: DataFrame, last_day: date, horizon_days: int) -> DataFrame:
+def _snapshots(orders: DataFrame, last_day: date, horizon_days: int, stretches: int) -> DataFrame:
     """Each reseller's record as it stood on ``last_day`` and on earlier days, and whether it then left."""
-    days = [F.lit(last_day - timedelta(horizon_days * back)) for back in range(TRAINING_STRETCHES + 1)]
+    days = [F.lit(last_day - timedelta(horizon_days * back)) for back in range(stretches + 1)]
     ahead = F.datediff("order_date", "day")
     earlier_date, count = F.when(ahead < 0, F.col("order_date")), F.col("count")
     return (

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import line_amount, to_cents, whole_units
+from tallyhouse.functions.numbers import whole_units
 from tallyhouse.operators.lookups import lookup
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.warehouse.tables import Tables
@@ -14,52 +14,56 @@ PRIOR_ORDERS = 5
 # Differences below about 5% are never remarkable, however regular a reseller is.
 MIN_SPREAD = 0.05
 
-_TRAITS = ("lines", "units_per_line", "amount", "price_gap")
+# An order that is too small or too cheap puts less at stake than one that is too large or too dear.
+SHORTFALL_WEIGHT = 0.25
+
+_TRAITS = ("lines", "units", "highest_markup", "lowest_markup")
+_CENT = 0.01
 
 
 def score_orders(lines: DataFrame, tables: Tables) -> DataFrame:
     """One row per order number and reseller in the typed ``lines``, with its ``score`` and ``main_reason``.
 
-    An order has four traits, all on a log scale: its number of lines, units per line, amount, and the widest
-    gap between a line's price and the product's cost. The score is the largest distance of a trait from the
-    reseller's mean, in standard deviations; an order beyond 4 or so deserves a look.
+    An order has four traits, all on a log scale: its number of lines and of units, and the highest and lowest
+    ratio of a line's price to the product's cost. The score is the largest distance of a trait from the reseller's
+    mean, in standard deviations; an order beyond 3 or so deserves a look. A new reseller is held to the habits of all
+    resellers, and a product whose cost is not known yet has no markup.
     """
     costs = tables["products"].select("product_key", "product_id", "unit_cost")
-    past_orders = _describe(tables["order_lines"].join(costs, "product_key"), "order_key")
+    past_orders = _describe(tables["order_lines"].join(costs, "product_key", "left"), "order_key")
     history = materialize(past_orders.join(tables["orders"], "order_key").select("reseller_id", "traits"))
-    habits = history.groupBy("reseller_id").agg(F.count("*").alias("past_orders"), *map(_moments, _TRAITS))
+    habits = history.groupBy("reseller_id").agg(F.count("*").alias("history_orders"), *map(_moments, _TRAITS))
     overall = history.agg(*map(_moments, _TRAITS)).first()
 
     def distance(trait: str) -> Column:
         own, prior = F.col(f"usual_{trait}"), overall[f"usual_{trait}"]
-        weight = F.col("past_orders") / (F.col("past_orders") + PRIOR_ORDERS)
+        weight = F.col("history_orders") / (F.col("history_orders") + PRIOR_ORDERS)
         mean, variance = (
             weight * F.zeroifnull(own[moment]) + (1 - weight) * (prior[moment] or 0) for moment in ("mean", "variance")
         )
-        deviations = F.abs(F.col("traits")[trait] - mean) / F.greatest(F.sqrt(variance), F.lit(MIN_SPREAD))
-        return F.struct(F.round(deviations, 4).alias("score"), F.lit(trait).alias("main_reason"))
+        deviations = (F.col("traits")[trait] - mean) / F.greatest(F.sqrt(variance), F.lit(MIN_SPREAD))
+        weighted = F.greatest(deviations, -SHORTFALL_WEIGHT * deviations)
+        precedence = F.lit(-_TRAITS.index(trait)).alias("precedence")
+        return F.struct(F.round(weighted, 4).alias("score"), precedence, F.lit(trait).alias("main_reason"))
 
     incoming = lines.withColumn("quantity", whole_units(F.col("quantity"))).join(costs, "product_id", "left")
     return (
         lookup(_describe(incoming, "order_no", "reseller_id"), habits, ["reseller_id"], "left")
-        .fillna(0, ["past_orders"])
+        .fillna(0, ["history_orders"])
         .withColumn("worst", F.greatest(*map(distance, _TRAITS)))
-        .select("order_no", "reseller_id", "line_count", "amount", "past_orders", "worst.*")
+        .select("order_no", "reseller_id", "line_count", "ordered", "history_orders", "worst.*")
+        .drop("precedence")
     )
 
 
 def _describe(lines: DataFrame, *keys: str) -> DataFrame:
-    """Each order's ``line_count``, ``amount`` and ``traits``."""
-
-    def scaled(value: Column | str) -> Column:
-        return F.log1p(F.greatest(value, F.lit(0)))
-
-    gap = F.when(F.isnotnull("unit_cost"), F.abs(scaled("unit_price") - scaled("unit_cost")))
-    count, amount = F.count("*"), F.sum(line_amount())
-    traits = (scaled(count), scaled(F.avg("quantity")), scaled(amount), F.max(gap))
+    """Each order's ``line_count``, the units ``ordered`` and its ``traits``."""
+    markup = F.when(F.col("unit_cost") > 0, F.log(F.greatest("unit_price", F.lit(_CENT)) / F.col("unit_cost")))
+    count, units = F.count("*"), F.sum("quantity")
+    traits = (F.log1p(count), F.log1p(F.greatest(units, F.lit(0))), F.max(markup), F.min(markup))
     return lines.groupBy(*keys).agg(
         count.alias("line_count"),
-        to_cents(amount).alias("amount"),
+        units.alias("ordered"),
         F.struct(*(value.alias(name) for name, value in zip(_TRAITS, traits, strict=True))).alias("traits"),
     )
 

@@ -12,6 +12,7 @@ from tallyhouse.models.header_guessing import suggest_columns
 from tallyhouse.models.recommendations import recommend_products
 from tallyhouse.models.resellers import predict_churn, segment_resellers
 from tallyhouse.models.unusual_orders import score_orders
+from tallyhouse.plain_sql import statement
 from tallyhouse.warehouse.tables import Tables
 from tallyhouse.workspace import INBOX_SCHEMA, Workspace
 from tests.support import as_tuples, ask_duckdb, assert_same_rows, frame, rows_of, tables_of
@@ -133,8 +134,28 @@ def test_planted_oddities_get_the_highest_scores(spark):
     schema = "order_no string, reseller_id bigint, quantity decimal(18,4), unit_price decimal(18,4)"
     scored = score_orders(frame(spark, incoming, schema).withColumn("product_id", F.lit(10)), tables)
     assert scored.count() == 5
-    flagged = scored.where("score > 4").select("order_no", "main_reason")
-    assert rows_of(flagged) == [("bulk", "units_per_line"), ("typo", "price_gap")]
+    flagged = scored.where("score > 3").select("order_no", "main_reason")
+    assert rows_of(flagged) == [("bulk", "units"), ("typo", "highest_markup")]
+
+
+def test_every_valid_order_is_scored_on_all_its_lines_and_excesses_rank_first(spark, medium_dir):
+    expected = f"""
+        WITH past AS (
+            SELECT reseller_id, count(DISTINCT order_key) AS headers, sum(quantity) / headers AS usual
+            FROM wh_order_lines JOIN wh_orders USING (order_key) GROUP BY reseller_id
+        )
+        SELECT order_no, reseller_id, count(*) AS line_count, sum(units)::BIGINT AS ordered,
+               coalesce(any_value(headers), 0) AS history_orders, ordered > 5 * any_value(usual) AS oversized,
+               coalesce(bool_or(unit_cost > 0 AND unit_price > 20 * unit_cost), false) AS mispriced
+        FROM ({statement("kept_lines")}) LEFT JOIN past USING (reseller_id) LEFT JOIN wh_products USING (product_id)
+        GROUP BY order_no, reseller_id
+    """
+    expected, scored = ask_duckdb(medium_dir, expected), jobs.unusual_order_scores(spark, medium_dir).toArrow()
+    assert_same_rows(scored.drop_columns("score"), expected.drop_columns(["oversized", "mispriced"]))
+    orders = scored.to_pandas().merge(expected.to_pandas()).query("history_orders >= 20").astype({"oversized": bool})
+    ordinary = orders.query("not oversized and not mispriced").score.to_numpy()
+    for kind in ("oversized", "mispriced"):
+        assert (orders.query(kind).score.to_numpy()[:, None] > ordinary).mean() >= 0.97
 
 
 @pytest.mark.parametrize("job", [jobs.unusual_order_scores, jobs.unknown_header_suggestions])
