@@ -8,17 +8,14 @@ from tallyhouse.operators.ordered import number_rows
 from tallyhouse.operators.sets import stack
 from tallyhouse.storage.scratch import materialize
 
-# Each held basket costs a probe per pair found. Large baskets beyond these are counted in tiles instead.
-_MOST_HELD = 4
-
 
 def frequent_pairs(items: DataFrame, min_count: int, block_size: int = 256) -> DataFrame:
     """The pairs ``item_a`` < ``item_b`` that share at least ``min_count`` ``baskets``.
 
     Items that are too rare to be in such a pair are set aside first. Then each item is held out of its
-    largest baskets of more than ``block_size`` items, but of fewer than ``min_count``. A frequent pair is still
-    found, in the smallest basket it shares, and the held baskets are merely probed for the pairs found. A few
-    giant baskets therefore yield no pairs of their own.
+    ``min_count - 1`` largest baskets of more than ``block_size`` items. A frequent pair is still found, in the
+    smallest basket it shares, and the held baskets are merely probed for those found pairs that they could lift to
+    the threshold. Giant baskets therefore yield no pairs unless there are enough of them to make one frequent.
     """
     common = items.groupBy("item").count().where(F.col("count") >= min_count)
     items = lookup(items, common, ["item"], "left_semi")
@@ -29,9 +26,13 @@ def frequent_pairs(items: DataFrame, min_count: int, block_size: int = 256) -> D
 
     by_size = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
     ranked = large.withColumn("rank", F.row_number().over(by_size))
-    held = materialize(ranked.where(F.col("rank") <= min(min_count - 1, _MOST_HELD)))
+    held = materialize(ranked.where(F.col("rank") < min_count))
     blocks = materialize(_blocks(sized.join(held, ["basket", "item"], "left_anti"), block_size))
-    found = materialize(_count_pairs(_pairs_within(blocks).union(_pairs_across(blocks))))
+    found = _count_pairs(_pairs_within(blocks).union(_pairs_across(blocks)))
+    for side in "ab":
+        found = lookup(found, large.groupBy("item").count().toDF(f"item_{side}", side), [f"item_{side}"], "left")
+    within_reach = F.col("baskets") + F.least(F.zeroifnull("a"), F.zeroifnull("b")) >= min_count
+    found = materialize(found.where(within_reach).drop("a", "b"))
     counts = stack([found, _shared_held_baskets(found, held, large)]).groupBy("item_a", "item_b")
     return counts.agg(F.sum("baskets").alias("baskets")).where(F.col("baskets") >= min_count)
 

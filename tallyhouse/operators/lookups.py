@@ -1,6 +1,8 @@
 """Joining per-key facts to rows without sending a hot key to a single task."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,16 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     return left.join(right, ["_hash", *keys], how).drop("_hash")
 
 
+def near_keys(rows: DataFrame, others: DataFrame, key: str, ranges: int = 32) -> DataFrame:
+    """Filter stored rows to a few ranges of ``key`` that cover all its values in ``others``, ahead of a join on it.
+
+    The ranges reach the scan, so where files are sorted by the key, most of a long history is never read.
+    """
+    sliced = others.select(key).dropna().distinct().repartitionByRange(ranges, key)
+    bounds = sliced.withColumn("_slice", F.spark_partition_id()).groupBy("_slice").agg(F.min(key), F.max(key)).collect()
+    return rows.where(reduce(or_, (F.col(key).between(low, high) for _, low, high in bounds), F.lit(False)))
+
+
 def keep_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys are on any row of ``others``. A key may be hot on both sides."""
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")

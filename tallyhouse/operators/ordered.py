@@ -39,6 +39,19 @@ def number_rows(rows: DataFrame, order: Ordering, name: str, start: int = 1) ->
     return shifted.drop(SLICE, "_shift")
 
 
+def renumber(rows: DataFrame, order: Sequence[str], name: str, start: int = 1, block_size: int = 4096) -> DataFrame:
+    """``number_rows`` for stored rows whose last ``order`` column is an integer, such as a row number in a file.
+
+    Only the sizes of blocks of that number are sorted and stored, so the rows themselves need no extra copy.
+    """
+    block = [*order[:-1], "_block"]
+    rows = rows.withColumn("_block", F.floor(F.col(order[-1]) / block_size))
+    ends = running_totals(materialize(rows.groupBy(*block).count()), [], block, {"_end": "count"})
+    starts = ends.select(*block, (F.col("_end") - F.col("count") + start - 1).alias(name))
+    within = F.row_number().over(Window.partitionBy(*block).orderBy(order[-1]))
+    return rows.join(starts, block).withColumn(name, F.col(name) + within).drop("_block")
+
+
 def running_totals(rows: DataFrame, by: Sequence[str], order: Ordering, totals: Mapping[str, str]) -> DataFrame:
     """Add, for each ``name: column`` in ``totals``, the column's sum up to and including the row.
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.lookups import lookup
 from tallyhouse.storage.scratch import materialize
 
 
@@ -17,15 +18,17 @@ def point_to_first(
     rows of a group apart. Rows for which ``among`` does not hold neither repeat nor are repeated.
 
     First rows are found by an aggregate, which shrinks a large group of copies before the shuffle,
-    whereas a window would sort it in one task. Only groups that do repeat are joined back.
+    whereas a window would sort it in one task. Whole keys are compared only where their fingerprint
+    repeats, and only groups that do repeat are joined back.
     """
     competes = F.lit(True) if among is None else among
     place = F.struct(*order)
-    # With a hash in front, sorting rarely has to compare the wide keys themselves.
     fingerprint, group = F.xxhash64(*keys), F.struct(*keys)
+    marked = rows.where(competes).withColumn("_fingerprint", fingerprint)
+    suspects = marked.groupBy("_fingerprint").count().where(F.col("count") > 1)
     firsts = (
-        rows.where(competes)
-        .groupBy(fingerprint.alias("_fingerprint"), *keys)
+        lookup(marked, materialize(suspects), ["_fingerprint"], "left_semi")
+        .groupBy("_fingerprint", *keys)
         .agg(F.min(place).alias(name), F.count("*").alias("_copies"))
         .where(F.col("_copies") > 1)
         .select("_fingerprint", group.alias("_group"), name)

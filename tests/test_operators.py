@@ -8,13 +8,15 @@ from itertools import accumulate, groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import itemsets
 from tallyhouse.operators.balance import guarded_balance
 from tallyhouse.operators.components import group_by_shared_keys
 from tallyhouse.operators.itemsets import frequent_pairs, frequent_sets
 from tallyhouse.operators.lookups import flag_matches
 from tallyhouse.operators.medians import middle_values
-from tallyhouse.operators.ordered import SLICE, number_rows, running_maxima, running_totals, slice_in_order
+from tallyhouse.operators.ordered import SLICE, number_rows, renumber, running_maxima, running_totals, slice_in_order
 from tallyhouse.operators.repeats import point_to_first
+from tallyhouse.storage.scratch import materialize
 from tests import brute_force
 from tests.support import frame, rows_of
 
@@ -122,6 +124,22 @@ def test_frequent_pairs_are_exact_with_giant_baskets(spark, giants):
     assert {(a, b): count for a, b, count in rows_of(pairs)} == brute_force.frequent_sets(items, 3, max_size=2)
 
 
+@pytest.mark.parametrize("giants", [5, 19])
+def test_giant_baskets_below_the_threshold_store_no_pairs_of_their_own(spark, monkeypatch, giants):
+    stored = []
+    monkeypatch.setattr(itemsets, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    baskets = [range(300)] * giants + [[item] for item in range(300)] * (20 - giants) + [[7, 8]] * (20 - giants)
+    items = [(basket, item) for basket, members in enumerate(baskets) for item in members]
+    assert rows_of(frequent_pairs(frame(spark, items, "basket bigint, item bigint"), 20)) == [(7, 8, 20)]
+    assert max(table.count() for table in stored) <= len(items)
+
+
+def test_renumbering_by_blocks_equals_numbering(spark):
+    rows = frame(spark, [(key, 3 * place - 50, value) for key, place, value in skewed_rows([0])], SCHEMA)
+    numbered = renumber(rows, ["key", "place"], "number", start=7, block_size=100)
+    assert [number for *_, number in rows_of(numbered.select("key", "place", "number"))] == list(range(7, 3007))
+
+
 def test_frequent_sets_of_any_size(spark):
     rng = random.Random(4)
     baskets = [range(3000), *[range(10, 16)] * 3, *(rng.sample(range(14), rng.randint(1, 6)) for _ in range(120))]

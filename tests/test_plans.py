@@ -6,13 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs import all_jobs
-from tallyhouse.operators.lookups import flag_matches
+from tallyhouse.operators.lookups import flag_matches, near_keys
 from tallyhouse.operators.repeats import point_to_first
 from tallyhouse.quality.values import apply_types, list_faults
+from tallyhouse.session import settings
 from tallyhouse.sources.order_files import judge_files
 from tallyhouse.specs import FEED_ORDER, ORDER_FEED
 from tallyhouse.workspace import RUN_DATE
-from tallyhouse.session import settings
 
 JOBS = all_jobs()
 
@@ -54,6 +54,12 @@ def test_scans_read_only_the_columns_and_dates_needed(spark, small_dir, explain)
         assert "GreaterThanOrEqual(order_date,2024-10-01)" in explain(JOBS[name](spark, small_dir))
 
 
+def test_a_probe_of_history_reaches_the_scan_as_ranges(spark, tmp_path, explain):
+    spark.range(10_000).write.parquet(path := str(tmp_path / "history"))
+    near = near_keys(spark.read.parquet(path), spark.range(5, 10_000, 4000), "id")
+    assert "LessThanOrEqual(id,4005)" in explain(near) and sorted(row.id for row in near.collect()) == [5, 4005, 8005]
+
+
 def test_parsing_and_value_checks_do_not_shuffle(spark, small_dir, explain):
     files, feed = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("inbox_files", "order_feed"))
     for rows in (judge_files(files), list_faults(feed, ORDER_FEED, FEED_ORDER, RUN_DATE)):
