@@ -11,10 +11,13 @@ from tallyhouse.functions.dates import as_date
 from tallyhouse.jobs import all_jobs
 from tallyhouse.plans.etl import run_etl
 from tallyhouse.reports.catalog import Report, quantity_report, revenue_report, stock_report
+from tallyhouse.reports.database import database_tables
 from tallyhouse.reports.periods import Period
 from tallyhouse.reports.regions import regional_orders
 from tallyhouse.reports.views import ReportViews
 from tallyhouse.session import build_session
+from tallyhouse.sources.databases import is_database
+from tallyhouse.sources.order_files import file_events
 from tallyhouse.storage.audit_log import AuditLog
 from tallyhouse.storage.database import Database
 from tallyhouse.warehouse.relational import RelationalWarehouse
@@ -31,7 +34,7 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--export", metavar="FOLDER", help="write the whole result there as CSV instead of showing it")
     result.add_argument("--rows", type=int, default=50, help="how many rows to show (default: %(default)s)")
     warehouse = argparse.ArgumentParser(add_help=False)
-    warehouse.add_argument("--warehouse", required=True, metavar="FOLDER")
+    warehouse.add_argument("--warehouse", required=True, help="a folder; to read from, also a JDBC URL or SQLite file")
 
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -82,10 +85,19 @@ def _date(text: str) -> date:
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     settings = {name: getattr(arguments, name) for name in ("inbox", "source", "warehouse", "output", "run_date")}
+    if is_database(arguments.warehouse):
+        raise SystemExit("a run loads into a folder; 'tallyhouse sync' then brings a database up to date")
     result = run_etl(spark, **settings)
+    print(f"status: {result.status}")
+    for table in result.batch.counts:
+        rejected = table.extracted - table.loaded
+        print(f"{table.table_name}: {table.extracted} rows extracted, {table.cleaned} cleaned, {rejected} rejected")
     for table, count in result.batch.loaded.items():
         print(f"{table}: {count} rows loaded")
-    print(f"stock exported to {result.snapshot.path}" if result.snapshot else "nothing to load")
+    for verdict, file_name, reason in file_events(result.refused_files).toLocalIterator():
+        print(f"refused {file_name}: {verdict}, {reason}")
+    if result.snapshot:
+        print(f"stock exported to {result.snapshot.path}")
     if result.snapshot and (count := result.snapshot.oversold.count()):
         print(f"{count} products have negative stock")
         result.snapshot.oversold.show(truncate=False)
@@ -112,7 +124,7 @@ def _revenue(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    _deliver(_as_report("query", ReportViews(_open(spark, arguments)).select(arguments.text)), arguments)
+    _deliver(_as_report("query", ReportViews(_open(spark, arguments)).create().select(arguments.text)), arguments)
 
 
 def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -121,6 +133,8 @@ def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _open(spark: SparkSession, arguments: argparse.Namespace) -> Tables:
+    if is_database(arguments.warehouse):
+        return database_tables(spark, arguments.warehouse)
     warehouse = Warehouse(spark, arguments.warehouse)
     if not warehouse.exists():
         raise SystemExit(f"there is no warehouse at {arguments.warehouse}; 'tallyhouse run' creates one")

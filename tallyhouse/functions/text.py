@@ -41,6 +41,12 @@ def fold(text: Column) -> Column:
     return F.regexp_replace(F.translate(F.lower(text), *_accent_table()), r"\p{Mn}", "")
 
 
+def fold_sql(expression: str) -> str:
+    """``fold`` as SQL text, for the definitions of views."""
+    accented, bases = _accent_table()
+    return rf"regexp_replace(translate(lower({expression}), '{accented}', '{bases}'), r'\p{{Mn}}', '')"
+
+
 @cache
 def _accent_table() -> tuple[str, str]:
     """Accented small letters and their base letters, from Unicode's canonical decompositions."""

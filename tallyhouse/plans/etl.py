@@ -1,18 +1,22 @@
 """The scheduled run: read what is new, validate it, load it and publish the stock."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import as_date
+from tallyhouse.quality.validation import Judged
 from tallyhouse.reports.publish import Snapshot, publish
 from tallyhouse.reports.summaries import StockSummary
+from tallyhouse.session import concurrently
 from tallyhouse.sources.databases import open_source
 from tallyhouse.sources.inbox import read_inbox
 from tallyhouse.sources.master import MasterSource, extract_master
-from tallyhouse.sources.order_files import OrderFiles, files_of_feed
+from tallyhouse.sources.order_files import FILE_READ, OrderFiles, files_of_feed, rejected_files
 from tallyhouse.specs import ORDER_FEED
 from tallyhouse.storage.audit_log import AuditLog
 from tallyhouse.warehouse.batch import BatchResult, load_batch
@@ -21,13 +25,23 @@ from tallyhouse.warehouse.tables import Warehouse
 
 @dataclass(frozen=True)
 class RunResult:
-    """``snapshot`` is ``None`` if there was nothing new to publish."""
+    """``batch.counts`` has the rows per table and stage. ``snapshot`` is ``None`` if there was nothing to publish."""
 
     warehouse: Warehouse
     batch: BatchResult
     log: AuditLog
     snapshot: Snapshot | None
 
+    @property
+    def status(self) -> str:
+        """It is "loaded" if any row was, else "all_rejected" if any row or file was turned away, else "idle"."""
+        return self.batch.added["runs"].first().status
+
+    @property
+    def refused_files(self) -> DataFrame:
+        """The verdicts on the files that this run quarantined."""
+        return rejected_files(self.batch.added["deliveries"])
+
 
 def run_etl(
     spark: SparkSession,
@@ -44,7 +58,7 @@ def run_etl(
     to ``<output>/exports``. Rows dated after ``run_date``, today by default, are rejected. A run can be
     repeated at any point: before its commit it has consumed nothing, and after it nothing is loaded again.
     """
-    files = read_inbox(spark, inbox, consumed=Warehouse(spark, warehouse)["deliveries"])
+    files = partial(read_inbox, spark, inbox, consumed=Warehouse(spark, warehouse)["deliveries"])
     return _run(spark, files, source, warehouse, output, run_date)
 
 
@@ -64,13 +78,13 @@ def run_feed(
     waiting for master data. ``on_written`` is called with the name of each warehouse table once it is written.
     """
     spark = feed.sparkSession
-    files = files_of_feed(feed, consumed=None if redeliver else Warehouse(spark, warehouse)["deliveries"])
+    files = partial(files_of_feed, feed, consumed=None if redeliver else Warehouse(spark, warehouse)["deliveries"])
     return _run(spark, files, source, warehouse, output, run_date, on_written)
 
 
 def _run(
     spark: SparkSession,
-    files: OrderFiles,
+    read_files: Callable[[], OrderFiles],
     source: str | MasterSource,
     warehouse: str,
     output: str,
@@ -84,11 +98,35 @@ def _run(
         if not target.exists():
             target.create()
             log.note("warehouse_created", "run", "all source rows are new")
-        batch = extract_master(source, target.marks(), log) | {ORDER_FEED.name: files.rows}
-        result = load_batch(target, batch, run_date, log, deliveries=files.verdicts, on_written=on_written)
+        inputs = {"master": partial(extract_master, source, target.marks(), log), "files": read_files}
+        master, files = concurrently(spark, inputs).values()
+        run_no = target.store.head().state.get("last_run", 0) + 1
+        result = load_batch(
+            target,
+            master | {ORDER_FEED.name: files.rows},
+            run_date,
+            log,
+            deliveries=files.verdicts,
+            records=partial(_run_record, run_no, run_date, files.verdicts),
+            state={"last_run": run_no},
+            on_written=on_written,
+        )
         return RunResult(target, result, log, _publish_new_loads(target, f"{output}/exports", log))
 
 
+def _run_record(
+    run_no: int, run_date: date, verdicts: DataFrame, judged: Judged, counts: Sequence[Row]
+) -> dict[str, DataFrame]:
+    extracted, loaded = (sum(table[stage] for table in counts) for stage in ("extracted", "loaded"))
+    figures = dict(run_no=run_no, run_date=run_date, extracted=extracted, rejected=extracted - loaded, loaded=loaded)
+    is_read = F.col("verdict") == FILE_READ
+    record = verdicts.agg(F.count_if(is_read).alias("files_read"), F.count_if(~is_read).alias("files_refused"))
+    record = record.withColumns({name: F.lit(value) for name, value in figures.items()})
+    turned_away = F.col("rejected") + F.col("files_refused") > 0
+    status = F.when(F.col("loaded") > 0, "loaded").when(turned_away, "all_rejected").otherwise("idle")
+    return {"runs": record.withColumn("status", status)}
+
+
 def _publish_new_loads(warehouse: Warehouse, folder: str, log: AuditLog) -> Snapshot | None:
     """Publish if rows were loaded since the last time, be it by this run or by one that then stopped."""
     change = warehouse.store.begin()

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import week_start
 from tallyhouse.operators.sets import stack
 from tallyhouse.plans.etl import RunResult, run_etl, run_feed
+from tallyhouse.plans.recovery import recover_files
 from tallyhouse.quality import validation, values
-from tallyhouse.quality.outcomes import log_counts, reject_events, stage_counts, turn_counts
+from tallyhouse.quality.outcomes import log_counts, reject_events, turn_counts
 from tallyhouse.reports.regions import regional_orders, regional_revenue
 from tallyhouse.reports.stock import stock_levels
 from tallyhouse.sources import order_files
@@ -48,7 +49,8 @@ def incremental_etl_run(
 ) -> DataFrame:
     """Run the whole load on the inbox and the new master rows, and return the stock afterwards."""
     space = Workspace(spark, data_dir, output, run_date)
-    return stock_levels(_run_on_inbox(space, space.warehouse().store.root).warehouse.snapshot())
+    result = _run_on_inbox(space, space.warehouse().store.root)
+    return result.snapshot.stock if result.snapshot else stock_levels(result.warehouse.snapshot())
 
 
 def first_etl_run(
@@ -59,6 +61,17 @@ def first_etl_run(
     return regional_revenue(regional_orders(_run_on_inbox(space, f"{space.output}/warehouse").warehouse.snapshot()))
 
 
+def reprocess_quarantined_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_date: date | str = RUN_DATE
+) -> DataFrame:
+    """After a run, load the refused files that were only saved with semicolons or in a Windows encoding."""
+    space = Workspace(spark, data_dir, output, run_date)
+    warehouse = _run_on_inbox(space, space.warehouse().store.root).warehouse
+    with space.open_log() as log:
+        recover_files(warehouse, f"{space.output}/inbox", space.run_date, log)
+    return warehouse["recoveries"].drop("delivered_at", "size_bytes")
+
+
 def audit_log(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: date | str = RUN_DATE
 ) -> DataFrame:
@@ -67,8 +80,8 @@ def audit_log(
     files = read_inbox(spark, restore_inbox(space.inbox_files(), f"{space.output}/inbox"))
     with space.open_log() as log:
         master = extract_master(space.source, space.tables.marks(), log)
-        judged = judge_batch({**master, ORDER_FEED.name: files.rows}, space.tables, space.run_date)
-        log_counts(log, stage_counts(judged).collect(), ("extracted", "cleaned"))
+        judged, counts = judge_batch({**master, ORDER_FEED.name: files.rows}, space.tables, space.run_date)
+        log_counts(log, counts, ("extracted", "cleaned"))
         log.record(order_files.file_events(files.verdicts))
         log.record(reject_events(judged))
     events = log.read().where(F.col("event").isin(*_FILE_AND_ROW_EVENTS))

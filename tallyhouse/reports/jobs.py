@@ -86,7 +86,7 @@ def revenue_by_region_period(
 
 def report_views(spark: SparkSession, data_dir: str, question: str = SHORTAGE_EXPOSURE) -> DataFrame:
     """Publish the reports as views and answer SQL over them: by default, which regions rely on oversold products."""
-    return ReportViews(Workspace(spark, data_dir).tables).select(question)
+    return ReportViews(Workspace(spark, data_dir).warehouse()).create().select(question)
 
 
 def report_csv_export(

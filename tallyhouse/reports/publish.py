@@ -18,10 +18,14 @@ SNAPSHOT_HEADERS = ("id_produit", "nom_produit", "total_prod", "total_cmds", "st
 
 @dataclass(frozen=True)
 class Snapshot:
-    """Where the stock was exported to, and its ``oversold`` products."""
+    """The ``stock``, and where it was exported to."""
 
     path: str
-    oversold: DataFrame
+    stock: DataFrame
+
+    @property
+    def oversold(self) -> DataFrame:
+        return oversold(self.stock)
 
 
 def publish(tables: Tables, folder: str, log: AuditLog, totals: DataFrame | None = None) -> Snapshot:
@@ -39,7 +43,7 @@ def publish(tables: Tables, folder: str, log: AuditLog, totals: DataFrame | None
         log.note("publish_failed", "stock", describe_error(error))
         raise
     log.note("published", "stock", f"views refreshed and stock exported to {path}")
-    return Snapshot(path, oversold(stock))
+    return Snapshot(path, stock)
 
 
 def warn_of_negative_stock(stock: DataFrame, log: AuditLog) -> None:

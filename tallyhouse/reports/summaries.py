@@ -28,11 +28,17 @@ class Summary(ABC):
         return self._store.read("summary")
 
     def refresh(self) -> Self:
-        """Merge in the loads committed since the last refresh. With none, nothing changes."""
+        """Merge in the loads committed since the last refresh. With none, nothing changes.
+
+        An amendment takes stored lines away, so after one the summary is made afresh.
+        """
         change, source = self._store.begin(), self._warehouse.store
         since, until = source.commit_at(change.base.state.get("merged", 0)), source.head()
         if since.version < until.version:
-            change.replace("summary", self._merge(change.read("summary"), since, until))
+            summary = change.read("summary")
+            if since.version < until.state.get("last_amendment", 0):
+                summary, since = summary.limit(0), Commit()
+            change.replace("summary", self._merge(summary, since, until))
             change.commit(merged=until.version)
         return self
 

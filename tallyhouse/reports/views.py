@@ -1,40 +1,37 @@
-"""The warehouse tables and the standing reports as SQL views."""
+"""Asking SQL of the warehouse tables and the standing reports."""
 
 from collections.abc import Mapping
-from typing import Any
+from string import Template
+from typing import Any, Self
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.reports.regions import regional_orders, regional_quantities, regional_revenue
-from tallyhouse.reports.stock import stock_levels
-from tallyhouse.warehouse.tables import SCHEMAS, Tables
-
-# The view names that users' SQL relies on.
-REPORT_VIEWS = {
-    "v_stock": stock_levels,
-    "v_cmds_par_region": regional_quantities,
-    "v_chiffre_affaires_par_region": lambda tables: regional_revenue(regional_orders(tables)),
-}
+from tallyhouse.warehouse.shared_views import REPORT_VIEWS, publish_views
+from tallyhouse.warehouse.tables import SCHEMAS, Tables, Warehouse
 
 
 class ReportViews:
     """``REPORT_VIEWS``, and each table as ``wh_<table>``.
 
-    The views hold plans, not results. A plan does fix the list of files it reads, so ``read`` and ``select``
-    first point the views at the warehouse as it is at that moment.
+    Those of a ``Warehouse`` go into the catalog, where other sessions find them, and follow each later commit by
+    themselves. Other tables get temporary views, which read whatever the tables read.
     """
 
     def __init__(self, tables: Tables):
         self._tables = tables
         self._spark = tables.spark
 
-    def create(self) -> None:
+    def create(self) -> Self:
         """Create or replace all views."""
-        tables = self._tables.snapshot()
-        for name in SCHEMAS:
-            tables[name].createOrReplaceTempView(f"wh_{name}")
-        for name, report in REPORT_VIEWS.items():
-            report(tables).createOrReplaceTempView(name)
+        if isinstance(self._tables, Warehouse):
+            publish_views(self._tables.store, list(SCHEMAS))
+            return self
+        sources = {name: f"wh_{name}" for name in SCHEMAS}
+        for name, view in sources.items():
+            self._tables[name].createOrReplaceTempView(view)
+        for name, text in REPORT_VIEWS.items():
+            self._spark.sql(Template(text).substitute(sources)).createOrReplaceTempView(name)
+        return self
 
     def require(self, *names: str) -> None:
         """Raise ``LookupError`` naming those of the views that do not exist."""
@@ -43,12 +40,10 @@ class ReportViews:
             raise LookupError(f"no such view: {', '.join(missing)}")
 
     def read(self, name: str) -> DataFrame:
-        self.create()
         self.require(name)
         return self._spark.table(name)
 
     def select(self, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run a query, with values for its ``:name`` markers. Other statements fail to parse."""
-        self.create()
         self.require(*REPORT_VIEWS)
         return self._spark.sql(f"SELECT * FROM (\n{text.strip().rstrip(';')}\n)", dict(parameters or {}))

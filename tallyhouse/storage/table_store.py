@@ -7,7 +7,7 @@ it can simply be run again. Nothing is overwritten or deleted. There may be one
 
 import json
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from itertools import count
 from typing import Any
@@ -21,6 +21,8 @@ from tallyhouse.session import literal_frame
 from tallyhouse.storage import files
 
 _PARTITION = "part"
+# Marks a folder that stands in for earlier ones, once for each time that its rows have been merged.
+_REWRITTEN = "-rewritten"
 
 
 @dataclass(frozen=True)
@@ -34,12 +36,15 @@ class Commit:
 
 
 class TableStore:
-    """The tables under ``root``, each with a declared schema in DDL form."""
+    """The tables under ``root``, each with a declared schema in DDL form. ``on_commit`` follows each commit."""
 
-    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, str]):
+    def __init__(
+        self, spark: SparkSession, root: str, schemas: Mapping[str, str], on_commit: Callable[[], None] | None = None
+    ):
         self.spark = spark
         self.root = root
         self.schemas = schemas
+        self.on_commit = on_commit
 
     def head(self) -> Commit:
         """The latest commit; version 0 if there is none. Versions have no gaps, so it is found by bisection."""
@@ -59,15 +64,22 @@ class TableStore:
         return f"{self.root}/commits/{version:010d}.json"
 
     def read(self, table: str, at: Commit | None = None, since: Commit | None = None) -> DataFrame:
-        """A table as of the commit ``at`` (the latest by default), less what it held at ``since``."""
-        known = set(since.folders.get(table, [])) if since else set()
-        folders = (at or self.head()).folders.get(table, [])
-        return self.scan(table, [folder for folder in folders if folder not in known])
+        """A table as of the commit ``at`` (the latest by default), or only the rows appended after ``since``."""
+        at = at or self.head()
+        folders = at.folders.get(table, [])
+        if not since or not since.version:
+            return self.scan(table, folders)
+        known = set(since.folders.get(table, []))
+        if any(_REWRITTEN in folder for folder in folders if folder not in known):
+            # The folders that the rows first went to are still there, and the commits in between name them.
+            commits = map(self.commit_at, range(since.version + 1, at.version + 1))
+            folders = dict.fromkeys(folder for commit in commits for folder in commit.folders.get(table, []))
+        return self.scan(table, [folder for folder in folders if folder not in known and _REWRITTEN not in folder])
 
     def read_partition(self, table: str, value: str) -> DataFrame:
         """One partition of a table written by ``Change.replace_partitions``; no other is opened."""
         folders = self.head().folders.get(table, [])
-        return self.scan(table, [folder for folder in folders if _partition_of(folder) == value])
+        return self.scan(table, [folder for folder in folders if partition_of(folder) == value])
 
     def scan(self, table: str, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -100,26 +112,42 @@ class Change:
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return them as stored."""
-        folder = self._new_folder(table)
-        self._conform(table, rows).write.parquet(self._store.locate(folder))
-        self._folders[table].append(folder)
-        return self._store.scan(table, [folder])
+        return self._store.scan(table, self._write(table, rows, self._new_folder(table)))
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored."""
-        self._folders[table] = []
-        return self.append(table, rows)
+        """Make ``rows`` the whole table and return them as stored. They do not count as appended."""
+        return self._store.scan(table, self.rewrite(table, self._folders[table], rows))
+
+    def rewrite(
+        self, table: str, old: Sequence[str], rows: DataFrame, partition_by: str = "", order: Sequence[str] = ()
+    ) -> list[str]:
+        """Let ``rows`` stand in for the ``old`` folders. Returns the new ones: one, or one per partition."""
+        self._drop(table, old)
+        return self._write(table, rows, self._new_folder(table) + _REWRITTEN, partition_by, order)
 
     def replace_partitions(self, table: str, rows: DataFrame, column: str, emptied: Sequence[str] = ()) -> None:
         """Replace the partitions that ``rows`` have a value of ``column`` for, and those in ``emptied``."""
-        folder = self._new_folder(table)
-        path = self._store.locate(folder)
-        labelled = self._conform(table, rows).withColumn(_PARTITION, F.col(column).cast("string"))
+        earlier = list(self._folders[table])
         # Rebalancing gives each partition few files, yet spreads a large one over several tasks.
-        labelled.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(path)
-        written = [f"{folder}/{name}" for name in files.list_names(self._store.spark, path) if "=" in name]
-        replaced = {*emptied, *map(_partition_of, written)}
-        self._folders[table] = [old for old in self._folders[table] if _partition_of(old) not in replaced] + written
+        replaced = {*emptied, *map(partition_of, self.rewrite(table, [], rows.hint("rebalance", column), column))}
+        self._drop(table, [folder for folder in earlier if partition_of(folder) in replaced])
+
+    def merge_folders(self, table: str, arrange: Callable[[DataFrame], DataFrame], fan_in: int = 8) -> bool:
+        """Once ``fan_in`` committed folders have been merged equally often, make them one, by way of ``arrange``.
+
+        The number of folders, and how often a row is rewritten, then grow only with the logarithm of the appends.
+        Returns whether anything was merged.
+        """
+        by_level: dict[int, list[str]] = {}
+        for folder in self.base.folders.get(table, []):
+            if folder.startswith(f"{table}/") and partition_of(folder) is None:
+                by_level.setdefault(folder.count(_REWRITTEN), []).append(folder)
+        due = {level: folders for level, folders in by_level.items() if len(folders) >= fan_in}
+        for level, folders in due.items():
+            self._drop(table, folders)
+            merged = self._new_folder(table) + _REWRITTEN * (level + 1)
+            self._write(table, arrange(self._store.scan(table, folders)), merged)
+        return bool(due)
 
     def commit(self, **state: Any) -> Commit:
         """Publish all writes, with ``state`` laid over the earlier state.
@@ -129,15 +157,34 @@ class Change:
         commit = Commit(self.base.version + 1, dict(self._store.schemas), self._folders, self.base.state | state)
         text = json.dumps(asdict(commit), indent=1)
         files.write_new_text(self._store.spark, self._store.commit_path(commit.version), text)
+        if self._store.on_commit:
+            self._store.on_commit()
         return commit
 
     def _new_folder(self, table: str) -> str:
         return f"{table}/{self.base.version + 1:010d}-{uuid4().hex}"
 
-    def _conform(self, table: str, rows: DataFrame) -> DataFrame:
-        schema = StructType.fromDDL(self._store.schemas[table])
-        return rows.select(*schema.names).to(schema)
-
-
-def _partition_of(folder: str) -> str:
-    return folder.rpartition(f"/{_PARTITION}=")[2]
+    def _drop(self, table: str, folders: Sequence[str]) -> None:
+        dropped = set(folders)
+        self._folders[table] = [folder for folder in self._folders[table] if folder not in dropped]
+
+    def _write(
+        self, table: str, rows: DataFrame, folder: str, partition_by: str = "", order: Sequence[str] = ()
+    ) -> list[str]:
+        schema, path = StructType.fromDDL(self._store.schemas[table]), self._store.locate(folder)
+        if partition_by:
+            rows = rows.withColumn(_PARTITION, F.col(partition_by).cast("string"))
+            schema, order = schema.add(_PARTITION, "string"), [_PARTITION, *order]
+        rows = rows.sortWithinPartitions(*order) if order else rows
+        rows.select(*schema.names).to(schema).write.parquet(path, partitionBy=_PARTITION if partition_by else None)
+        written = [folder]
+        if partition_by:
+            written = [f"{folder}/{name}" for name in files.list_names(self._store.spark, path) if "=" in name]
+        self._folders[table] += written
+        return written
+
+
+def partition_of(folder: str) -> str | None:
+    """The value that a partition's folder stands for; ``None`` for any other folder."""
+    _, marker, value = folder.rpartition(f"/{_PARTITION}=")
+    return value if marker else None

@@ -6,36 +6,49 @@ from datetime import date
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Row
 
-from tallyhouse.quality.outcomes import log_counts, reject_events, rejected_rows, stage_counts
+from tallyhouse.quality.outcomes import log_counts, reject_events, rejected_rows, stage_tallies
 from tallyhouse.quality.validation import Judged, judge_feed, judge_master, kept_rows
 from tallyhouse.session import concurrently
 from tallyhouse.sources.order_files import file_events
 from tallyhouse.specs import FEED_ORDER, ORDER_FEED
 from tallyhouse.storage.audit_log import AuditLog
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, materialize_outcome, short_lived_scratch
 from tallyhouse.warehouse.headers import conflict_events
 from tallyhouse.warehouse.loading import Load
 from tallyhouse.warehouse.tables import Tables, Warehouse
 
+type Records = Callable[[Judged, Sequence[Row]], Mapping[str, DataFrame]]
+
 
 @dataclass(frozen=True)
 class BatchResult:
-    """The ``judged`` input, the rows ``added`` to each warehouse table, and how many were ``loaded``."""
+    """The ``judged`` input with its ``counts``, the rows ``added`` to each warehouse table, and how many that is."""
 
     judged: Judged
+    counts: Sequence[Row]
     added: Tables
     loaded: Mapping[str, int]
 
 
-def judge_batch(batch: Mapping[str, DataFrame], tables: Tables, run_date: date, turn: Sequence[str] = ()) -> Judged:
-    """Judge the raw master tables and ``order_feed`` in ``batch``, and store the results for reuse."""
+def judge_batch(
+    batch: Mapping[str, DataFrame], tables: Tables, run_date: date, turn: Sequence[str] = ()
+) -> tuple[Judged, list[Row]]:
+    """Judge and store the raw master tables and ``order_feed`` in ``batch``, and count their stages on the way."""
     master = judge_master(batch, tables, run_date)
-    judged = concurrently(tables.spark, {name: partial(materialize, rows) for name, rows in master.items()})
+    tallies = {name: Observation() for name in (*master, ORDER_FEED.name) if name in batch}
+
+    def counted(name: str, rows: DataFrame) -> DataFrame:
+        return rows.observe(tallies[name], *stage_tallies())
+
+    def feed() -> DataFrame:
+        return counted(ORDER_FEED.name, judge_feed(batch[ORDER_FEED.name], tables, judged, run_date, turn))
+
+    judged = concurrently(tables.spark, {name: partial(materialize, counted(name, master[name])) for name in master})
     if ORDER_FEED.name in batch:
-        judged[ORDER_FEED.name] = materialize(judge_feed(batch[ORDER_FEED.name], tables, judged, run_date, turn))
-    return judged
+        judged[ORDER_FEED.name] = materialize_outcome(tables.spark, feed)
+    return judged, [Row(table_name=name, **tally.get) for name, tally in tallies.items()]
 
 
 def load_batch(
@@ -45,19 +58,21 @@ def load_batch(
     log: AuditLog,
     *,
     deliveries: DataFrame | None = None,
+    records: Records | None = None,
     turn: Sequence[str] = (),
     state: Mapping[str, Any] | None = None,
+    stored: Tables | None = None,
     on_written: Callable[[str], None] | None = None,
 ) -> BatchResult:
     """Judge ``batch``, then commit its kept rows, its rejects and the new marks as one load.
 
-    ``deliveries`` are the verdicts on the files that the batch came from, and ``state`` is any other note
-    of progress. Both are part of the same commit, so a batch that fails anywhere can be run again without
-    losing or doubling a row. ``turn`` is as in ``judge_feed`` and ``on_written`` as in ``Load``.
+    ``deliveries`` are the verdicts on the files that the batch came from, ``records`` makes rows for other bookkeeping
+    tables from the judged batch and its counts, and ``state`` is any other note of progress. All are part of the same
+    commit, so a batch that fails anywhere can be run again without losing or doubling a row. ``stored`` may offer a
+    cheaper way to what the warehouse holds. ``turn`` is as in ``judge_feed`` and ``on_written`` as in ``Load``.
     """
     load, before = Load(warehouse, on_written), warehouse.store.head()
-    judged = judge_batch(batch, warehouse.snapshot(before), run_date, turn)
-    counts = stage_counts(judged).collect() if judged else []
+    judged, counts = judge_batch(batch, stored or warehouse.snapshot(before), run_date, turn)
     log_counts(log, counts, ("extracted", "cleaned"))
     if not any(table.extracted for table in counts):
         log.note("no_input", "run", "there were no new rows")
@@ -66,10 +81,13 @@ def load_batch(
     faulty = {table.table_name: judged[table.table_name] for table in counts if table.loaded < table.extracted}
     writes = {"rows": partial(load.add_rows, kept, list(dict.fromkeys([*turn, *FEED_ORDER])))}
     if faulty:
-        writes["rejects"] = partial(load.add_rejects, rejected_rows(faulty))
+        writes["rejects"] = partial(load.record, "rejected_rows", rejected_rows(faulty))
     if deliveries is not None:
-        writes["deliveries"] = partial(load.add_deliveries, deliveries)
-    written = concurrently(warehouse.spark, writes)
+        writes["deliveries"] = partial(load.record, "deliveries", deliveries)
+    if records:
+        writes |= {table: partial(load.record, table, rows) for table, rows in records(judged, counts).items()}
+    with short_lived_scratch(warehouse.spark):
+        written = concurrently(warehouse.spark, writes)
     loaded = load.commit(**(state or {}))
 
     # Logged only now, so that a restarted batch does not report its files and rows twice.
@@ -81,4 +99,4 @@ def load_batch(
         log.record(conflict_events(load.appended["orders"]))
     for name, count in loaded.items():
         log.note("loaded", name, f"{count} rows")
-    return BatchResult(judged, warehouse.added(before), loaded)
+    return BatchResult(judged, counts, warehouse.added(before), loaded)

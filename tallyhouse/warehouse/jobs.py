@@ -10,17 +10,26 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.sets import stack
 from tallyhouse.reports.stock import changed_shortages, restated_stock, stock_levels
 from tallyhouse.reports.summaries import RevenueSummary
+from tallyhouse.reports.views import ReportViews
 from tallyhouse.session import literal_frame
 from tallyhouse.sources.master import extract_master, read_master
 from tallyhouse.specs import MASTER_TABLES, ORDER_FEED
 from tallyhouse.storage.database import Database, embedded_database
+from tallyhouse.warehouse.amendments import amend_orders
 from tallyhouse.warehouse.audits import integrity_violations, skipped_rows, source_drift
 from tallyhouse.warehouse.batch import BatchResult, load_batch
 from tallyhouse.warehouse.merging import merge_products
 from tallyhouse.warehouse.relational import RelationalWarehouse
+from tallyhouse.warehouse.shared_views import REPORT_VIEWS
 from tallyhouse.warehouse.tables import ORDER_TABLES, SCHEMAS, measure
+from tallyhouse.warehouse.versions import ResellerHistory
 from tallyhouse.workspace import CLOSING_DAY, RUN_DATE, Workspace
 
+_VIEW_TOTALS = " UNION ALL ".join(
+    f"SELECT '{view}', count(*), CAST(zeroifnull(sum({figure})) AS decimal(38,2)) FROM {view}"
+    for view, figure in zip(REPORT_VIEWS, ("stock", "ordered", "revenue"), strict=True)
+)
+
 
 def load_master_data(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: date | str = RUN_DATE
@@ -148,6 +157,39 @@ def retry_skipped_master_rows(
     )
 
 
+def apply_order_amendments(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_date: date | str = RUN_DATE
+) -> DataFrame:
+    """Merge corrections of orders that are already loaded into the stored lines, and show what became of each."""
+    space = Workspace(spark, data_dir, output, run_date)
+    return amend_orders(space.warehouse(["products", "orders", "order_lines"]), space.typed_feed(), space.run_date)
+
+
+def reseller_versions(
+    spark: SparkSession, data_dir: str, output: str | None = None, merge_date: date | str = RUN_DATE
+) -> DataFrame:
+    """Keep dated versions of each reseller, with the renames, moves and deletions found on ``merge_date``."""
+    space = Workspace(spark, data_dir, output, merge_date)
+    history = ResellerHistory(spark, f"{space.output}/reseller_history")
+    new_regions = read_master(space.source, "regions", space.tables.marks(["regions"])["regions"])
+    history.merge(read_master(space.source, "resellers"), new_regions, space.tables, space.run_date)
+    return history.store.read("versions")
+
+
+def shared_live_views(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_date: date | str = RUN_DATE
+) -> DataFrame:
+    """Publish the report views once, and show what another session reads from them before and after a load."""
+    space = Workspace(spark, data_dir, output, run_date)
+    ReportViews(space.warehouse()).create()
+    dashboard = spark.newSession()
+    dashboard.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
+    seen = [("before", *view) for view in dashboard.sql(_VIEW_TOTALS).collect()]
+    _load(space, SCHEMAS)
+    seen += [("after", *view) for view in dashboard.sql(_VIEW_TOTALS).collect()]
+    return literal_frame(spark, seen, "stage string, view_name string, row_count bigint, total decimal(38,2)")
+
+
 def warehouse_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count broken references and other damage that plain table files do not prevent."""
     return integrity_violations(Workspace(spark, data_dir).tables.snapshot())

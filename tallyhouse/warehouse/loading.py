@@ -4,16 +4,16 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import whole_units
 from tallyhouse.operators.lookups import lookup
-from tallyhouse.operators.ordered import number_rows
+from tallyhouse.operators.ordered import number_rows, renumber
 from tallyhouse.session import concurrently
 from tallyhouse.specs import FEED_ORDER, ORDER_FEED
 from tallyhouse.warehouse.headers import derive_headers
-from tallyhouse.warehouse.tables import PRIMARY_KEYS, SCHEMAS, Warehouse, advance, measure, next_key
+from tallyhouse.warehouse.tables import PRIMARY_KEYS, SCHEMAS, Warehouse, advance, extent_of, next_key
 
 # Parents first. Tables of one wave do not depend on each other.
 _MASTER_WAVES = (("regions", "products"), ("resellers", "production"))
@@ -32,6 +32,7 @@ class Load:
         self._spark = warehouse.spark
         self._change = warehouse.store.begin()
         self._on_written = on_written
+        self._extents: dict[str, Row] = {}
         self.appended: dict[str, DataFrame] = {}
 
     def add_rows(self, kept: Mapping[str, DataFrame], order: Sequence[str] = FEED_ORDER) -> None:
@@ -42,28 +43,27 @@ class Load:
         """
         steps = {"master": partial(self._add_master, kept)}
         if ORDER_FEED.name in kept:
-            steps["orders"] = partial(self._key_orders, kept[ORDER_FEED.name], order)
-        if keyed := concurrently(self._spark, steps).get("orders"):
-            headers, lines = keyed
-            self._write("orders", headers)
+            feed = kept[ORDER_FEED.name].select(*order, *ORDER_FEED.required)
+            first_line = next_key(self._change.base, "order_lines")
+            steps["lines"] = partial(renumber, feed, order, "line_key", first_line)
+            steps["headers"] = partial(self._keyed_headers, feed, order)
+        keyed = concurrently(self._spark, steps)
+        if "headers" in keyed:
+            self._write("orders", keyed["headers"])
+            lines = self._with_product_key(keyed["lines"])
             # Lines of orders loaded earlier were rejected, so only this load's headers can match.
-            lines = _with_parent_key(self._with_product_key(lines), self.appended["orders"], "order_no", "order_key")
-            self._write("order_lines", lines)
+            self._write("order_lines", _with_parent_key(lines, self.appended["orders"], "order_no", "order_key"))
 
-    def add_rejects(self, rejects: DataFrame) -> None:
-        self._change.append("rejected_rows", rejects.withColumn("load_no", F.lit(self._change.base.version + 1)))
-
-    def add_deliveries(self, verdicts: DataFrame) -> DataFrame:
-        """Count these files as consumed, once the load commits. Returns the verdicts as stored."""
-        return self._change.append("deliveries", verdicts)
+    def record(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a bookkeeping table, with this load's number if it has a ``load_no``. Returns them as stored."""
+        return self._change.append(table, rows.withColumn("load_no", F.lit(self._change.base.version + 1)))
 
     def commit(self, **state: Any) -> dict[str, int]:
         """Make the load visible, together with the new marks and ``state``. Returns the rows added."""
-        extents = measure(self.appended)
-        if extents:
+        if self._extents:
             state["last_load"] = self._change.base.version + 1
-        self._change.commit(**advance(self._change.base, extents), **state)
-        return {name: extents[name].row_count for name in SCHEMAS if name in extents}
+        self._change.commit(**advance(self._change.base, self._extents), **state)
+        return {name: self._extents[name].row_count for name in SCHEMAS if name in self._extents}
 
     def _add_master(self, kept: Mapping[str, DataFrame]) -> None:
         def add(table: str) -> None:
@@ -77,9 +77,9 @@ class Load:
         for wave in _MASTER_WAVES:
             concurrently(self._spark, {table: partial(add, table) for table in wave if table in kept})
 
-    def _key_orders(self, feed: DataFrame, order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        lines = self._with_new_keys("order_lines", feed.select(*order, *ORDER_FEED.required), order)
-        return self._with_new_keys("orders", derive_headers(lines, F.col("line_key")), ["first_seen"]), lines
+    def _keyed_headers(self, feed: DataFrame, order: Sequence[str]) -> DataFrame:
+        headers = derive_headers(feed, F.struct(*order)).select("order_no", "order_date", "reseller_id", "first_seen.*")
+        return self._with_new_keys("orders", headers, order)
 
     def _with_new_keys(self, table: str, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         return number_rows(rows, order, PRIMARY_KEYS[table], start=next_key(self._change.base, table))
@@ -91,7 +91,8 @@ class Load:
         if "quantity" in rows.columns:
             rows = rows.withColumn("quantity", whole_units(F.col("quantity")))
         rows = rows.sortWithinPartitions(_FILE_ORDER.get(table, PRIMARY_KEYS[table]))
-        self.appended[table] = self._change.append(table, rows)
+        self.appended[table] = self._change.append(table, rows.observe(extent := Observation(), *extent_of(table)))
+        self._extents[table] = Row(**extent.get)
         if self._on_written:
             self._on_written(table)
 

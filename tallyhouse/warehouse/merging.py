@@ -1,4 +1,4 @@
-"""The one place where stored rows are updated rather than appended to."""
+"""Bringing the stored products in line with the source's whole list."""
 
 from datetime import date
 
@@ -38,8 +38,10 @@ def merge_products(warehouse: Warehouse, source_rows: DataFrame, run_date: date)
     new = number_rows(valid.join(stored, "product_id", "left_anti"), ["product_id"], "product_key", first_key)
     merged = materialize(stack([existing, new.withColumn("action", F.lit("inserted"))]))
 
-    products = change.replace("products", merged)
+    is_new = F.col("action") == "inserted"
+    change.replace("products", merged.where(~is_new))
+    inserted = change.append("products", merged.where(is_new))
     rejects = rejected_rows({"products": judged}).withColumn("load_no", F.lit(change.base.version + 1))
     change.append("rejected_rows", rejects)
-    change.commit(**advance(change.base, measure({"products": products})))
+    change.commit(**advance(change.base, measure({"products": inserted})), last_load=change.base.version + 1)
     return merged

@@ -8,13 +8,14 @@ from collections.abc import Callable, Iterable, Mapping
 from functools import cache
 from typing import Self
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.sets import stack
 from tallyhouse.sources.order_files import VERDICT_SCHEMA
 from tallyhouse.specs import MASTER_TABLES, ORDER_PARENTS
 from tallyhouse.storage.table_store import Commit, TableStore
+from tallyhouse.warehouse.shared_views import is_published, publish_views
 
 # Parents come before their children, and each table's key is its first column.
 SCHEMAS = {
@@ -45,6 +46,15 @@ BOOKKEEPING_SCHEMAS = {
         "table_name string, source string, source_row bigint, delivery_week date, "
         "reason string, column_name string, load_no bigint"
     ),
+    "runs": (
+        "run_no int, run_date date, status string, files_read bigint, files_refused bigint, "
+        "extracted bigint, rejected bigint, loaded bigint"
+    ),
+    "recoveries": (
+        "file_name string, delivered_at timestamp_ntz, size_bytes bigint, "
+        "encoding string, separator string, data_rows bigint, loaded_rows bigint, ordered bigint"
+    ),
+    "replaced_lines": f"{SCHEMAS['order_lines']}, load_no bigint",
 }
 
 
@@ -71,7 +81,7 @@ class Warehouse(Tables):
     """A warehouse that can be loaded. Every read sees the latest complete load, and no part of another."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.store = TableStore(spark, root, SCHEMAS | BOOKKEEPING_SCHEMAS)
+        self.store = TableStore(spark, root, SCHEMAS | BOOKKEEPING_SCHEMAS, on_commit=self._repoint_views)
         super().__init__(spark, self.store.read)
 
     def exists(self) -> bool:
@@ -102,22 +112,24 @@ class Warehouse(Tables):
         return Tables(self.spark, cache(lambda name: self.store.read(name, at=commit)))
 
     def added(self, since: Commit, until: Commit | None = None) -> Tables:
-        """The rows written after the commit ``since``, up to ``until`` or else the latest."""
+        """The rows loaded after the commit ``since``, up to ``until`` or else the latest, as they were loaded."""
         until = until or self.store.head()
         return Tables(self.spark, cache(lambda name: self.store.read(name, at=until, since=since)))
 
+    def _repoint_views(self) -> None:
+        if is_published(self.store):
+            publish_views(self.store, list(SCHEMAS))
+
+
+def extent_of(table: str) -> list[Column]:
+    """The aggregates for the ``row_count``, ``last_key`` and, for a master table, ``mark`` of some of its rows."""
+    mark = F.col(MASTER_TABLES[table].key) if table in MASTER_TABLES else F.lit(None).cast("bigint")
+    return [F.count("*").alias("row_count"), F.max(PRIMARY_KEYS[table]).alias("last_key"), F.max(mark).alias("mark")]
+
 
 def measure(tables: Mapping[str, DataFrame]) -> dict[str, Row]:
-    """The ``row_count``, ``last_key`` and, for master tables, ``mark`` of each table, in one job."""
-    extents = [
-        rows.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.max(PRIMARY_KEYS[name]).alias("last_key"),
-            (F.max(MASTER_TABLES[name].key) if name in MASTER_TABLES else F.lit(None)).alias("mark"),
-        )
-        for name, rows in tables.items()
-    ]
+    """The ``extent_of`` each table, in one job."""
+    extents = [rows.agg(F.lit(name).alias("table_name"), *extent_of(name)) for name, rows in tables.items()]
     return {extent.table_name: extent for extent in stack(extents).collect()} if extents else {}
 
 

@@ -71,6 +71,9 @@ def test_runs_load_each_row_once_and_let_waiting_orders_in(spark, tmp_path):
 
     idle = run(source=seed)
     assert (outcomes(idle), idle.batch.loaded, idle.snapshot) == ([], {}, None)
+    runs = rows_of(idle.warehouse["runs"].drop("run_date"))
+    # The negative lot lies above the mark, so every run reads and rejects it.
+    assert runs == [(1, "loaded", 2, 1, 15, 4, 11), (2, "all_rejected", 0, 0, 1, 1, 0)]
 
     deliver(tmp_path / "inbox")
     again = run(source=write_folder(tmp_path / "grown", INCREMENT, on_top_of=seed))
@@ -133,10 +136,18 @@ def test_command_line(spark, tmp_path, capsys):
         say("stock", *warehouse)
     deliver(tmp_path / "inbox")
     places = ("--inbox", tmp_path / "inbox", "--source", seed, "--output", tmp_path)
-    assert "order_lines: 3 rows loaded" in say("run", *warehouse, *places)
+    assert {
+        "status: loaded",
+        "order_feed: 6 rows extracted, 3 cleaned, 3 rejected",
+        "order_lines: 3 rows loaded",
+        "refused c.csv: missing_columns, no column for order_date,order_no,reseller_id,unit_price",
+    } <= set(say("run", *warehouse, *places).splitlines())
+    deliver(tmp_path / "inbox")
+    assert "status: all_rejected" in say("run", *warehouse, *places)
     database = embedded_database(spark, str(tmp_path / "database"))
     assert "order_lines: 3 rows inserted" in say("sync", *warehouse, "--database", database.url, "--output", tmp_path)
     assert "|10      |4      |6    |" in say("stock", *warehouse, "--day", "2025-06-01")
+    assert "|-2 " in say("sql", "--warehouse", database.url, "SELECT min(stock) FROM v_stock")
     assert "nord" not in say("quantities", *warehouse, "--end", "2025-06-01")
     assert "|-2 " in say("sql", *warehouse, "SELECT min(stock) FROM v_stock")
     assert "écran" in say("job", "load_products", seed)

@@ -13,7 +13,10 @@ from tallyhouse.reports.publish import publish
 from tallyhouse.reports.regions import period_revenue, regional_orders, regional_quantities, regional_revenue
 from tallyhouse.reports.stock import stock_levels
 from tallyhouse.reports.views import ReportViews
-from tallyhouse.warehouse.tables import SCHEMAS
+from tallyhouse.sources.master import read_master
+from tallyhouse.warehouse.merging import merge_products
+from tallyhouse.warehouse.shared_views import REPORT_VIEWS
+from tallyhouse.warehouse.tables import SCHEMAS, Warehouse
 from tallyhouse.workspace import Workspace
 from tests.support import as_tuples, frame, rows_of, tables_of
 
@@ -84,7 +87,7 @@ def test_an_export_keeps_its_order_across_files(spark, tmp_path):
 
 def test_views_follow_the_warehouse_and_take_only_queries(spark, empty_dir, tmp_path):
     warehouse = Workspace(spark, empty_dir, str(tmp_path)).warehouse()
-    views = ReportViews(warehouse)
+    views = ReportViews(warehouse).create()
     assert views.read("v_stock").isEmpty()
     change = warehouse.store.begin()
     change.append("products", frame(spark, ROWS["products"], SCHEMAS["products"]))
@@ -97,6 +100,33 @@ def test_views_follow_the_warehouse_and_take_only_queries(spark, empty_dir, tmp_
         views.select("DROP VIEW v_stock")
 
 
+def test_the_views_equal_the_reports_in_another_session(spark, odd_dir, tmp_path):
+    warehouse = Workspace(spark, odd_dir, str(tmp_path / "it's, odd")).warehouse()
+    ReportViews(warehouse).create()
+    other = spark.newSession()
+    before = other.table("v_stock").count()
+    merge_products(warehouse, read_master(Workspace(spark, odd_dir).source, "products"), AT.date())
+    assert before < warehouse["products"].count()
+    reports = (stock_levels(warehouse), regional_quantities(warehouse), regional_revenue(regional_orders(warehouse)))
+    for name, report in zip(REPORT_VIEWS, reports, strict=True):
+        view = other.sql(f"SELECT * FROM {name}")
+        assert view.dtypes == report.dtypes and as_tuples(view) == as_tuples(report)
+
+
+def test_views_stay_with_their_warehouse_and_leave_few_tables_behind(spark, tmp_path):
+    published, unpublished = (Warehouse(spark, str(tmp_path / name)).create() for name in "ab")
+    views = ReportViews(published).create()
+    for warehouse in (*[published] * 4, unpublished):
+        change = warehouse.store.begin()
+        change.append("regions", frame(spark, [(change.base.version, "r")], SCHEMAS["regions"]))
+        assert spark.table("wh_regions").count() == published["regions"].count()
+        change.commit()
+    assert spark.table("wh_regions").count() == 4 and spark.sql("SHOW TABLES LIKE 'files_of_*'").count() == 2
+    spark.sql("DROP VIEW v_cmds_par_region")
+    with pytest.raises(LookupError, match="v_cmds_par_region"):
+        views.select("SELECT 1")
+
+
 def test_a_failure_to_publish_is_logged(spark, tmp_path, log):
     (tmp_path / "taken").touch()
     with pytest.raises(Exception, match="taken"):

@@ -10,7 +10,7 @@ import pytest
 from tallyhouse.session import concurrently
 from tallyhouse.storage import files
 from tallyhouse.storage.audit_log import AuditLog
-from tallyhouse.storage.scratch import materialize, scratch_folder, short_lived_scratch
+from tallyhouse.storage.scratch import materialize, materialize_outcome, scratch_folder, short_lived_scratch
 from tallyhouse.storage.table_store import TableStore
 from tests.support import frame, rows_of
 
@@ -44,6 +44,17 @@ def test_an_abandoned_change_leaves_no_trace_and_old_versions_stay_readable(spar
     assert rows_of(store.read("left", since=commits[0])) == [("b", 1)]
 
 
+def test_merged_folders_stay_few_and_do_not_count_as_new_rows(spark, store):
+    for size in range(8):
+        change = store.begin()
+        change.merge_folders("left", lambda rows: rows.coalesce(1), fan_in=2)
+        change.append("left", frame(spark, [("a", size)], SCHEMA))
+        change.commit()
+    assert len(store.head().folders["left"]) <= 5
+    assert rows_of(store.read("left")) == [("a", size) for size in range(8)]
+    assert rows_of(store.read("left", since=store.commit_at(3))) == [("a", size) for size in range(3, 8)]
+
+
 def test_the_latest_commit_is_found_among_many(store):
     for version in range(20):
         assert store.head().version == version
@@ -79,6 +90,12 @@ def test_short_lived_scratch_is_freed_and_other_scratch_is_not(spark):
     assert lasting.count() == materialize(spark.range(3)).count() == 3
 
 
+def test_only_the_outcome_of_several_steps_is_kept(spark):
+    steps = []
+    outcome = materialize_outcome(spark, lambda: steps.append(materialize(spark.range(3))) or steps[0].distinct())
+    assert outcome.count() == 3 and not any(files.exists(spark, path) for path in steps[0].inputFiles())
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, getLocalProperty=lambda key: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

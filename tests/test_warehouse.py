@@ -1,12 +1,17 @@
 """Repeating loads and merges, and the warehouse in a relational database."""
 
+import pytest
+
+from tallyhouse.reports.database import report_from_database
 from tallyhouse.reports.stock import stock_levels
 from tallyhouse.reports.summaries import RevenueSummary
 from tallyhouse.storage.database import embedded_database
-from tallyhouse.warehouse import jobs
+from tallyhouse.warehouse import compaction, jobs
+from tallyhouse.warehouse.compaction import DATED_TABLES, compact_by_month, monthly_files
 from tallyhouse.warehouse.relational import RelationalWarehouse, SyncResult
-from tallyhouse.warehouse.tables import Warehouse
-from tests.support import rows_of, tables_of
+from tallyhouse.warehouse.tables import SCHEMAS, Warehouse
+from tallyhouse.workspace import Workspace
+from tests.support import frame, rows_of, tables_of
 
 
 def test_a_second_master_load_adds_nothing_and_keeps_the_marks(spark, small_dir, tmp_path):
@@ -21,6 +26,9 @@ def test_merging_products_again_changes_nothing(spark, odd_dir, tmp_path):
     assert second == [(*row[:-1], "unchanged") for row in first]
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     assert rows_of(warehouse["products"]) == [row[:-1] for row in first]
+    added = warehouse.added(warehouse.store.commit_at(1))["products"]
+    assert rows_of(added) == [row[:-1] for row in first if row[-1] == "inserted"]
+    assert warehouse.store.head().state["last_load"] > 1
     assert (7000002, "missing_value") in rows_of(warehouse["rejected_rows"].select("source_row", "reason"))
 
 
@@ -74,3 +82,35 @@ def test_database_load_accounts_for_every_row(spark, odd_dir, tmp_path):
     for table in result:
         assert table.inserted + table.refused == warehouse[table.table_name].count()
         assert table.rows_after == table.inserted > 0
+
+
+def test_a_report_from_a_database_refuses_what_it_cannot_answer(spark, tmp_path):
+    database = embedded_database(spark, str(tmp_path))
+    with pytest.raises(LookupError, match="products"):
+        report_from_database(spark, database.url, "stock_on_hand")
+    with pytest.raises(ConnectionError):
+        report_from_database(spark, str(tmp_path / "missing.db"), "stock_on_hand")
+    RelationalWarehouse(database).create()
+    for report, day in (("profit", None), ("stock_as_of", "2024-02-30"), ("revenue_by_region_period", None)):
+        with pytest.raises(ValueError):
+            report_from_database(spark, database.url, report, day)
+
+
+def test_compaction_changes_no_row_and_rewrites_only_the_months_that_grew(spark, odd_dir, tmp_path, monkeypatch):
+    warehouse = Workspace(spark, odd_dir, str(tmp_path)).warehouse()
+    before, start = [rows_of(warehouse[table]) for table in DATED_TABLES], warehouse.store.head()
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="nothing was replaced"):
+        patch.setattr(compaction, "_checksum", lambda rows: object())
+        compact_by_month(warehouse)
+    assert warehouse.store.head() == start
+
+    assert (compact_by_month(warehouse), compact_by_month(warehouse)) == (list(DATED_TABLES), [])
+    assert [rows_of(warehouse[table]) for table in DATED_TABLES] == before
+    assert rows_of(monthly_files(warehouse, "order_lines").select("files").distinct()) == [(1,)]
+
+    files, change = set(warehouse["production"].inputFiles()), warehouse.store.begin()
+    lot = change.append("production", frame(spark, [(10**9, 1, 5, "2024-03-04")], SCHEMAS["production"]))
+    change.commit()
+    assert compact_by_month(warehouse) == ["production"]
+    assert len(files ^ set(warehouse["production"].inputFiles())) == 2
+    assert rows_of(warehouse.added(start)["production"]) == rows_of(lot)
