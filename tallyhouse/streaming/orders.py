@@ -2,22 +2,27 @@
 
 from collections.abc import Iterator
 from datetime import date, datetime
+from operator import methodcaller
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.operators.lookups import near_keys
 from tallyhouse.quality.values import apply_types, breaks_any, sound_rows, value_rules
+from tallyhouse.session import OFF_HEAP_STATE
 from tallyhouse.specs import ORDER_FEED
 from tallyhouse.storage.audit_log import AuditLog
 from tallyhouse.storage.table_store import TableStore
-from tallyhouse.streaming.sink import UpdatedTable, for_each_batch, write_to_store
+from tallyhouse.streaming.sink import UpdatedTable, for_each_new_batch, write_to_store
 from tallyhouse.warehouse.batch import load_batch
-from tallyhouse.warehouse.tables import Warehouse
+from tallyhouse.warehouse.tables import Tables, Warehouse
 
 DELIVERY = ("delivered_at", "source_file")
 
+_MERGE_ORDER = {"orders": "order_no", "order_lines": "order_key", "rejected_rows": "load_no"}
+
 
 def order_loader(
     feed: DataFrame, warehouse: Warehouse, log_folder: str, run_date: date | None = None
@@ -26,24 +31,28 @@ def order_loader(
 
     The result is that of loading each delivery on its own, however many share a micro-batch. Without
     ``run_date``, each batch is judged as of the day on which it runs.
+
+    The small folders that batches leave are merged as they pile up, headers in the order of their numbers. The check
+    for replays reads that one column, and only the stretches of it in which the batch has numbers.
     """
 
-    def load(rows: DataFrame, number: int) -> None:
-        if number <= warehouse.store.head().state.get("stream_batch", -1):
-            return
-        now = datetime.now()
+    def load(rows: DataFrame, progress: dict) -> None:
+        _merge_small_folders(warehouse)
+        now, tables = datetime.now(), warehouse.snapshot()
+        orders = near_keys(tables["orders"], apply_types(rows, ORDER_FEED), "order_no")
+        stored = Tables(warehouse.spark, lambda name: orders if name == "orders" else tables[name])
         with AuditLog(warehouse.spark, log_folder, datetime.combine(run_date or now.date(), now.time())) as log:
             batch = {ORDER_FEED.name: rows}
-            load_batch(warehouse, batch, log.at.date(), log, turn=DELIVERY, state={"stream_batch": number})
+            load_batch(warehouse, batch, log.at.date(), log, turn=DELIVERY, state=progress, stored=stored)
 
-    return for_each_batch(feed, warehouse.store, load)
+    return for_each_new_batch(feed, warehouse.store, load)
 
 
 class DistinctLines:
     """A stored table to which each sound, typed line is appended once, however often it is sent.
 
-    A repeat may come after any delay, so there is no watermark and the state is never evicted. Use the
-    RocksDB state store, as ``build_session`` does, to keep it off the heap.
+    A repeat may come after any delay, so there is no watermark and the state is never evicted. To keep it off the
+    heap, ``writer`` switches the session to the RocksDB state store.
     """
 
     _SCHEMA = (
@@ -55,6 +64,8 @@ class DistinctLines:
         self._store = TableStore(spark, root, {"lines": self._SCHEMA})
 
     def writer(self, feed: DataFrame, run_date: date) -> DataStreamWriter:
+        for key, value in OFF_HEAP_STATE.items():
+            feed.sparkSession.conf.set(key, value)
         sound = sound_rows(apply_types(feed, ORDER_FEED), ORDER_FEED, run_date)
         thinned = sound.select(*ORDER_FEED.columns).mapInArrow(_drop_nearby_copies, self._SCHEMA)
         return write_to_store(thinned.dropDuplicates(), self._store, lambda change, new: change.append("lines", new))
@@ -90,6 +101,12 @@ class FaultRate:
         return self._windows.read()
 
 
+def _merge_small_folders(warehouse: Warehouse) -> None:
+    change = warehouse.store.begin()
+    if any([change.merge_folders(table, methodcaller("orderBy", key)) for table, key in _MERGE_ORDER.items()]):
+        change.commit()
+
+
 def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Streaming deduplication has no map-side step, so a much-repeated line would flood one task."""
     for batch in batches:

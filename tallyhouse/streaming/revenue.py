@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.dates import week_start
 from tallyhouse.functions.numbers import to_cents
+from tallyhouse.operators.lookups import keep_matches, near_keys
 from tallyhouse.operators.sets import stack
 from tallyhouse.reports.regions import line_totals, summed_totals, with_region
 from tallyhouse.storage.scratch import materialize
@@ -20,7 +21,8 @@ class WeeklyRevenue:
     """A line counts once its header has arrived, whichever comes first and however far apart.
 
     With no bound on the delay, a stream-stream join would hold every line for ever. Here only a short row
-    per header is kept, and lines wait, summed by order, just until their header comes.
+    per header is kept, and lines wait, summed by order, just until their header comes. Waiting lines meet only
+    the new headers, and of the older ones a batch reads only those near the keys that it could not match itself.
     """
 
     _SCHEMAS = {
@@ -36,11 +38,15 @@ class WeeklyRevenue:
         """``orders`` and ``lines`` are streams; resellers and regions come from ``tables``."""
 
         def merge(change: Change, batch: DataFrame) -> None:
-            is_line = F.isnotnull("line_key")
-            headers = with_region(batch.where(~is_line), tables)
-            change.append("headers", headers.withColumn("week_start", week_start(F.col("order_date"))))
-            open_orders = stack([change.read("waiting"), line_totals(batch.where(is_line))])
-            matched = materialize(open_orders.join(change.read("headers"), "order_key", "left"))
+            change.merge_folders("headers", lambda headers: headers.orderBy("order_key"))
+            earlier, is_line = change.read("headers"), F.isnotnull("line_key")
+            arrived = with_region(batch.where(~is_line), tables).sortWithinPartitions("order_key")
+            arrived = change.append("headers", arrived.withColumn("week_start", week_start(F.col("order_date"))))
+            totals = materialize(line_totals(batch.where(is_line)))
+            unmatched = totals.join(arrived, "order_key", "left_anti")
+            recalled = keep_matches(near_keys(earlier, unmatched, "order_key"), unmatched, ["order_key"])
+            open_orders = stack([change.read("waiting"), totals])
+            matched = materialize(open_orders.join(stack([arrived, recalled]), "order_key", "left"))
             change.replace("waiting", matched.where(F.isnull("week_start")))
             weeks = stack([change.read("weeks"), matched.where(F.isnotnull("week_start"))])
             change.replace("weeks", weeks.groupBy("region_id", "week_start").agg(*summed_totals()))

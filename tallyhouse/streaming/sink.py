@@ -1,11 +1,13 @@
 """Applying each micro-batch to stored tables exactly once."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.storage import files
 from tallyhouse.storage.scratch import short_lived_scratch
 from tallyhouse.storage.table_store import Change, TableStore
 
@@ -20,24 +22,40 @@ def for_each_batch(stream: DataFrame, store: TableStore, apply: Callable[[DataFr
     return stream.writeStream.option("checkpointLocation", f"{store.root}/checkpoint").foreachBatch(run)
 
 
-def write_to_store(
-    stream: DataFrame, store: TableStore, merge: Callable[[Change, DataFrame], object]
+def for_each_new_batch(
+    stream: DataFrame, store: TableStore, apply: Callable[[DataFrame, dict], None]
 ) -> DataStreamWriter:
-    """A writer that calls ``merge`` for each batch and commits its writes together with the batch's number.
+    """A writer that calls ``apply`` once per batch, with a note of progress that it must commit with its writes.
 
-    After a stop, Spark repeats the last batch if it cannot tell that it finished; the stored number tells.
+    After a stop, Spark repeats the last batch if it cannot tell that it finished; the stored number tells. Numbers
+    mean nothing under another checkpoint, which would make the stream skip or double rows, so that is refused.
     """
 
-    def apply(batch: DataFrame, number: int) -> None:
-        change = store.begin()
-        if number > change.base.state.get("batch", -1):
-            merge(change, batch)
-            change.commit(batch=number)
+    def apply_once(batch: DataFrame, number: int) -> None:
+        query = json.loads(files.read_text(store.spark, f"{store.root}/checkpoint/metadata"))["id"]
+        state = store.head().state
+        if state.get("query", query) != query:
+            raise RuntimeError(f"{store.root} was fed from another checkpoint; restore that, or start in a new folder")
+        if number > state.get("batch", -1):
+            apply(batch, {"query": query, "batch": number})
         else:
             # The stream's own state only advances if the batch is computed.
             batch.write.format("noop").mode("append").save()
 
-    return for_each_batch(stream, store, apply)
+    return for_each_batch(stream, store, apply_once)
+
+
+def write_to_store(
+    stream: DataFrame, store: TableStore, merge: Callable[[Change, DataFrame], object]
+) -> DataStreamWriter:
+    """A writer that calls ``merge`` for each batch and commits its writes, exactly once."""
+
+    def apply(batch: DataFrame, progress: dict) -> None:
+        change = store.begin()
+        merge(change, batch)
+        change.commit(**progress)
+
+    return for_each_new_batch(stream, store, apply)
 
 
 def catch_up(writer: DataStreamWriter) -> None:

@@ -39,7 +39,8 @@ class OversellAlerts:
 
     Balances are kept in a table and not as per-key stream state, which would pass all lines of a busy
     product through one task. A batch is summed by product, and only the lines of products that may run
-    out in it are followed one by one, with a distributed running total.
+    out in it are followed one by one, with a distributed running total. A batch appends only its own changes;
+    a balance is the sum of a product's rows, and those are added up as their folders are merged.
     """
 
     _SCHEMAS = {
@@ -56,15 +57,19 @@ class OversellAlerts:
         opening = products.select("product_key", "product_id").join(produced, "product_key", "left").fillna(0)
 
         def merge(change: Change, batch: DataFrame) -> None:
+            if not change.base.version:
+                change.append("balances", opening)
+            change.merge_folders("balances", _add_up)
             demand = batch.groupBy("product_key").agg(
                 F.sum("quantity").alias("net"), F.sum(F.greatest("quantity", F.lit(0))).alias("gross")
             )
-            before = change.read("balances") if change.base.version else opening
-            moved = materialize(before.join(demand, "product_key", "left"))
+            moved = materialize(_add_up(change.read("balances").join(demand, "product_key")))
             unalerted = moved.join(change.read("alerts"), "product_id", "left_anti")
             at_risk = unalerted.where(F.col("balance") < F.col("gross"))
-            change.append("alerts", _first_oversell(batch.join(at_risk, "product_key")))
-            change.replace("balances", moved.withColumn("balance", F.col("balance") - F.zeroifnull("net")))
+            if not at_risk.isEmpty():
+                change.merge_folders("alerts", lambda alerts: alerts.orderBy("product_id"))
+                change.append("alerts", _first_oversell(batch.join(at_risk, "product_key")))
+            change.append("balances", moved.withColumn("balance", -F.col("net")))
 
         return write_to_store(lines.select("line_key", "product_key", "quantity"), self._store, merge)
 
@@ -72,6 +77,10 @@ class OversellAlerts:
         return self._store.read("alerts")
 
 
+def _add_up(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*changes.drop("balance").columns).agg(F.sum("balance").alias("balance"))
+
+
 def _first_oversell(lines: DataFrame) -> DataFrame:
     lines = lines.select("product_id", "line_key", "quantity", "balance")
     return (

@@ -1,5 +1,6 @@
 """Streams must survive a stop at the worst moment, and input in an awkward order."""
 
+import shutil
 import time
 from datetime import date
 
@@ -7,10 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tallyhouse.reports.views import ReportViews
 from tallyhouse.sources.staging import InboxStaging
 from tallyhouse.storage.table_store import Change
 from tallyhouse.streaming.inbox import inbox_stager
-from tallyhouse.streaming.orders import DistinctLines, order_loader
+from tallyhouse.streaming.orders import DistinctLines, FaultRate, order_loader
 from tallyhouse.streaming.replay import Replay, instalments, play
 from tallyhouse.streaming.revenue import WeeklyRevenue
 from tallyhouse.streaming.sink import UpdatedTable, catch_up
@@ -90,11 +92,29 @@ def test_distinct_lines(spark, tmp_path, crash):
     assert rows_of(lines.read().select("order_no")) == [(number,) for number in "abcde"]
 
 
+def test_fault_rate(spark, tmp_path, crash):
+    rate, feed = FaultRate(spark, str(tmp_path / "rate")), feed_replay(spark, tmp_path, ["a b", " c ", "de"])
+    play_with_crash(crash, rate.writer(feed.stream, RUN_DATE), feed)
+    assert rows_of(rate.read()) == [(date(2024, 12, day), 8, 3, 3 / 8) for day in (9, 16, 23, 30)]
+
+
+def test_tables_without_their_checkpoint_are_refused_rather_than_cut_short(spark, tmp_path):
+    feed = feed_replay(spark, tmp_path, ["a", "b", "c"])
+    feed.deliver(0)
+    catch_up(FaultRate(spark, str(tmp_path / "rate")).writer(feed.stream, RUN_DATE))
+    copy = shutil.copytree(tmp_path / "rate", tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoint"))
+    feed.deliver(1)
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        catch_up(FaultRate(spark, str(copy)).writer(feed.stream, RUN_DATE))
+
+
 def test_order_load(spark, tmp_path, crash):
     data_dir = write_folder(tmp_path / "data", {f"wh_{name}": ROWS[name] for name in ("resellers", "products")})
     warehouse = Workspace(spark, data_dir, str(tmp_path)).warehouse()
+    ReportViews(warehouse).create()
     feed = feed_replay(spark, tmp_path, ["ab", "bc", "cd"])
     play_with_crash(crash, order_loader(feed.stream, warehouse, str(tmp_path / "log"), RUN_DATE), feed)
+    assert rows_of(spark.sql("SELECT stock FROM v_stock")) == [(-4,)]
     assert rows_of(warehouse["orders"].select("order_key", "order_no")) == list(enumerate("abcd", 1))
     assert rows_of(warehouse["order_lines"].select("line_key", "order_key")) == [(key, key) for key in range(1, 5)]
     rejects = warehouse["rejected_rows"].select("source", "reason")
@@ -138,10 +158,10 @@ def test_an_updated_table_keeps_the_latest_rows_through_compaction(spark, tmp_pa
     assert spark.read.parquet(*table.read().inputFiles()).count() == 4
 
 
-def test_lines_wait_for_headers_that_arrive_in_reverse(spark, tmp_path):
+def test_lines_wait_for_headers_that_arrive_in_reverse(spark, tmp_path, crash):
     tables, revenue = tables_of(spark, **ROWS), WeeklyRevenue(spark, str(tmp_path / "revenue"))
     orders = Replay(tables["orders"], -F.col("order_key"), str(tmp_path / "orders"))
     lines = Replay(tables["order_lines"], F.col("line_key"), str(tmp_path / "lines"))
-    play(revenue.writer(orders.stream, lines.stream, tables), orders, lines)
+    play_with_crash(crash, revenue.writer(orders.stream, lines.stream, tables), orders, lines)
     ((*counts, amount),) = rows_of(revenue.read())
     assert (*counts, str(amount)) == (1, date(2024, 1, 1), 6, 12, "0.03")
