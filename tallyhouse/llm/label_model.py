@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_ITERATIONS = 50
+_ITERATIONS = 300
 # Before any evidence, a voter is taken to have fired this often on the class that it speaks for, and on the other.
 _ASSUMED_RIGHT, _ASSUMED_WRONG = 1.0, 0.25
 

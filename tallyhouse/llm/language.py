@@ -16,6 +16,7 @@ from tallyhouse.llm.corpus import sample_texts, text_bytes, whole_text
 from tallyhouse.llm.tasks import map_values
 
 UNDETERMINED = "und"
+MIN_SCORE = 0.9
 
 _BUCKET_BITS = 17
 _LONGEST_SUBWORD = 4
@@ -32,7 +33,7 @@ _IN_WORD = np.array([unicodedata.category(chr(code))[0] in "LM" for code in rang
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``seen`` marks the subword buckets that training met. The last four values come from calibration."""
+    """``seen`` marks the subword buckets that training met. The last three values come from calibration."""
 
     languages: Sequence[str]
     embeddings: np.ndarray
@@ -40,7 +41,6 @@ class LanguageModel:
     seen: np.ndarray
     sharpness: float = 1.0
     doubt: float = 0.0
-    min_score: float = 0.0
     min_familiarity: float = 0.0
 
     def read(self, text: str) -> tuple[np.ndarray, int, float]:
@@ -56,24 +56,23 @@ class LanguageModel:
         """An average says nothing of how much evidence it rests on, so the temperature falls with the length."""
         return _softmax(logits * self.sharpness * count / np.maximum(count + self.doubt, 1))
 
-    def predict(self, text: str) -> tuple[str, float, bool]:
+    def predict(self, text: str, min_score: float = MIN_SCORE) -> tuple[str, float, bool]:
         if not self.languages or not _has_letter(text):
             return UNDETERMINED, 0.0, False
         logits, count, familiarity = self.read(text)
         chances = self.probabilities(logits, count)
         score = float(chances.max())
-        accepted = score >= self.min_score and familiarity >= self.min_familiarity
+        accepted = score >= min_score and familiarity >= self.min_familiarity
         return self.languages[chances.argmax()], score, bool(accepted)
 
 
 def train_language_model(
-    labelled: DataFrame, per_language: int = 1000, dimensions: int = 16, epochs: int = 2, precision: float = 0.99
+    labelled: DataFrame, per_language: int = 1000, dimensions: int = 16, epochs: int = 2
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``, and calibrate on an eighth of the sample that the descent does not see.
 
     The sample has about ``per_language`` distinct texts of each language, and never more than that on average. Each
-    gives up to four excerpts of 200 characters, spread over its whole length. The score from which a prediction is
-    accepted is the lowest at which ``precision`` of the accepted calibration texts are right.
+    gives up to four excerpts of 200 characters, spread over its whole length.
 
     Rows without a language or without a letter teach nothing, and repeated texts count once.
     """
@@ -91,22 +90,24 @@ def train_language_model(
         examples = training if turns[language] % _CALIBRATION_EVERY else calibration
         examples += [(excerpt.split(), languages.index(language)) for excerpt in excerpts if _has_letter(excerpt)]
     random = np.random.default_rng(0)
-    return _calibrate(_descend(training, languages, dimensions, epochs, random), calibration, precision, random)
+    return _calibrate(_descend(training, languages, dimensions, epochs, random), calibration, random)
 
 
-def identify_language(documents: DataFrame, model: LanguageModel, output: str = "language") -> DataFrame:
+def identify_language(
+    documents: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE, output: str = "language"
+) -> DataFrame:
     """Add a struct of the likeliest ``lang``, its calibrated ``score``, and whether the guess is ``accepted``.
 
-    A guess is rejected if its score is too low, or if too few of the text's subwords were seen in training, as in an
-    unknown language. A text that is null or has no letter is "und" with score 0, as is every text if the model
-    learned nothing. Long texts are read whole, and a tie goes to the first language by name. Only the text counts, so
-    ids, repeated rows and an empty corpus make no difference. Other columns pass through.
+    A guess is rejected if its chance of being right is below ``min_score``, or if too few of the text's subwords were
+    seen in training, as in an unknown language. A text that is null or has no letter is "und" with score 0, as is every
+    text if the model learned nothing. Long texts are read whole, and a tie goes to the first language by name. Only the
+    text counts, so ids, repeated rows and an empty corpus make no difference. Other columns pass through.
     """
     # The size is fixed by the number of buckets, whatever the corpus.
     shared = documents.sparkSession.sparkContext.broadcast(vars(model))
 
     def predict(data: bytes) -> tuple[str, float, bool]:
-        return LanguageModel(**shared.value).predict(data.decode(errors="replace"))
+        return LanguageModel(**shared.value).predict(data.decode(errors="replace"), min_score)
 
     guess = map_values(predict, "struct<lang string, score double, accepted boolean>", text_bytes())
     return documents.withColumn(output, guess)
@@ -168,10 +169,8 @@ def _descend(
     return LanguageModel(languages, embeddings, weights, seen)
 
 
-def _calibrate(
-    model: LanguageModel, examples: Sequence[tuple], precision: float, random: np.random.Generator
-) -> LanguageModel:
-    """Fit the temperature by likelihood, then the thresholds. Familiarity must come near that of 99 texts in 100."""
+def _calibrate(model: LanguageModel, examples: Sequence[tuple], random: np.random.Generator) -> LanguageModel:
+    """Fit the temperature by likelihood, and ask for a familiarity near that which 99 texts in 100 reach."""
     chosen = [examples[index] for index in random.integers(len(examples), size=_CALIBRATION_TEXTS)] if examples else []
     texts = [(text, language) for words, language in chosen if _has_letter(text := _crop(words, random))]
     if not texts:
@@ -184,8 +183,4 @@ def _calibrate(
 
     grid = product(np.geomspace(0.25, 32, 22).tolist(), (0, 10, 30, 100, 300))
     model = min((replace(model, sharpness=sharpness, doubt=doubt) for sharpness, doubt in grid), key=loss)
-    scores = model.probabilities(logits, counts[:, None]).max(axis=1)
-    order = np.argsort(-scores, kind="stable")
-    right_so_far = np.cumsum((logits.argmax(axis=1) == truth)[order]) / np.arange(1, len(order) + 1)
-    min_score = scores[order][right_so_far >= precision].min(initial=np.inf)
-    return replace(model, min_score=float(min_score), min_familiarity=0.9 * float(np.quantile(familiarity, 0.01)))
+    return replace(model, min_familiarity=0.9 * float(np.quantile(familiarity, 0.01)))
