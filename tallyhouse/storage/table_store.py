@@ -84,7 +84,8 @@ class TableStore:
     def scan(self, table: str, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return literal_frame(self.spark, [], self.schemas[table])
-        return self.spark.read.schema(self.schemas[table]).parquet(*map(self.locate, folders))
+        reader = self.spark.read.schema(self.schemas[table])
+        return reader.parquet(*map(self.locate, folders), recursiveFileLookup=True)
 
     def locate(self, folder: str) -> str:
         """The store's own folders are recorded relative to its root, so that it can be moved."""

@@ -107,8 +107,8 @@ def _locations(store: TableStore, folders: Sequence[str]) -> list[str]:
 def _declare(store: TableStore, table: str, location: str) -> str:
     """The name of an external table over ``location``. Dropping such a table leaves its files alone."""
     name = f"files_of_{table}_{sha256(location.encode()).hexdigest()[:16]}"
-    definition = f"({store.schemas[table]}) USING parquet LOCATION {_literal(location)}"
-    store.spark.sql(f"CREATE EXTERNAL TABLE IF NOT EXISTS {name} {definition}")
+    definition = f"({store.schemas[table]}) USING parquet OPTIONS (recursiveFileLookup true)"
+    store.spark.sql(f"CREATE EXTERNAL TABLE IF NOT EXISTS {name} {definition} LOCATION {_literal(location)}")
     return name
 
 

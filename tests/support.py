@@ -63,8 +63,8 @@ def write_folder(path: Path, rows: Mapping[str, Sequence[Sequence]], on_top_of:
 
 def ask_duckdb(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in FOLDER_SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         return connection.sql(sql).to_arrow_table()
 
 
