@@ -13,6 +13,7 @@ import numpy as np
 _ITERATIONS = 300
 # Before any evidence, a voter is taken to have fired this often on the class that it speaks for, and on the other.
 _ASSUMED_RIGHT, _ASSUMED_WRONG = 1.0, 0.25
+_TRUSTED_LONE_VOTES = 10
 
 
 @dataclass(frozen=True)
@@ -45,8 +46,13 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, s
     """Fit to distinct rows of votes with their ``counts``. ``labels`` are 0 or 1 where known and NaN elsewhere.
 
     ``speaks_for`` gives the class that each voter stands for, which is all the supervision that the fit needs.
+    Agreement says least about a vote that stands alone, so without any label a few of those are taken at their word.
     """
     speaks_for = np.asarray(speaks_for, int)
+    alone = np.flatnonzero((votes.sum(axis=1) == 1) & np.isnan(labels))
+    trusted = np.minimum(counts[alone] / 2, _TRUSTED_LONE_VOTES) * np.isnan(labels).all()
+    counts = np.concatenate([counts - np.bincount(alone, trusted, len(counts)), trusted])
+    votes, labels = np.concatenate([votes, votes[alone]]), np.concatenate([labels, votes[alone] @ speaks_for])
     belief = sigmoid(4.0 * votes @ (2 * speaks_for - 1) - 3)
     for _ in range(_ITERATIONS):
         belief = np.where(np.isnan(labels), belief, labels)

@@ -60,7 +60,7 @@ def arrow_rows(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 
 def bounded_blocks(rows: DataFrame, size: Column, limit: int) -> Iterator[list[Row]]:
-    """Fetch the distinct rows of a reference list in one or more blocks that are small enough to broadcast.
+    """Fetch the distinct rows of a lookup list in one or more blocks that are small enough to broadcast.
 
     Leaving out its first row, the ``size`` of a block's rows adds up to ``limit`` at most. Sizes must be positive.
     """

@@ -17,6 +17,7 @@ _WORD = re.compile(r"\w+")
 _STEM_LENGTHS = range(4, 8)
 _LONGEST_WORD = 40
 _COUNTED_AT_ONCE = 400_000
+_MARGIN = 2
 
 
 def distinct_words(data: bytes) -> set[str]:
@@ -29,22 +30,28 @@ def terms_of(words: Collection[str]) -> set[str]:
     return stems.union([word for word in words if len(word) <= _LONGEST_WORD])
 
 
+def opening(term: str) -> str:
+    """The letters that a word and all its stems begin with."""
+    return term[: _STEM_LENGTHS[0]]
+
+
 class Vocabulary:
     """Finds known terms in a text without forming the stems of all its words."""
 
     def __init__(self, terms: Iterable[str]):
         self._terms = frozenset(terms)
-        self._openings = {term[: _STEM_LENGTHS[0]] for term in self._terms}
+        self._openings = set(map(opening, self._terms))
 
     def found_in(self, data: bytes) -> set[str]:
         length, openings = _STEM_LENGTHS[0], self._openings
         return terms_of([word for word in distinct_words(data) if word[:length] in openings]) & self._terms
 
 
-def telling_terms(rows: DataFrame, min_precision: float, min_evidence: float, limit: int) -> dict[str, float]:
+def telling_terms(rows: DataFrame, min_precision: float, limit: int) -> dict[str, float]:
     """The ``limit`` terms that say most surely that a ``text`` is ``positive``, each with its precision.
 
     A term's evidence is the log-likelihood ratio of its own precision against the rate of positives in all rows.
+    More rows hold more terms that look telling by chance, so the evidence asked for grows with their logarithm.
     """
     total, positives = rows.agg(F.count("*"), F.count_if("positive")).first()
     if not 0 < positives < total:
@@ -57,7 +64,7 @@ def telling_terms(rows: DataFrame, min_precision: float, min_evidence: float, li
         for count, expected in ((hits, rate), (misses, 1 - rate))
     )
     precision = hits / F.col("n")
-    telling = terms.where((precision >= min_precision) & (precision > rate) & (evidence >= min_evidence))
+    telling = terms.where((precision >= min_precision) & (precision > rate) & (evidence >= log(total) + _MARGIN))
     return dict(telling.orderBy(evidence.desc(), "term").limit(limit).select("term", precision).collect())
 
 

@@ -8,6 +8,7 @@ model's posteriors, and so also picks up terms that no voter knows.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from math import fsum
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.corpus import sample_texts, text_bytes, whole_text
 from tallyhouse.llm.label_model import LabelModel, fit_label_model, sigmoid
 from tallyhouse.llm.tasks import map_values
-from tallyhouse.llm.terms import Vocabulary, telling_terms
+from tallyhouse.llm.terms import Vocabulary, opening, telling_terms
 from tallyhouse.llm.voters import VOTERS, Voter, cast_votes
 from tallyhouse.operators.lookups import lookup
 from tallyhouse.session import literal_frame
@@ -27,10 +28,11 @@ from tallyhouse.storage.scratch import materialize, materialize_outcome, short_l
 # With these, there are at most 2 ** 20 patterns of votes to fetch, whatever the corpus.
 _MOST_VOTERS = 20
 # Mined terms vote in groups, by their precision on the labelled texts.
-_PRECISION_TIERS = (0.97, 0.85, 0.7)
-_MINING_EVIDENCE, _FEATURE_EVIDENCE, _FEATURE_PRECISION = 9.0, 6.0, 0.5
+_PRECISION_TIERS = (0.97, 0.9)
+_FEATURE_PRECISION = 0.5
 _ITERATIONS = 400
-_LASSO, _RIDGE = 0.02, 0.05
+_LASSO, _RIDGE = 0.5, 0.05
+_DROPOUT, _DROPOUT_COPIES = 0.3, 3
 
 
 @dataclass(frozen=True)
@@ -53,8 +55,8 @@ def train_toxicity_model(
     """Learn from the votes on all documents, helped by any ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     Labels pin the class of their documents, and terms that go with them become further lexicons. Those counts and the
-    label model cover every row. The regression is fitted on at most ``sample_size`` distinct texts and ``max_terms``
-    terms, besides those of the voters.
+    label model cover every row, though copies of a text vouch for a term only once. The regression is fitted on at most
+    ``sample_size`` distinct texts and ``max_terms`` terms, besides those of the voters.
 
     A label with a null in it is ignored, and of several for one document the highest counts. Without documents, or
     with nothing toxic among them, the model gives every text the same low score.
@@ -66,7 +68,7 @@ def train_toxicity_model(
 
     with short_lived_scratch(spark):
         known = materialize(known.groupBy("doc_id").agg(F.max("positive").alias("positive")))
-        labelled = materialize_outcome(spark, lambda: lookup(texts, known, ["doc_id"]).drop("doc_id"))
+        labelled = materialize_outcome(spark, lambda: lookup(texts, known, ["doc_id"]).drop("doc_id").distinct())
         voters = [*voters, *_mined_voters(labelled, max_terms)]
         if len(voters) > _MOST_VOTERS:
             raise ValueError(f"there may be {_MOST_VOTERS} voters, up to {2 * len(_PRECISION_TIERS)} of them mined")
@@ -105,7 +107,7 @@ def score_toxicity(
 
 def _mined_voters(labelled: DataFrame, max_terms: int) -> list[Voter]:
     groups = {}
-    for term, precision in telling_terms(labelled, _PRECISION_TIERS[-1], _MINING_EVIDENCE, max_terms).items():
+    for term, precision in telling_terms(labelled, _PRECISION_TIERS[-1], max_terms).items():
         tier = next(tier for tier in _PRECISION_TIERS if precision >= tier)
         groups.setdefault(f"mined_{'stems' if term.endswith('*') else 'words'}_{tier:.0%}", set()).add(term)
     return [Voter(name, frozenset(terms)) for name, terms in sorted(groups.items())]
@@ -132,17 +134,30 @@ def _fit_classifier(
     sample: DataFrame, voters: Sequence[Voter], sample_size: int, max_terms: int
 ) -> tuple[dict[str, float], float]:
     leaning = sample.withColumn("positive", F.col("target") >= 0.5)
-    telling = telling_terms(leaning, _FEATURE_PRECISION, _FEATURE_EVIDENCE, max_terms)
+    telling = telling_terms(leaning, _FEATURE_PRECISION, max_terms)
     terms = sorted(set(telling).union(*(voter.terms for voter in voters if voter.toxic)))
     vocabulary, columns = Vocabulary(terms), {term: index for index, term in enumerate(terms)}
     present = map_values(lambda data: sorted(map(columns.get, vocabulary.found_in(data))), "array<int>", text_bytes())
     rows = materialize(sample.select("draw", "target", present.alias("terms")))
     rows = rows.orderBy("draw").limit(sample_size).toArrow().combine_chunks()
     cells = pc.list_parent_indices(rows["terms"]).to_numpy(), pc.list_flatten(rows["terms"]).to_numpy()
-    weights, bias = _regress(*cells, rows["target"].to_numpy(), len(terms))
+    weights, bias = _regress(*_drop_out(*cells, rows["target"].to_numpy(), terms), len(terms))
     return {term: weight for term, weight in zip(terms, weights.tolist()) if weight}, bias
 
 
+def _drop_out(rows: np.ndarray, columns: np.ndarray, targets: np.ndarray, terms: Sequence[str]) -> tuple:
+    """Copies of the examples in which words are hidden at random, each with its stems and other forms.
+
+    The voters' own terms explain the posteriors fully, so without this no other term would earn a weight.
+    """
+    families = np.array([crc32(opening(term).encode()) for term in terms], np.int64)
+    rows = np.concatenate([rows + copy * len(targets) for copy in range(_DROPOUT_COPIES)])
+    columns = np.tile(columns, _DROPOUT_COPIES)
+    words, word_of_cell = np.unique(rows << 32 | families[columns], return_inverse=True)
+    shown = (np.random.default_rng(0).random(len(words)) >= _DROPOUT)[word_of_cell]
+    return rows[shown], columns[shown], np.tile(targets, _DROPOUT_COPIES)
+
+
 def _regress(rows: np.ndarray, columns: np.ndarray, targets: np.ndarray, width: int) -> tuple[np.ndarray, float]:
     """Logistic regression on soft targets over the given cells of a 0/1 matrix, by AdaGrad with an elastic net.
 

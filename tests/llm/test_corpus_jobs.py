@@ -4,7 +4,6 @@ import random
 import zlib
 from collections import Counter
 
-import duckdb
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +13,7 @@ import corpus_pipeline
 from tallyhouse.llm import jobs
 from tallyhouse.plain_sql import statement
 from tests.llm.corpora import CLASHING, corpus, edited, odd_rows, prose
-from tests.support import arrow_table, as_tuples, assert_same_rows, rows_of
+from tests.support import arrow_table, as_tuples, ask_duckdb, assert_same_rows, rows_of
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -38,10 +37,7 @@ def beside(result, data_dir, table):
 
 @pytest.mark.parametrize("job", [jobs.url_filter, jobs.substring_dedup])
 def test_job_matches_its_sql(spark, small_dir, job):
-    with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{small_dir}/{name}.parquet'")
-        assert_same_rows(job(spark, small_dir), connection.sql(statement(job.__name__)).to_arrow_table())
+    assert_same_rows(job(spark, small_dir), ask_duckdb(small_dir, statement(job.__name__)))
 
 
 @pytest.mark.parametrize("job", [corpus_pipeline.run, *OTHER_JOBS])
