@@ -41,32 +41,33 @@ def frequent_sets(items: DataFrame, min_count: int) -> DataFrame:
     """All sorted sets of two or more ``items`` that are contained in at least ``min_count`` ``baskets``.
 
     Sets grow from frequent pairs, and only towards items that have more partners, so a best-seller ends many
-    sets but starts none. No array is longer than the number of frequent items, which is at most the input's
-    size divided by ``min_count``.
+    sets but starts none. An array holds only such partners of one item, so however large a basket is, none is
+    longer than the square root of twice the number of frequent pairs.
     """
     pairs = materialize(frequent_pairs(items, min_count).select(F.array("item_a", "item_b").alias("items"), "baskets"))
     partners = pairs.select(F.explode("items").alias("item")).groupBy("item").count()
     ranks = materialize(number_rows(partners, ["count", "item"], "rank"))
-    baskets = items.join(ranks, "item").groupBy("basket").agg(F.sort_array(F.collect_list("rank")).alias("rest"))
-    larger = _grow_sets(baskets, _translate(pairs, ranks.select("item", "rank")), min_count)
+    ranked = materialize(items.join(ranks, "item").select("basket", F.col("rank").alias("item")))
+    larger = _grow_sets(ranked, _translate(pairs, ranks.select("item", "rank")), min_count)
     return pairs.unionByName(_translate(larger, ranks.select("rank", "item")))
 
 
-def _grow_sets(baskets: DataFrame, pairs: DataFrame, min_count: int) -> DataFrame:
+def _grow_sets(items: DataFrame, pairs: DataFrame, min_count: int) -> DataFrame:
     """The frequent sets of three or more items, found one size per pass.
 
     Each row holds a frequent ``prefix`` and the ``rest`` of a basket that could extend it; equal rows are merged.
     """
-    projected = _grow(baskets.where(F.size("rest") > 2).withColumns({"prefix": F.array(), "baskets": F.lit(1)}))
-    level = pairs.select(F.slice("items", 1, 1).alias("prefix"), F.col("items")[1].alias("item"))
-    levels = []
-    while not levels or not level.isEmpty():
-        extensions = level.groupBy("prefix").agg(F.collect_list("item").alias("frequent"))
-        narrowed = lookup(projected, extensions, ["prefix"]).withColumn("rest", F.array_intersect("rest", "frequent"))
+    partners = pairs.select(F.col("items")[0].alias("first"), F.col("items")[1].alias("item"))
+    present = lookup(items.toDF("basket", "first"), partners, ["first"]).join(items, items.columns, "left_semi")
+    narrowed = present.groupBy("basket", "first").agg(F.sort_array(F.collect_list("item")).alias("rest"))
+    narrowed, levels = narrowed.withColumns({"prefix": F.array("first"), "baskets": F.lit(1)}), []
+    while not levels or not levels[-1].isEmpty():
         projected = materialize(_grow(narrowed).groupBy("prefix", "rest").agg(F.sum("baskets").alias("baskets")))
         counted = projected.withColumn("item", F.explode("rest")).groupBy("prefix", "item")
         level = materialize(counted.agg(F.sum("baskets").alias("baskets")).where(F.col("baskets") >= min_count))
         levels.append(level)
+        extensions = level.groupBy("prefix").agg(F.collect_list("item").alias("frequent"))
+        narrowed = lookup(projected, extensions, ["prefix"]).withColumn("rest", F.array_intersect("rest", "frequent"))
     return stack(levels).select(F.array_append("prefix", F.col("item")).alias("items"), "baskets")
 
 

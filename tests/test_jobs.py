@@ -29,4 +29,4 @@ def test_job_copes_with_empty_tables(spark, empty_dir, name):
     if name in STATED:
         assert_same_rows(result, ask_duckdb(empty_dir, statement(name)))
     else:
-        assert result.count() == (6 if name == "database_warehouse_load" else 0)
+        assert result.count() == (6 if name in ("database_warehouse_load", "shared_live_views") else 0)
