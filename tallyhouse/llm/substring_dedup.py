@@ -14,7 +14,7 @@ from functools import partial
 from hashlib import sha256
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -25,7 +25,8 @@ from tallyhouse.llm.tasks import flat_map, map_values
 from tallyhouse.operators.lookups import lookup
 from tallyhouse.storage.scratch import materialize, materialize_outcome
 
-_WALK = "struct<kmer array<bigint>, at array<int>, next array<bigint>, gap array<int>>"
+_WALK = "struct<kmer array<bigint>, at array<int>>"
+_DIGESTS_REMEMBERED = 1 << 19
 _IS_SPACE = np.array([bytes([value]).isspace() for value in range(256)])
 
 
@@ -50,17 +51,20 @@ def _find_spans(documents: DataFrame, window: int) -> DataFrame:
     texts = keyed_bytes(documents).where(F.isnotnull("doc_id")).withColumn("source", F.xxhash64(*KEY))
     walks = texts.select("doc_id", "source", map_values(partial(_walk, window, k), _WALK, "data").alias("walk"))
     walks = materialize(walks.select("doc_id", "source", "walk.*"))
-    steps = walks.select("doc_id", "source", F.inline(F.arrays_zip("kmer", "at", "next", "gap")))
+    onward = (F.slice(name, 2, F.size(name)).alias(alias) for name, alias in (("kmer", "next"), ("at", "next_at")))
+    steps = walks.select("doc_id", "source", F.inline(F.arrays_zip("kmer", "at", *onward)))
 
-    paths = compact_paths(materialize(repeated_edges(steps)))
+    paths = compact_paths(materialize(repeated_edges(steps.withColumn("gap", F.col("next_at") - F.col("at")))))
     visits = lookup(steps.select("kmer", "source", "at"), paths, ["kmer"])
     places = visits.groupBy("source").agg(F.collect_set(F.array("at", F.col("at") + F.col("reach") + k)).alias("paths"))
-    visited = lookup(texts, places, ["source"]).select(*KEY, "data", "paths")
-    passages = materialize(flat_map(visited, KEY, partial(_passages, window, k), "digest binary, start int, end int"))
+    visited = texts.join(materialize(places), "source").sortWithinPartitions(*KEY)
+    visited = visited.select(*KEY, F.array(*KEY).alias("key"), "data", "paths")
+    passages = flat_map(visited, KEY, _FirstHolders(window, k), "digest binary, start int, end int")
 
-    holders = passages.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = lookup(passages, holders.where(F.col("first") < F.col("last")).drop("last"), ["digest"])
-    return merge_spans(shared.where(F.col("doc_id") > F.col("first")))
+    # A task sends each digest for one id only, so no passage makes a large group, however common it is.
+    same_text = Window.partitionBy("digest", F.when(F.isnull("digest"), F.col("text_hash")))
+    is_repeat = F.isnull("digest") | (F.col("doc_id") > F.min("doc_id").over(same_text))
+    return merge_spans(passages.withColumn("is_repeat", is_repeat).where("is_repeat"))
 
 
 def repeated_edges(steps: DataFrame) -> DataFrame:
@@ -97,14 +101,40 @@ def compact_paths(edges: DataFrame) -> DataFrame:
     return paths.where("leads").select("kmer", "reach")
 
 
-def _walk(window: int, k: int, data: bytes) -> tuple[np.ndarray, ...] | None:
+def _walk(window: int, k: int, data: bytes) -> tuple[np.ndarray, np.ndarray] | None:
     words = data.split()
     if len(words) < window:
         return None
     hashes = window_hashes(np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)), k)
     positions = minimizers(hashes, window - k + 1)[1].astype(np.int32)
-    kmers = hashes[positions].view(np.int64)
-    return kmers, positions, kmers[1:], positions[1:] - positions[:-1]
+    return hashes[positions].view(np.int64), positions
+
+
+class _FirstHolders:
+    """Combines a task's passages before the shuffle. Its texts must come in the order of their keys.
+
+    A passage that the task has met under a smaller id is a repeat for certain, and goes on as a bare span.
+    """
+
+    def __init__(self, window: int, k: int):
+        self._window, self._k = window, k
+        self._holders: dict[bytes, int] = {}
+        self._last_key = None
+
+    def __call__(self, key: list[int], data: bytes, paths: list[list[int]]) -> Iterator[tuple]:
+        if key == self._last_key:
+            return
+        self._last_key, doc_id, repeats = key, key[0], []
+        if len(self._holders) > _DIGESTS_REMEMBERED:
+            self._holders.clear()
+        for digest, start, end in _passages(self._window, self._k, data, paths):
+            if self._holders.setdefault(digest, doc_id) == doc_id:
+                yield digest, start, end
+            elif repeats and repeats[-1][0] <= start <= repeats[-1][1]:
+                repeats[-1][1] = max(repeats[-1][1], end)
+            else:
+                repeats.append([start, end])
+        yield from ((None, start, end) for start, end in repeats)
 
 
 def _passages(window: int, k: int, data: bytes, paths: list[list[int]]) -> Iterator[tuple]:
