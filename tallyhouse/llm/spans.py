@@ -34,7 +34,8 @@ def cut_spans(documents: DataFrame, merged: DataFrame, output: str) -> DataFrame
         F.when(untouched, text_bytes()).otherwise(_between(spans, _bytes).cast("binary")).alias("kept"),
         F.when(untouched, F.col("text")).otherwise(_between(spans, _whole_characters)).alias("text"),
     )
-    return attach(documents, merged, F.col("spans"), output).withColumn(output, result)
+    # The spans grow in step with the corpus, so they are never broadcast, and the plan is the same at every size.
+    return attach(documents, merged.hint("merge"), F.col("spans"), output).withColumn(output, result)
 
 
 def _between(spans: Column, part: Callable[[Column, Column, Column], Column]) -> Column:
