@@ -16,7 +16,7 @@ from tallyhouse.storage import files
 
 ID_BYTES = 4
 
-_WORDS_REMEMBERED = 800_000
+_WORDS_REMEMBERED = 1_300_000
 
 # The steps of a tokenizer that drops white space and case, and parts letters from punctuation.
 _WORDWISE_NORMALIZERS = [
@@ -53,10 +53,10 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 2048
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
     spark = documents.sparkSession
-    definition = spark.sparkContext.broadcast(files.read_text(spark, tokenizer_file))
+    shared = spark.sparkContext.broadcast({"definition": files.read_text(spark, tokenizer_file)})
     texts = documents.select("doc_id", text_bytes().alias("data"))
     fields = "piece int, start bigint, length bigint, ids binary"
-    return flat_map(texts, ["doc_id"], _Cutter(definition, capacity, end_id), fields)
+    return flat_map(texts, ["doc_id"], partial(_cut, shared, capacity, end_id), fields)
 
 
 def encoder(definition: str) -> Callable[[bytes], bytes]:
@@ -67,19 +67,14 @@ def encoder(definition: str) -> Callable[[bytes], bytes]:
     return _WordCache(tokenizer).encode if _works_word_by_word(json.loads(definition)) else partial(_encode, tokenizer)
 
 
-class _Cutter:
-    """Loads the tokenizer once per task."""
-
-    def __init__(self, definition: Broadcast, capacity: int, end_id: int):
-        self._definition, self._capacity, self._end = definition, capacity, _pack([end_id])
-        self._encode = None
-
-    def __call__(self, data: bytes) -> Iterator[tuple]:
-        self._encode = self._encode or encoder(self._definition.value)
-        ids = self._encode(data) + self._end
-        for piece, start in enumerate(range(0, len(ids) // ID_BYTES, self._capacity)):
-            part = ids[start * ID_BYTES : (start + self._capacity) * ID_BYTES]
-            yield piece, start, len(part) // ID_BYTES, part
+def _cut(shared: Broadcast, capacity: int, end_id: int, data: bytes) -> Iterator[tuple]:
+    # A worker keeps a broadcast from task to task, and with it the encoder and the words that it has met.
+    if "encode" not in (kept := shared.value):
+        kept["encode"] = encoder(kept["definition"])
+    ids = kept["encode"](data) + _pack([end_id])
+    for piece, start in enumerate(range(0, len(ids) // ID_BYTES, capacity)):
+        part = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
+        yield piece, start, len(part) // ID_BYTES, part
 
 
 class _WordCache(dict):
