@@ -37,10 +37,9 @@ def scan_sorted(
     one range, and a range holds about ``range_size`` of them at most. Where that would take more than ``most_ranges``,
     the seeds are dealt to independent sorts that use the same splitters, which bounds the splitters at any size.
     """
-    spark = suffixes.sparkSession
-    total = suffixes.count()
+    total, partitions = suffixes.count(), int(suffixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     needed = max(ceil(total / range_size), 1)
-    ranges = min(max(needed, int(spark.conf.get("spark.sql.shuffle.partitions"))), most_ranges)
+    ranges = min(max(needed, partitions), most_ranges)
     shards = ceil(needed / ranges)
     splitters = _splitters(suffixes, total, ranges)
 
@@ -51,7 +50,7 @@ def scan_sorted(
         dealt = dealt.repartition("shard", F.pmod(F.xxhash64(*payload), F.lit(ranges))).sortWithinPartitions("shard")
 
     columns = {"shared": "int", "tails": "binary", **payload}
-    run_type = StructType.fromDDL("part bigint, " + ", ".join(f"{n} array<{kind}>" for n, kind in columns.items()))
+    run_type = StructType.fromDDL("part int, " + ", ".join(f"{n} array<{kind}>" for n, kind in columns.items()))
     run_schema, result_schema = to_arrow_schema(run_type), to_arrow_schema(StructType.fromDDL(returns))
 
     def form_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +70,9 @@ def scan_sorted(
         runs = [front_decode(shared, tails, zip(*rest)) for _, shared, tails, *rest in python_rows(table)]
         return pa.table(arrow_rows(list(scan(merge_runs(runs))), result_schema))
 
-    return dealt.mapInArrow(form_runs, run_type).groupBy("part").applyInArrow(merge, returns)
+    # Ranges go to the tasks in turn; by hash, some tasks would get several and others none.
+    exchanged = dealt.mapInArrow(form_runs, run_type).repartitionById(max(ranges, partitions), "part")
+    return exchanged.groupBy("part").applyInArrow(merge, returns)
 
 
 def _seed() -> Column:
