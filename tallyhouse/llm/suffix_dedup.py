@@ -95,7 +95,7 @@ def _shared_pieces(stretches: DataFrame, min_bytes: int, seed_length: int, crowd
         F.collect_set("seed").alias("shared"),
         F.collect_set(F.when(F.col("count") > crowd, F.col("seed"))).alias("crowds"),
     )
-    marked = lookup(stretches, marks, ["stretch"]).select(*KEY, "start", "data", "shared", "crowds")
+    marked = stretches.join(materialize(marks), "stretch").select(*KEY, "start", "data", "shared", "crowds")
     return flat_map(marked, KEY, partial(_cut_pieces, min_bytes, seed_length, {}), _PIECE)
 
 
