@@ -41,8 +41,8 @@ def group_near_duplicates(
 ) -> DataFrame:
     """Group the documents that are linked, through any chain, by fingerprints at most ``max_distance`` bits apart.
 
-    Adds a struct of the ``fingerprint``, the group's smallest id as ``component_id``, its ``size``, and ``leads``:
-    whether this is the document that stands for it.
+    Adds a struct of the ``fingerprint``, the group's smallest id as ``component_id``, its ``size``, whether this
+    document ``leads`` it, and on how many ``rows`` the document's id and text stand.
 
     Null and empty texts have fingerprint 0 and link like any other; long texts are read whole. A row without an id
     links too, but leads only a group in which none has one, and then ``component_id`` is null. Between texts with
@@ -50,20 +50,22 @@ def group_near_duplicates(
     an empty result. Other columns pass through.
     """
     groups = materialize_outcome(documents.sparkSession, lambda: _find_groups(documents, shingle_words, max_distance))
-    return attach(documents, groups, F.struct("fingerprint", "component_id", "size", "leads"), output)
+    return attach(documents, groups, F.struct("fingerprint", "component_id", "size", "leads", "rows"), output)
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Keep one row of each group of ``group_near_duplicates``: the one that leads it, once even if it is repeated."""
     found = unused_name(documents, "simhash")
     grouped = group_near_duplicates(documents, shingle_words, max_distance, found)
-    leaders = grouped.where(F.col(found)["leads"]).withColumn(found, F.col(found)["fingerprint"])
-    return leaders.dropDuplicates([found]).drop(found)
+    leaders, is_repeated = grouped.where(F.col(found)["leads"]), F.col(found)["rows"] > 1
+    # Only repeated rows go through a second shuffle.
+    return leaders.where(~is_repeated).union(leaders.where(is_repeated).dropDuplicates([found])).drop(found)
 
 
 def _find_groups(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     hashed = map_values(partial(fingerprint, shingle_words=shingle_words), "bigint", "data").alias("fingerprint")
-    members = materialize(keyed_bytes(documents).select(*KEY, hashed).distinct())
+    hashes = keyed_bytes(documents).select(*KEY, hashed)
+    members = materialize(hashes.groupBy(*hashes.columns).agg(F.count("*").alias("rows")))
     members = materialize(lookup(members, hamming_groups(members, max_distance), ["fingerprint"]))
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), *KEY)
     groups = members.groupBy("group").agg(F.min(rank).alias("leader"), F.count("*").alias("size"))
@@ -73,4 +75,5 @@ def _find_groups(documents: DataFrame, shingle_words: int, max_distance: int) ->
         F.col("leader.doc_id").alias("component_id"),
         "size",
         (rank == F.col("leader")).alias("leads"),
+        "rows",
     )
