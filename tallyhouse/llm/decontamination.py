@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import KEY, attach, keyed_bytes, text_bytes
-from tallyhouse.llm.tasks import bounded_blocks, flat_map
-from tallyhouse.storage.scratch import materialize, materialize_outcome
+from tallyhouse.llm.tasks import bounded_blocks, flat_map, run_lean
+from tallyhouse.storage.scratch import materialize
 
 # Kana and ideographs are written without spaces, so each counts as a word.
 _UNSPACED = re.compile(r"([぀-ヿ㐀-鿿])")
@@ -63,7 +63,7 @@ def find_benchmark_items(
         matches = F.sort_array(F.collect_set(F.struct("distance", "item_id", "end_word")))
         return found.groupBy(*KEY).agg(matches.alias("matches"))
 
-    searched = attach(documents, materialize_outcome(spark, search_all), F.col("matches"), output)
+    searched = attach(documents, run_lean(spark, search_all), F.col("matches"), output)
     result = F.struct(F.isnotnull(output).alias("contaminated"), F.coalesce(output, F.array()).alias("matches"))
     return searched.withColumn(output, result)
 

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import KEY, attach, keyed_bytes, text_bytes
 from tallyhouse.llm.known_licenses import known_wordings
-from tallyhouse.llm.tasks import flat_map, map_values
+from tallyhouse.llm.tasks import flat_map, map_values, run_lean
 from tallyhouse.session import literal_frame
-from tallyhouse.storage.scratch import materialize, materialize_outcome
+from tallyhouse.storage.scratch import materialize
 
 # Variant spellings, and the one that stands for them.
 EQUIVALENT_SPELLINGS = {
@@ -69,7 +69,7 @@ def scan_licenses(documents: DataFrame, known: DataFrame | None = None, output:
         F.coalesce(found["whole_text"], F.lit(False)).alias("whole_text"),
         matches.alias("matches"),
     )
-    findings = materialize_outcome(spark, lambda: _find_licenses(documents, known))
+    findings = run_lean(spark, lambda: _find_licenses(documents, known))
     return attach(documents, findings, F.struct("whole_text", "matches"), output).withColumn(output, result)
 
 

@@ -12,9 +12,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.bin_search import best_fit, improve
 from tallyhouse.llm.corpus import unused_name
-from tallyhouse.llm.tasks import arrow_rows
+from tallyhouse.llm.tasks import arrow_rows, run_lean
 from tallyhouse.operators.ordered import number_rows
-from tallyhouse.storage.scratch import materialize
 
 _PLACE = pa.schema({"row": pa.int64(), "sequence_id": pa.int64(), "offset": pa.int64()})
 
@@ -30,8 +29,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_size: int = 16384
     columns with the two new names are replaced, and all others pass through.
     """
     row = unused_name(pieces, "row")
+    numbered = pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id())
     # Once stored, the row numbers no longer depend on which attempt of a task made them.
-    stored = materialize(pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id()))
+    stored = run_lean(pieces.sparkSession, lambda: numbered)
     total, fitting = stored.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
     if fitting < total:
         raise ValueError(f"{total - fitting} pieces are not from 1 to {capacity} tokens long")

@@ -13,9 +13,9 @@ from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.corpus import KEY, attach, keyed_bytes, unused_name
 from tallyhouse.llm.covering import hamming_groups
-from tallyhouse.llm.tasks import map_values
+from tallyhouse.llm.tasks import map_values, run_lean
 from tallyhouse.operators.lookups import lookup
-from tallyhouse.storage.scratch import materialize, materialize_outcome
+from tallyhouse.storage.scratch import materialize
 
 _SEED = 42
 _COUNTED_AT_ONCE = 1 << 14
@@ -49,7 +49,7 @@ def group_near_duplicates(
     the same id, a hash decides. A repeated row counts once and gets the same result each time. An empty corpus gives
     an empty result. Other columns pass through.
     """
-    groups = materialize_outcome(documents.sparkSession, lambda: _find_groups(documents, shingle_words, max_distance))
+    groups = run_lean(documents.sparkSession, lambda: _find_groups(documents, shingle_words, max_distance))
     return attach(documents, groups, F.struct("fingerprint", "component_id", "size", "leads", "rows"), output)
 
 

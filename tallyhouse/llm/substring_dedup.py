@@ -21,9 +21,9 @@ from xxhash import xxh3_64_intdigest
 from tallyhouse.llm.corpus import KEY, keyed_bytes
 from tallyhouse.llm.minimizers import minimizers, window_hashes
 from tallyhouse.llm.spans import cut_spans, merge_spans
-from tallyhouse.llm.tasks import flat_map, map_values
+from tallyhouse.llm.tasks import flat_map, map_values, run_lean
 from tallyhouse.operators.lookups import lookup
-from tallyhouse.storage.scratch import materialize, materialize_outcome
+from tallyhouse.storage.scratch import materialize
 
 _WALK = "struct<kmer array<bigint>, at array<int>>"
 _DIGESTS_REMEMBERED = 1 << 19
@@ -42,7 +42,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, output: str
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    spans = materialize_outcome(documents.sparkSession, lambda: _find_spans(documents, window))
+    spans = run_lean(documents.sparkSession, lambda: _find_spans(documents, window))
     return cut_spans(documents, spans, output)
 
 

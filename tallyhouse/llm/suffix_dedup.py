@@ -23,9 +23,9 @@ from tallyhouse.llm.minimizers import minimizers, window_hashes
 from tallyhouse.llm.sorted_runs import Entry, common_prefix
 from tallyhouse.llm.spans import cut_spans, merge_spans
 from tallyhouse.llm.suffix_sort import scan_sorted
-from tallyhouse.llm.tasks import flat_map, map_values
+from tallyhouse.llm.tasks import flat_map, map_values, run_lean
 from tallyhouse.operators.lookups import lookup
-from tallyhouse.storage.scratch import materialize, materialize_outcome
+from tallyhouse.storage.scratch import materialize
 
 _LOAD_BYTES = 8
 _BLOCK_BYTES = 1 << 16
@@ -48,7 +48,7 @@ def remove_repeated_bytes(
     """
     if min_bytes < 3 * _LOAD_BYTES:
         raise ValueError(f"min_bytes must be at least {3 * _LOAD_BYTES}")
-    spans = materialize_outcome(documents.sparkSession, lambda: _find_spans(documents, min_bytes, crowd))
+    spans = run_lean(documents.sparkSession, lambda: _find_spans(documents, min_bytes, crowd))
     return cut_spans(documents, spans, output)
 
 

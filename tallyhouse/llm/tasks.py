@@ -3,16 +3,19 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from tallyhouse.operators.ordered import running_totals
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.session import settings
+from tallyhouse.storage.scratch import materialize, materialize_outcome
 
 # Python objects are many times larger than their Arrow form, so only this much of a batch is converted at once.
 _SLICE_BYTES = 1 << 19
+# An executor and each of its workers hold on to buffers several times the size of the largest batch that they saw.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def map_values(function: Callable, returns: str, *inputs: Column | str) -> Column:
@@ -50,6 +53,12 @@ def flat_map(rows: DataFrame, keep: Sequence[str], function: Callable[..., Itera
     return rows.mapInArrow(apply, StructType([*rows.select(*keep).schema, *made_type]))
 
 
+def run_lean(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize_outcome`` for steps that pass texts through Python."""
+    with settings(spark, _SMALL_BATCHES):
+        return materialize_outcome(spark, steps)
+
+
 def python_rows(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple]:
     return zip(*(column.to_pylist() for column in batch.columns))
 
