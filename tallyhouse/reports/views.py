@@ -23,10 +23,12 @@ class ReportViews:
 
     def create(self) -> Self:
         """Create or replace all views."""
+        sources = {name: f"wh_{name}" for name in SCHEMAS}
         if isinstance(self._tables, Warehouse):
+            for view in (*sources.values(), *REPORT_VIEWS):
+                self._spark.catalog.dropTempView(view)
             publish_views(self._tables.store, list(SCHEMAS))
             return self
-        sources = {name: f"wh_{name}" for name in SCHEMAS}
         for name, view in sources.items():
             self._tables[name].createOrReplaceTempView(view)
         for name, text in REPORT_VIEWS.items():

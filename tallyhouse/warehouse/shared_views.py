@@ -74,7 +74,6 @@ def publish_views(store: TableStore, tables: Sequence[str]) -> None:
         return
     for name, text in views.items():
         comment = f"COMMENT {_literal(json.dumps(register))}" if name == _REGISTER else ""
-        spark.catalog.dropTempView(name)
         spark.sql(f"CREATE OR REPLACE VIEW {name} {comment} AS {Template(text).substitute(sources)}")
     # The tables just retired stay for one more turn, for a query that is being planned at this moment.
     for part in set(before.get("retired", [])).difference(in_use, register["retired"]):
@@ -87,9 +86,11 @@ def is_published(store: TableStore) -> bool:
 
 
 def _register(spark: SparkSession) -> Mapping:
-    if not spark.catalog.tableExists(_REGISTER):
+    # With its database in front, the name cannot mean a temporary view.
+    name = f"`{spark.catalog.currentDatabase()}`.{_REGISTER}"
+    if not spark.catalog.tableExists(name):
         return {}
-    comment = spark.catalog.getTable(_REGISTER).description or ""
+    comment = spark.catalog.getTable(name).description or ""
     return json.loads(comment) if comment.startswith('{"warehouse"') else {}
 
 

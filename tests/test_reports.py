@@ -103,6 +103,8 @@ def test_views_follow_the_warehouse_and_take_only_queries(spark, empty_dir, tmp_
 def test_the_views_equal_the_reports_in_another_session(spark, odd_dir, tmp_path):
     warehouse = Workspace(spark, odd_dir, str(tmp_path / "it's, odd")).warehouse()
     ReportViews(warehouse).create()
+    # Temporary views of the same names must not cut the shared ones off.
+    ReportViews(tables_of(spark)).create()
     other = spark.newSession()
     before = other.table("v_stock").count()
     merge_products(warehouse, read_master(Workspace(spark, odd_dir).source, "products"), AT.date())
