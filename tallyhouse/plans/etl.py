@@ -12,7 +12,7 @@ from tallyhouse.functions.dates import as_date
 from tallyhouse.quality.validation import Judged
 from tallyhouse.reports.publish import Snapshot, publish
 from tallyhouse.reports.summaries import StockSummary
-from tallyhouse.session import concurrently
+from tallyhouse.session import concurrently, in_background
 from tallyhouse.sources.databases import open_source
 from tallyhouse.sources.inbox import read_inbox
 from tallyhouse.sources.master import MasterSource, extract_master
@@ -111,7 +111,8 @@ def _run(
             state={"last_run": run_no},
             on_written=on_written,
         )
-        return RunResult(target, result, log, _publish_new_loads(target, f"{output}/exports", log))
+        with in_background(spark, log.flush):
+            return RunResult(target, result, log, _publish_new_loads(target, f"{output}/exports", log))
 
 
 def _run_record(

@@ -5,7 +5,7 @@ A judged table has the typed rows, each with an ``outcome``: the reason of the f
 and the rejected rows always add up to the input.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -52,9 +52,13 @@ def judge_master(new_rows: Mapping[str, DataFrame], tables: Tables, run_date: da
     return judged
 
 
-def judge_feed(feed: DataFrame, tables: Tables, master: Judged, run_date: date, turn: Sequence[str] = ()) -> DataFrame:
+def judge_feed(
+    feed: DataFrame, tables: Tables, master: Judged | Callable[[], Judged], run_date: date, turn: Sequence[str] = ()
+) -> DataFrame:
     """Judge raw order lines against the warehouse and the ``master`` rows judged in the same run.
 
+    Given as a function, the master rows are judged while the lines are being typed and searched for repeats.
+
     The rules are, in order: values, order already loaded, duplicate of an earlier line, references,
     sizes. Lines are judged singly, so an order may be kept in part. If the feed has ``extras``, a
     duplicate must agree in those too.
@@ -66,17 +70,22 @@ def judge_feed(feed: DataFrame, tables: Tables, master: Judged, run_date: date,
     typed, compared = apply_types(feed, ORDER_FEED), ORDER_FEED.columns
     if "extras" in feed.columns:
         typed, compared = typed.withColumn("extras", _comparable_extras()), [*compared, "extras"]
-    flagged, references = _check_references(typed, ORDER_FEED, tables, master)
-    flagged = materialize(flagged)
     values, sizes = value_rules(ORDER_FEED, run_date), size_rules(ORDER_FEED)
 
-    searches = {
-        "copies": partial(point_to_first, flagged, [*turn, *compared], FEED_ORDER, "_first", ~breaks_any(values)),
-        "replays": partial(_replayed_numbers, flagged, tables["orders"]),
-    }
-    found = concurrently(feed.sparkSession, searches)
-    rows, is_loaded = flag_matches(found["copies"], found["replays"], ["order_no"], "_loaded"), F.col("_loaded")
+    def search() -> tuple[DataFrame, DataFrame, DataFrame]:
+        stored = materialize(typed)
+        searches = {
+            "copies": partial(point_to_first, stored, [*turn, *compared], FEED_ORDER, "_first", ~breaks_any(values)),
+            "replays": partial(_replayed_numbers, stored, tables["orders"]),
+        }
+        return stored, *concurrently(feed.sparkSession, searches).values()
+
+    steps = {"lines": search, "master": master if callable(master) else lambda: master}
+    (lines, copies, replays), parents = concurrently(feed.sparkSession, steps).values()
+    rows, is_loaded = flag_matches(copies, replays, ["order_no"], "_loaded"), F.col("_loaded")
+    rows, references = _check_references(rows, ORDER_FEED, tables, parents)
     if turn:
+        flagged = _check_references(lines, ORDER_FEED, tables, parents)[0]
         loadable = flagged.where(~breaks_any([*values, *references, *sizes]))
         first_turns = loadable.groupBy("order_no").agg(F.min(F.struct(*turn)).alias("_loaded_in"))
         rows = lookup(rows, first_turns, ["order_no"], "left")

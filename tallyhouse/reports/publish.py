@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.reports.export import export_report
 from tallyhouse.reports.stock import oversold, product_totals, stock_from_totals
 from tallyhouse.reports.views import ReportViews
+from tallyhouse.session import in_background
 from tallyhouse.storage.audit_log import AuditLog, describe_error
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.warehouse.tables import Tables
@@ -34,11 +35,11 @@ def publish(tables: Tables, folder: str, log: AuditLog, totals: DataFrame | None
     With current ``totals`` from a ``StockSummary``, no lot or line is read.
     """
     try:
-        ReportViews(tables).create()
-        totals = materialize(product_totals(tables)) if totals is None else totals
-        stock = stock_from_totals(tables["products"], totals)
-        warn_of_negative_stock(stock, log)
-        path = export_report(stock, folder, SNAPSHOT_NAME, log.at, SNAPSHOT_HEADERS)
+        with in_background(tables.spark, ReportViews(tables).create):
+            totals = materialize(product_totals(tables)) if totals is None else totals
+            stock = stock_from_totals(tables["products"], totals)
+            warn_of_negative_stock(stock, log)
+            path = export_report(stock, folder, SNAPSHOT_NAME, log.at, SNAPSHOT_HEADERS)
     except Exception as error:
         log.note("publish_failed", "stock", describe_error(error))
         raise

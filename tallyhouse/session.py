@@ -1,7 +1,7 @@
 """Creating a Spark session, and small conveniences for working with one."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -69,3 +69,11 @@ def concurrently[K, V](spark: SparkSession, actions: Mapping[K, Callable[[], V]]
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         pending = {key: pool.submit(inheritable_thread_target(spark)(action)) for key, action in actions.items()}
         return {key: future.result() for key, future in pending.items()}
+
+
+@contextmanager
+def in_background[V](spark: SparkSession, action: Callable[[], V]) -> Iterator[Future[V]]:
+    """Run a Spark action beside the block, which ends only once the action has succeeded."""
+    with ThreadPoolExecutor(1) as pool:
+        yield (pending := pool.submit(inheritable_thread_target(spark)(action)))
+        pending.result()

@@ -45,13 +45,14 @@ class AuditLog:
         self._frames.append(events)
 
     def flush(self) -> None:
-        if not self._notes and not self._frames:
+        """Write the events gathered so far. Those that another thread adds meanwhile wait for the next time."""
+        notes, frames = self._notes[:], self._frames[:]
+        if not notes and not frames:
             return
-        notes = literal_frame(self._spark, self._notes, _EVENT_SCHEMA).coalesce(1)
         timestamp = F.lit(f"{self.at:%Y-%m-%d %H:%M:%S}").alias("timestamp")
-        events = stack([notes, *self._frames]).select(timestamp, "*")
+        events = stack([literal_frame(self._spark, notes, _EVENT_SCHEMA).coalesce(1), *frames]).select(timestamp, "*")
         events.write.options(**_FORMAT).csv(f"{self._folder}/log_date={self.at:%Y-%m-%d}", mode="append")
-        self._notes, self._frames = [], []
+        del self._notes[: len(notes)], self._frames[: len(frames)]
 
     def read(self) -> DataFrame:
         """Every event written so far, by any run. A filter on ``log_date`` opens only those days."""

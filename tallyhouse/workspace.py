@@ -12,17 +12,18 @@ Jobs never write to it. Those that load work on their own copy of the warehouse.
 
 from collections.abc import Iterable
 from datetime import date, datetime, time
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import as_date
 from tallyhouse.quality.validation import Judged, judge_feed, judge_master
 from tallyhouse.quality.values import apply_types
+from tallyhouse.session import concurrently
 from tallyhouse.sources.master import ParquetSource, read_master
 from tallyhouse.specs import FEED_ORDER, MASTER_TABLES, ORDER_FEED, ORDER_PARENTS
 from tallyhouse.storage.audit_log import AuditLog
-from tallyhouse.storage.scratch import scratch_folder
+from tallyhouse.storage.scratch import materialize, scratch_folder
 from tallyhouse.warehouse.tables import SCHEMAS, Tables, Warehouse
 
 # Jobs are pinned to a moment unless told otherwise, so that their results can be reproduced.
@@ -70,7 +71,12 @@ class Workspace:
 
     def judged_feed(self) -> DataFrame:
         """The whole feed, judged as one batch together with the new master rows."""
-        return judge_feed(self.raw_feed(), self.tables, self.judged_master(ORDER_PARENTS), self.run_date)
+
+        def parents() -> Judged:
+            judged, referred_to = self.judged_master(ORDER_PARENTS), (field.parent for field in ORDER_FEED.fields)
+            return concurrently(self.spark, {name: partial(materialize, judged[name]) for name in referred_to if name})
+
+        return judge_feed(self.raw_feed(), self.tables, parents, self.run_date)
 
     def warehouse(self, names: Iterable[str] = SCHEMAS) -> Warehouse:
         """The warehouse in the output folder, which starts as a copy of the named tables."""
