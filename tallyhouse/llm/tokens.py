@@ -16,7 +16,7 @@ from tallyhouse.storage import files
 
 ID_BYTES = 4
 
-_WORDS_REMEMBERED = 1_300_000
+_WORDS_REMEMBERED = 450_000
 
 # The steps of a tokenizer that drops white space and case, and parts letters from punctuation.
 _WORDWISE_NORMALIZERS = [
@@ -101,7 +101,9 @@ class _WordCache(dict):
             spelled = text if text.isascii() else word.decode("latin-1").translate(_BYTE_ALPHABET)
             ids = _pack([token.id for token in self._merge(spelled)])
         if len(self) >= _WORDS_REMEMBERED:
-            self.clear()
+            # Common words are met early, so the latest make room.
+            for _ in range(_WORDS_REMEMBERED // 4):
+                self.popitem()
         self[word] = ids
         return ids
 
