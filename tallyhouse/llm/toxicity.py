@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import sample_texts, text_bytes, whole_text
 from tallyhouse.llm.label_model import LabelModel, fit_label_model, sigmoid
-from tallyhouse.llm.tasks import map_values
+from tallyhouse.llm.tasks import map_values, run_lean
 from tallyhouse.llm.terms import Vocabulary, opening, telling_terms
 from tallyhouse.llm.voters import VOTERS, Voter, cast_votes
-from tallyhouse.operators.lookups import lookup
 from tallyhouse.session import literal_frame
-from tallyhouse.storage.scratch import materialize, materialize_outcome, short_lived_scratch
+from tallyhouse.storage.scratch import materialize, short_lived_scratch
 
 # With these, there are at most 2 ** 20 patterns of votes to fetch, whatever the corpus.
 _MOST_VOTERS = 20
+# Up to this many ids with their labels, some 250 MB, go to the texts. Beyond that the texts are shuffled instead.
+_MOST_LABELS_BROADCAST = 5_000_000
 # Mined terms vote in groups, by their precision on the labelled texts.
 _PRECISION_TIERS = (0.97, 0.9)
 _FEATURE_PRECISION = 0.5
@@ -68,20 +69,22 @@ def train_toxicity_model(
 
     with short_lived_scratch(spark):
         known = materialize(known.groupBy("doc_id").agg(F.max("positive").alias("positive")))
-        labelled = materialize_outcome(spark, lambda: lookup(texts, known, ["doc_id"]).drop("doc_id").distinct())
+        if known.count() <= _MOST_LABELS_BROADCAST:
+            known = F.broadcast(known)
+        labelled = run_lean(spark, lambda: texts.join(known, "doc_id").drop("doc_id").distinct())
         voters = [*voters, *_mined_voters(labelled, max_terms)]
         if len(voters) > _MOST_VOTERS:
             raise ValueError(f"there may be {_MOST_VOTERS} voters, up to {2 * len(_PRECISION_TIERS)} of them mined")
         votes = cast_votes(F.col("text"), voters)
 
-        voted = lookup(texts.select("doc_id", votes.alias("votes")), known, ["doc_id"], "left")
+        voted = texts.select("doc_id", votes.alias("votes")).join(known, "doc_id", "left")
         tally = voted.groupBy("votes", "positive").count().toArrow()
         tally = tally.sort_by([("votes", "ascending"), ("positive", "ascending")])
         ballots, pinned = _ballots(tally["votes"], len(voters)), _pinned(tally["positive"])
         label_model = fit_label_model(ballots, tally["count"].to_numpy(), pinned, [voter.toxic for voter in voters])
 
         sample = sample_texts(texts, sample_size)[0].groupBy("draw", "text").agg(F.min("doc_id").alias("doc_id"))
-        sample = lookup(sample, known, ["doc_id"], "left")
+        sample = sample.join(known, "doc_id", "left")
         sample = materialize(sample.select("draw", "text", _posterior(label_model, votes).alias("target")))
         weights, bias = _fit_classifier(sample, voters, sample_size, max_terms)
     return ToxicityModel(weights, bias, voters, label_model)
