@@ -44,21 +44,19 @@ def reject_events(judged: Judged) -> DataFrame:
 
 
 def stage_counts(judged: Judged) -> DataFrame:
-    """One row of ``COUNTS_SCHEMA`` per table."""
-    return stack(rows.agg(F.lit(name).alias("table_name"), *stage_tallies()) for name, rows in judged.items())
-
-
-def stage_tallies() -> list[Column]:
-    """The aggregates behind ``stage_counts``. Refused rows are clean, but do not fit the warehouse."""
+    """One row of ``COUNTS_SCHEMA`` per table. Refused rows are clean, but do not fit the warehouse."""
     refused, loaded = F.col("outcome") == CONSTRAINT_VIOLATION, F.col("outcome") == KEPT
-    stages = {
-        "extracted": F.lit(True),
-        "rejected": ~refused & ~loaded,
-        "cleaned": refused | loaded,
-        "refused": refused,
-        "loaded": loaded,
-    }
-    return [F.count(F.when(reached, 1)).alias(stage) for stage, reached in stages.items()]
+    return stack(
+        rows.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("extracted"),
+            F.count_if(~refused & ~loaded).alias("rejected"),
+            F.count_if(refused | loaded).alias("cleaned"),
+            F.count_if(refused).alias("refused"),
+            F.count_if(loaded).alias("loaded"),
+        )
+        for name, rows in judged.items()
+    )
 
 
 def turn_counts(judged_feed: DataFrame, turn: str) -> DataFrame:

@@ -6,13 +6,13 @@ from datetime import date
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import DataFrame, Row
 
-from tallyhouse.quality.outcomes import log_counts, reject_events, rejected_rows, stage_tallies
+from tallyhouse.quality.outcomes import log_counts, reject_events, rejected_rows, stage_counts
 from tallyhouse.quality.validation import Judged, judge_feed, judge_master, kept_rows
 from tallyhouse.session import concurrently, in_background
 from tallyhouse.sources.order_files import file_events
-from tallyhouse.specs import FEED_ORDER, MASTER_TABLES, ORDER_FEED
+from tallyhouse.specs import FEED_ORDER, ORDER_FEED
 from tallyhouse.storage.audit_log import AuditLog
 from tallyhouse.storage.scratch import materialize, materialize_outcome, short_lived_scratch
 from tallyhouse.warehouse.headers import conflict_events
@@ -35,25 +35,20 @@ class BatchResult:
 def judge_batch(
     batch: Mapping[str, DataFrame], tables: Tables, run_date: date, turn: Sequence[str] = ()
 ) -> tuple[Judged, list[Row]]:
-    """Judge and store the raw master tables and ``order_feed`` in ``batch``, and count their stages on the way."""
-    judged, tallies = {}, {name: Observation() for name in (*MASTER_TABLES, ORDER_FEED.name) if name in batch}
-
-    def counted(name: str, rows: DataFrame) -> DataFrame:
-        return rows.observe(tallies[name], *stage_tallies())
+    """Judge and store the raw master tables and ``order_feed`` in ``batch``. Also returns their ``stage_counts``."""
 
     def master() -> Judged:
         plans = judge_master(batch, tables, run_date)
-        judged.update(concurrently(tables.spark, {n: partial(materialize, counted(n, plans[n])) for n in plans}))
-        return judged
-
-    def feed() -> DataFrame:
-        return counted(ORDER_FEED.name, judge_feed(batch[ORDER_FEED.name], tables, pending.result, run_date, turn))
+        return concurrently(tables.spark, {name: partial(materialize, rows) for name, rows in plans.items()})
 
     # Started out here, the master rows are stored outside the feed's own scratch space, and outlast it.
     with in_background(tables.spark, master) as pending:
+        judged = {}
         if ORDER_FEED.name in batch:
+            feed = partial(judge_feed, batch[ORDER_FEED.name], tables, pending.result, run_date, turn)
             judged[ORDER_FEED.name] = materialize_outcome(tables.spark, feed)
-    return judged, [Row(table_name=name, **tally.get) for name, tally in tallies.items()]
+        judged = {**pending.result(), **judged}
+    return judged, stage_counts(judged).collect() if judged else []
 
 
 def load_batch(
