@@ -21,13 +21,12 @@ from tallyhouse.llm.label_model import LabelModel, fit_label_model, sigmoid
 from tallyhouse.llm.tasks import map_values, run_lean
 from tallyhouse.llm.terms import Vocabulary, opening, telling_terms
 from tallyhouse.llm.voters import VOTERS, Voter, cast_votes
+from tallyhouse.operators.lookups import keep_matches
 from tallyhouse.session import literal_frame
 from tallyhouse.storage.scratch import materialize, short_lived_scratch
 
 # With these, there are at most 2 ** 20 patterns of votes to fetch, whatever the corpus.
 _MOST_VOTERS = 20
-# Up to this many ids with their labels, some 250 MB, go to the texts. Beyond that the texts are shuffled instead.
-_MOST_LABELS_BROADCAST = 5_000_000
 # Mined terms vote in groups, by their precision on the labelled texts.
 _PRECISION_TIERS = (0.97, 0.9)
 _FEATURE_PRECISION = 0.5
@@ -52,12 +51,14 @@ def train_toxicity_model(
     voters: Sequence[Voter] = VOTERS,
     sample_size: int = 20_000,
     max_terms: int = 4096,
+    max_labels: int = 250_000,
 ) -> ToxicityModel:
     """Learn from the votes on all documents, helped by any ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    Labels pin the class of their documents, and terms that go with them become further lexicons. Those counts and the
-    label model cover every row, though copies of a text vouch for a term only once. The regression is fitted on at most
-    ``sample_size`` distinct texts and ``max_terms`` terms, besides those of the voters.
+    The label model covers every row, and every label pins the class of its document there. Further lexicons are fitted
+    on the documents of at most ``max_labels`` labels, where copies of a text vouch for a term only once. The regression
+    is fitted on at most ``sample_size`` distinct texts and ``max_terms`` terms, besides those of the voters. Only the
+    texts of these two samples are ever shuffled.
 
     A label with a null in it is ignored, and of several for one document the highest counts. Without documents, or
     with nothing toxic among them, the model gives every text the same low score.
@@ -68,10 +69,10 @@ def train_toxicity_model(
     known = labels.select(F.col("doc_id").cast("bigint"), (F.col("toxic").cast("int") > 0).alias("positive")).dropna()
 
     with short_lived_scratch(spark):
-        known = materialize(known.groupBy("doc_id").agg(F.max("positive").alias("positive")))
-        if known.count() <= _MOST_LABELS_BROADCAST:
-            known = F.broadcast(known)
-        labelled = run_lean(spark, lambda: texts.join(known, "doc_id").drop("doc_id").distinct())
+        known = known.groupBy("doc_id").agg(F.max("positive").alias("positive"))
+        known = materialize(keep_matches(known, texts, ["doc_id"]))
+        drawn = F.broadcast(draw_labels(known, max_labels))
+        labelled = run_lean(spark, lambda: texts.join(drawn, "doc_id").drop("doc_id").distinct())
         voters = [*voters, *_mined_voters(labelled, max_terms)]
         if len(voters) > _MOST_VOTERS:
             raise ValueError(f"there may be {_MOST_VOTERS} voters, up to {2 * len(_PRECISION_TIERS)} of them mined")
@@ -108,6 +109,12 @@ def score_toxicity(
     return documents.withColumn(output, map_values(rate, "struct<score double, toxic boolean>", text_bytes()))
 
 
+def draw_labels(labels: DataFrame, size: int) -> DataFrame:
+    """All labels if there are at most ``size``, and otherwise nearly that many, drawn evenly by ``doc_id`` alone."""
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(labels.count(), 1)))
+    return labels.where(draw < size).orderBy(draw, "doc_id").limit(size)
+
+
 def _mined_voters(labelled: DataFrame, max_terms: int) -> list[Voter]:
     groups = {}
     for term, precision in telling_terms(labelled, _PRECISION_TIERS[-1], max_terms).items():

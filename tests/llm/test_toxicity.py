@@ -7,7 +7,7 @@ import pytest
 
 from tallyhouse.llm.label_model import fit_label_model
 from tallyhouse.llm.terms import Vocabulary
-from tallyhouse.llm.toxicity import score_toxicity, train_toxicity_model
+from tallyhouse.llm.toxicity import draw_labels, score_toxicity, train_toxicity_model
 from tests.llm.corpora import corpus, findings, odd_rows, prose
 from tests.support import frame
 
@@ -62,3 +62,19 @@ def test_labels_teach_new_abuse_and_odd_rows_do_no_harm(spark):
     scored = findings(score_toxicity(documents, model), "toxicity", "toxicity.toxic", "toxicity.score between 0 and 1")
     assert scored.total() == len(rows + odd_rows()) and all(in_range for *_, in_range in scored)
     assert {doc_id for doc_id, toxic, _ in scored if toxic} == set(range(0, 600, 10))
+
+
+def test_the_labels_drawn_are_bounded_and_do_not_depend_on_partitions(spark):
+    labels = spark.range(2000).toDF("doc_id")
+    assert draw_labels(labels, 2000).count() == 2000
+    drawn = draw_labels(labels, 300).collect()
+    assert 250 < len(drawn) <= 300 and drawn == draw_labels(labels.repartition(7), 300).collect()
+
+
+def test_labels_beyond_the_bound_still_count_and_those_of_other_documents_take_no_room(spark):
+    rng = random.Random(14)
+    rows = [(n, prose(rng, 30) + " grumka" * (n % 5 == 0)) for n in range(500)]
+    labels = frame(spark, [(n, int(n % 5 == 0)) for n in range(20_000)], "doc_id bigint, toxic int")
+    model = train_toxicity_model(corpus(spark, rows), labels, max_labels=100)
+    assert model.label_model.prior == pytest.approx(0.2, abs=0.002)
+    assert verdicts(spark, model, ["Grumka!", prose(rng, 300)]) == [True, False]
