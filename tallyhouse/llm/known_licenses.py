@@ -1,6 +1,11 @@
-"""The wording of common licences and of the notices that refer to them, by SPDX identifier."""
+"""The wording of common licences and of the notices that refer to them, by SPDX identifier.
+
+The long ones lie in ``license_texts``, as their stewards publish them. They are data to match documents against, and
+none of them applies to this package.
+"""
 
 from collections.abc import Iterator
+from importlib.resources import files
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
@@ -93,11 +98,21 @@ NAMES = {
 
 _SUBJECTS = ("", "This work is", "This project is", "This software is")
 _VERBS = ("licensed", "released", "distributed")
+# What follows is advice on how to apply the licence, which many projects leave out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def long_texts() -> dict[str, str]:
+    entries = sorted(files(__package__).joinpath("license_texts").iterdir(), key=lambda entry: entry.name)
+    return {entry.name.removesuffix(".txt"): entry.read_text(encoding="utf-8") for entry in entries}
 
 
 def known_wordings() -> Iterator[tuple[str, str]]:
-    """Each identifier with each wording: full texts with and without a title, headers, tags and one-line notices."""
+    """Each identifier with each wording: full texts with and without title or appendix, headers, tags and notices."""
     yield from FULL_TEXTS.items()
+    for license_id, text in long_texts().items():
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        yield from ((license_id, wording) for wording in dict.fromkeys((text, terms + end, terms)))
     yield from HEADERS.items()
     for license_id in NAMES | HEADERS:
         yield license_id, f"SPDX-License-Identifier: {license_id}"

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from hashlib import sha256
 from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import KEY, attach, keyed_bytes, text_bytes
@@ -47,6 +47,10 @@ _WORD = re.compile(r"\w+")
 # A line of a licence may happen to begin with "copyright" or "(c)"; a notice goes on with a sign or a year.
 _COPYRIGHT_LINE = re.compile(r"[^\w(©]*+(?:©|\(c\)\s*+\d{4}|copyright[\s:]*+(?:©|\(c\)|\d{4}|[<\[{]))")
 _LIST_MARKER = re.compile(r"\W*+(?:\d{1,2}|[a-h]|i{1,3}|iv)[.)]\s++(?=[^\W\d])")
+# In brackets, a marker is one wherever the line breaks happen to fall.
+_BRACKETED_MARKER = re.compile(r"\((?<!\S.)(?:\d{1,2}|[a-h]|i{1,3}|iv)\)(?!\S)")
+# After these words, a number that was wrapped to the start of a line belongs to the sentence and marks no list item.
+_BEFORE_A_NUMBER = ("section", "sections", "clause", "paragraph", "article", "version")
 
 
 def scan_licenses(documents: DataFrame, known: DataFrame | None = None, output: str = "licensing") -> DataFrame:
@@ -73,6 +77,13 @@ def scan_licenses(documents: DataFrame, known: DataFrame | None = None, output:
     return attach(documents, findings, F.struct("whole_text", "matches"), output).withColumn(output, result)
 
 
+def read_license_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Wordings for ``scan_licenses`` from files named ``<identifier>.txt``, as the SPDX licence list ships them."""
+    texts = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return texts.select(F.regexp_replace(name, r"\.txt$", "").alias("license"), F.col("value").alias("text"))
+
+
 def canonical_digest(data: bytes) -> bytes | None:
     """The digest of an entire text, or None if nothing is left of it."""
     return _digest(_canonical_lines(data))
@@ -92,8 +103,9 @@ def _find_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:
 def _canonical_lines(data: bytes) -> list[str]:
     lines = []
     for line in data.decode(errors="replace").lower().replace(" & ", " and ").replace("_", " ").split("\n"):
-        marker = _LIST_MARKER.match(line)
-        words = _WORD.findall(line, marker.end() if marker else 0)
+        wording = _BRACKETED_MARKER.sub("", line)
+        marker = None if lines and lines[-1].endswith(_BEFORE_A_NUMBER) else _LIST_MARKER.match(wording)
+        words = _WORD.findall(wording, marker.end() if marker else 0)
         canonical = "".join(map(EQUIVALENT_SPELLINGS.get, words, words))
         if _COPYRIGHT_LINE.match(line):
             canonical = _RESERVED if _RESERVED in canonical else ""

@@ -5,8 +5,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tallyhouse.llm.known_licenses import ALL_RIGHTS_RESERVED, FULL_TEXTS, HEADERS, known_wordings
-from tallyhouse.llm.licenses import canonical_digest, scan_licenses
+from tallyhouse.llm.known_licenses import ALL_RIGHTS_RESERVED, FULL_TEXTS, HEADERS, known_wordings, long_texts
+from tallyhouse.llm.licenses import canonical_digest, read_license_folder, scan_licenses
 from tests.llm.corpora import corpus, findings, odd_rows
 from tests.support import frame
 
@@ -57,3 +57,34 @@ def test_a_catalogue_of_ones_own(spark):
     known = frame(spark, wordings, "license string, text string")
     found = findings(scan_licenses(documents, known), "licensing", *FIELDS)
     assert set(found) == {(1, "A,B", True, 1), (2, "", False, None), (3, "", False, None)}
+
+
+def rewrapped(text, width):
+    """A copyright notice is taken to be one line, so those stay as they are."""
+    fill = textwrap.TextWrapper(width, break_long_words=False).fill
+    return "\n".join(line if "Copyright (C)" in line else fill(line) for line in text.split("\n"))
+
+
+def test_a_wrapped_number_stays_part_of_its_sentence():
+    digests = [canonical_digest(f"Use version{gap}. See below.".encode()) for gap in (" 2", "\n2", "\n3")]
+    assert digests[0] == digests[1] != digests[2]
+
+
+def test_long_licences_are_known_with_or_without_their_appendix(spark):
+    apache = long_texts()["Apache-2.0"]
+    cases = [(name, rewrapped(text, 60).upper()) for name, text in long_texts().items()] + [
+        ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2021 Someone")),
+        ("Apache-2.0", apache.partition("APPENDIX")[0]),
+        ("", long_texts()["MPL-2.0"].partition("Exhibit A - ")[0].replace("royalty-free", "royalty-bearing")),
+    ]
+    scanned = scan_licenses(corpus(spark, [(n, text) for n, (_, text) in enumerate(cases)]))
+    found = sorted(findings(scanned, "licensing", *FIELDS[:2]))
+    assert found == [(n, name, bool(name)) for n, (name, _) in enumerate(cases)]
+
+
+def test_a_catalogue_from_a_folder(spark, tmp_path):
+    for name, text in {"Own 1.0+.txt": "Do as\nyou like.", "Blank.txt": "", "README.md": "Nothing."}.items():
+        (tmp_path / name).write_text(text)
+    known = read_license_folder(spark, str(tmp_path))
+    scanned = scan_licenses(corpus(spark, [(1, "do as you like"), (2, "nothing")]), known)
+    assert set(findings(scanned, "licensing", *FIELDS)) == {(1, "Own 1.0+", True, 1), (2, "", False, None)}
