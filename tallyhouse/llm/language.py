@@ -22,7 +22,6 @@ _BUCKET_BITS = 17
 _LONGEST_SUBWORD = 4
 _ODD = np.uint32(0x9E3779B1)
 _CHUNK_CHARS = 1 << 15
-_EXCERPTS, _EXCERPT_CHARS = 4, 200
 _LEARNING_RATE = 0.5
 _FEWEST_STEPS = 8000
 _CALIBRATION_EVERY = 8
@@ -67,28 +66,36 @@ class LanguageModel:
 
 
 def train_language_model(
-    labelled: DataFrame, per_language: int = 1000, dimensions: int = 16, epochs: int = 2
+    labelled: DataFrame,
+    per_language: int = 1000,
+    dimensions: int = 16,
+    epochs: int = 2,
+    excerpts: int = 4,
+    excerpt_chars: int = 200,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``, and calibrate on an eighth of the sample that the descent does not see.
 
     The sample has about ``per_language`` distinct texts of each language, and never more than that on average. Each
-    gives up to four excerpts of 200 characters, spread over its whole length.
+    gives up to ``excerpts`` stretches of ``excerpt_chars`` characters, spread over its whole length. These three
+    numbers bound what is fetched for the fit.
 
     Rows without a language or without a letter teach nothing, and repeated texts count once.
     """
+    if min(per_language, excerpts, excerpt_chars) < 1:
+        raise ValueError("per_language, excerpts and excerpt_chars must be at least 1")
     rows = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
     rows = rows.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     sample, languages = sample_texts(rows, per_language, F.col("lang"))
     text = F.make_valid_utf8("text")
-    stride = F.greatest(F.lit(_EXCERPT_CHARS), (F.length(text) / _EXCERPTS).cast("int"))
-    parts = F.array(*(F.substring(text, stride * at + 1, _EXCERPT_CHARS) for at in range(_EXCERPTS))).alias("parts")
+    stride = F.greatest(F.lit(excerpt_chars), (F.length(text) / excerpts).cast("int"))
+    parts = F.array(*(F.substring(text, stride * at + 1, excerpt_chars) for at in range(excerpts))).alias("parts")
     sample = sample.select("draw", "lang", parts).distinct().orderBy("draw", "lang")
 
     training, calibration, turns = [], [], dict.fromkeys(languages, 0)
-    for _, language, excerpts in sample.take(per_language * len(languages)):
+    for _, language, stretches in sample.take(per_language * len(languages)):
         turns[language] += 1
         examples = training if turns[language] % _CALIBRATION_EVERY else calibration
-        examples += [(excerpt.split(), languages.index(language)) for excerpt in excerpts if _has_letter(excerpt)]
+        examples += [(excerpt.split(), languages.index(language)) for excerpt in stretches if _has_letter(excerpt)]
     random = np.random.default_rng(0)
     return _calibrate(_descend(training, languages, dimensions, epochs, random), calibration, random)
 

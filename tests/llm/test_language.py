@@ -58,3 +58,11 @@ def test_odd_texts(spark, model):
 @pytest.mark.parametrize(("rows", "guess"), [([], "und"), ([("aa", "kalo")], "aa")], ids=["none", "one"])
 def test_learning_from_next_to_nothing(spark, rows, guess):
     assert train_language_model(frame(spark, rows, SCHEMA)).predict("mita")[0] == guess
+
+
+def test_the_fit_reads_as_much_of_a_text_as_it_is_told_to(spark):
+    rows = frame(spark, [("aa", "kalo " * 20 + "zyxw " * 20)], SCHEMA)
+    models = [train_language_model(rows, excerpts=excerpts, excerpt_chars=20) for excerpts in (1, 2)]
+    assert [model.seen[subwords("zyxw")].all() for model in models] == [False, True]
+    with pytest.raises(ValueError):
+        train_language_model(rows, excerpts=0)
