@@ -20,6 +20,7 @@ from tallyhouse.llm.quality import BASE_RULES, rate_quality
 from tallyhouse.llm.simhash import group_near_duplicates
 from tallyhouse.llm.substring_dedup import remove_repeated_passages
 from tallyhouse.llm.suffix_dedup import remove_repeated_bytes
+from tallyhouse.llm.tasks import run_lean
 from tallyhouse.llm.tokens import token_pieces
 from tallyhouse.llm.toxicity import score_toxicity, train_toxicity_model
 from tallyhouse.llm.urls import ALLOW, BLOCK, filter_urls
@@ -128,7 +129,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_documents(spark, data_dir)
     model = train_toxicity_model(documents, read_table(spark, data_dir, "labels").where(~held_out()))
     predicted = F.col("toxicity.toxic").cast("int").alias("predicted")
-    return score_toxicity(documents, model).select("doc_id", held_out().alias("held_out"), "toxicity.score", predicted)
+    scored = score_toxicity(documents, model)
+    return run_lean(spark, lambda: scored.select("doc_id", held_out().alias("held_out"), "toxicity.score", predicted))
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:

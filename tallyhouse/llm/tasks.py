@@ -1,6 +1,7 @@
 """Running small Python functions inside tasks, over Arrow batches and in bounded memory."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -25,7 +26,7 @@ def map_values(function: Callable, returns: str, *inputs: Column | str) -> Colum
 
     def apply(*columns: pa.Array) -> pa.Array:
         batch = pa.table(list(columns), names=[str(index) for index in range(len(columns))])
-        parts = [pa.array([function(*row) for row in python_rows(part)], arrow_type) for part in _slices(batch)]
+        parts = [pa.array([function(*row) for row in python_rows(part)], arrow_type) for part in slices(batch)]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     return F.arrow_udf(apply, result_type)(*inputs)
@@ -41,7 +42,7 @@ def flat_map(rows: DataFrame, keep: Sequence[str], function: Callable[..., Itera
     keep = list(keep)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in _slices(batch)):
+        for part in (part for batch in batches for part in slices(batch)):
             origins, made = [], []
             for index, row in enumerate(python_rows(part.drop_columns(keep))):
                 made += function(*row)
@@ -53,9 +54,14 @@ def flat_map(rows: DataFrame, keep: Sequence[str], function: Callable[..., Itera
     return rows.mapInArrow(apply, StructType([*rows.select(*keep).schema, *made_type]))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, texts reach Python a few megabytes at a time."""
+    return settings(spark, _SMALL_BATCHES)
+
+
 def run_lean(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     """``materialize_outcome`` for steps that pass texts through Python."""
-    with settings(spark, _SMALL_BATCHES):
+    with small_batches(spark):
         return materialize_outcome(spark, steps)
 
 
@@ -83,6 +89,7 @@ def bounded_blocks(rows: DataFrame, size: Column, limit: int) -> Iterator[list[R
         yield placed.where(F.col("_end").between(start + 1, start + limit)).select(*rows.columns).collect()
 
 
-def _slices(batch: pa.RecordBatch | pa.Table) -> Iterator[pa.RecordBatch | pa.Table]:
-    step = max(1, batch.num_rows * _SLICE_BYTES // max(batch.nbytes, 1))
+def slices(batch: pa.RecordBatch | pa.Table, size: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch | pa.Table]:
+    """The batch in parts of ``size`` bytes on average, none of them empty."""
+    step = max(1, batch.num_rows * size // max(batch.nbytes, 1))
     return (batch.slice(start, step) for start in range(0, batch.num_rows, step))

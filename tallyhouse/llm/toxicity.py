@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import sample_texts, text_bytes, whole_text
 from tallyhouse.llm.label_model import LabelModel, fit_label_model, sigmoid
-from tallyhouse.llm.tasks import map_values, run_lean
+from tallyhouse.llm.tasks import map_values, run_lean, small_batches
 from tallyhouse.llm.terms import Vocabulary, opening, telling_terms
 from tallyhouse.llm.voters import VOTERS, Voter, cast_votes
 from tallyhouse.operators.lookups import keep_matches
@@ -68,7 +68,7 @@ def train_toxicity_model(
     labels = literal_frame(spark, [], "doc_id bigint, toxic int") if labels is None else labels
     known = labels.select(F.col("doc_id").cast("bigint"), (F.col("toxic").cast("int") > 0).alias("positive")).dropna()
 
-    with short_lived_scratch(spark):
+    with short_lived_scratch(spark), small_batches(spark):
         known = known.groupBy("doc_id").agg(F.max("positive").alias("positive"))
         known = materialize(keep_matches(known, texts, ["doc_id"]))
         drawn = F.broadcast(draw_labels(known, max_labels))
