@@ -5,23 +5,27 @@ about a word over to its inflections and compounds.
 """
 
 import re
-from collections import Counter
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from math import log
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from ahocorasick import Automaton
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_WORD = re.compile(r"\w+")
+from tallyhouse.llm.tasks import slices
+
+_WORD, _WORD_CHARACTER = re.compile(r"\w+"), re.compile(r"\w")
 _STEM_LENGTHS = range(4, 8)
 _LONGEST_WORD = 40
-_COUNTED_AT_ONCE = 400_000
+_COUNTED_BYTES = 6 << 20
 _MARGIN = 2
 
 
 def distinct_words(data: bytes) -> set[str]:
-    return set(_WORD.findall(data.decode(errors="replace").lower()))
+    return set(_WORD.findall(_lower_text(data)))
 
 
 def terms_of(words: Collection[str]) -> set[str]:
@@ -36,15 +40,24 @@ def opening(term: str) -> str:
 
 
 class Vocabulary:
-    """Finds known terms in a text without forming the stems of all its words."""
+    """Finds known terms in a text without splitting it into words: an automaton spots their letters in one scan."""
 
     def __init__(self, terms: Iterable[str]):
-        self._terms = frozenset(terms)
-        self._openings = set(map(opening, self._terms))
+        self._automaton = Automaton()
+        for term in set(terms):
+            letters = term.removesuffix("*")
+            if term in terms_of(_WORD.findall(letters)):
+                self._automaton.add_word(letters, (*self._automaton.get(letters, ()), term))
+        self._automaton.make_automaton()
 
     def found_in(self, data: bytes) -> set[str]:
-        length, openings = _STEM_LENGTHS[0], self._openings
-        return terms_of([word for word in distinct_words(data) if word[:length] in openings]) & self._terms
+        if not len(self._automaton):
+            return set()
+        text, found = f" {_lower_text(data)}", set()
+        for last, terms in self._automaton.iter(text):
+            if not _WORD_CHARACTER.match(text, last - len(terms[0].removesuffix("*"))):
+                found.update(term for term in terms if term.endswith("*") or not _WORD_CHARACTER.match(text, last + 1))
+        return found
 
 
 def telling_terms(rows: DataFrame, min_precision: float, limit: int) -> dict[str, float]:
@@ -68,22 +81,33 @@ def telling_terms(rows: DataFrame, min_precision: float, limit: int) -> dict[str
     return dict(telling.orderBy(evidence.desc(), "term").limit(limit).select("term", precision).collect())
 
 
+def count_terms(texts: Sequence[bytes], positive: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """For each ``term`` of one or more texts, the number ``n`` that hold it, and the positive ``hits`` among those.
+
+    Stems are cut from the distinct words of all the texts together, not from those of each one.
+    """
+    listed = pa.concat_arrays([pa.array([distinct_words(data)], pa.list_(pa.string())) for data in texts])
+    holders, coded = pc.list_parent_indices(listed).to_numpy(), listed.flatten().dictionary_encode()
+    words, codes = coded.dictionary, coded.indices.to_numpy()
+    lengths = pc.utf8_length(words).to_numpy()[codes]
+
+    def tally(term_of_word: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+        terms = term_of_word.dictionary_encode()
+        held = np.sort(holders[counts] << 32 | terms.indices.to_numpy()[codes[counts]])
+        held = held[np.diff(held, prepend=-1) != 0]
+        places, width = held & 0xFFFFFFFF, len(terms.dictionary)
+        n, hits = np.bincount(places, minlength=width), np.bincount(places[positive[held >> 32]], minlength=width)
+        return pa.record_batch({"term": terms.dictionary, "n": n, "hits": hits}).filter(n > 0)
+
+    yield tally(words, lengths <= _LONGEST_WORD)
+    for length in _STEM_LENGTHS:
+        yield tally(pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", ""), lengths >= length)
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the texts, and the positive texts, that hold each term, adding up before anything leaves the task."""
-    texts, hits = Counter(), Counter()
-
-    def flush() -> pa.RecordBatch:
-        counts = pa.record_batch({"term": [*texts], "n": [*texts.values()], "hits": [hits.get(t, 0) for t in texts]})
-        texts.clear()
-        hits.clear()
-        return counts
-
-    for batch in batches:
-        for data, positive in zip(*batch.columns):
-            texts.update(terms := terms_of(distinct_words(data.as_py())))
-            if positive.as_py():
-                hits.update(terms)
-            if len(texts) >= _COUNTED_AT_ONCE:
-                yield flush()
-    if texts:
-        yield flush()
+    for texts, positive in (part.columns for batch in batches for part in slices(batch, _COUNTED_BYTES)):
+        yield from count_terms(texts.to_pylist(), positive.fill_null(False).to_numpy(zero_copy_only=False))
+
+
+def _lower_text(data: bytes) -> str:
+    return data.decode(errors="replace").lower()

@@ -1,17 +1,22 @@
 """The label model on simulated voters, and toxicity scores on made-up texts with mild insults."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tallyhouse.llm.label_model import fit_label_model
-from tallyhouse.llm.terms import Vocabulary
+from tallyhouse.llm.terms import Vocabulary, count_terms, distinct_words, terms_of
 from tallyhouse.llm.toxicity import draw_labels, score_toxicity, train_toxicity_model
 from tests.llm.corpora import corpus, findings, odd_rows, prose
 from tests.support import frame
 
 INSULTS = ["idiot", "pathetic", "loser"]
+SCRAPS = [b"ab", b"aba", b"A", "É".encode(), "İ".encode(), b"_", b"7", b" ", b" ", b"*", b"\xff", b"b" * 38]
+TEXTS = st.lists(st.sampled_from(SCRAPS), max_size=20).map(b"".join)
 
 
 def verdicts(spark, model, texts):
@@ -43,6 +48,22 @@ def test_terms_are_whole_words_or_stems():
     assert vocabulary.found_in(b"IDIOTIC, scumble \xff ox") == {"idiot*", "ox"}
 
 
+@given(TEXTS, TEXTS)
+def test_the_automaton_finds_what_splitting_into_words_does(data, other):
+    terms = terms_of(distinct_words(other + b" " + data[1:-1])) | {"", "*", "ab*", "ab ab", "A"}
+    assert Vocabulary(terms).found_in(data) == terms_of(distinct_words(data)) & terms
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(TEXTS, st.booleans()), min_size=1, max_size=6))
+def test_terms_are_counted_once_per_text(rows):
+    held = Counter((term, positive) for data, positive in rows for term in terms_of(distinct_words(data)))
+    expected = {(term, held[term, False] + held[term, True], held[term, True]) for term, _ in held}
+    texts, positive = zip(*rows)
+    counted = [tuple(row.values()) for batch in count_terms(texts, np.array(positive)) for row in batch.to_pylist()]
+    assert sorted(counted) == sorted(expected)
+
+
 def test_without_labels_the_classifier_learns_words_that_no_voter_knows(spark):
     rng = random.Random(12)
     rude = [" ".join([prose(rng, 30), *rng.sample(INSULTS, 1 + n % 3), "blorp" * (n % 4 > 0)]) for n in range(80)]
