@@ -1,5 +1,6 @@
 """Allowing and blocking URLs by host and path, with a broadcast trie."""
 
+import re
 from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
 
@@ -13,8 +14,9 @@ from tallyhouse.storage.scratch import materialize
 ALLOW, BLOCK = "allow", "block"
 
 _PARTS = "://([^/?#]*)([^?#]*)"
+_HOST_END = re.compile(r"(?:\.?:[0-9]*|\.)\Z")
 # Matches compare in this order, and "block" sorts after "allow".
-_MATCH = "struct<length int, host_length int, verdict string, rule string>"
+_MATCH = "struct<as_written boolean, length int, host_length int, verdict string, rule string>"
 # No host label holds a dot and no path segment a slash, so these keys cannot be mistaken for either.
 _PATHS, _RULES = ".", "/"
 
@@ -26,8 +28,12 @@ def filter_urls(
 
     A rule fits its host and all subdomains if the URL's path starts with its own. The longest rule wins; among equally
     long ones the longer host does, and then "block". Adds a struct of the URL's ``host`` (A to Z lower-cased, with any
-    port) and ``path``, the winning ``rule`` or null, and the ``verdict``, which is ``default`` without a rule. A list
-    longer than ``block_bytes`` is broadcast in blocks, with one pass over the pages for each.
+    port) and ``path``, the winning ``rule`` or null, and the ``verdict``. A list longer than ``block_bytes`` is
+    broadcast in blocks, with one pass over the pages for each.
+
+    Where no rule fits the URL as written, ``rule`` is null and the verdict is that of its plain form: no user, port or
+    final dot, and "/" for an empty path. So a blocked site cannot slip through by its spelling. If no rule fits that
+    either, the verdict is ``default``.
 
     A URL that is null or lacks ``://`` has an empty host and path, and a long one is read whole. Rows are judged
     alone, so ids, repeated rows and an empty table make no difference. A rule with a null path fits every path; one
@@ -42,7 +48,7 @@ def filter_urls(
     )
 
     def matched(trie: Broadcast) -> Column:
-        return map_values(lambda host, path: longest_match(trie.value, host, path), _MATCH, host, path)
+        return map_values(lambda host, path: _judge(trie.value, host, path), _MATCH, host, path)
 
     best, trie = F.col(output), None
     pages = pages.withColumn(output, F.lit(None).cast(_MATCH))
@@ -52,7 +58,8 @@ def filter_urls(
             trie.destroy()
         trie = pages.sparkSession.sparkContext.broadcast(build_trie(block))
         pages = pages.withColumn(output, F.greatest(best, matched(trie)))
-    rule, verdict = best["rule"].alias("rule"), F.coalesce(best["verdict"], F.lit(default)).alias("verdict")
+    rule = F.when(best["as_written"], best["rule"]).alias("rule")
+    verdict = F.coalesce(best["verdict"], F.lit(default)).alias("verdict")
     return pages.withColumn(output, F.struct(host.alias("host"), path.alias("path"), rule, verdict))
 
 
@@ -83,5 +90,14 @@ def longest_match(trie: dict, host: str, path: str) -> tuple | None:
     return best or None
 
 
+def _judge(trie: dict, host: str, path: str) -> tuple | None:
+    if match := longest_match(trie, host, path):
+        return True, *match
+    plain = _HOST_END.sub("", host.rpartition("@")[2]), path or "/"
+    if plain != (host, path) and (match := longest_match(trie, *plain)):
+        return False, *match
+    return None
+
+
 def _lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)

@@ -37,8 +37,12 @@ def test_verdicts(spark, block_bytes):
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://example.net/en": ("example.net", "/en", "net/", "block"),
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
-        "http://example.net?/en/": ("example.net", "", None, "allow"),
-        "http://example.net:80/": ("example.net:80", "/", None, "allow"),
+        "http://example.net?/en/": ("example.net", "", None, "block"),
+        "http://example.net:80/": ("example.net:80", "/", None, "block"),
+        "http://example.net.:80/en/": ("example.net.:80", "/en/", None, "allow"),
+        "http://a.org@example.com./de/": ("a.org@example.com.", "/de/", None, "block"),
+        "http://a.net:80@example.org/": ("a.net:80@example.org", "/", None, "allow"),
+        "http://me@example.net/en/": ("me@example.net", "/en/", "net/", "block"),
         "http://É.example.com/de/\nx": ("É.example.com", "/de/\nx", "example.com/de/", "block"),
         "://org/fr/": ("org", "/fr/", "org/fr/", "allow"),
         "http://both.test": ("both.test", "", "both.test", "block"),
