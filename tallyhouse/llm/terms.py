@@ -15,17 +15,20 @@ from ahocorasick import Automaton
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.tasks import slices
+from tallyhouse.llm.corpus import text_bytes
+from tallyhouse.llm.minhash import near_copy_groups
+from tallyhouse.llm.tasks import bounded_blocks, flat_map, run_lean, slices
 
 _WORD, _WORD_CHARACTER = re.compile(r"\w+"), re.compile(r"\w")
 _STEM_LENGTHS = range(4, 8)
 _LONGEST_WORD = 40
 _COUNTED_BYTES = 6 << 20
+_FETCHED_BYTES = 1 << 20
 _MARGIN = 2
 
 
 def distinct_words(data: bytes) -> set[str]:
-    return set(_WORD.findall(_lower_text(data)))
+    return set(_words(data))
 
 
 def terms_of(words: Collection[str]) -> set[str]:
@@ -60,16 +63,26 @@ class Vocabulary:
         return found
 
 
-def telling_terms(rows: DataFrame, min_precision: float, limit: int) -> dict[str, float]:
-    """The ``limit`` terms that say most surely that a ``text`` is ``positive``, each with its precision.
+def telling_terms(rows: DataFrame, min_precision: float) -> dict[str, float]:
+    """Every term that says surely enough that a ``text`` of a stored sample is ``positive``, each with its precision.
 
     A term's evidence is the log-likelihood ratio of its own precision against the rate of positives in all rows.
     More rows hold more terms that look telling by chance, so the evidence asked for grows with their logarithm.
+
+    Near copies with the same label count as one row, which holds the terms of them all. Otherwise the harmless rare
+    words of a much-copied text would look telling.
     """
-    total, positives = rows.agg(F.count("*"), F.count_if("positive")).first()
+    rows = rows.select("text", "positive", F.xxhash64("text").alias("text_hash"))
+    groups = run_lean(rows.sparkSession, lambda: near_copy_groups(rows, "text_hash", _words))
+    rows = rows.join(F.broadcast(groups), "text_hash", "left").select(text_bytes().alias("data"), "positive", "group")
+    lone, copies = rows.where(F.isnull("group")), rows.where(F.isnotnull("group"))
+    witnesses = lone.drop("data").union(copies.drop("data").distinct())
+    total, positives = witnesses.agg(F.count("*"), F.count_if("positive")).first()
     if not 0 < positives < total:
         return {}
-    counted = rows.select(F.col("text").cast("binary"), "positive").mapInArrow(_count, "term string, n long, hits long")
+    vouched = flat_map(copies, ["positive", "group"], lambda data: zip(terms_of(distinct_words(data))), "term string")
+    vouched = vouched.distinct().select("term", F.lit(1).alias("n"), F.when(F.col("positive"), 1).otherwise(0))
+    counted = lone.drop("group").mapInArrow(_count, "term string, n long, hits long").union(vouched)
     terms = counted.groupBy("term").agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
     rate, hits, misses = positives / total, F.col("hits"), F.col("n") - F.col("hits")
     evidence = sum(
@@ -78,7 +91,8 @@ def telling_terms(rows: DataFrame, min_precision: float, limit: int) -> dict[str
     )
     precision = hits / F.col("n")
     telling = terms.where((precision >= min_precision) & (precision > rate) & (evidence >= log(total) + _MARGIN))
-    return dict(telling.orderBy(evidence.desc(), "term").limit(limit).select("term", precision).collect())
+    stored = run_lean(rows.sparkSession, lambda: telling.select("term", precision.alias("precision")))
+    return dict(row for block in bounded_blocks(stored, F.octet_length("term"), _FETCHED_BYTES) for row in block)
 
 
 def count_terms(texts: Sequence[bytes], positive: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -109,5 +123,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from count_terms(texts.to_pylist(), positive.fill_null(False).to_numpy(zero_copy_only=False))
 
 
+def _words(data: bytes) -> list[str]:
+    return _WORD.findall(_lower_text(data))
+
+
 def _lower_text(data: bytes) -> str:
     return data.decode(errors="replace").lower()

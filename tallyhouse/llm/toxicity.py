@@ -50,15 +50,14 @@ def train_toxicity_model(
     labels: DataFrame | None = None,
     voters: Sequence[Voter] = VOTERS,
     sample_size: int = 20_000,
-    max_terms: int = 4096,
     max_labels: int = 250_000,
 ) -> ToxicityModel:
     """Learn from the votes on all documents, helped by any ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     The label model covers every row, and every label pins the class of its document there. Further lexicons are fitted
-    on the documents of at most ``max_labels`` labels, where copies of a text vouch for a term only once. The regression
-    is fitted on at most ``sample_size`` distinct texts and ``max_terms`` terms, besides those of the voters. Only the
-    texts of these two samples are ever shuffled.
+    on the documents of at most ``max_labels`` labels, and the regression on at most ``sample_size`` distinct texts.
+    Both take every term that is telling in their sample, where the copies and near copies of a text vouch for a term
+    only once. Only the texts of these two samples are ever shuffled.
 
     A label with a null in it is ignored, and of several for one document the highest counts. Without documents, or
     with nothing toxic among them, the model gives every text the same low score.
@@ -73,7 +72,7 @@ def train_toxicity_model(
         known = materialize(keep_matches(known, texts, ["doc_id"]))
         drawn = F.broadcast(draw_labels(known, max_labels))
         labelled = run_lean(spark, lambda: texts.join(drawn, "doc_id").drop("doc_id").distinct())
-        voters = [*voters, *_mined_voters(labelled, max_terms)]
+        voters = [*voters, *_mined_voters(labelled)]
         if len(voters) > _MOST_VOTERS:
             raise ValueError(f"there may be {_MOST_VOTERS} voters, up to {2 * len(_PRECISION_TIERS)} of them mined")
         votes = cast_votes(F.col("text"), voters)
@@ -87,7 +86,7 @@ def train_toxicity_model(
         sample = sample_texts(texts, sample_size)[0].groupBy("draw", "text").agg(F.min("doc_id").alias("doc_id"))
         sample = sample.join(known, "doc_id", "left")
         sample = materialize(sample.select("draw", "text", _posterior(label_model, votes).alias("target")))
-        weights, bias = _fit_classifier(sample, voters, sample_size, max_terms)
+        weights, bias = _fit_classifier(sample, voters, sample_size)
     return ToxicityModel(weights, bias, voters, label_model)
 
 
@@ -115,9 +114,9 @@ def draw_labels(labels: DataFrame, size: int) -> DataFrame:
     return labels.where(draw < size).orderBy(draw, "doc_id").limit(size)
 
 
-def _mined_voters(labelled: DataFrame, max_terms: int) -> list[Voter]:
+def _mined_voters(labelled: DataFrame) -> list[Voter]:
     groups = {}
-    for term, precision in telling_terms(labelled, _PRECISION_TIERS[-1], max_terms).items():
+    for term, precision in telling_terms(labelled, _PRECISION_TIERS[-1]).items():
         tier = next(tier for tier in _PRECISION_TIERS if precision >= tier)
         groups.setdefault(f"mined_{'stems' if term.endswith('*') else 'words'}_{tier:.0%}", set()).add(term)
     return [Voter(name, frozenset(terms)) for name, terms in sorted(groups.items())]
@@ -140,11 +139,9 @@ def _posterior(label_model: LabelModel, votes: Column) -> Column:
     return F.arrow_udf(posterior, "double")(votes, "positive")
 
 
-def _fit_classifier(
-    sample: DataFrame, voters: Sequence[Voter], sample_size: int, max_terms: int
-) -> tuple[dict[str, float], float]:
+def _fit_classifier(sample: DataFrame, voters: Sequence[Voter], sample_size: int) -> tuple[dict[str, float], float]:
     leaning = sample.withColumn("positive", F.col("target") >= 0.5)
-    telling = telling_terms(leaning, _FEATURE_PRECISION, max_terms)
+    telling = telling_terms(leaning, _FEATURE_PRECISION)
     terms = sorted(set(telling).union(*(voter.terms for voter in voters if voter.toxic)))
     vocabulary, columns = Vocabulary(terms), {term: index for index, term in enumerate(terms)}
     present = map_values(lambda data: sorted(map(columns.get, vocabulary.found_in(data))), "array<int>", text_bytes())

@@ -9,9 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm.label_model import fit_label_model
-from tallyhouse.llm.terms import Vocabulary, count_terms, distinct_words, terms_of
+from tallyhouse.llm.terms import Vocabulary, count_terms, distinct_words, telling_terms, terms_of
 from tallyhouse.llm.toxicity import draw_labels, score_toxicity, train_toxicity_model
-from tests.llm.corpora import corpus, findings, odd_rows, prose
+from tests.llm.corpora import corpus, edited, findings, odd_rows, prose
 from tests.support import frame
 
 INSULTS = ["idiot", "pathetic", "loser"]
@@ -85,6 +85,36 @@ def test_labels_teach_new_abuse_and_odd_rows_do_no_harm(spark):
     assert {doc_id for doc_id, toxic, _ in scored if toxic} == set(range(0, 600, 10))
 
 
+def test_every_telling_term_is_kept_however_many_there_are(spark):
+    # Made up for the test: 5,000 words of abuse, each in ten texts that share no wording.
+    rng, abuse = random.Random(18), [f"{n:04d}" for n in range(5000)]
+    rude = [" ".join(rng.sample(abuse[n % 5 :: 5], 1000)) for n in range(50)]
+    documents = corpus(spark, list(enumerate([*rude, *(prose(rng, 30) for _ in range(450))])))
+    labels = frame(spark, [(n, int(n < 50)) for n in range(500)], "doc_id bigint, toxic int")
+    model = train_toxicity_model(documents, labels)
+    assert {term for voter in model.voters if voter.name.startswith("mined") for term in voter.terms} == terms_of(abuse)
+
+
+def test_near_copies_of_a_long_toxic_text_neither_hide_abuse_nor_taint_its_harmless_words(spark):
+    # Made up for the test: "grumka" is abuse, and the long text is otherwise random letters.
+    rng = random.Random(19)
+    rare = " ".join("".join(rng.choices("bcfhjqwxyz", k=9)) for _ in range(1500))
+    rows = [(n, prose(rng, 30) + " grumka" * (n % 20 == 0)) for n in range(600)]
+    rows += [(n, f"{edited(rng, rare, 45)} idiot") for n in range(600, 700)]
+    labels = frame(spark, [(n, int(n % 20 == 0 or n >= 600)) for n in range(700)], "doc_id bigint, toxic int")
+    model = train_toxicity_model(corpus(spark, rows), labels)
+    assert verdicts(spark, model, ["Grumka!", "idiot", rare, prose(rng, 300)]) == [True, True, False, False]
+
+
+def test_near_copies_vouch_once_per_label_for_the_terms_of_any_of_them(spark):
+    rng = random.Random(20)
+    originals = [prose(rng, 100) for _ in range(10)]
+    rows = [(f"{text} {end}", True) for text in originals for end in ("ox", "ox yak", "ox emu")]
+    rows += [(f"{originals[0]} ox {n}", False) for n in range(5)] + [(prose(rng, 100), False) for _ in range(300)]
+    telling = telling_terms(spark.createDataFrame(rows, "text string, positive boolean"), 0.9)
+    assert telling == {"ox": 10 / 11, "yak": 1, "emu": 1}
+
+
 def test_the_labels_drawn_are_bounded_and_do_not_depend_on_partitions(spark):
     labels = spark.range(2000).toDF("doc_id")
     assert draw_labels(labels, 2000).count() == 2000
