@@ -3,7 +3,11 @@
 See Ding et al., "Fewer Truncations Improve Language Modeling" (2024).
 """
 
-from math import ceil
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from itertools import count
+from math import ceil, inf
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,16 +17,18 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallyhouse.llm.bin_search import best_fit, improve
 from tallyhouse.llm.corpus import unused_name
 from tallyhouse.llm.tasks import arrow_rows, run_lean
-from tallyhouse.operators.ordered import number_rows
+from tallyhouse.operators.ordered import number_rows, running_totals
+from tallyhouse.storage.scratch import materialize
 
-_PLACE = pa.schema({"row": pa.int64(), "sequence_id": pa.int64(), "offset": pa.int64()})
+_PLACE = pa.schema({"row": pa.int64(), "sequence_id": pa.int64(), "offset": pa.int64(), "length": pa.int64()})
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_size: int = 16384) -> DataFrame:
     """Give each of the pieces from ``tokens.token_pieces`` a ``sequence_id`` and its ``offset`` there, without gaps.
 
     The pieces are dealt out by length, like cards, to groups of at most ``group_size``. Every group thus has the
-    corpus's mix of lengths and is packed on its own, from the lengths alone.
+    corpus's mix of lengths and is packed on its own, from the lengths alone. The underfull sequences of all groups
+    then trade with each other. The ids of those that this empties stay unused.
 
     Pieces of equal length are taken in the order of their ids, nulls first, and each copy of a repeated row gets its
     own place. A length that is null, below 1 or above ``capacity`` is refused. No pieces give an empty result. Input
@@ -39,19 +45,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_size: int = 16384
 
     def pack(table: pa.Table) -> pa.Table:
         table = table.sort_by("rank")
-        rows, lengths, group = table["row"].to_pylist(), table["length"].to_pylist(), table["group"][0].as_py()
-        places = []
-        for index, items in enumerate(improve(best_fit(lengths, capacity), lengths, capacity)):
-            offset = 0
-            for item in items:
-                places.append((rows[item], index * groups + group, offset))
-                offset += lengths[item]
-        return pa.table(arrow_rows(places, _PLACE))
+        bins = best_fit(table["length"].to_pylist(), capacity)
+        return _improved_places(table, bins, count(table["group"][0].as_py(), groups), capacity)
 
     lengths = stored.select("length", "doc_id", "piece", F.col(row).alias("row"))
     dealt = number_rows(lengths, lengths.columns, "rank").withColumn("group", F.col("rank") % groups)
     places = dealt.drop("doc_id", "piece").groupBy("group").applyInArrow(pack, from_arrow_schema(_PLACE))
-    return stored.join(places.withColumnRenamed("row", row), row).drop(row)
+    if groups > 1:
+        places = _trade_across_groups(places, capacity, group_size)
+    return stored.join(places.drop("length").withColumnRenamed("row", row), row).drop(row)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -65,3 +67,43 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.offset").alias("offsets"),
     )
+
+
+def _trade_across_groups(places: DataFrame, capacity: int, group_size: int) -> DataFrame:
+    """Run the swap search over all underfull sequences, unless no fewer sequences could hold the pieces.
+
+    If they are too many for one task, they are grouped anew in the order of their loads, so that the lightest meet.
+    That is repeated for as long as it empties a sequence.
+    """
+
+    def trade(table: pa.Table) -> pa.Table:
+        table, bins = table.sort_by([("sequence_id", "ascending"), ("offset", "ascending")]), defaultdict(list)
+        for item, sequence_id in enumerate(table["sequence_id"].to_pylist()):
+            bins[sequence_id].append(item)
+        return _improved_places(table, list(bins.values()), bins.keys(), capacity)
+
+    full, earlier_room, trading = [], inf, inf
+    while trading > group_size:
+        places = materialize(places)
+        loads = places.groupBy("sequence_id").agg(F.sum("length").alias("load"), F.count("*").alias("pieces"))
+        underfull = materialize(loads.where(F.col("load") < capacity))
+        room, trading = underfull.agg(F.sum(capacity - F.col("load")), F.sum("pieces")).first()
+        if not trading or not capacity <= room < earlier_room:
+            break
+        ends = running_totals(underfull, [], ["load", "sequence_id"], {"end": "pieces"})
+        dealt = ends.select("sequence_id", F.ceil(F.col("end") / group_size).alias("group"))
+        full.append(places.join(underfull, "sequence_id", "left_anti"))
+        places = places.join(dealt, "sequence_id").groupBy("group").applyInArrow(trade, from_arrow_schema(_PLACE))
+        earlier_room = room
+    return reduce(DataFrame.unionByName, full, places)
+
+
+def _improved_places(table: pa.Table, bins: Sequence[Sequence[int]], ids: Iterable[int], capacity: int) -> pa.Table:
+    """Where the table's pieces lie after a swap search from ``bins``. The sequences take their names from ``ids``."""
+    rows, lengths, places = table["row"].to_pylist(), table["length"].to_pylist(), []
+    for sequence_id, items in zip(ids, improve(bins, lengths, capacity)):
+        offset = 0
+        for item in items:
+            places.append((rows[item], sequence_id, offset, lengths[item]))
+            offset += lengths[item]
+    return pa.table(arrow_rows(places, _PLACE))

@@ -80,6 +80,18 @@ def test_sequences_give_back_every_document(spark):
     assert len(sequences) <= sum(length for _, length, *_ in sequences) / 256 + 4
 
 
+@pytest.mark.parametrize("lengths", [[100] * 36 + [25] * 4, [99] * 36 + [20] * 4, [100] * 180 + [25] * 20])
+def test_underfull_sequences_of_different_groups_trade(spark, lengths):
+    pieces = frame(spark, [(n, 0, size) for n, size in enumerate(lengths)], "doc_id bigint, piece int, length bigint")
+    packed = pack_pieces(pieces, capacity=100, group_size=10)
+    places, loads = sorted(as_tuples(packed.select("sequence_id", "offset", "doc_id", "length"))), Counter()
+    assert sorted(place[2:] for place in places) == list(enumerate(lengths))
+    for sequence_id, offset, _, length in places:
+        assert offset == loads[sequence_id]
+        loads[sequence_id] += length
+    assert max(loads.values()) <= 100 and len(loads) == -(-sum(lengths) // 100)
+
+
 @pytest.mark.parametrize("length", [None, 0, 9])
 def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
     with pytest.raises(ValueError, match="from 1 to 8"):
