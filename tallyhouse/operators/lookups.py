@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,8 +15,7 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     because either shares the join's partitioning. Also joining on a hash of the keys matches the same rows,
     but gives the join a partitioning of its own. Small ``facts`` are still broadcast.
     """
-    if rows.select(*keys).dtypes != facts.select(*keys).dtypes:
-        raise TypeError(f"{', '.join(keys)} must have the same types on both sides, or their hashes would differ")
+    _require_same_types(rows, facts, keys)
     left, right = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, facts))
     return left.join(right, ["_hash", *keys], how).drop("_hash")
 
@@ -31,6 +30,23 @@ def near_keys(rows: DataFrame, others: DataFrame, key: str, ranges: int = 32) ->
     return rows.where(reduce(or_, (F.col(key).between(low, high) for _, low, high in bounds), F.lit(False)))
 
 
+def screen(rows: DataFrame, others: DataFrame, keys: Sequence[str], words: int = 2**20) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without a shuffle, into those whose keys may be on a row of ``others`` and those whose are not.
+
+    Ahead of a join that matches few rows, this spares shuffling the rest. ``others`` are broadcast as a Bloom filter
+    of at most ``words`` 64-bit words. The fuller it is, the more rows pass in vain, but no match is ever missed.
+    """
+    _require_same_types(rows, others, keys)
+    digest = F.xxhash64(*keys)
+    word = F.shiftrightunsigned(digest, 18) % words
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("bigint"), at) for at in places))
+    seen = others.groupBy(word.alias("_seen_word")).agg(F.bit_or(bits).alias("_seen_bits"))
+    probed = rows.join(F.broadcast(seen), word == F.col("_seen_word"), "left")
+    passes = F.zeroifnull("_seen_bits").bitwiseAND(bits) == bits
+    return probed.where(passes).drop(*seen.columns), probed.where(~passes).drop(*seen.columns)
+
+
 def keep_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys are on any row of ``others``. A key may be hot on both sides."""
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
@@ -40,3 +56,8 @@ def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag:
     """Add the boolean ``flag``: whether any row of ``others`` has the same keys. No row is multiplied."""
     present = others.select(*keys).distinct().withColumn(flag, F.lit(True))
     return lookup(rows, present, keys, "left").withColumn(flag, F.isnotnull(flag))
+
+
+def _require_same_types(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> None:
+    if rows.select(*keys).dtypes != others.select(*keys).dtypes:
+        raise TypeError(f"{', '.join(keys)} must have the same types on both sides, or their hashes would differ")

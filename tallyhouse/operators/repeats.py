@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookups import lookup
+from tallyhouse.operators.lookups import screen
 from tallyhouse.storage.scratch import materialize
 
 
@@ -18,23 +18,27 @@ def point_to_first(
     rows of a group apart. Rows for which ``among`` does not hold neither repeat nor are repeated.
 
     First rows are found by an aggregate, which shrinks a large group of copies before the shuffle,
-    whereas a window would sort it in one task. Whole keys are compared only where their fingerprint
-    repeats, and only groups that do repeat are joined back.
+    whereas a window would sort it in one task. Of most rows only a fingerprint is shuffled: whole keys
+    are compared, and first rows joined back, only where that may repeat.
     """
     competes = F.lit(True) if among is None else among
     place = F.struct(*order)
     fingerprint, group = F.xxhash64(*keys), F.struct(*keys)
-    marked = rows.where(competes).withColumn("_fingerprint", fingerprint)
-    suspects = marked.groupBy("_fingerprint").count().where(F.col("count") > 1)
+    marked = rows.withColumn("_fingerprint", F.when(competes, fingerprint))
+    suspects = marked.where(competes).groupBy("_fingerprint").count().where(F.col("count") > 1).drop("count")
+    candidates, single = (part.drop("_fingerprint") for part in screen(marked, materialize(suspects), ["_fingerprint"]))
     firsts = (
-        lookup(marked, materialize(suspects), ["_fingerprint"], "left_semi")
-        .groupBy("_fingerprint", *keys)
+        candidates.where(competes)
+        .groupBy(*keys)
         .agg(F.min(place).alias(name), F.count("*").alias("_copies"))
         .where(F.col("_copies") > 1)
-        .select("_fingerprint", group.alias("_group"), name)
+        .select(fingerprint.alias("_fingerprint"), group.alias("_group"), name)
     )
+    same_keys = (fingerprint == F.col("_fingerprint")) & (group == F.col("_group"))
+    # First rows are as wide as the candidates and nearly as many, so broadcasting them would gain nothing.
     return (
-        rows.join(materialize(firsts), (fingerprint == F.col("_fingerprint")) & (group == F.col("_group")), "left")
+        candidates.join(firsts.hint("merge"), same_keys, "left")
         .withColumn(name, F.when(competes & (place != F.col(name)), F.col(name)))
         .drop("_fingerprint", "_group")
+        .unionByName(single, allowMissingColumns=True)
     )

@@ -20,7 +20,7 @@ def repeated_lines(typed: DataFrame, compared: Sequence[str] = tuple(ORDER_FEED.
     Lines with a null in those columns are left out. A repeat ``is_exact`` if some earlier copy agrees
     in the other feed columns as well; only those are caught as duplicates when loading.
     """
-    lines = materialize(typed.select(*FEED_ORDER, *ORDER_FEED.columns)).dropna(subset=list(compared))
+    lines = materialize(typed.select(*FEED_ORDER, *ORDER_FEED.columns), compact=True).dropna(subset=list(compared))
     others = [name for name in ORDER_FEED.columns if name not in compared]
     repeats = materialize(point_to_first(lines, compared, [*FEED_ORDER, *others], "first").where(F.isnotnull("first")))
     # The earlier copy that a repeat agrees with is either the first one or another repeat.

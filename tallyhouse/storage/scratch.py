@@ -38,29 +38,36 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             spark.sparkContext.setLocalProperty(_SHORT_LIVED, outer)
 
 
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None, dictionary: bool = True) -> DataFrame:
-    """Write a new Parquet table and return it as stored. Fails if ``path`` is taken."""
-    rows.write.option("parquet.enable.dictionary", dictionary).parquet(path, partitionBy=partition_by)
+def write_table(
+    rows: DataFrame, path: str, partition_by: str | None = None, dictionary: bool = True, compact: bool = False
+) -> DataFrame:
+    """Write a new Parquet table and return it as stored. Fails if ``path`` is taken.
+
+    A ``compact`` table is compressed harder, which pays for one that is as long as the input.
+    """
+    writer = rows.write.option("parquet.enable.dictionary", dictionary)
+    writer.parquet(path, partitionBy=partition_by, compression="zstd" if compact else None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compact: bool = False) -> DataFrame:
     """Compute ``rows`` once and cut their lineage.
 
     Unlike a checkpoint, the written table lets later steps read single columns and tells the planner its
     true size. Dictionary encoding is off: it slows the write and would make a large table look broadcastable.
+    Only a ``compact`` table has it, as there the bytes saved count for more.
     """
-    return write_table(rows, scratch_folder(rows.sparkSession, "step"), dictionary=False)
+    return write_table(rows, scratch_folder(rows.sparkSession, "step"), dictionary=compact, compact=compact)
 
 
-def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame], compact: bool = False) -> DataFrame:
     """Store what ``steps`` return, and free everything that they needed on the way.
 
     Shuffle files go after each step and scratch tables after the last, rather than when the application ends.
     """
     path = scratch_folder(spark, "outcome")
     with short_lived_scratch(spark), settings(spark, _FREE_SHUFFLES):
-        return write_table(steps(), path, dictionary=False)
+        return write_table(steps(), path, dictionary=compact, compact=compact)
 
 
 def _shared_root(spark: SparkSession) -> str:
