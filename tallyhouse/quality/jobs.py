@@ -42,7 +42,7 @@ def validate_order_feed(
     space = Workspace(spark, data_dir, output, run_date)
     outcome = F.col("outcome")
     split = space.judged_feed().withColumn("status", F.when(outcome == KEPT, KEPT).otherwise("rejected"))
-    stored = write_table(split, f"{space.output}/order_feed", partition_by="status")
+    stored = write_table(split, f"{space.output}/order_feed", partition_by="status", compact=True)
     unknown_column = F.when(outcome == UNKNOWN_REFERENCE, F.col("fault_column"))
     return stored.select(*FEED_ORDER, "outcome", unknown_column.alias("unknown_column"))
 

@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import clean_code
-from tallyhouse.operators.lookups import flag_matches, keep_matches, lookup
+from tallyhouse.operators.lookups import flag_matches, lookup
 from tallyhouse.operators.repeats import point_to_first
+from tallyhouse.operators.row_flags import flag_positions, positions, store_with_positions
 from tallyhouse.quality.values import Rule, apply_types, breaks_any, size_rules, value_rules
 from tallyhouse.session import concurrently
-from tallyhouse.specs import FEED_ORDER, MASTER_TABLES, ORDER_FEED, TableSpec
+from tallyhouse.specs import FEED_ORDER, MASTER_TABLES, ORDER_FEED, Field, TableSpec
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.warehouse.tables import Tables
 
@@ -57,7 +58,7 @@ def judge_feed(
 ) -> DataFrame:
     """Judge raw order lines against the warehouse and the ``master`` rows judged in the same run.
 
-    Given as a function, the master rows are judged while the lines are being typed and searched for repeats.
+    Given as a function, the master rows are judged while the lines are being typed.
 
     The rules are, in order: values, order already loaded, duplicate of an earlier line, references,
     sizes. Lines are judged singly, so an order may be kept in part. If the feed has ``extras``, a
@@ -66,32 +67,36 @@ def judge_feed(
     The ``turn`` columns, if any, split the feed into successive batches. The outcomes are then those of
     loading the batches one after the other, but take a single pass: all that one batch leaves to the
     next is which orders it loaded, and each order is loaded by the first batch with a loadable line of it.
+
+    The typed lines are stored once and stay where they are. Each rule that needs a join finds the positions of the
+    lines that break it from the few columns it reads.
     """
     typed, compared = apply_types(feed, ORDER_FEED), ORDER_FEED.columns
     if "extras" in feed.columns:
         typed, compared = typed.withColumn("extras", _comparable_extras()), [*compared, "extras"]
     values, sizes = value_rules(ORDER_FEED, run_date), size_rules(ORDER_FEED)
 
-    def search() -> tuple[DataFrame, DataFrame, DataFrame]:
-        stored = materialize(typed)
-        searches = {
-            "copies": partial(point_to_first, stored, [*turn, *compared], FEED_ORDER, "_first", ~breaks_any(values)),
-            "replays": partial(_replayed_numbers, stored, tables["orders"]),
-        }
-        return stored, *concurrently(feed.sparkSession, searches).values()
-
-    steps = {"lines": search, "master": master if callable(master) else lambda: master}
-    (lines, copies, replays), parents = concurrently(feed.sparkSession, steps).values()
-    rows, is_loaded = flag_matches(copies, replays, ["order_no"], "_loaded"), F.col("_loaded")
-    rows, references = _check_references(rows, ORDER_FEED, tables, parents)
+    steps = {"lines": partial(store_with_positions, typed), "master": master if callable(master) else lambda: master}
+    lines, parents = concurrently(feed.sparkSession, steps).values()
+    sound, references = lines.where(~breaks_any(values)), []
+    found = {"_loaded": positions(sound.join(tables["orders"], "order_no", "left_semi"))}
+    for field in ORDER_FEED.fields:
+        if field.parent:
+            flag, known = f"_unknown_{field.name}", _known_ids(field, tables, parents)
+            found[flag] = positions(sound.join(known, field.name, "left_anti"))
+            references.append(Rule(UNKNOWN_REFERENCE, field.name, F.col(flag)))
+    rows, is_loaded = flag_positions(lines, found), F.col("_loaded")
+
+    # All copies of a line have its order number, so those of loaded orders need not be compared.
+    unsettled = rows.where(~breaks_any(values) & ~is_loaded)
+    copies = point_to_first(unsettled, [*turn, *compared], FEED_ORDER, "_first").where(F.isnotnull("_first"))
+    found = {"_repeated": positions(copies)}
     if turn:
-        flagged = _check_references(lines, ORDER_FEED, tables, parents)[0]
-        loadable = flagged.where(~breaks_any([*values, *references, *sizes]))
-        first_turns = loadable.groupBy("order_no").agg(F.min(F.struct(*turn)).alias("_loaded_in"))
-        rows = lookup(rows, first_turns, ["order_no"], "left")
-        is_loaded |= F.struct(*turn) > F.col("_loaded_in")
+        found["_late"] = _latecomers(unsettled, turn, ~breaks_any([*references, *sizes]))
+        is_loaded |= F.col("_late")
+    rows = flag_positions(rows, found)
 
-    repeats = [Rule(ALREADY_LOADED, "order_no", is_loaded), Rule(DUPLICATE_ROW, None, F.isnotnull("_first"))]
+    repeats = [Rule(ALREADY_LOADED, "order_no", is_loaded), Rule(DUPLICATE_ROW, None, F.col("_repeated"))]
     columns = [name for name in feed.columns if name != "extras"]
     return rows.select(*columns, *_verdict([*values, *repeats, *references, *sizes]))
 
@@ -100,24 +105,25 @@ def kept_rows(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("outcome") == KEPT).drop("outcome", "fault_column")
 
 
-def _replayed_numbers(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """The stored order numbers that are on any of the lines.
+def _latecomers(lines: DataFrame, turn: Sequence[str], loadable: Column) -> DataFrame:
+    """The positions of the lines whose order has a ``loadable`` line in an earlier turn."""
+    sent = materialize(positions(lines.withColumn("_loadable", loadable), "order_no", "_loadable", *turn))
+    first_turns = sent.where("_loadable").groupBy("order_no").agg(F.min(F.struct(*turn)).alias("_loaded_in"))
+    return lookup(sent, first_turns, ["order_no"]).where(F.struct(*turn) > F.col("_loaded_in"))
 
-    They are few, so finding them first spares shuffling the wide feed against all of history. If the feed's
-    numbers are small enough to broadcast, history is only scanned.
-    """
-    return materialize(keep_matches(orders.select("order_no"), lines, ["order_no"]))
+
+def _known_ids(field: Field, tables: Tables, master: Judged) -> DataFrame:
+    """The ids that ``field`` may refer to: those stored and those just kept."""
+    known = tables[field.parent].select(field.name)
+    return known.union(kept_rows(master[field.parent]).select(field.name)) if field.parent in master else known
 
 
 def _check_references(rows: DataFrame, spec: TableSpec, tables: Tables, master: Judged) -> tuple[DataFrame, list[Rule]]:
-    """Look up each parent id among those stored and those just kept; the rules read the added flags."""
+    """Look up each parent id among the known ones; the rules read the added flags."""
     rules = []
     for field in spec.fields:
         if field.parent:
-            known = tables[field.parent].select(field.name)
-            if field.parent in master:
-                known = known.union(kept_rows(master[field.parent]).select(field.name))
-            rows = flag_matches(rows, known, [field.name], f"_known_{field.name}")
+            rows = flag_matches(rows, _known_ids(field, tables, master), [field.name], f"_known_{field.name}")
             rules.append(Rule(UNKNOWN_REFERENCE, field.name, ~F.col(f"_known_{field.name}")))
     return rows, rules
 

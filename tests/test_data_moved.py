@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookups import screen
 from tallyhouse.operators.repeats import point_to_first
-from tests.support import rows_of
+from tallyhouse.operators.row_flags import flag_positions, positions, store_with_positions
+from tallyhouse.quality.validation import judge_feed
+from tallyhouse.storage.scratch import materialize
+from tests.support import rows_of, tables_of
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
 
@@ -47,3 +50,44 @@ def test_a_screen_loses_no_row_and_misses_no_match_however_full(spark, words):
     passed, others = map(rows_of, screen(spark.range(1000), spark.range(0, 1000, 50), ["id"], words))
     assert sorted(passed + others) == [(n,) for n in range(1000)]
     assert others and all(n % 50 for n, in others)
+
+
+def long_feed(spark, source_file="'f.csv'"):
+    """Orders of ten sound lines each, no two of them equal."""
+    return spark.range(ROWS).selectExpr(
+        f"{source_file} AS source_file",
+        "id AS source_row",
+        "timestamp_ntz'2025-06-30' AS delivered_at",
+        "concat('n', id div 10) AS order_no",
+        "'2025-06-30' AS order_date",
+        "'1' AS reseller_id",
+        "string(NULL) AS region_id",
+        "'9' AS product_id",
+        "string(id) AS quantity",
+        "'2' AS unit_price",
+    )
+
+
+def test_judging_shuffles_no_whole_lines(spark):
+    feed = long_feed(spark, "sha2(string(id), 512)")
+    tables = tables_of(spark, **PARENTS, orders=[(1, "n7", "2024-01-01", 1)])
+    judged, size, _ = shuffled(spark, lambda: materialize(judge_feed(feed, tables, {}, RUN_DATE)))
+    assert rows_of(judged.groupBy("outcome").count()) == [("already_loaded", 10), ("kept", ROWS - 10)]
+    assert 0 < size < 64 * ROWS
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_flags_reach_exactly_the_rows_that_were_found(spark, broadcast_bytes):
+    rows = store_with_positions(spark.range(ROWS, numPartitions=2))
+    conditions = {"thirds": "id % 3 = 0", "last": f"id = {ROWS - 1}", "none": "id < 0"}
+    found = {name: positions(rows.where(condition).repartition(3)) for name, condition in conditions.items()}
+    flagged = flag_positions(rows, found, broadcast_bytes).select("id", *conditions)
+    assert rows_of(flagged) == [(n, n % 3 == 0, n == ROWS - 1, False) for n in range(ROWS)]
+
+
+def test_lines_of_loaded_orders_are_not_searched_for_copies(spark):
+    feed = long_feed(spark, "sha2(string(id), 512)").withColumn("quantity", F.lit("1"))
+    tables = tables_of(spark, **PARENTS, orders=[(n, f"n{n}", "2024-01-01", 1) for n in range(ROWS // 10)])
+    judged, size, _ = shuffled(spark, lambda: materialize(judge_feed(feed, tables, {}, RUN_DATE)))
+    assert rows_of(judged.groupBy("outcome").count()) == [("already_loaded", ROWS)]
+    assert 0 < size < 64 * ROWS
