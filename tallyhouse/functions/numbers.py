@@ -61,8 +61,11 @@ def _whole_number(text: Column) -> Column:
 
 
 def _number_text(text: Column) -> Column:
-    """The number in ``text``, in a form that is safe to cast; empty if there is none."""
-    return F.regexp_extract(F.regexp_replace(text, _VANISHING, "0"), _NUMBER, 1)
+    """The number in ``text``, in a form that is safe to cast; null if there is none.
+
+    Empty text would cast to null as well, but by way of an exception, which costs more than reading many good rows.
+    """
+    return F.nullif(F.regexp_extract(F.regexp_replace(text, _VANISHING, "0"), _NUMBER, 1), F.lit(""))
 
 
 def _significant_digits(number: Column) -> Column:

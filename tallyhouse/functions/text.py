@@ -30,7 +30,10 @@ def clean_name(text: Column) -> Column:
 
 def clean_code(text: Column) -> Column:
     """A cell of an order file, cleaned like a name; null if it is blank or a missing-value token."""
-    return F.when(~strip(text).isin(*MISSING_TOKENS), clean_name(text))
+    # Stripping is slow, and nearly every cell begins and ends with a visible ASCII character.
+    is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    stripped = F.when(is_bare, text).otherwise(strip(text))
+    return F.when(~stripped.isin(*MISSING_TOKENS), F.lower(stripped))
 
 
 def fold(text: Column) -> Column:

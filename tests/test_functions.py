@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_text import decode_utf8, split_fields, split_records
 from tallyhouse.functions.dates import as_date, parse_date, week_start
-from tallyhouse.functions.numbers import parse_id, parse_measure
+from tallyhouse.functions.numbers import _number_text, parse_id, parse_measure
 from tallyhouse.functions.text import WHITE_SPACE, clean_code, fold
 from tallyhouse.session import settings
 from tests.support import as_tuples, frame
@@ -137,3 +137,14 @@ def test_csv_with_very_long_fields_and_files(spark):
 def test_only_valid_utf8_is_decoded(spark):
     contents = [b"\xef\xbb\xbf\xc3\xa9", b"\xe9", b"\xed\xa0\x80", b"\xc0\x80", b"a\xc3", b""]
     assert evaluate(spark, decode_utf8, contents, "binary") == ["é", None, None, None, None, ""]
+
+
+def test_text_that_is_no_number_never_reaches_a_cast(spark):
+    cells = spark.createDataFrame([("",), ("12,5",), ("many",), (" 1e2 ",)], "cell string")
+    assert [number for number, in cells.select(_number_text(cells.cell)).collect()] == [None, None, None, "1e2"]
+
+
+def test_codes_are_cleaned_alike_with_and_without_padding(spark):
+    cleaned = {"A b": "a b", "A b ": "a b", "\tA b": "a b", "~É": "~é", "NA": None, "NA ": None, "": None}
+    cells = spark.createDataFrame([(cell,) for cell in cleaned], "cell string")
+    assert dict(cells.select("cell", clean_code(cells.cell)).collect()) == cleaned
