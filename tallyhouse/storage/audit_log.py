@@ -20,13 +20,15 @@ _FORMAT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
+# More events than anyone reads in an editor, and their text is many times the size of the rows they are about.
+_MAX_PLAIN_EVENTS = 100_000
 
 
 class AuditLog:
     """Semicolon-separated text with a header, in one folder per day.
 
     Events are gathered and written together by ``flush``, or on leaving a ``with`` block. They are
-    stamped with ``at``, the time of the run.
+    stamped with ``at``, the time of the run. A flood of events is written as ``.csv.gz``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, at: datetime):
@@ -34,15 +36,18 @@ class AuditLog:
         self._folder = folder
         self.at = at
         self._notes: list[tuple[str, str, str]] = []
-        self._frames: list[DataFrame] = []
+        self._frames: list[tuple[DataFrame, int]] = []
 
     def note(self, event: str, source: str, message: str) -> None:
         """Log one event about the run itself."""
         self._notes.append((event, source, message))
 
-    def record(self, events: DataFrame) -> None:
-        """Log any number of events, as made by ``as_events``. They never leave the executors."""
-        self._frames.append(events)
+    def record(self, events: DataFrame, at_least: int = 0) -> None:
+        """Log any number of events, as made by ``as_events``. They never leave the executors.
+
+        ``at_least`` is how many there are known to be, which decides whether they are compressed.
+        """
+        self._frames.append((events, at_least))
 
     def flush(self) -> None:
         """Write the events gathered so far. Those that another thread adds meanwhile wait for the next time."""
@@ -50,8 +55,10 @@ class AuditLog:
         if not notes and not frames:
             return
         timestamp = F.lit(f"{self.at:%Y-%m-%d %H:%M:%S}").alias("timestamp")
-        events = stack([literal_frame(self._spark, notes, _EVENT_SCHEMA).coalesce(1), *frames]).select(timestamp, "*")
-        events.write.options(**_FORMAT).csv(f"{self._folder}/log_date={self.at:%Y-%m-%d}", mode="append")
+        parts = [literal_frame(self._spark, notes, _EVENT_SCHEMA).coalesce(1), *(events for events, _ in frames)]
+        compression = "gzip" if sum(count for _, count in frames) > _MAX_PLAIN_EVENTS else None
+        writer = stack(parts).select(timestamp, "*").write.options(**_FORMAT)
+        writer.csv(f"{self._folder}/log_date={self.at:%Y-%m-%d}", mode="append", compression=compression)
         del self._notes[: len(notes)], self._frames[: len(frames)]
 
     def read(self) -> DataFrame:

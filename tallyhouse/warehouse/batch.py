@@ -46,7 +46,7 @@ def judge_batch(
         judged = {}
         if ORDER_FEED.name in batch:
             feed = partial(judge_feed, batch[ORDER_FEED.name], tables, pending.result, run_date, turn)
-            judged[ORDER_FEED.name] = materialize_outcome(tables.spark, feed)
+            judged[ORDER_FEED.name] = materialize_outcome(tables.spark, feed, compact=True)
         judged = {**pending.result(), **judged}
     return judged, stage_counts(judged).collect() if judged else []
 
@@ -94,7 +94,7 @@ def load_batch(
     if deliveries is not None:
         log.record(file_events(written["deliveries"]))
     if faulty:
-        log.record(reject_events(faulty))
+        log.record(reject_events(faulty), at_least=sum(table.extracted - table.loaded for table in counts))
     if "orders" in loaded:
         log.record(conflict_events(load.appended["orders"]))
     for name, count in loaded.items():

@@ -112,3 +112,14 @@ def test_the_log_is_appended_to_by_day_and_keeps_odd_text(spark, tmp_path):
     ]
     texts = [file.read_text() for file in (tmp_path / "log" / "log_date=2025-03-01").glob("*.csv")]
     assert len(texts) == 2 and all(text.startswith("timestamp;event;source;message\n") for text in texts)
+
+
+def test_a_flood_of_events_is_compressed_and_read_with_the_plain_ones(spark, log, tmp_path):
+    with log:
+        log.note("started", "run", "a note")
+    assert not list(tmp_path.glob("log/*/*.gz"))
+    flood = spark.range(150_000).selectExpr("'already_loaded' AS event", "'f.csv' AS source", "'row ' || id AS message")
+    with log:
+        log.record(flood, at_least=150_000)
+    assert sum(file.stat().st_size for file in tmp_path.glob("log/*/part-*")) < 150_000 * 10
+    assert log.read().select("message").distinct().count() == 150_001
