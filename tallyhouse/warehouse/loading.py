@@ -21,6 +21,9 @@ _MASTER_WAVES = (("regions", "products"), ("resellers", "production"))
 # Sorted like this, files let period filters skip row groups, and keep the lines of an order together.
 _FILE_ORDER = {"production": "production_date", "orders": "order_date", "order_lines": "order_key"}
 
+# Pairs of id and key, some 200 MB of them at most. Sending those to the lines is far cheaper than shuffling the lines.
+_MAX_BROADCAST_KEYS = 4_000_000
+
 
 class Load:
     """One load in progress. Readers see none of it, and no mark moves, until ``commit``.
@@ -85,7 +88,8 @@ class Load:
         return number_rows(rows, order, PRIMARY_KEYS[table], start=next_key(self._change.base, table))
 
     def _with_product_key(self, rows: DataFrame) -> DataFrame:
-        return _with_parent_key(rows, self._change.read("products"), "product_id", "product_key")
+        products = self._change.read("products")
+        return _with_parent_key(rows, products, "product_id", "product_key", products.count() <= _MAX_BROADCAST_KEYS)
 
     def _write(self, table: str, rows: DataFrame) -> None:
         if "quantity" in rows.columns:
@@ -96,6 +100,7 @@ class Load:
             self._on_written(table)
 
 
-def _with_parent_key(rows: DataFrame, parents: DataFrame, source_key: str, key: str) -> DataFrame:
+def _with_parent_key(rows: DataFrame, parents: DataFrame, source_key: str, key: str, few: bool = False) -> DataFrame:
     """Of several parents with one source key the last is taken, so that no row is multiplied."""
-    return lookup(rows, parents.groupBy(source_key).agg(F.max(key).alias(key)), [source_key])
+    keys = parents.groupBy(source_key).agg(F.max(key).alias(key))
+    return rows.join(F.broadcast(keys), source_key) if few else lookup(rows, keys, [source_key])

@@ -10,8 +10,12 @@ from tallyhouse.operators.lookups import screen
 from tallyhouse.operators.repeats import point_to_first
 from tallyhouse.operators.row_flags import flag_positions, positions, store_with_positions
 from tallyhouse.quality.validation import judge_feed
+from tallyhouse.quality.values import apply_types
+from tallyhouse.specs import ORDER_FEED
 from tallyhouse.storage.scratch import materialize
-from tests.support import rows_of, tables_of
+from tallyhouse.warehouse.loading import Load
+from tallyhouse.workspace import Workspace
+from tests.support import rows_of, tables_of, write_folder
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
 
@@ -91,3 +95,15 @@ def test_lines_of_loaded_orders_are_not_searched_for_copies(spark):
     judged, size, _ = shuffled(spark, lambda: materialize(judge_feed(feed, tables, {}, RUN_DATE)))
     assert rows_of(judged.groupBy("outcome").count()) == [("already_loaded", ROWS)]
     assert 0 < size < 64 * ROWS
+
+
+def warehouse_of(spark, folder, **rows):
+    return Workspace(spark, write_folder(folder, {f"wh_{name}": rows[name] for name in rows})).warehouse(rows)
+
+
+def test_lines_are_not_shuffled_for_their_product_keys(spark, tmp_path):
+    load = Load(warehouse_of(spark, tmp_path, **PARENTS))
+    kept = materialize(apply_types(long_feed(spark), ORDER_FEED))
+    _, _, count = shuffled(spark, lambda: load.add_rows({ORDER_FEED.name: kept}))
+    assert rows_of(load.appended["order_lines"]) == [(n + 1, n // 10 + 1, 1, n, 2) for n in range(ROWS)]
+    assert 0 < count < 3 * ROWS
