@@ -4,24 +4,34 @@ An order number that comes with several dates or resellers gets several headers.
 to the header that first appears last.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.specs import FEED_ORDER
 from tallyhouse.storage.audit_log import as_events
 
 
-def derive_headers(lines: DataFrame, place: Column) -> DataFrame:
-    """One row per number, date and reseller, with its ``line_count`` and the ``place`` it was ``first_seen``."""
-    return lines.groupBy("order_no", "order_date", "reseller_id").agg(
-        F.min(place).alias("first_seen"), F.count("*").alias("line_count")
+def derive_headers(lines: DataFrame, order: Sequence[str]) -> DataFrame:
+    """One row per number, date and reseller, with its ``line_count`` and where along ``order`` it was ``first_seen``.
+
+    The least of a struct is found by sorting. So the lines are first reduced by the last ``order`` column alone, a
+    number, and only what is left of them is sorted.
+    """
+    header, (*source, row) = ["order_no", "order_date", "reseller_id"], order
+    return (
+        lines.groupBy(*header, *source, F.isnull(row))
+        .agg(F.min(row).alias(row), F.count("*").alias("line_count"))
+        .groupBy(*header)
+        .agg(F.min(F.struct(*order)).alias("first_seen"), F.sum("line_count").alias("line_count"))
     )
 
 
 def header_conflicts(lines: DataFrame) -> DataFrame:
     """The order numbers with several headers, the header that wins, and how many lines that moves."""
     return (
-        derive_headers(lines, F.struct(*FEED_ORDER))
+        derive_headers(lines, FEED_ORDER)
         .groupBy("order_no")
         .agg(
             F.count("*").alias("header_count"),

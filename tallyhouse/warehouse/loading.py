@@ -81,7 +81,7 @@ class Load:
             concurrently(self._spark, {table: partial(add, table) for table in wave if table in kept})
 
     def _keyed_headers(self, feed: DataFrame, order: Sequence[str]) -> DataFrame:
-        headers = derive_headers(feed, F.struct(*order)).select("order_no", "order_date", "reseller_id", "first_seen.*")
+        headers = derive_headers(feed, order).select("order_no", "order_date", "reseller_id", "first_seen.*")
         return self._with_new_keys("orders", headers, order)
 
     def _with_new_keys(self, table: str, rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -11,11 +11,12 @@ from tallyhouse.operators.repeats import point_to_first
 from tallyhouse.operators.row_flags import flag_positions, positions, store_with_positions
 from tallyhouse.quality.validation import judge_feed
 from tallyhouse.quality.values import apply_types
-from tallyhouse.specs import ORDER_FEED
+from tallyhouse.specs import FEED_ORDER, ORDER_FEED
 from tallyhouse.storage.scratch import materialize
+from tallyhouse.warehouse.headers import derive_headers
 from tallyhouse.warehouse.loading import Load
 from tallyhouse.workspace import Workspace
-from tests.support import rows_of, tables_of, write_folder
+from tests.support import frame, rows_of, tables_of, write_folder
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
 
@@ -107,3 +108,12 @@ def test_lines_are_not_shuffled_for_their_product_keys(spark, tmp_path):
     _, _, count = shuffled(spark, lambda: load.add_rows({ORDER_FEED.name: kept}))
     assert rows_of(load.appended["order_lines"]) == [(n + 1, n // 10 + 1, 1, n, 2) for n in range(ROWS)]
     assert 0 < count < 3 * ROWS
+
+
+def test_lines_are_reduced_before_they_are_sorted_into_headers(spark, capsys):
+    places = [("b", 1), ("a", 7), ("a", None), ("a", 3)]
+    schema = "order_no string, order_date date, reseller_id bigint, source_file string, source_row bigint"
+    headers = derive_headers(frame(spark, [("n", "2025-06-30", 1, *place) for place in places], schema), FEED_ORDER)
+    headers.explain()
+    assert "HashAggregate" in capsys.readouterr().out.rpartition("Sort")[2]
+    assert rows_of(headers.select("first_seen.*", "line_count")) == [("a", None, 4)]
