@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import line_amount, whole_units
-from tallyhouse.operators.lookups import flag_matches, keep_matches, lookup
+from tallyhouse.operators.lookups import flag_matches, keep_matches, lookup, screen
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.quality.outcomes import rejected_rows
 from tallyhouse.quality.validation import KEPT, UNKNOWN_REFERENCE, kept_rows
 from tallyhouse.quality.values import CONSTRAINT_VIOLATION, sound_rows
-from tallyhouse.specs import MAX_QUANTITY, ORDER_FEED
+from tallyhouse.specs import FEED_ORDER, MAX_QUANTITY, ORDER_FEED
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.warehouse.tables import Tables, Warehouse, advance, measure, next_key
 
 _ITEM = ["order_no", "product_key"]
 _TERMS = ["quantity", "unit_price"]
+_SENT_COLUMNS = [*FEED_ORDER, "delivered_at", "order_no", "product_id", *_TERMS]
 
 
 def amend_orders(warehouse: Warehouse, typed_feed: DataFrame, run_date: date) -> DataFrame:
@@ -40,7 +41,8 @@ def amend_orders(warehouse: Warehouse, typed_feed: DataFrame, run_date: date) ->
     state = {}
     if not changed.isEmpty():
         outgoing = change.append("replaced_lines", keep_matches(stored, changed, _ITEM).withColumn("load_no", load_no))
-        change.replace("order_lines", before["order_lines"].join(outgoing, "line_key", "left_anti"))
+        touched, untouched = screen(before["order_lines"], outgoing, ["line_key"])
+        change.replace("order_lines", untouched.unionByName(touched.join(outgoing, "line_key", "left_anti")))
         first_key = next_key(change.base, "order_lines")
         incoming = number_rows(keep_matches(sent, changed, _ITEM), [*_ITEM, *_TERMS], "line_key", first_key)
         state = advance(change.base, measure({"order_lines": change.append("order_lines", incoming)}))
@@ -59,8 +61,10 @@ def amend_orders(warehouse: Warehouse, typed_feed: DataFrame, run_date: date) ->
 
 def _judge(typed_feed: DataFrame, tables: Tables, run_date: date) -> DataFrame:
     """The sound rows of loaded orders, with the keys that they would be stored under and an ``outcome``."""
-    last_headers = tables["orders"].groupBy("order_no").agg(F.max("order_key").alias("order_key"))
-    rows = lookup(sound_rows(typed_feed, ORDER_FEED, run_date), last_headers, ["order_no"])
+    sound = materialize(sound_rows(typed_feed, ORDER_FEED, run_date).select(*_SENT_COLUMNS), compact=True)
+    resent = materialize(keep_matches(tables["orders"].select("order_no", "order_key"), sound, ["order_no"]))
+    last_headers = resent.groupBy("order_no").agg(F.max("order_key").alias("order_key"))
+    rows = lookup(screen(sound, resent, ["order_no"])[0], last_headers, ["order_no"])
     products = tables["products"].groupBy("product_id").agg(F.max("product_key").alias("product_key"))
     rows = lookup(rows, products, ["product_id"], "left").withColumn("quantity", whole_units(F.col("quantity")))
     unknown, too_large = F.isnull("product_key"), F.col("quantity") > MAX_QUANTITY
@@ -77,8 +81,11 @@ def _last_sent(rows: DataFrame) -> DataFrame:
 
 
 def _stored_lines(tables: Tables, sent: DataFrame) -> DataFrame:
-    headers = keep_matches(tables["orders"].select("order_key", "order_no"), sent, ["order_no"])
-    return keep_matches(tables["order_lines"].join(headers, "order_key"), sent, _ITEM)
+    """Few stored orders are ever amended, so history is screened before it is joined."""
+    orders, _ = screen(tables["orders"].select("order_key", "order_no"), sent, ["order_no"])
+    headers = materialize(keep_matches(orders, sent, ["order_no"]))
+    lines, _ = screen(tables["order_lines"], headers, ["order_key"])
+    return keep_matches(lines.join(headers, "order_key"), sent, _ITEM)
 
 
 def _actions(sent: DataFrame, stored: DataFrame) -> DataFrame:

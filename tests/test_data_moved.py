@@ -13,6 +13,7 @@ from tallyhouse.quality.validation import judge_feed
 from tallyhouse.quality.values import apply_types
 from tallyhouse.specs import FEED_ORDER, ORDER_FEED
 from tallyhouse.storage.scratch import materialize
+from tallyhouse.warehouse.amendments import amend_orders
 from tallyhouse.warehouse.headers import derive_headers
 from tallyhouse.warehouse.loading import Load
 from tallyhouse.workspace import Workspace
@@ -117,3 +118,14 @@ def test_lines_are_reduced_before_they_are_sorted_into_headers(spark, capsys):
     headers.explain()
     assert "HashAggregate" in capsys.readouterr().out.rpartition("Sort")[2]
     assert rows_of(headers.select("first_seen.*", "line_count")) == [("a", None, 4)]
+
+
+def test_an_amendment_shuffles_neither_the_whole_feed_nor_all_stored_lines(spark, tmp_path):
+    orders = [(1, "n0", "2024-01-01", 1), (2, "other", "2024-01-01", 1)]
+    stored = dict(PARENTS, orders=orders, order_lines=[(n, min(n, 2), 1, 1, "1") for n in range(1, ROWS + 1)])
+    warehouse = warehouse_of(spark, tmp_path, **stored)
+    feed = apply_types(long_feed(spark), ORDER_FEED)
+    actions, _, count = shuffled(spark, lambda: amend_orders(warehouse, feed, RUN_DATE).collect())
+    assert [(row.order_no, row.action, row.line_count) for row in actions] == [("n0", "replaced", 10)]
+    assert warehouse["order_lines"].count() == ROWS + 9
+    assert 0 < count < ROWS / 2
