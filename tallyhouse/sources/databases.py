@@ -1,9 +1,10 @@
 """Master data in a relational database, read in parallel by ranges of ids."""
 
 import sqlite3
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
 from pathlib import Path
+from types import NoneType
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -107,8 +108,19 @@ class _SqliteRangeReader(DataSourceReader):
             cursor = connection.execute(query, partition.value)
             schema = pa.schema((column[0], pa.string()) for column in cursor.description)
             while rows := cursor.fetchmany(_ROWS_PER_BATCH):
-                texts = [[None if value is None else str(value) for value in column] for column in zip(*rows)]
-                yield pa.record_batch(texts, schema)
+                yield pa.record_batch([_as_text(column) for column in zip(*rows)], schema)
+
+
+def _as_text(values: Sequence) -> pa.Array:
+    """A column of only integers or only text, as nearly all are, is converted in one step."""
+    kinds = set(map(type, values)) - {NoneType}
+    if kinds == {int}:
+        return pa.array(values, pa.int64()).cast(pa.string())
+    return pa.array(values if kinds <= {str} else _texts(values), pa.string())
+
+
+def _texts(values: Sequence) -> list[str | None]:
+    return [None if value is None else str(value) for value in values]
 
 
 def _connect(path: str) -> closing[sqlite3.Connection]:

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.quality.validation import judge_master
-from tallyhouse.sources import folder
+from tallyhouse.sources import databases, folder
 from tallyhouse.sources.databases import open_source
 from tallyhouse.sources.folder import LISTING_SCHEMA, list_folder, restore_inbox
 from tallyhouse.sources.inbox import read_inbox
@@ -257,3 +257,11 @@ def test_an_unavailable_source_is_logged(spark, tmp_path, log, location):
 )
 def test_credentials_stay_out_of_the_log(spark, url):
     assert "hush" not in Database(spark, url).label and "host" in Database(spark, url).label
+
+
+def test_sqlite_values_are_turned_into_text_singly_only_in_mixed_columns(monkeypatch):
+    singly = []
+    monkeypatch.setattr(databases, "_texts", lambda values, texts=databases._texts: singly.append(1) or texts(values))
+    for column in [(1, None, -(2**63)), ("é", None, ""), (None,), (1, 2.0, "x", None), (0.1 + 0.2, 1e22)]:
+        assert databases._as_text(column).to_pylist() == [None if value is None else str(value) for value in column]
+    assert len(singly) == 2
