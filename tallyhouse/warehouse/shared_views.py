@@ -18,7 +18,13 @@ from tallyhouse.functions.text import fold_sql
 from tallyhouse.storage import files
 from tallyhouse.storage.table_store import TableStore
 
+_MERGED_REGIONS = f"""
+    SELECT region_id, min(region_id) OVER same_name AS merged_id, min(region_name) OVER same_name AS merged_name
+    FROM $regions
+    WINDOW same_name AS (PARTITION BY {fold_sql("region_name")})"""
+
 # The view names that users' SQL relies on. A catalog holds views as text, so the reports are stated in SQL here.
+# Lines are shuffled once at most, however many resellers there are, and names are joined only to the sums.
 REPORT_VIEWS = {
     "v_stock": """
         SELECT product_id, product_name, zeroifnull(produced) AS produced, zeroifnull(ordered) AS ordered,
@@ -30,24 +36,26 @@ REPORT_VIEWS = {
     "v_cmds_par_region": f"""
         SELECT merged_name AS region_name, product_id, product_name, ordered
         FROM (
-            SELECT merged_name, product_key, sum(quantity) AS ordered
-            FROM $order_lines
-            JOIN $orders USING (order_key)
-            JOIN $resellers USING (reseller_id)
-            JOIN (
-                SELECT region_id, min(region_name) OVER (PARTITION BY {fold_sql("region_name")}) AS merged_name
-                FROM $regions
-            ) USING (region_id)
+            SELECT merged_id, product_key, sum(quantity) AS ordered
+            FROM $resellers
+            JOIN ({_MERGED_REGIONS}) USING (region_id)
+            JOIN $orders USING (reseller_id)
+            JOIN $order_lines USING (order_key)
             GROUP BY ALL
         )
         JOIN $products USING (product_key)
+        JOIN (SELECT DISTINCT merged_id, merged_name FROM ({_MERGED_REGIONS})) USING (merged_id)
         ORDER BY {fold_sql("region_name")}, product_id""",
     "v_chiffre_affaires_par_region": f"""
         SELECT region_id, region_name, CAST(round(sum(amount), 2) AS {ROUNDED_TOTAL}) AS revenue,
-               count(DISTINCT order_no) AS order_count
-        FROM (SELECT order_key, sum(quantity * unit_price) AS amount FROM $order_lines GROUP BY ALL)
-        JOIN $orders USING (order_key)
-        JOIN $resellers USING (reseller_id)
+               max(order_count) AS order_count
+        FROM (
+            SELECT region_id, sum(amount) AS amount, count(DISTINCT order_no) AS order_count
+            FROM (SELECT order_key, sum(quantity * unit_price) AS amount FROM $order_lines GROUP BY ALL)
+            JOIN $orders USING (order_key)
+            JOIN $resellers USING (reseller_id)
+            GROUP BY ALL
+        )
         JOIN $regions USING (region_id)
         GROUP BY ALL
         ORDER BY {fold_sql("region_name")}, region_id""",
