@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import as_date
+from tallyhouse.operators.lookups import screen
 from tallyhouse.operators.sets import stack
 from tallyhouse.warehouse.tables import Tables
 
@@ -68,9 +69,14 @@ def changed_shortages(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def restated_stock(before: Tables, added: Tables, day: date | str) -> DataFrame:
-    """How the rows ``added`` by a load change each product's stock at the end of a past ``day``."""
+    """How the rows ``added`` by a load change each product's stock at the end of a past ``day``.
+
+    Few new orders are that old, so the lines of the others are screened out before any is shuffled.
+    """
+    late_orders = added["orders"].where(F.col("order_date") <= as_date(day))
+    lines, _ = screen(added["order_lines"], late_orders, ["order_key"])
     late = (
-        product_totals(added, day)
+        product_totals(Tables(added.spark, lambda name: lines if name == "order_lines" else added[name]), day)
         .withColumnsRenamed({"produced": "late_produced", "ordered": "late_ordered"})
         .where((F.col("late_produced") > 0) | (F.col("late_ordered") > 0))
     )
