@@ -20,6 +20,14 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     return left.join(right, ["_hash", *keys], how).drop("_hash")
 
 
+def broadcast_if_few(facts: DataFrame, max_rows: int = 4_000_000) -> DataFrame:
+    """Have a join send ``facts`` to the rows, which then stay where they are, unless there are over ``max_rows``.
+
+    It is meant for a key with a number or two, of which that many take some 200 MB.
+    """
+    return F.broadcast(facts) if facts.count() <= max_rows else facts
+
+
 def near_keys(rows: DataFrame, others: DataFrame, key: str, ranges: int = 32) -> DataFrame:
     """Filter stored rows to a few ranges of ``key`` that cover all its values in ``others``, ahead of a join on it.
 

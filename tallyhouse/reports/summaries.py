@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.numbers import line_amount
+from tallyhouse.operators.lookups import broadcast_if_few
 from tallyhouse.operators.sets import stack
 from tallyhouse.reports.stock import movement_sums, product_totals
-from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.table_store import Commit, TableStore
-from tallyhouse.warehouse.tables import Warehouse, last_key
+from tallyhouse.warehouse.tables import Tables, Warehouse, last_key
 
 
 class Summary(ABC):
@@ -78,11 +78,11 @@ class RevenueSummary(Summary):
         """Summary rows for the orders that count at ``until`` but did not at ``since``."""
         earlier, later = self._warehouse.snapshot(since), self._warehouse.snapshot(until)
         added = self._warehouse.added(since, until)
-        new_orders = added["orders"].join(later["resellers"], "reseller_id")
+        new_orders = added["orders"].join(_homes(later), "reseller_id")
         # An old order also starts to count when its missing reseller arrives.
-        completed_orders = earlier["orders"].join(added["resellers"], "reseller_id")
+        completed_orders = earlier["orders"].join(_homes(added), "reseller_id")
         month = month_start(F.col("order_date")).alias("month_start")
-        headers = materialize(stack([new_orders, completed_orders]).select("order_key", "order_no", "region_id", month))
+        headers = stack([new_orders, completed_orders]).select("order_key", "order_no", "region_id", month)
 
         # Keys rise from load to load, so this filter lets the scan skip the files of earlier loads.
         lines = later["order_lines"].where(F.col("order_key") >= headers.agg(F.min("order_key")).first()[0])
@@ -100,3 +100,7 @@ class RevenueSummary(Summary):
                 F.bool_or(~F.col("is_new")).alias("has_old"),
             )
         )
+
+
+def _homes(tables: Tables) -> DataFrame:
+    return broadcast_if_few(tables["resellers"].select("reseller_id", "region_id"))
