@@ -12,7 +12,8 @@ from tallyhouse.operators.lookups import lookup
 from tallyhouse.operators.ordered import number_rows, renumber
 from tallyhouse.session import concurrently
 from tallyhouse.specs import FEED_ORDER, ORDER_FEED
-from tallyhouse.warehouse.headers import derive_headers
+from tallyhouse.storage.scratch import materialize
+from tallyhouse.warehouse.order_keys import key_orders
 from tallyhouse.warehouse.tables import PRIMARY_KEYS, SCHEMAS, Warehouse, advance, measure, next_key
 
 # Parents first. Tables of one wave do not depend on each other.
@@ -45,16 +46,12 @@ class Load:
         """
         steps = {"master": partial(self._add_master, kept)}
         if ORDER_FEED.name in kept:
-            feed = kept[ORDER_FEED.name].select(*order, *ORDER_FEED.required)
-            first_line = next_key(self._change.base, "order_lines")
-            steps["lines"] = partial(renumber, feed, order, "line_key", first_line)
-            steps["headers"] = partial(self._keyed_headers, feed, order)
+            steps["feed"] = partial(self._keyed_orders, kept[ORDER_FEED.name], order)
         keyed = concurrently(self._spark, steps)
-        if "headers" in keyed:
-            self._write("orders", keyed["headers"])
-            lines = self._with_product_key(keyed["lines"])
-            # Lines of orders loaded earlier were rejected, so only this load's headers can match.
-            self._write("order_lines", _with_parent_key(lines, self.appended["orders"], "order_no", "order_key"))
+        if "feed" in keyed:
+            headers, lines = keyed["feed"]
+            self._write("orders", headers)
+            self._write("order_lines", self._with_product_key(lines))
 
     def record(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a bookkeeping table, with this load's number if it has a ``load_no``. Returns them as stored."""
@@ -74,15 +71,19 @@ class Load:
             if table == "products":
                 rows = self._with_new_keys(table, rows, ["product_id"])
             elif table == "production":
-                rows = self._with_product_key(rows)
+                rows = self._with_product_key(_in_whole_units(rows))
             self._write(table, rows)
 
         for wave in _MASTER_WAVES:
             concurrently(self._spark, {table: partial(add, table) for table in wave if table in kept})
 
-    def _keyed_headers(self, feed: DataFrame, order: Sequence[str]) -> DataFrame:
-        headers = derive_headers(feed, order).select("order_no", "order_date", "reseller_id", "first_seen.*")
-        return self._with_new_keys("orders", headers, order)
+    def _keyed_orders(self, feed: DataFrame, order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The headers and the lines of ``feed``, with their order and line keys."""
+        feed = _in_whole_units(feed.select(*order, *ORDER_FEED.required))
+        numbered = renumber(feed, order, "line_key", next_key(self._change.base, "order_lines"))
+        lines = materialize(numbered.select("line_key", *ORDER_FEED.required), compact=True)
+        # Lines of orders loaded earlier were rejected, so only this load's headers can match.
+        return key_orders(lines, next_key(self._change.base, "orders"))
 
     def _with_new_keys(self, table: str, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         return number_rows(rows, order, PRIMARY_KEYS[table], start=next_key(self._change.base, table))
@@ -92,14 +93,17 @@ class Load:
         return _with_parent_key(rows, products, "product_id", "product_key", products.count() <= _MAX_BROADCAST_KEYS)
 
     def _write(self, table: str, rows: DataFrame) -> None:
-        if "quantity" in rows.columns:
-            rows = rows.withColumn("quantity", whole_units(F.col("quantity")))
         rows = rows.sortWithinPartitions(_FILE_ORDER.get(table, PRIMARY_KEYS[table]))
         self.appended[table] = self._change.append(table, rows)
         if self._on_written:
             self._on_written(table)
 
 
+def _in_whole_units(rows: DataFrame) -> DataFrame:
+    """Quantities are rounded ahead of any shuffle, as small integers compress better than decimals."""
+    return rows.withColumn("quantity", whole_units(F.col("quantity")))
+
+
 def _with_parent_key(rows: DataFrame, parents: DataFrame, source_key: str, key: str, few: bool = False) -> DataFrame:
     """Of several parents with one source key the last is taken, so that no row is multiplied."""
     keys = parents.groupBy(source_key).agg(F.max(key).alias(key))
