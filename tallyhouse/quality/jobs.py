@@ -16,7 +16,7 @@ from tallyhouse.session import concurrently, literal_frame
 from tallyhouse.sources.master import read_master
 from tallyhouse.specs import FEED_ORDER, MASTER_TABLES, ORDER_FEED, PRODUCTS
 from tallyhouse.storage.audit_log import as_events
-from tallyhouse.storage.scratch import write_table
+from tallyhouse.storage.scratch import materialize, write_table
 from tallyhouse.warehouse.headers import header_conflicts
 from tallyhouse.workspace import RUN_DATE, Workspace
 
@@ -66,7 +66,7 @@ def run_summary(
 ) -> DataFrame:
     """Reconcile a run: count and log the rows extracted, rejected, cleaned, refused and loaded per table."""
     space = Workspace(spark, data_dir, output, run_date)
-    master = space.judged_master()
+    master = concurrently(spark, {name: partial(materialize, rows) for name, rows in space.judged_master().items()})
     feed = judge_feed(space.raw_feed(), space.tables, master, space.run_date)
     counts = stage_counts({**master, ORDER_FEED.name: feed}).collect()
     with space.open_log() as log:

@@ -47,7 +47,9 @@ def judge_master(new_rows: Mapping[str, DataFrame], tables: Tables, run_date: da
         rows = apply_types(new_rows[name], spec).withColumn("_copy", F.row_number().over(same_key))
         # New ids normally lie above all stored ones, and then this filter lets the scan skip every file.
         stored = tables[name].where(F.col(spec.key) >= new_rows[name].agg(F.min(spec.key)).scalar())
-        rows, references = _check_references(flag_matches(rows, stored, [spec.key], "_loaded"), spec, tables, judged)
+        # The window has dealt the rows out by their key, and a plain join on it leaves them there.
+        rows = rows.join(stored.select(spec.key).distinct().withColumn("_loaded", F.lit(True)), spec.key, "left")
+        rows, references = _check_references(rows, spec, tables, judged)
         repeats = [Rule(DUPLICATE_KEY, spec.key, F.col("_copy") > 1), Rule(ALREADY_LOADED, spec.key, F.col("_loaded"))]
         judged[name] = rows.select(*spec.columns, *_verdict([*values, *repeats, *references, *size_rules(spec)]))
     return judged
