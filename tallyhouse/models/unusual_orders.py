@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import whole_units
-from tallyhouse.operators.lookups import lookup
+from tallyhouse.operators.lookups import broadcast_if_few, lookup
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.warehouse.tables import Tables
 
@@ -29,8 +29,7 @@ def score_orders(lines: DataFrame, tables: Tables) -> DataFrame:
     mean, in standard deviations; an order beyond 3 or so deserves a look. A new reseller is held to the habits of all
     resellers, and a product whose cost is not known yet has no markup.
     """
-    costs = tables["products"].select("product_key", "product_id", "unit_cost")
-    past_orders = _describe(tables["order_lines"].join(costs, "product_key", "left"), "order_key")
+    past_orders = _describe(_with_cost(tables["order_lines"], tables, "product_key"), "order_key")
     history = materialize(past_orders.join(tables["orders"], "order_key").select("reseller_id", "traits"))
     habits = history.groupBy("reseller_id").agg(F.count("*").alias("history_orders"), *map(_moments, _TRAITS))
     overall = history.agg(*map(_moments, _TRAITS)).first()
@@ -46,7 +45,7 @@ def score_orders(lines: DataFrame, tables: Tables) -> DataFrame:
         precedence = F.lit(-_TRAITS.index(trait)).alias("precedence")
         return F.struct(F.round(weighted, 4).alias("score"), precedence, F.lit(trait).alias("main_reason"))
 
-    incoming = lines.withColumn("quantity", whole_units(F.col("quantity"))).join(costs, "product_id", "left")
+    incoming = _with_cost(lines.withColumn("quantity", whole_units(F.col("quantity"))), tables, "product_id")
     return (
         lookup(_describe(incoming, "order_no", "reseller_id"), habits, ["reseller_id"], "left")
         .fillna(0, ["history_orders"])
@@ -56,6 +55,11 @@ def score_orders(lines: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
+def _with_cost(lines: DataFrame, tables: Tables, key: str) -> DataFrame:
+    """Shuffling the lines by product would also part those of an order, which could then not be summed in place."""
+    return lines.join(broadcast_if_few(tables["products"].select(key, "unit_cost")), key, "left")
+
+
 def _describe(lines: DataFrame, *keys: str) -> DataFrame:
     """Each order's ``line_count``, the units ``ordered`` and its ``traits``."""
     markup = F.when(F.col("unit_cost") > 0, F.log(F.greatest("unit_price", F.lit(_CENT)) / F.col("unit_cost")))
