@@ -8,9 +8,10 @@ files and names that start with a dot or an underscore, all of which need a verd
 import os
 import re
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from itertools import batched
+from stat import S_ISREG
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -32,14 +33,30 @@ _PAUSES = (0, 0.05, 0.5)
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files directly in ``folder``, with the columns of ``LISTING_SCHEMA``. Every use lists them anew."""
-    return spark.range(1, numPartitions=1).mapInArrow(lambda _: listing_batches(folder), LISTING_SCHEMA)
+    """The files directly in ``folder``, with the columns of ``LISTING_SCHEMA``. Every use lists them anew.
+
+    A folder can only be enumerated in sequence. In a mounted one, each file's time and size take a call of their own,
+    and those calls are shared out.
+    """
+
+    def name_all(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for names in batched(_names(_open(folder)[1]), _FILES_PER_BATCH):
+            yield pa.record_batch({"name": pa.array(names, pa.binary())})
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _in_batches(_statuses(_open(folder)[1], batch["name"].to_pylist()))
+
+    one_task = spark.range(1, numPartitions=1)
+    if not isinstance(_open(folder)[0], fs.LocalFileSystem):
+        return one_task.mapInArrow(lambda _: listing_batches(folder), LISTING_SCHEMA)
+    named = one_task.mapInArrow(name_all, "name binary")
+    return named.repartition(spark.sparkContext.defaultParallelism, "name").mapInArrow(look_up, LISTING_SCHEMA)
 
 
 def listing_batches(folder: str) -> Iterator[pa.RecordBatch]:
     """The listing in chunks. A missing folder is empty, and bytes of a name that are not UTF-8 read as ``\\xNN``."""
-    for entries in batched(_entries(*_open(folder)), _FILES_PER_BATCH):
-        yield pa.record_batch(list(zip(*entries)), _LISTING)
+    return _in_batches(_entries(*_open(folder)))
 
 
 def read_range(file: BinaryIO, row: dict) -> bytes:
@@ -116,14 +133,28 @@ def _entries(system: fs.FileSystem, root: str) -> Iterator[tuple[str, int, int]]
     if not isinstance(system, fs.LocalFileSystem):
         listed = system.get_file_info(fs.FileSelector(root, allow_not_found=True))
         yield from ((entry.base_name, entry.mtime_ns // 1000, entry.size) for entry in listed if entry.is_file)
-    elif os.path.exists(root):
+    else:
+        yield from _statuses(root, _names(root))
+
+
+def _names(root: str) -> Iterator[bytes]:
+    if os.path.exists(root):
         with os.scandir(os.fsencode(root)) as entries:
-            for entry in entries:
-                # An entry may vanish meanwhile, or be a link that leads nowhere.
-                with suppress(OSError):
-                    if entry.is_file():
-                        status = entry.stat()
-                        yield entry.name.decode(errors="backslashreplace"), status.st_mtime_ns // 1000, status.st_size
+            yield from (entry.name for entry in entries)
+
+
+def _statuses(root: str, names: Iterable[bytes]) -> Iterator[tuple[str, int, int]]:
+    folder = os.fsencode(f"{root}/")
+    for name in names:
+        # An entry may vanish meanwhile, or be a link that leads nowhere.
+        with suppress(OSError):
+            if S_ISREG((status := os.stat(folder + name)).st_mode):
+                yield name.decode(errors="backslashreplace"), status.st_mtime_ns // 1000, status.st_size
+
+
+def _in_batches(entries: Iterable[tuple[str, int, int]]) -> Iterator[pa.RecordBatch]:
+    for chunk in batched(entries, _FILES_PER_BATCH):
+        yield pa.record_batch(list(zip(*chunk)), _LISTING)
 
 
 def _open_file(system: fs.FileSystem, root: str, name: str) -> BinaryIO:
@@ -137,7 +168,9 @@ def _open_file(system: fs.FileSystem, root: str, name: str) -> BinaryIO:
 
 def _try_reading(system: fs.FileSystem, root: str, row: dict, read: Callable[[BinaryIO, dict], object]) -> dict:
     for pause in _PAUSES:
-        time.sleep(pause)
+        # Even a sleep of no length gives up the core, for longer than a small file takes to read.
+        if pause:
+            time.sleep(pause)
         try:
             with _open_file(system, root, row["file_name"]) as file:
                 unchanged = file.seek(0, os.SEEK_END) == row["size_bytes"]

@@ -29,7 +29,9 @@ HEADER_ALIASES = {
 
 def normalize_header(name: Column) -> Column:
     """Strip a header, remove its accents, lower-case it and turn spaces into underscores."""
-    return F.replace(fold(strip(name)), F.lit(" "), F.lit("_"))
+    # Stripping and folding are slow, and most headers are ASCII words that need neither.
+    folded = F.when(name.rlike(r"\A[!-~]++(?: ++[!-~]++)*+\z"), F.lower(name)).otherwise(fold(strip(name)))
+    return F.replace(folded, F.lit(" "), F.lit("_"))
 
 
 def resolve_headers(names: Column) -> Column:
