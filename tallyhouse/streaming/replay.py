@@ -35,7 +35,7 @@ class Replay:
         self.stream = rows.sparkSession.readStream.schema(rows.schema).parquet(folder)
 
     def deliver(self, instalment: int) -> None:
-        self._parts[instalment].write.parquet(self._folder, mode="append")
+        self._parts[instalment].write.parquet(self._folder, mode="append", compression="zstd")
 
 
 def play(writer: DataStreamWriter, *inputs: Replay) -> None:
