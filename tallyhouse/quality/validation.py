@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import clean_code
-from tallyhouse.operators.lookups import flag_matches, lookup
+from tallyhouse.operators.lookups import flag_matches, lookup, screen
 from tallyhouse.operators.repeats import point_to_first
 from tallyhouse.operators.row_flags import flag_positions, positions, store_with_positions
 from tallyhouse.quality.values import Rule, apply_types, breaks_any, size_rules, value_rules
@@ -108,8 +108,13 @@ def kept_rows(judged: DataFrame) -> DataFrame:
 
 
 def _latecomers(lines: DataFrame, turn: Sequence[str], loadable: Column) -> DataFrame:
-    """The positions of the lines whose order has a ``loadable`` line in an earlier turn."""
-    sent = materialize(positions(lines.withColumn("_loadable", loadable), "order_no", "_loadable", *turn))
+    """The positions of the lines whose order has a ``loadable`` line in an earlier turn.
+
+    Most orders come in a single turn, and their lines are screened out first.
+    """
+    turns = lines.select("order_no", *turn).distinct().groupBy("order_no").count()
+    resent, _ = screen(lines, turns.where(F.col("count") > 1), ["order_no"])
+    sent = materialize(positions(resent.withColumn("_loadable", loadable), "order_no", "_loadable", *turn))
     first_turns = sent.where("_loadable").groupBy("order_no").agg(F.min(F.struct(*turn)).alias("_loaded_in"))
     return lookup(sent, first_turns, ["order_no"]).where(F.struct(*turn) > F.col("_loaded_in"))
 
