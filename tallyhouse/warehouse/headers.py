@@ -6,9 +6,10 @@ to the header that first appears last.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.lookups import screen
 from tallyhouse.specs import FEED_ORDER
 from tallyhouse.storage.audit_log import as_events
 
@@ -29,9 +30,14 @@ def derive_headers(lines: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def header_conflicts(lines: DataFrame) -> DataFrame:
-    """The order numbers with several headers, the header that wins, and how many lines that moves."""
+    """The order numbers with several headers, the header that wins, and how many lines that moves.
+
+    Headers are derived only where an order's lines may disagree, which a few numbers per order tell.
+    """
+    orders = lines.groupBy("order_no").agg((_varies("order_date") | _varies("reseller_id")).alias("disagrees"))
+    suspects, _ = screen(lines, orders.where("disagrees"), ["order_no"])
     return (
-        derive_headers(lines, FEED_ORDER)
+        derive_headers(suspects, FEED_ORDER)
         .groupBy("order_no")
         .agg(
             F.count("*").alias("header_count"),
@@ -56,3 +62,8 @@ def conflict_events(headers: DataFrame) -> DataFrame:
     numbers = headers.groupBy("order_no").agg(F.count("*").alias("headers"), F.max("order_key").alias("winner"))
     message = F.format_string("order %s has %d headers; its lines attach to key %d", "order_no", "headers", "winner")
     return as_events(numbers.where(F.col("headers") > 1), "conflicting_order_header", "orders", message)
+
+
+def _varies(column: str) -> Column:
+    """Whether a group has several values of ``column``, null being one."""
+    return (F.min(column) != F.max(column)) | (F.bool_or(F.isnull(column)) & F.min(column).isNotNull())
