@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import clean_code
-from tallyhouse.operators.lookups import flag_matches, lookup, screen
+from tallyhouse.operators.lookups import broadcast_if_few, flag_matches, lookup, screen
 from tallyhouse.operators.repeats import point_to_first
 from tallyhouse.operators.row_flags import flag_positions, positions, store_with_positions
 from tallyhouse.quality.values import Rule, apply_types, breaks_any, size_rules, value_rules
@@ -85,7 +85,7 @@ def judge_feed(
     for field in ORDER_FEED.fields:
         if field.parent:
             flag, known = f"_unknown_{field.name}", _known_ids(field, tables, parents)
-            found[flag] = positions(sound.join(known, field.name, "left_anti"))
+            found[flag] = positions(sound.join(broadcast_if_few(known), field.name, "left_anti"))
             references.append(Rule(UNKNOWN_REFERENCE, field.name, F.col(flag)))
     rows, is_loaded = flag_positions(lines, found), F.col("_loaded")
 
