@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import week_start
 from tallyhouse.functions.numbers import parse_id, to_cents, whole_units
-from tallyhouse.operators.lookups import flag_matches, keep_matches, lookup
+from tallyhouse.operators.lookups import flag_matches, keep_matches, lookup, screen
 from tallyhouse.operators.medians import middle_values
 from tallyhouse.operators.sets import stack
 from tallyhouse.quality.validation import ALREADY_LOADED, DUPLICATE_ROW, KEPT, UNKNOWN_REFERENCE
@@ -46,17 +46,16 @@ def blocking_ids(judged: DataFrame, source_rows: Mapping[str, DataFrame]) -> Dat
 def partial_orders(judged: DataFrame) -> DataFrame:
     """Orders with both kept and faulty lines. Once such an order is loaded, corrections are refused.
 
-    A faulty line is unreplaced unless a kept line of the order has its product.
+    A faulty line is unreplaced unless a kept line of the order has its product. Orders without a faulty line are
+    screened out before any line is shuffled.
     """
     is_kept = F.col("outcome") == KEPT
-    by_product = (
-        judged.where(F.col("order_no").isNotNull() & ~F.col("outcome").isin(ALREADY_LOADED, DUPLICATE_ROW))
-        .groupBy("order_no", "product_id")
-        .agg(
-            F.count_if(is_kept).alias("kept"),
-            F.count_if(~is_kept).alias("faulty"),
-            F.sum(F.when(is_kept, whole_units(F.col("quantity")) * F.col("unit_price"))).alias("amount"),
-        )
+    lines = judged.where(F.col("order_no").isNotNull() & ~F.col("outcome").isin(ALREADY_LOADED, DUPLICATE_ROW))
+    suspects, _ = screen(lines, lines.where(~is_kept), ["order_no"])
+    by_product = suspects.groupBy("order_no", "product_id").agg(
+        F.count_if(is_kept).alias("kept"),
+        F.count_if(~is_kept).alias("faulty"),
+        F.sum(F.when(is_kept, whole_units(F.col("quantity")) * F.col("unit_price"))).alias("amount"),
     )
     return (
         by_product.groupBy("order_no")
